@@ -1,0 +1,39 @@
+"""Intermediate tables in the cluster's shared folder, where they outlive any executor."""
+
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+from turnsmith.sources import storage
+
+SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The session's checkpoint folder. Only a local session gets a temporary one by default."""
+    context = spark.sparkContext
+    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    if folder:
+        return folder
+    if not context.master.startswith("local"):
+        raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="turnsmith-"))
+    return context.getCheckpointDir()
+
+
+def scratch_folder(spark: SparkSession, label: str) -> str:
+    """A new folder inside the shared one, which is removed when the application ends."""
+    folder = storage.join_path(shared_folder(spark), f"turnsmith-{label}-{uuid.uuid4().hex}")
+    storage.make_transient_folder(spark, folder)
+    return folder
+
+
+def materialize(rows: DataFrame, label: str) -> DataFrame:
+    """Compute ``rows`` once into a scratch table and return a scan of it.
+
+    This cuts the lineage like a checkpoint, and each later pass reads only the columns it needs.
+    """
+    path = scratch_folder(rows.sparkSession, label)
+    rows.write.mode("append").parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

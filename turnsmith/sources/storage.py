@@ -1,0 +1,84 @@
+"""Small file operations on any storage that Spark can reach, for markers and reports."""
+
+import re
+from urllib.parse import quote
+
+from pyarrow import fs
+from pyspark.sql import SparkSession
+
+
+def join_path(folder: str, *names: str) -> str:
+    """Append names to a path or URI."""
+    return "/".join([str(folder).rstrip("/"), *names])
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """The absolute URI that Spark means by ``path``, not percent-encoded."""
+    filesystem, location = _locate(spark, path)
+    return filesystem.makeQualified(location).toString()
+
+
+def arrow_location(uri: str) -> tuple[fs.FileSystem, str]:
+    """The file system and path with which a Python task reaches a ``qualified`` URI."""
+    return fs.FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", uri), safe=":/@"))
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
+    filesystem, location = _locate(spark, path)
+    return filesystem.exists(location)
+
+
+def names_in(spark: SparkSession, folder: str, folders_only: bool = False) -> list[str]:
+    """The sorted names directly inside ``folder``; none if it does not exist."""
+    filesystem, location = _locate(spark, folder)
+    entries = filesystem.listStatus(location) if filesystem.exists(location) else []
+    wanted = (entry for entry in entries if not folders_only or entry.isDirectory())
+    return sorted(entry.getPath().getName() for entry in wanted)
+
+
+def size_in_bytes(spark: SparkSession, path: str) -> int:
+    """The length of a file, or of all files below a folder."""
+    filesystem, location = _locate(spark, path)
+    return filesystem.getContentSummary(location).getLength()
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small UTF-8 file."""
+    filesystem, location = _locate(spark, path)
+    stream = filesystem.open(location)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small UTF-8 file, creating its folder if need be."""
+    filesystem, location = _locate(spark, path)
+    stream = filesystem.create(location, True)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+
+
+def make_transient_folder(spark: SparkSession, path: str) -> None:
+    """Create a new folder that goes away when the application ends."""
+    filesystem, location = _locate(spark, path)
+    if filesystem.exists(location):
+        raise FileExistsError(path)
+    filesystem.mkdirs(location)
+    filesystem.deleteOnExit(location)
+
+
+def require_apart(spark: SparkSession, source: str, output: str) -> None:
+    """Refuse an output that would overwrite its own input or be read as part of it."""
+    first, second = (join_path(qualified(spark, path), "") for path in (source, output))
+    if first.startswith(second) or second.startswith(first):
+        raise ValueError(f"The output {output} and the input {source} must not contain each other")
+
+
+def _locate(spark: SparkSession, path: str):
+    location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
