@@ -22,12 +22,14 @@ class Schedule:
 
     steps: int = 1000
     save_every: int = 100
-    smoothing: float = 0.01
-    """The count that every possible transition starts from, so that none has no chance."""
+    discount: float = 0.75
+    """How much of each seen transition's count is set aside for the unseen ones."""
 
     def __post_init__(self) -> None:
-        if min(self.steps, self.save_every, self.smoothing) <= 0 or self.steps % self.save_every:
-            raise ValueError(f"Need positive settings and whole intervals between saves: {self}")
+        if min(self.steps, self.save_every) <= 0 or self.steps % self.save_every:
+            raise ValueError(f"The steps must be a whole number of intervals between saves: {self}")
+        if not 0 < self.discount <= 1:
+            raise ValueError(f"The discount must be above 0 and at most 1: {self}")
 
 
 def checkpoint_counts(
@@ -76,16 +78,23 @@ def checkpoint_losses(counts: DataFrame, n_token_ids: int, schedule: Schedule =
     """Per saved step: the mean cross-entropy in nats, from ``checkpoint_counts``.
 
     ``eval_loss`` is on the validation blocks. ``loss`` is on the training tokens since the previous
-    save, as the model saw them before it learned them.
+    save, as the model saw them before it learned them. Chances are smoothed after Kneser and Ney
+    (1995). No window here holds more rows than there are token ids.
     """
-    after_token = F.sum("n").over(Window.partitionBy("step", "token"))
-    chance = (F.col("n") + schedule.smoothing) / (after_token + schedule.smoothing * n_token_ids)
+    is_seen = (F.col("n") > 0).cast("int")
+    same_token, same_next = Window.partitionBy("step", "token"), Window.partitionBy("step", "next_token")
+    kinds_per_step = counts.groupBy("step").agg(F.sum(is_seen).alias("_kinds"))
+    fallback = (F.sum(is_seen).over(same_next) + 1) / (F.col("_kinds") + n_token_ids)
+    shared_out = (F.sum(is_seen).over(same_token) * F.col("_fallback") - is_seen) * schedule.discount
+    chance = F.coalesce(F.try_divide(F.col("n") + shared_out, F.sum("n").over(same_token)), "_fallback")
 
     def mean_loss(tokens: str) -> Column:
         return F.try_divide(F.sum(F.col(tokens) * F.col("_surprise")), F.sum(tokens))
 
     per_step = (
-        counts.withColumn("_surprise", -F.log(chance))
+        counts.join(F.broadcast(kinds_per_step), "step")
+        .withColumn("_fallback", fallback)
+        .withColumn("_surprise", -F.log(chance))
         .groupBy("step")
         .agg(
             F.sum("n").alias("tokens_seen"),

@@ -13,7 +13,7 @@ CHAT_KEY = ("split", "dialogue_id")
 
 TURN_ORDERS = {"gap": "time_gap_seconds", "time": "response_ts_epoch"}
 
-TURNS_TYPE = "array<struct<rank:bigint,line_no:bigint,text:string>>"
+TURNS_TYPE = "array<struct<rank:bigint,line_no:bigint,is_echo:boolean,text:string>>"
 
 
 @dataclass(frozen=True)
@@ -48,10 +48,12 @@ def last_turns(
 
     Earlier pairs are set aside before the shuffle, so the size of a dialogue does not matter.
     """
-    rank = TURN_ORDERS[rules.order]
-    latest = first_rows(pairs, by, [F.desc(rank), F.desc("line_no")], rules.turns_needed, "_place")
-    text = render_turn(F.col("context"), F.col("response"))
-    turn = F.struct(F.col(rank).alias("rank"), "line_no", text.alias("text"))
+    context, response = F.col("context"), F.col("response")
+    # A line that was logged twice also answers itself; that pair comes after the line's real one.
+    ranked = pairs.withColumns({"rank": F.col(TURN_ORDERS[rules.order]), "is_echo": context == response})
+    order = ("rank", "line_no", "is_echo")
+    latest = first_rows(ranked, by, list(map(F.desc, order)), rules.turns_needed, "_place")
+    turn = F.struct(*order, render_turn(context, response).alias("text"))
     rendered = latest.select(*by, turn.alias("_turn"))
     return rendered.groupBy(*by).agg(F.sort_array(F.collect_list("_turn")).alias("turns"))
 

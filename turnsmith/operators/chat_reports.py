@@ -14,7 +14,7 @@ from turnsmith.operators.assembly import AssemblyRules, assemble_under_caps
 from turnsmith.operators.distributions import Measure, describe, histogram, histograms
 from turnsmith.operators.packing import BLOCK_TOKENS
 from turnsmith.operators.pair_reports import share_of_all_splits
-from turnsmith.operators.scoring import QUALITY_THRESHOLD, ScoringRules, passes, score_chats
+from turnsmith.operators.scoring import QUALITY_THRESHOLD, ScoringRules, passes, score_assembled
 from turnsmith.sources.tables import small_table
 
 
@@ -60,7 +60,7 @@ def turn_cap_sweep(
     max_tokens: int = BLOCK_TOKENS,
 ) -> DataFrame:
     """Per cap on turns: the chats it gives, and how many are truncated, pass and fit."""
-    scored = score_chats(assemble_under_caps(pairs, turn_caps, assembly), scoring)
+    scored = score_assembled(assemble_under_caps(pairs, turn_caps, assembly), scoring)
     every_cap = small_table(pairs.sparkSession, zip(turn_caps), "turn_cap int")
     fits = F.col("estimated_tokens") <= max_tokens
     return (

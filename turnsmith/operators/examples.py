@@ -35,16 +35,20 @@ def usable_examples(chats: DataFrame, min_words: int = MIN_ANSWER_WORDS) -> Data
     return examples.withColumn("prompt", chat.generation_prompt(F.col("context")))
 
 
+def through_nth_usable(chats: DataFrame, n: int) -> DataFrame:
+    """The chats in order of their ids, up to the ``n``-th usable one; all if there are fewer."""
+    first_ids = usable_examples(chats).select("example_id").orderBy("example_id").limit(n)
+    last_id = first_ids.agg(F.when(F.count("*") == n, F.max("example_id"))).scalar()
+    return chats.where(F.coalesce(F.col("example_id") <= last_id, F.lit(True)))
+
+
 def first_valid_examples(chats: DataFrame, n: int = 100) -> DataFrame:
     """The ``n`` usable examples with the smallest ids, numbered in ``pos``, for a quick evaluation.
 
-    ``n_skipped`` counts the unusable chats that a reader going through the ids would pass on the
-    way: all of them if fewer than ``n`` are usable.
+    ``n_skipped`` counts the unusable chats that were passed on the way.
     """
     first = usable_examples(chats).orderBy("example_id").limit(n)
-    last_id = first.agg(F.when(F.count("*") == n, F.max("example_id"))).scalar()
-    on_the_way = F.coalesce(F.col("example_id") < last_id, F.lit(True))
-    skipped = split_last_reply(chats).where(on_the_way & ~is_usable()).agg(F.count("*"))
+    skipped = split_last_reply(through_nth_usable(chats, n)).agg(F.count_if(~is_usable()))
     return first.withColumns(
         {"pos": F.row_number().over(Window.orderBy("example_id")), "n_skipped": skipped.scalar()}
     )

@@ -14,7 +14,7 @@ from turnsmith.functions.numbers import total
 from turnsmith.operators.joins import join_keys
 from turnsmith.operators.ordered import with_running_totals
 from turnsmith.operators.sampling import per_split
-from turnsmith.schemas import TEST, TRAIN, VAL
+from turnsmith.schemas import SPLITS, TEST, TRAIN, VAL
 from turnsmith.sources.scratch import materialize
 
 TEXT_COLUMNS = ("full_text", "text")
@@ -101,6 +101,14 @@ def load_subset(files: DataFrame, limits: Mapping[str, int | None] = SUBSET_LIMI
     )
 
 
+def as_chat_examples(files: DataFrame) -> DataFrame:
+    """The exported chats as a table for evaluation, with ids that rise in each split's file order."""
+    records = load_subset(files, dict.fromkeys(SPLITS))
+    example_id = F.col("pos") * len(SPLITS) + per_split({split: i for i, split in enumerate(SPLITS)})
+    chats = records.select(example_id.alias("example_id"), "split", F.col("text").alias("full_text"))
+    return materialize(chats, "chats")
+
+
 def _inspected(files: DataFrame) -> DataFrame:
     """Add the place of each file's text column, from 1, and any ``reason`` to reject the file."""
     text = F.col("csv_text")

@@ -11,7 +11,7 @@ from turnsmith.functions.numbers import DEFAULT_SEED
 from turnsmith.operators import chat_reports
 from turnsmith.operators.assembly import CHAT_KEY, AssemblyRules, assemble_chats
 from turnsmith.operators.sampling import SAMPLE_CAPS, sample_exact
-from turnsmith.operators.scoring import QUALITY_THRESHOLD, ScoringRules, filter_quality, score_chats
+from turnsmith.operators.scoring import QUALITY_THRESHOLD, ScoringRules, filter_quality, score_assembled
 from turnsmith.schemas import TRAIN
 from turnsmith.session import run_together
 from turnsmith.sources import chat_csv, storage
@@ -90,11 +90,6 @@ def curate_pairs(
     return CuratedChats(chats, reports, _is_complete(reports, settings.caps))
 
 
-def score_assembled(chats: DataFrame, rules: ScoringRules = ScoringRules()) -> DataFrame:
-    """Score assembled chats. ``num_turns`` stays their pairs, even if a message holds a header."""
-    return score_chats(chats, rules).withColumn("num_turns", F.size("line_nos"))
-
-
 def read_sample(spark: SparkSession, output_dir: str) -> DataFrame:
     """The exported chats of a finished run, with the ``line_nos`` of the pairs they were made of."""
     return read_table(spark, storage.join_path(output_dir, SAMPLE), SAMPLE_SCHEMA)

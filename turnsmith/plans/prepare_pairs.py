@@ -74,7 +74,7 @@ def prepare_pair_splits(
         train = written.where(F.col("split") == schemas.TRAIN)
         reports = {
             "corpus_overview": corpus_reports.corpus_overview(totals),
-            "blanks": corpus_reports.profile_blanks(totals),
+            "profile_blanks": corpus_reports.profile_blanks(totals),
             "speaker_audit": corpus_reports.tallied_speaker_audit(tallied),
             "stage_funnel": corpus_reports.stage_funnel(totals, tallied, rules),
             "verification": splits.verify_splits(spark, output_dir, counts),

@@ -77,6 +77,7 @@ def fine_tune(
         path = storage.join_path(output_dir, f"checkpoint-{row.step}", "trainer_state.json")
         storage.write_text(spark, path, _trainer_state(losses[:n_saved]))
     history = small_table(spark, [(*row, row.step == best_step) for row in losses], _HISTORY)
+    publish_reports(spark, output_dir, {"losses": history})
     return FineTuning(history, best)
 
 

@@ -24,7 +24,7 @@ def curate_whole_dialogues(spark: SparkSession, data_dir: str) -> DataFrame:
     """Good chats straight from the utterances: all turns, in time order, one split per dialogue."""
     pairs = pairing.unique_pairs(load_table(spark, data_dir, "utterances"))
     chats = assembly.assemble_chats(pairs, AssemblyRules("time", turn_cap=None), ["dialogue_id"])
-    passing = scoring.filter_quality(curate_chats.score_assembled(chats))
+    passing = scoring.filter_quality(scoring.score_assembled(chats))
     return sampling.assign_splits(passing, ["dialogue_id"]).select(
         "dialogue_id", "full_text", "num_turns", "composite_score", "split"
     )
@@ -57,7 +57,7 @@ def turn_cap_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many assembled chats of each split pass the quality threshold."""
     chats = assembly.assemble_chats(_pairs(spark, data_dir))
-    return chat_reports.quality_retention(scoring.score_chats(chats))
+    return chat_reports.quality_retention(scoring.score_assembled(chats))
 
 
 def technical_density(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,7 +16,10 @@ PAIRS = (
 
 FORMATTED_PAIRS = f"{PAIRS}, text string, combined_length int"
 
-PAIR_SPLITS = f"{PAIRS}, split string"
+PAIR_SPLITS = (
+    "dialogue_id string, line_no bigint, split string, context string, response string, "
+    "time_gap_seconds bigint, response_ts_epoch bigint"
+)
 
 CHAT_EXAMPLES = "example_id bigint, split string, full_text string"
 

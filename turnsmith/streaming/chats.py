@@ -8,7 +8,7 @@ from turnsmith.operators import assembly, scoring
 from turnsmith.operators.assembly import CHAT_KEY, TURNS_TYPE
 from turnsmith.operators.chat_reports import with_estimated_tokens
 from turnsmith.operators.exports import to_training_text
-from turnsmith.plans.curate_chats import CurationSettings, score_assembled
+from turnsmith.plans.curate_chats import CurationSettings
 from turnsmith.session import cached, run_together
 from turnsmith.sources.upserts import KeyedTable
 from turnsmith.streaming.job import StreamingJob
@@ -55,7 +55,7 @@ class ChatAssembler(StreamingJob):
                     F.sum("n_pairs_seen").alias("n_pairs_seen"),
                 )
             )
-            scored = score_assembled(assembly.with_chat_text(merged, rules), self.settings.scoring)
+            scored = scoring.score_assembled(assembly.with_chat_text(merged, rules), self.settings.scoring)
             self.chats.upsert(batch_id, scored)
 
     def read(self) -> DataFrame:
