@@ -46,7 +46,7 @@ HOT_KEYS = {
 def test_neighbours_across_cuts(spark, hot_key):
     rows = skewed_rows(hot_key)
     result = with_neighbours(frame(spark, rows, SCHEMA), "group", ["time", "line"], OFFSETS, max_rows=200)
-    assert "Union" in physical_plan(result)
+    assert "Generate" in physical_plan(result) and physical_plan(result).count("Exchange") == 1
     assert_same_rows(result, plain_neighbours(rows))
 
 

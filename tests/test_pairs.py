@@ -141,7 +141,7 @@ def test_writing_splits_replaces_them_and_reports_a_mismatch(spark, sample_dir,
 
 def test_a_large_split_gets_more_files(spark, awkward_dir, tmp_path):
     stored = load_table(spark, awkward_dir, "pair_splits")
-    splits.write_splits(stored, str(tmp_path), splits.count_splits(stored), files=1, rows_per_file=10)
+    splits.write_splits(stored, str(tmp_path), splits.count_splits(stored), splits.FileLayout(1, max_rows_per_file=10))
     assert [len(list((tmp_path / split).glob("*.parquet"))) for split in SPLITS] == [4, 1, 1]
 
 

@@ -36,6 +36,7 @@ from turnsmith.plans.prepare_pairs import PairSettings
 from turnsmith.session import build_session
 from turnsmith.sources import storage
 from turnsmith.sources.file_tree import read_export_folder
+from turnsmith.sources.splits import FileLayout
 from turnsmith.sources.tables import read_table, write_table
 from turnsmith.sources.utterances import read_utterances
 from turnsmith.streaming.chats import ChatAssembler, ChatFilter
@@ -236,17 +237,16 @@ def _pair_options(parser: ArgumentParser) -> None:
     option("--speaker-change", action="store_true", help="drop speakers who answer themselves")
     option("--weights", type=float, nargs=3, default=PairSettings.weights, help="of train, val and test")
     option("--whole-dialogues", action="store_true", help="keep each dialogue in one split")
-    option("--files", type=int, default=PairSettings.files_per_split, help="files per split")
-    option("--compression", default=PairSettings.compression, help="Parquet codec")
+    option("--files", type=int, default=FileLayout.files, help="files per split")
+    option("--compression", default=FileLayout.compression, help="Parquet codec")
 
 
 def _pair_settings(args: Namespace) -> PairSettings:
     rules = PairRules(
         max_gap_seconds=args.max_gap, max_chars=args.max_chars, require_speaker_change=args.speaker_change
     )
-    return PairSettings(
-        rules, tuple(args.weights), args.seed, args.whole_dialogues, args.files, args.compression
-    )
+    layout = FileLayout(args.files, args.compression)
+    return PairSettings(rules, tuple(args.weights), args.seed, args.whole_dialogues, layout)
 
 
 def _curation_options(parser: ArgumentParser) -> None:

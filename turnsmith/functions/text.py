@@ -50,24 +50,33 @@ def quote_pattern(literal: str) -> str:
     return "\\Q" + literal.replace("\\E", "\\E\\\\E\\Q") + "\\E"
 
 
-def terms_in(text: Column, terms: Iterable[str]) -> Column:
-    """The sorted, distinct ``terms`` that are substrings of ``text``.
+def search_bytes(text: Column) -> Column:
+    """A text in the form that ``terms_in`` takes. Spark searches bytes faster than strings."""
+    return text.cast("binary")
 
-    ``text`` is evaluated once per term, so pass a plain column rather than an expression.
+
+def terms_in(searched: Column, terms: Iterable[str]) -> Column:
+    """The sorted, distinct ``terms`` that occur in a result of ``search_bytes``.
+
+    ``searched`` is evaluated once per term, so pass a plain column rather than an expression.
     """
-    return F.filter(string_array(sorted(set(terms))), lambda term: F.contains(text, term))
+    return F.filter(_encoded(terms), lambda term: F.contains(searched, term)).cast("array<string>")
 
 
 def mentions_any(text: Column, terms: Iterable[str]) -> Column:
     """True if any of ``terms`` is a substring of ``text``, in any case."""
-    candidates = string_array(term.lower() for term in terms)
+    candidates = _encoded(term.lower() for term in terms)
     # The outer lambda binds the lower-cased text, so that it is computed once and not per term.
     return F.exists(
-        F.array(F.lower(text)),
-        lambda lowered: F.exists(candidates, lambda term: F.contains(lowered, term)),
+        F.array(search_bytes(F.lower(text))),
+        lambda searched: F.exists(candidates, lambda term: F.contains(searched, term)),
     )
 
 
 def estimated_tokens(text: Column) -> Column:
     """A whole number of tokens at four characters each, without running a tokenizer."""
     return F.floor(F.length(text) / CHARS_PER_TOKEN)
+
+
+def _encoded(terms: Iterable[str]) -> Column:
+    return string_array(sorted(set(terms))).cast("array<binary>")

@@ -93,13 +93,16 @@ def count_pairs(pairs: DataFrame, by: Sequence[str] = CHAT_KEY) -> DataFrame:
 def assemble_under_caps(
     pairs: DataFrame, turn_caps: Sequence[int], rules: AssemblyRules = AssemblyRules()
 ) -> DataFrame:
-    """The chats that each of several caps would give, from one shuffle.
+    """The distinct chats that several caps give, from one shuffle.
 
-    ``turn_cap`` names the cap and ``truncated`` tells whether it cost the chat a turn.
+    ``turn_caps`` lists the caps that lead to the chat and ``truncated`` tells whether it lost a turn.
     """
     longest = last_turns(pairs, replace(rules, turn_cap=max(turn_caps) + 1))
-    capped = longest.withColumn("turn_cap", F.explode(F.lit(list(turn_caps)))).withColumns({
-        "truncated": F.size("turns") > F.col("turn_cap"),
-        "turns": tail(F.col("turns"), F.col("turn_cap")),
+    caps, n_turns = F.lit(list(turn_caps)), F.size("turns")
+    lengths = F.array_distinct(F.transform(caps, lambda cap: F.least(cap, n_turns)))
+    capped = longest.withColumn("num_turns", F.explode(lengths)).withColumns({
+        "turn_caps": F.filter(caps, lambda cap: F.least(cap, n_turns) == F.col("num_turns")),
+        "truncated": n_turns > F.col("num_turns"),
+        "turns": tail(F.col("turns"), F.col("num_turns")),
     })
     return filter_turn_count(with_chat_text(capped, rules), rules).drop("turns")

@@ -65,6 +65,7 @@ def turn_cap_sweep(
     fits = F.col("estimated_tokens") <= max_tokens
     return (
         with_estimated_tokens(scored)
+        .withColumn("turn_cap", F.explode_outer("turn_caps"))
         .unionByName(every_cap, allowMissingColumns=True)
         .groupBy(F.col("turn_cap").alias("max_turns"))
         .agg(

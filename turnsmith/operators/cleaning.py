@@ -64,7 +64,7 @@ def clean_messages(
     drop: tuple[str, ...] = (BLANK, NOTICE, FILLER),
 ) -> DataFrame:
     """Drop blank messages, channel notices and one-word filler, or only the kinds in ``drop``."""
-    return utterances.where(~message_kind(rules).isin(*drop))
+    return utterances.where(message_kind(rules).isin([kind for kind in MESSAGE_KINDS if kind not in drop]))
 
 
 def clean_with_neighbours(

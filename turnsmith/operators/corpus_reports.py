@@ -119,7 +119,7 @@ def tally_pairs(
         .withColumns({text: F.when(is_usable, F.col(text)) for text in pairing.PAIR_TEXTS})
     )
     tallies = [F.count_if(name).alias(name) for name in (*checks, *stages)]
-    return pairing.dedup_pairs(flagged, (*pairing.PAIR_ORIGIN, "response_ts_epoch"), tallies)
+    return pairing.dedup_pairs(flagged, tallies=tallies)
 
 
 def tallied_speaker_audit(tallied: DataFrame) -> DataFrame:

@@ -1,18 +1,20 @@
 """Order-dependent columns for groups of any size.
 
 A window sends each group to one task, which fails when one dialogue or one split is a third of the
-corpus. Here a sample finds the oversized groups and cuts each into ranges of its sort key. Windows
-run per range, and the little that a range must know about the others is handed over separately:
-a few edge rows for neighbours, one subtotal for running totals. The sample only balances the load;
-any cuts give the same, exact result. Without an oversized group the plan is a plain window.
+corpus. Here a sample finds the oversized groups and cuts each into ranges of its sort key, and the
+window runs per range. For neighbours, adjacent ranges overlap a little; for running totals, each
+range is told the sum of those before it. The sample only balances the load: every sample gives the
+same, exact result. Without an oversized group the plan is a plain window.
 """
 
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from turnsmith.functions.literals import array_literal
 from turnsmith.sources.scratch import materialize
@@ -23,12 +25,12 @@ MAX_NARROW_ROWS = 250_000
 MAX_WIDE_ROWS = 16_000
 """The same for rows of kilobytes, such as whole chats."""
 
-MAX_RANGES = 32_768
-"""Ranges grow beyond the sizes above rather than outnumber this, which bounds the list of cuts."""
+MAX_RANGES = 16_384
+"""On a huge table ranges grow rather than outnumber this, which bounds the list of cuts."""
 
 _RANGES_PER_LIMIT = 8
-_SAMPLES_PER_RANGE = 16
-_RANGE, _BORROWED, _COPY = "_range", "_borrowed", "_copy"
+_SAMPLES_PER_RANGE = 64
+_RANGE, _SORTED_IN, _COPY = "_range", "_sorted_in", "_copy"
 
 
 def first_rows(
@@ -51,30 +53,29 @@ def with_neighbours(
     keep: Column | None = None,
     max_rows: int = MAX_NARROW_ROWS,
 ) -> DataFrame:
-    """Add values of nearby rows of the same group, like ``lag`` and ``lead``.
+    """Add values of nearby rows of the same group, like ``lag`` and ``lead``, in one shuffle.
 
     ``neighbours`` maps each new column to a source column and an offset: -1 is the previous row.
     Rows that tie in ``order`` must be copies of each other. ``keep`` filters the rows first; giving
-    it here spares the sampling pass from reading the columns that it tests.
+    it here spares the search for oversized groups from reading the columns that it tests.
     """
-    cuts = _Cuts.find(rows, group, order, max_rows)
-    if cuts.has_repeats:
-        # One row has more copies than a range holds. Only a stored number can tell them apart.
+    keep = F.lit(True) if keep is None else keep
+    reach = max(1, *(abs(offset) for _, offset in neighbours.values()))
+    ranges = _Ranges.plan(rows, group, order, max_rows, keep, reach)
+    if ranges.blocked_by_copies:
+        # Some rows have so many copies that only a stored number can tell where to cut.
         rows = materialize(rows.withColumn(_COPY, F.monotonically_increasing_id()), "numbered")
         order = [*order, _COPY]
-        cuts = _Cuts.find(rows, group, order, max_rows)
+        ranges = _Ranges.plan(rows, group, order, max_rows, keep, reach)
 
-    own = cuts.with_range(rows if keep is None else rows.where(keep))
-    padded = own.withColumn(_BORROWED, F.lit(False))
-    offsets = [offset for _, offset in neighbours.values()]
-    for reach, direction in ((-min(offsets), F.desc), (max(offsets), F.asc)):
-        if cuts.keys and reach > 0:
-            edges = _lend_edges(cuts.cut_groups(own), group, list(map(direction, order)), reach)
-            padded = padded.unionByName(edges.withColumn(_BORROWED, F.lit(True)))
-
-    window = Window.partitionBy(group, _RANGE).orderBy(*order)
-    added = {name: F.lead(source, by).over(window) for name, (source, by) in neighbours.items()}
-    return padded.withColumns(added).where(~F.col(_BORROWED)).drop(_RANGE, _BORROWED, _COPY)
+    window = Window.partitionBy(group, _SORTED_IN).orderBy(*order)
+    added = {name: F.lead(source, offset).over(window) for name, (source, offset) in neighbours.items()}
+    return (
+        ranges.with_overlaps(ranges.with_range(rows.where(keep)))
+        .withColumns(added)
+        .where(F.col(_SORTED_IN) == F.col(_RANGE))
+        .drop(_RANGE, _SORTED_IN, _COPY)
+    )
 
 
 def with_running_totals(
@@ -86,25 +87,21 @@ def with_running_totals(
 ) -> DataFrame:
     """Add the sum of each amount over the group's rows up to and including the current one.
 
-    ``order`` must be unique within a group, and neither the group nor an amount may be null.
-    ``rows`` is scanned several times, so materialize it first if it is costly to compute.
+    ``order`` must be unique within a group, and no amount may be null. ``rows`` is scanned several
+    times, so materialize it first if it is costly to compute.
     """
-    cuts = _Cuts.find(rows, group, order, max_rows)
-    ranged = cuts.with_range(rows).withColumns(dict(amounts))
-    so_far = (
-        Window.partitionBy(group, _RANGE)
-        .orderBy(*order)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
+    ranges = _Ranges.plan(rows, group, order, max_rows, F.lit(True), reach=1)
+    ranged = ranges.with_range(rows).withColumns(dict(amounts))
+    so_far = Window.partitionBy(group, _RANGE).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     within = ranged.withColumns({name: F.sum(name).over(so_far) for name in amounts})
-    if not cuts.keys:
+    if not ranges.cuts:
         return within.drop(_RANGE)
 
     earlier = Window.partitionBy(group).orderBy(_RANGE).rowsBetween(Window.unboundedPreceding, -1)
     carried = F.struct(*[F.sum(name).over(earlier).alias(name) for name in amounts])
-    # One row per range of a cut group, so MAX_RANGES bounds what is broadcast.
+    # One row per range of an oversized group, so MAX_RANGES bounds what is broadcast.
     subtotals = (
-        cuts.cut_groups(ranged)
+        ranged.where(F.col(group).isin(ranges.oversized))
         .groupBy(group, _RANGE)
         .agg(*[F.sum(name).alias(name) for name in amounts])
         .select(group, _RANGE, carried.alias("_carried"))
@@ -114,61 +111,78 @@ def with_running_totals(
     return joined.withColumns(totals).select(within.drop(_RANGE).columns)
 
 
-def _lend_edges(ranged: DataFrame, group: str, order: Sequence[Column], reach: int) -> DataFrame:
-    """Copy each range's first ``reach`` rows into the ranges before it that can see them."""
-    edges = first_rows(ranged, [group, _RANGE], order, reach, "_place").drop("_place")
-    in_sight = Window.partitionBy(group).orderBy(*order).rowsBetween(-reach, -1)
-    return (
-        edges.withColumn("_borrowers", F.collect_set(_RANGE).over(in_sight))
-        .withColumn(_RANGE, F.explode(F.array_remove("_borrowers", F.col(_RANGE))))
-        .drop("_borrowers")
-    )
-
-
 @dataclass(frozen=True)
-class _Cuts:
-    """The sorted (group, *order) keys after which a new range begins."""
+class _Ranges:
+    """Where the oversized groups are cut. A key is a row's group and its order columns."""
 
-    group: str
-    order: Sequence[str]
-    keys: list[Row]
+    key_type: StructType
+    oversized: list
+    cuts: list[Row]
+    """In order: the ``key`` that ends a range, and the keys ``low`` and ``high`` that bound the overlap.
 
-    @classmethod
-    def find(cls, rows: DataFrame, group: str, order: Sequence[str], max_rows: int) -> "_Cuts":
-        n_rows = rows.count()
-        if n_rows <= max_rows:
-            return cls(group, order, [])
-        range_rows = math.ceil(max(max_rows / _RANGES_PER_LIMIT, n_rows / MAX_RANGES))
-        stride = min(_SAMPLES_PER_RANGE, range_rows)
-        by_group = Window.partitionBy(group)
-        sample = rows.select(group, *order).sample(stride / range_rows, seed=0)
-        numbered = sample.withColumns({
-            "_place": F.row_number().over(by_group.orderBy(*order)),
-            "_sampled": F.count("*").over(by_group),
-        })
-        oversized = F.col("_sampled") >= stride * _RANGES_PER_LIMIT // 2
-        keys = numbered.where(oversized & (F.col("_place") % stride == 0)).select(group, *order)
-        return cls(group, order, sorted(keys.collect(), key=_nulls_first))
-
-    @property
-    def has_repeats(self) -> bool:
-        return len(set(self.keys)) < len(self.keys)
+    All three are keys of sampled rows, so the overlap surely holds enough rows on either side.
+    """
+    blocked_by_copies: bool = False
 
-    def cut_groups(self, rows: DataFrame) -> DataFrame:
-        """The rows of the groups that span several ranges."""
-        return rows.where(F.col(self.group).isin(list(dict.fromkeys(key[0] for key in self.keys))))
+    @classmethod
+    def plan(
+        cls, rows: DataFrame, group: str, order: Sequence[str], max_rows: int, keep: Column, reach: int
+    ) -> "_Ranges":
+        key_type, n_rows = rows.select(group, *order).schema, rows.count()
+        range_rows = math.ceil(max(max_rows / _RANGES_PER_LIMIT, n_rows / MAX_RANGES, reach))
+        too_many = range_rows * _RANGES_PER_LIMIT // 2
+        if n_rows <= max_rows or not (oversized := _groups_of_about(rows, group, too_many)):
+            return cls(key_type, [], [])
+
+        stride = min(max(_SAMPLES_PER_RANGE, reach), range_rows)
+        sample = rows.sample(stride / range_rows, seed=0).where(F.col(group).isin(oversized) & keep)
+        key, in_order = F.struct(group, *order), Window.partitionBy(group).orderBy(*order)
+        described = sample.select(
+            key.alias("key"),
+            F.lag(key, reach - 1).over(in_order).alias("low"),
+            F.lead(key, reach).over(in_order).alias("high"),
+            (key == F.lead(key).over(in_order)).alias("amid_copies"),
+            (F.row_number().over(in_order) % stride == 0).alias("is_due"),
+        )
+        due = sorted(described.where(F.col("is_due") & F.col("high").isNotNull()).collect(), key=_nulls_first)
+        blocked = any(cut.amid_copies and following.amid_copies for cut, following in pairwise(due))
+        return cls(key_type, oversized, [cut for cut in due if not cut.amid_copies], blocked)
 
     def with_range(self, rows: DataFrame) -> DataFrame:
         """Number each row's range by a binary search over the cuts, one bit per step."""
-        key = F.struct(self.group, *self.order)
-        key_type = rows.select(self.group, *self.order).schema
         rows = rows.withColumn(_RANGE, F.lit(0))
-        for bit in reversed(range(len(self.keys).bit_length())):
-            probes = (cut.asDict() for cut in self.keys[(1 << bit) - 1 :: 2 << bit])
-            beyond = key > F.get(array_literal(probes, key_type), F.col(_RANGE))
-            rows = rows.withColumn(_RANGE, 2 * F.col(_RANGE) + F.when(beyond, 1).otherwise(0))
+        for bit in reversed(range(len(self.cuts).bit_length())):
+            probe = self._pick(self.cuts[(1 << bit) - 1 :: 2 << bit], "key", F.col(_RANGE))
+            rows = rows.withColumn(_RANGE, 2 * F.col(_RANGE) + _one_if(self._key > probe))
         return rows
 
+    def with_overlaps(self, ranged: DataFrame) -> DataFrame:
+        """Repeat each row for every range that it is sorted in: its own, and the next if it is near."""
+        own = F.col(_RANGE)
+        if not self.cuts:
+            return ranged.withColumn(_SORTED_IN, own)
+        first = own - _one_if(self._key <= self._pick(self.cuts, "high", own - 1))
+        last = own + _one_if(self._key >= self._pick(self.cuts, "low", own))
+        return ranged.withColumn(_SORTED_IN, F.explode(F.sequence(first, last)))
+
+    @property
+    def _key(self) -> Column:
+        return F.struct(*self.key_type.names)
+
+    def _pick(self, cuts: list[Row], field: str, index: Column) -> Column:
+        return F.get(array_literal((cut[field].asDict() for cut in cuts), self.key_type), index)
+
+
+def _groups_of_about(rows: DataFrame, group: str, size: int) -> list:
+    """The groups that, going by a sample of that column alone, have ``size`` rows or more."""
+    enough = min(_SAMPLES_PER_RANGE, size)
+    counts = rows.select(group).sample(enough / size, seed=0).groupBy(group).count()
+    return [row[0] for row in counts.where(F.col("count") >= enough).collect()]
+
+
+def _one_if(condition: Column) -> Column:
+    return F.when(condition, 1).otherwise(0)
+
 
-def _nulls_first(key: Row) -> list[tuple]:
-    return [(value is not None, value) for value in key]
+def _nulls_first(cut: Row) -> list[tuple]:
+    return [(value is not None, value) for value in cut.key]

@@ -28,7 +28,7 @@ def split_counts(pairs: DataFrame) -> DataFrame:
 
 def token_stats(pairs: DataFrame) -> DataFrame:
     """Per split: the mean, median and 95th percentile of a pair's estimated tokens."""
-    return describe(pairs, combined_length(), "split", [50, 95]).select(
+    return describe(pairs, _length(pairs), "split", [50, 95]).select(
         "split",
         F.col("n").alias("n_pairs"),
         (F.col("sum") / F.col("n") / CHARS_PER_TOKEN).alias("mean_tokens"),
@@ -42,7 +42,7 @@ def approx_token_quantiles(
 ) -> DataFrame:
     """Per split and percentile: a pair's estimated tokens, off in rank by at most n / accuracy."""
     fractions = [share / 100 for share in percents]
-    quantiles = F.percentile_approx(combined_length() / CHARS_PER_TOKEN, fractions, accuracy)
+    quantiles = F.percentile_approx(_length(pairs) / CHARS_PER_TOKEN, fractions, accuracy)
     per_split = pairs.groupBy("split").agg(
         F.count("*").alias("n_pairs"),
         F.lit(list(percents)).alias("percentile"),
@@ -65,7 +65,7 @@ def pairs_per_dialogue_stats(pairs: DataFrame) -> DataFrame:
 
 def token_histogram(pairs: DataFrame, bins: int = 80) -> DataFrame:
     """The distribution of a pair's estimated tokens."""
-    return histogram(pairs, Measure(combined_length(), bins, CHARS_PER_TOKEN))
+    return histogram(pairs, Measure(_length(pairs), bins, CHARS_PER_TOKEN))
 
 
 def pairs_per_dialogue_histogram(pairs: DataFrame, bins: int = 60) -> DataFrame:
@@ -95,7 +95,7 @@ def sampled_profile(
 ) -> DataFrame:
     """The lengths and delays of a uniform sample of one split's pairs, small enough to plot."""
     points = pairs.where(F.col("split") == split).select(
-        "split", "dialogue_id", "line_no", combined_length().alias("chars"), "time_gap_seconds"
+        "split", "dialogue_id", "line_no", _length(pairs).alias("chars"), "time_gap_seconds"
     )
     key = ["dialogue_id", "line_no", "copy_no", "chars", "time_gap_seconds"]
     return sample_exact(number_copies(points), key, {split: size}, seed).select(
@@ -104,3 +104,8 @@ def sampled_profile(
         (F.col("chars") / CHARS_PER_TOKEN).alias("approx_tokens"),
         (F.col("time_gap_seconds") / SECONDS_PER_MINUTE).alias("gap_minutes"),
     )
+
+
+def _length(pairs: DataFrame) -> Column:
+    """The stored length if there is one, which spares reading the texts."""
+    return F.col("combined_length") if "combined_length" in pairs.columns else combined_length()

@@ -101,17 +101,18 @@ def format_pairs(pairs: DataFrame) -> DataFrame:
 
 
 def dedup_pairs(
-    pairs: DataFrame, keep: Sequence[str] = PAIR_ORIGIN, tallies: Sequence[Column] = ()
+    pairs: DataFrame, keep: Sequence[str] = (*PAIR_ORIGIN, "response_ts_epoch"), tallies: Sequence[Column] = ()
 ) -> DataFrame:
     """One row per distinct (context, response), compared exactly, with ``n_copies``.
 
     The columns ``keep`` all come from the copy that is smallest in them. ``tallies`` are further
     aggregates over the copies. Copies merge before the shuffle, so a stock phrase is no hot key.
     """
-    merged = pairs.groupBy(*PAIR_TEXTS).agg(
+    # Grouping sorts, and a leading hash spares it from comparing texts that start alike.
+    merged = pairs.groupBy(F.xxhash64(*PAIR_TEXTS).alias("_hash"), *PAIR_TEXTS).agg(
         F.min(F.struct(*keep)).alias("_first"), F.count("*").alias("n_copies"), *tallies
     )
-    return merged.select("*", "_first.*").drop("_first")
+    return merged.select("*", "_first.*").drop("_hash", "_first")
 
 
 def unique_pairs(utterances: DataFrame, rules: PairRules = PairRules()) -> DataFrame:
@@ -119,3 +120,12 @@ def unique_pairs(utterances: DataFrame, rules: PairRules = PairRules()) -> DataF
     speakers = ("context_speaker", "response_speaker") if rules.require_speaker_change else ()
     keep = (*PAIR_ORIGIN, *speakers, "response_ts_epoch")
     return dedup_pairs(usable_pairs(utterances, rules), keep).drop("n_copies")
+
+
+def unknown_pairs(pairs: DataFrame, known: DataFrame) -> DataFrame:
+    """The distinct ``pairs`` whose texts are not among the ``known``, from one shuffle of both."""
+    both = pairs.select(*PAIR_COLUMNS).unionByName(
+        known.select(*PAIR_TEXTS, F.lit(True).alias("is_known")), allowMissingColumns=True
+    )
+    merged = dedup_pairs(both, tallies=[F.count("is_known").alias("n_known")])
+    return merged.where(F.col("n_known") == 0).select(*PAIR_COLUMNS)

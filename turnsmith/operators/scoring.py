@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from turnsmith.functions import chat
 from turnsmith.functions.numbers import ratio_or_zero
-from turnsmith.functions.text import terms_in, word_count
+from turnsmith.functions.text import search_bytes, terms_in, word_count
 from turnsmith.functions.wordlists import FILLER_WORDS, RESOLUTION_PHRASES, TECHNICAL_TERMS
 from turnsmith.operators.columns import with_columns_once
 
@@ -52,9 +52,9 @@ CONTENT_ONLY = ScoringRules(whole_words=True, messages_only=True)
 
 def technical_density(chats: DataFrame, rules: ScoringRules = ScoringRules()) -> DataFrame:
     """Add the technical ``terms`` of each chat that has a text, ``tech_hits`` and ``tech_score``."""
+    searchable = with_columns_once(_searchable(chats, rules), {"_searched": F.col("_searched")})
     return (
-        _searchable(chats, rules)
-        .withColumn("terms", _hits(rules.technical_terms, rules))
+        searchable.withColumn("terms", _hits(rules.technical_terms, rules))
         .withColumns({"tech_hits": F.size("terms"), "tech_score": _tech_score(F.size("terms"))})
         .drop("_searched")
     )
@@ -119,7 +119,11 @@ def _searchable(chats: DataFrame, rules: ScoringRules) -> DataFrame:
     if rules.whole_words:
         # Lower-cased text has no capitals, so they can mark where each word starts and ends.
         searched = F.regexp_replace(searched, _WORD_RUN, "S$0E")
-    return chats.where(text.isNotNull()).withColumn("_searched", searched)
+    terms = (*rules.technical_terms, *rules.resolution_phrases, *rules.filler_words)
+    if not rules.messages_only and not any("|" in term for term in terms):
+        # Each term costs a pass over the text, nearly half of which is the same few markers.
+        searched = F.array_join(F.array_distinct(F.split(searched, r"\|")), "|")
+    return chats.where(text.isNotNull()).withColumn("_searched", search_bytes(searched))
 
 
 def _hits(terms: Iterable[str], rules: ScoringRules) -> Column:

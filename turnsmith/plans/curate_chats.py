@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from turnsmith.functions.numbers import DEFAULT_SEED
 from turnsmith.operators import chat_reports
 from turnsmith.operators.assembly import CHAT_KEY, AssemblyRules, assemble_chats
+from turnsmith.operators.joins import join_keys
 from turnsmith.operators.sampling import SAMPLE_CAPS, sample_exact
 from turnsmith.operators.scoring import QUALITY_THRESHOLD, ScoringRules, filter_quality, score_assembled
 from turnsmith.schemas import TRAIN
@@ -86,7 +87,7 @@ def curate_pairs(
     exported, described = run_together(spark, [export, describe])
     reports = exported | described
     positions = read_sample(spark, output_dir).drop("line_nos")
-    chats = passing.join(positions, list(CHAT_KEY), "left")
+    chats = join_keys(passing, positions, CHAT_KEY, "left")
     return CuratedChats(chats, reports, _is_complete(reports, settings.caps))
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from turnsmith import schemas
+from turnsmith.operators.joins import join_keys
 from turnsmith.plans.convert_logs import convert_log_files, convert_log_tree
 from turnsmith.plans.curate_chats import EXPORTS, CurationSettings, curate_chat_exports, read_sample
 from turnsmith.plans.prepare_pairs import PairSettings, prepare_pair_splits
@@ -69,7 +70,7 @@ def logs_to_chat_exports(
     turns = read_sample(spark, curated_dir).select(
         "dialogue_id", F.explode("line_nos").alias("line_no"), F.lit(True).alias("exported")
     )
-    return pairs.join(turns, ["dialogue_id", "line_no"], "left").fillna(False, ["exported"])
+    return join_keys(pairs, turns, ["dialogue_id", "line_no"], "left").fillna(False, ["exported"])
 
 
 class _Stages:

@@ -5,19 +5,18 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from turnsmith import schemas
-from turnsmith.operators.pairing import PAIR_COLUMNS, PAIR_TEXTS, format_pairs, unique_pairs
+from turnsmith.operators.pairing import format_pairs, unknown_pairs, usable_pairs
 from turnsmith.plans.prepare_pairs import PairSettings
 from turnsmith.session import cached
 from turnsmith.sources import splits, storage
+from turnsmith.sources.splits import FileLayout
 from turnsmith.sources.tables import small_table
 
 
-def write_and_verify_splits(
-    pairs: DataFrame, root: str, files: int = splits.FILES_PER_SPLIT, compression: str = "none"
-) -> DataFrame:
+def write_and_verify_splits(pairs: DataFrame, root: str, layout: FileLayout = FileLayout()) -> DataFrame:
     """Overwrite the train, val and test folders and check them against counts taken beforehand."""
     counts = splits.count_splits(pairs)
-    splits.write_splits(pairs, root, counts, files, compression)
+    splits.write_splits(pairs, root, counts, layout)
     return splits.verify_splits(pairs.sparkSession, root, counts)
 
 
@@ -30,7 +29,7 @@ def compact_splits(spark: SparkSession, source_dir: str, output_dir: str, files:
     names = splits.find_splits(spark, source_dir)
     scattered = splits.read_splits(spark, source_dir, splits.stored_schema(spark, source_dir), names)
     counts = splits.count_splits(scattered, names)
-    splits.write_splits(scattered, output_dir, counts, files, compression="snappy")
+    splits.write_splits(scattered, output_dir, counts, FileLayout(files, "snappy"))
     return splits.read_splits(spark, output_dir, scattered.drop("split").schema, names)
 
 
@@ -43,14 +42,12 @@ def append_new_pairs(
     it a stopped run completed counts as stored, so repeating the run adds exactly the rest.
     """
     spark = utterances.sparkSession
-    known = splits.read_splits(spark, splits_dir).select(*PAIR_TEXTS).distinct()
-    unknown = unique_pairs(utterances, settings.rules).join(known, list(PAIR_TEXTS), "left_anti")
+    unknown = unknown_pairs(usable_pairs(utterances, settings.rules), splits.read_splits(spark, splits_dir))
     subfolder = f"added-{uuid.uuid4().hex}"
-    with cached(settings.with_split(unknown.select(*PAIR_COLUMNS))) as new:
+    with cached(settings.with_split(unknown)) as new:
         counts = {split: n for split, n in splits.count_splits(new).items() if n}
-        splits.write_splits(
-            format_pairs(new), splits_dir, counts, settings.files_per_split, settings.compression, subfolder
-        )
+        n_cached = new.rdd.getNumPartitions()
+        splits.write_splits(format_pairs(new), splits_dir, counts, settings.layout, subfolder, n_cached)
     if not counts:
         return small_table(spark, [], schemas.PAIR_SPLITS)
     return splits.read_splits(spark, splits_dir, splits=list(counts), subfolder=subfolder)

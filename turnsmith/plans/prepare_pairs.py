@@ -13,6 +13,7 @@ from turnsmith.operators.sampling import SPLIT_WEIGHTS, assign_splits
 from turnsmith.session import cached, run_together
 from turnsmith.sources import splits, storage
 from turnsmith.sources.reports import Reports, publish_reports
+from turnsmith.sources.splits import FileLayout
 from turnsmith.sources.utterances import read_utterances
 
 
@@ -25,8 +26,7 @@ class PairSettings:
     seed: int = DEFAULT_SEED
     keep_dialogues_whole: bool = False
     """Split by dialogue. Adjacent pairs share a message, so splitting by pair leaks into test."""
-    files_per_split: int = splits.FILES_PER_SPLIT
-    compression: str = "none"
+    layout: FileLayout = FileLayout()
 
     def with_split(self, pairs: DataFrame) -> DataFrame:
         """Label each pair with its split."""
@@ -67,9 +67,8 @@ def prepare_pair_splits(
     ):
         unique = settings.with_split(tallied.where(F.col("context").isNotNull()).select(*PAIR_COLUMNS))
         counts, _ = run_together(spark, [lambda: splits.count_splits(unique), totals.count])
-        splits.write_splits(
-            format_pairs(unique), output_dir, counts, settings.files_per_split, settings.compression
-        )
+        n_cached = unique.rdd.getNumPartitions()
+        splits.write_splits(format_pairs(unique), output_dir, counts, settings.layout, even_partitions=n_cached)
         written = splits.read_splits(spark, output_dir, schemas.FORMATTED_PAIRS, schemas.SPLITS)
         train = written.where(F.col("split") == schemas.TRAIN)
         reports = {
@@ -79,9 +78,9 @@ def prepare_pair_splits(
             "stage_funnel": corpus_reports.stage_funnel(totals, tallied, rules),
             "verification": splits.verify_splits(spark, output_dir, counts),
             "split_counts": pair_reports.split_counts(written),
-            "token_stats": pair_reports.token_stats(written),
+            "token_stats": pair_reports.token_stats(train),
             "token_histogram": pair_reports.token_histogram(train),
-            "pairs_per_dialogue_stats": pair_reports.pairs_per_dialogue_stats(written),
+            "pairs_per_dialogue_stats": pair_reports.pairs_per_dialogue_stats(train),
             "pairs_per_dialogue_histogram": pair_reports.pairs_per_dialogue_histogram(train),
             "gap_histogram": pair_reports.gap_histogram(train),
         }

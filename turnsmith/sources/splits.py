@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,12 +15,23 @@ from turnsmith.session import run_together
 from turnsmith.sources import storage
 from turnsmith.sources.tables import small_table
 
-FILES_PER_SPLIT = 8
-ROWS_PER_FILE = 4_000_000
-
 _ANY_DEPTH = {"recursiveFileLookup": True, "pathGlobFilter": "*.parquet"}
 
 
+@dataclass(frozen=True)
+class FileLayout:
+    """How each split is laid out in Parquet files."""
+
+    files: int = 8
+    compression: str = "none"
+    max_rows_per_file: int = 4_000_000
+    """A larger split gets more files, so that a fixed number never forces it through a few tasks."""
+
+    def files_for(self, n_rows: int) -> int:
+        """The number of files for a split of this size."""
+        return max(self.files, math.ceil(n_rows / self.max_rows_per_file))
+
+
 def find_splits(spark: SparkSession, root: str) -> list[str]:
     """The split folders in ``root``: all folders that are not hidden by a leading ``_`` or ``.``."""
     folders = storage.names_in(spark, root, folders_only=True)
@@ -60,22 +72,22 @@ def write_splits(
     pairs: DataFrame,
     root: str,
     counts: Mapping[str, int],
-    files: int = FILES_PER_SPLIT,
-    compression: str = "none",
+    layout: FileLayout = FileLayout(),
     subfolder: str = "",
-    rows_per_file: int = ROWS_PER_FILE,
+    even_partitions: int = 0,
 ) -> None:
     """Overwrite ``root/<split>/<subfolder>`` for each split in ``counts``.
 
-    A split gets ``files`` files, and more only where one would hold over ``rows_per_file`` rows,
-    so a fixed number never forces a large split through a few tasks.
+    If ``pairs`` is cached in a number of ``even_partitions``, a split of at most that many files is
+    written without another shuffle.
     """
 
     def write(split: str) -> None:
-        n_files = max(files, math.ceil(counts[split] / rows_per_file))
-        rows = pairs.where(F.col("split") == split).drop("split").repartition(n_files)
+        n_files = layout.files_for(counts[split])
+        rows = pairs.where(F.col("split") == split).drop("split")
+        rows = rows.coalesce(n_files) if n_files <= even_partitions else rows.repartition(n_files)
         path = storage.join_path(root, split, subfolder)
-        rows.write.parquet(path, mode="overwrite", compression=compression)
+        rows.write.parquet(path, mode="overwrite", compression=layout.compression)
 
     run_together(pairs.sparkSession, [partial(write, split) for split in counts])
 

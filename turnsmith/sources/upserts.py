@@ -2,8 +2,8 @@
 
 A change is a numbered folder of new rows. It counts once its marker file exists, so a writer that
 stops halfway leaves the table as it was, and repeating a finished change does nothing. Readers let
-the latest change of each key win. Every so many changes a snapshot folds them together. Older
-folders are then no longer read and may be expired by the storage's retention rules.
+the latest change of each key win. Every so many changes a snapshot folds them together. Nothing is
+deleted here; folders older than the last but one snapshot are never read again and may be expired.
 
 One writer at a time is assumed.
 """
