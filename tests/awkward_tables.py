@@ -88,7 +88,7 @@ PAIR_SPLITS = [
 
 CHAT_EXAMPLES = [
     (-5, "test", None),
-    (1, "test", rendered("my disk is full", "run df -h then sudo apt-get clean", "ok", " that worked,\u3000thanks a lot ")),
+    (1, "test", rendered("my disk is full", "run df -h, sudo apt-get clean", "ok", " that worked,\u3000thanks a lot ")),
     (2, "test", "no markers in this filesystem User text"),
     (3, "test", rendered("which one", "did you try a reboot?")),
     (4, "test", rendered("link", "see HTTP docs for more help", "and a user block at the end")),

@@ -110,7 +110,7 @@ def test_csv_query_gives_every_text_back(spark, data_dir):
 
 
 def test_any_text_survives_export_for_both_readers(spark, tmp_path):
-    pieces = ["", "a", " ", '"', ",", "\n", "\r", "\\", "\0", "﻿", "#", "null", " "]
+    pieces = ["", "a", " ", '"', ",", "\n", "\r", "\\", "\0", "\ufeff", "#", "null", "\u2028"]
     texts = [None, *sorted({a + b + c for a in pieces for b in pieces for c in pieces})]
     table = frame(spark, [("val", text) for text in texts], "split string, full_text string")
     chat_csv.write_chat_csv(table, str(tmp_path), records_per_file=300)

@@ -4,13 +4,13 @@ import random
 from pathlib import Path
 
 import pytest
-from pyspark.errors import PythonException
+from pyspark.errors import PySparkException, PythonException
 
 from tests import plain
 from tests.awkward_tables import LOG_FILES, UTTERANCES
 from tests.helpers import assert_same_rows, frame, stored_rows, write_tree
 from turnsmith.operators import logs
-from turnsmith.plans.convert_logs import convert_log_tree
+from turnsmith.plans.convert_logs import convert_log_files, convert_log_tree
 from turnsmith.plans.merge_logs import merge_log_files, merge_log_tree
 from turnsmith.queries import corpus
 from turnsmith.sources import file_tree, storage
@@ -111,6 +111,20 @@ def test_output_may_not_hold_the_input(spark, tmp_path):
     assert Path(log_dir, LOG_FILES[0][0]).exists()
 
 
+def test_a_folder_of_other_files_is_not_replaced(spark, tmp_path):
+    write_tree(tmp_path, [("notes.txt", "keep me")])
+    with pytest.raises(FileExistsError, match="notes.txt"):
+        convert_log_files(frame(spark, [("f", b"line")], FILES), str(tmp_path))
+    assert (tmp_path / "notes.txt").exists()
+
+
+def test_a_long_file_is_never_converted_in_part(spark, tmp_path):
+    files = file_tree.read_log_tree(spark, write_tree(tmp_path, LOG_FILES[:1]), piece_bytes=100)
+    (tmp_path / LOG_FILES[0][0]).unlink()
+    with pytest.raises(PySparkException, match="Could not read all of"):
+        files.collect()
+
+
 def test_merging_is_all_or_nothing_and_repeatable(spark, awkward_dir, tmp_path, monkeypatch):
     stored, changes = f"{awkward_dir}/utterances.parquet", str(tmp_path / "changes")
     files = frame(spark, [row[:2] for row in LOG_FILES], FILES)

@@ -82,6 +82,14 @@ def test_approximate_overview_is_close(spark, data_dir):
         assert estimates[name].approx_distinct == pytest.approx(len(set(values)), rel=0.05, abs=2)
 
 
+def test_repeated_or_reordered_rows_do_not_move_the_estimates(spark):
+    rows = spark.range(50_000, numPartitions=1).selectExpr(
+        "string(id % 40) AS dialogue_id", "string(id % 1700) AS speaker", "string(id) AS message"
+    )
+    again = rows.union(rows.where("id % 3 = 0")).repartition(7)
+    assert_same_rows(*(corpus_reports.approx_overview(table).drop("n_values") for table in (again, rows)))
+
+
 def test_approximate_overview_of_nothing(spark, empty_dir):
     assert [row[1:] for row in corpus.approx_corpus_overview(spark, empty_dir).collect()] == [(0, 0)] * 3
 

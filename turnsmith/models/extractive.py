@@ -71,11 +71,9 @@ class ExtractiveModel:
         shares = said.agg((F.count("*") / n_examples).alias("reply_share"))
         lexicon = materialize(common.join(shares, "term", "left"), "lexicon")
         surplus = F.sum(F.col("n_recurring") - F.col("n") * F.col("reply_share"))
-        lifts = (
-            _with_lexicon(uses, lexicon)
-            .groupBy(_TRAITS)
-            .agg((surplus / (F.sum("n") + _SMOOTHING)).alias("lift"))
-        )
+        # The last digits of a sum depend on its order, and must not decide between equal replies.
+        lift = F.round(surplus / (F.sum("n") + _SMOOTHING), 9)
+        lifts = _with_lexicon(uses, lexicon).groupBy(_TRAITS).agg(lift.alias("lift"))
         return cls(lexicon, lifts, reply_words or float(LONGEST_REPLY))
 
     @classmethod

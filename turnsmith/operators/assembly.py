@@ -52,7 +52,7 @@ def last_turns(
     # A line that was logged twice also answers itself; that pair comes after the line's real one.
     ranked = pairs.withColumns({"rank": F.col(TURN_ORDERS[rules.order]), "is_echo": context == response})
     order = ("rank", "line_no", "is_echo")
-    latest = first_rows(ranked, by, list(map(F.desc, order)), rules.turns_needed, "_place")
+    latest = first_rows(ranked, by, [*map(F.desc, order), context, response], rules.turns_needed, "_place")
     turn = F.struct(*order, render_turn(context, response).alias("text"))
     rendered = latest.select(*by, turn.alias("_turn"))
     return rendered.groupBy(*by).agg(F.sort_array(F.collect_list("_turn")).alias("turns"))

@@ -70,7 +70,9 @@ def approx_overview(
 
     def summary(name: str) -> Column:
         value = F.when(~is_blank(F.col(name)), F.col(name))
-        estimate = F.hll_sketch_estimate(F.hll_sketch_agg(value, _SKETCH_BITS))
+        sketch = F.hll_sketch_agg(value, _SKETCH_BITS)
+        # A sketch that has been through a union is estimated without regard to the order of rows.
+        estimate = F.hll_sketch_estimate(F.hll_union(sketch, sketch))
         return F.struct(
             F.lit(name).alias("column_name"),
             F.count(value).alias("n_values"),

@@ -5,8 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from turnsmith.sources.scratch import materialize
-
 MAX_BROADCAST_KEYS = 500_000
 
 
@@ -19,10 +17,9 @@ def join_keys(
 ) -> DataFrame:
     """Join ``rows`` with ``keys``, which has one narrow row per key.
 
-    The keys are counted and broadcast if they are few, so ``rows`` does not move. Otherwise they
-    are stored first: adaptive execution splits a hot key over several tasks only when both sides
-    come straight from a shuffle, which a freshly aggregated list of keys does not.
+    The keys are counted and broadcast if they are few, so ``rows`` does not move. Otherwise both
+    sides are shuffled and adaptive execution splits a hot key over several tasks. It does so only if
+    neither side is already partitioned by the key, as an aggregated list is; hence the rebalancing.
     """
-    if keys.count() <= max_broadcast:
-        return rows.join(F.broadcast(keys), list(on), how)
-    return rows.join(materialize(keys, "keys"), list(on), how)
+    few = keys.count() <= max_broadcast
+    return rows.join(F.broadcast(keys) if few else keys.hint("rebalance"), list(on), how)

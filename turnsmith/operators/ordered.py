@@ -130,7 +130,7 @@ class _Ranges:
     ) -> "_Ranges":
         key_type, n_rows = rows.select(group, *order).schema, rows.count()
         range_rows = math.ceil(max(max_rows / _RANGES_PER_LIMIT, n_rows / MAX_RANGES, reach))
-        too_many = range_rows * _RANGES_PER_LIMIT // 2
+        too_many = max(max_rows // 2, range_rows)
         if n_rows <= max_rows or not (oversized := _groups_of_about(rows, group, too_many)):
             return cls(key_type, [], [])
 

@@ -79,10 +79,10 @@ def curate_pairs(
         ranged = write_table(drawn, sample_path).repartitionByRange(n_tasks, "split", "sample_pos")
         in_order = ranged.sortWithinPartitions("split", "sample_pos").select("split", "full_text")
         chat_csv.write_chat_csv(in_order, exports_dir)
-        return publish_reports(spark, output_dir, {"exports": chat_csv.verify_chat_csv(spark, exports_dir)})
+        return publish_reports(output_dir, {"exports": chat_csv.verify_chat_csv(spark, exports_dir)})
 
     def describe() -> Reports:
-        return publish_reports(spark, output_dir, _quality_reports(scored, settings.threshold))
+        return publish_reports(output_dir, _quality_reports(scored, settings.threshold))
 
     exported, described = run_together(spark, [export, describe])
     reports = exported | described

@@ -123,6 +123,6 @@ def _reported(summary: DataFrame, answers: DataFrame, output_dir: str, baseline:
         "model_comparison": metrics.compare_models(answers, baseline),
         "example_previews": metrics.example_previews(answers),
     }
-    published = publish_reports(summary.sparkSession, output_dir, reports)
+    published = publish_reports(output_dir, reports)
     computed = small_table(summary.sparkSession, published["summary"], summary.schema.toDDL())
     return Evaluation(computed, answers, published)

@@ -1,5 +1,6 @@
 """Stage 2: utterances become clean, unique pairs in train, val and test folders."""
 
+from collections import ChainMap
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from turnsmith import schemas
 from turnsmith.functions.numbers import DEFAULT_SEED
 from turnsmith.operators import corpus_reports, pair_reports
-from turnsmith.operators.pairing import PAIR_COLUMNS, PAIR_TEXTS, PairRules, format_pairs
+from turnsmith.operators.pairing import PAIR_COLUMNS, PAIR_TEXTS, PairRules, combined_length, format_pairs
 from turnsmith.operators.sampling import SPLIT_WEIGHTS, assign_splits
 from turnsmith.session import cached, run_together
 from turnsmith.sources import splits, storage
@@ -60,28 +61,44 @@ def prepare_pair_splits(
     """
     storage.require_apart(spark, input_path, output_dir)
     utterances = read_utterances(spark, input_path, changes_dir)
-    rules = settings.rules
+    tallied = corpus_reports.tally_pairs(utterances, settings.rules, audit_speakers=True)
     with (
-        cached(corpus_reports.corpus_totals(utterances, rules.cleaning)) as totals,
-        cached(corpus_reports.tally_pairs(utterances, rules, audit_speakers=True)) as tallied,
+        cached(corpus_reports.corpus_totals(utterances, settings.rules.cleaning)) as totals,
+        cached(settings.with_split(tallied).withColumn("combined_length", combined_length())) as tallied,
     ):
-        unique = settings.with_split(tallied.where(F.col("context").isNotNull()).select(*PAIR_COLUMNS))
-        counts, _ = run_together(spark, [lambda: splits.count_splits(unique), totals.count])
-        n_cached = unique.rdd.getNumPartitions()
-        splits.write_splits(format_pairs(unique), output_dir, counts, settings.layout, even_partitions=n_cached)
-        written = splits.read_splits(spark, output_dir, schemas.FORMATTED_PAIRS, schemas.SPLITS)
-        train = written.where(F.col("split") == schemas.TRAIN)
-        reports = {
-            "corpus_overview": corpus_reports.corpus_overview(totals),
-            "profile_blanks": corpus_reports.profile_blanks(totals),
-            "speaker_audit": corpus_reports.tallied_speaker_audit(tallied),
-            "stage_funnel": corpus_reports.stage_funnel(totals, tallied, rules),
-            "verification": splits.verify_splits(spark, output_dir, counts),
-            "split_counts": pair_reports.split_counts(written),
-            "token_stats": pair_reports.token_stats(train),
-            "token_histogram": pair_reports.token_histogram(train),
-            "pairs_per_dialogue_stats": pair_reports.pairs_per_dialogue_stats(train),
-            "pairs_per_dialogue_histogram": pair_reports.pairs_per_dialogue_histogram(train),
-            "gap_histogram": pair_reports.gap_histogram(train),
-        }
-        return PreparedPairs(written, publish_reports(spark, output_dir, reports))
+        pairs = tallied.where(F.col("combined_length").isNotNull())
+        counts, _ = run_together(spark, [lambda: splits.count_splits(pairs), totals.count])
+        published = run_together(spark, [
+            lambda: _write_and_verify(pairs, output_dir, counts, settings.layout),
+            lambda: publish_reports(output_dir, _audit_reports(totals, tallied, settings.rules)),
+            lambda: publish_reports(output_dir, _figure_reports(pairs)),
+        ])
+    written = splits.read_splits(spark, output_dir, schemas.FORMATTED_PAIRS, schemas.SPLITS)
+    return PreparedPairs(written, dict(ChainMap(*published)))
+
+
+def _write_and_verify(pairs: DataFrame, root: str, counts: dict[str, int], layout: FileLayout) -> Reports:
+    formatted = format_pairs(pairs.select(*PAIR_COLUMNS, "split"))
+    splits.write_splits(formatted, root, counts, layout, even_partitions=pairs.rdd.getNumPartitions())
+    return publish_reports(root, {"verification": splits.verify_splits(pairs.sparkSession, root, counts)})
+
+
+def _audit_reports(totals: DataFrame, tallied: DataFrame, rules: PairRules) -> dict[str, DataFrame]:
+    return {
+        "corpus_overview": corpus_reports.corpus_overview(totals),
+        "profile_blanks": corpus_reports.profile_blanks(totals),
+        "speaker_audit": corpus_reports.tallied_speaker_audit(tallied),
+        "stage_funnel": corpus_reports.stage_funnel(totals, tallied, rules),
+    }
+
+
+def _figure_reports(pairs: DataFrame) -> dict[str, DataFrame]:
+    train = pairs.where(F.col("split") == schemas.TRAIN)
+    return {
+        "split_counts": pair_reports.split_counts(pairs),
+        "token_stats": pair_reports.token_stats(train),
+        "token_histogram": pair_reports.token_histogram(train),
+        "pairs_per_dialogue_stats": pair_reports.pairs_per_dialogue_stats(train),
+        "pairs_per_dialogue_histogram": pair_reports.pairs_per_dialogue_histogram(train),
+        "gap_histogram": pair_reports.gap_histogram(train),
+    }

@@ -46,7 +46,7 @@ def learn_reply_model(chats: DataFrame, output_dir: str) -> LearnedReplies:
     scores = answers.groupBy("split").agg(
         F.count("*").alias("n_scored"), F.avg("rouge_l").alias("mean_rouge_l")
     )
-    return LearnedReplies(answers, publish_reports(spark, output_dir, {"scores": scores}))
+    return LearnedReplies(answers, publish_reports(output_dir, {"scores": scores}))
 
 
 def fine_tune(
@@ -77,7 +77,7 @@ def fine_tune(
         path = storage.join_path(output_dir, f"checkpoint-{row.step}", "trainer_state.json")
         storage.write_text(spark, path, _trainer_state(losses[:n_saved]))
     history = small_table(spark, [(*row, row.step == best_step) for row in losses], _HISTORY)
-    publish_reports(spark, output_dir, {"losses": history})
+    publish_reports(output_dir, {"losses": history})
     return FineTuning(history, best)
 
 

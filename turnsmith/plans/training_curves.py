@@ -34,17 +34,14 @@ def report_on_states(
 ) -> TrainingCurves:
     """Write the tables ``curves`` and ``runs``, and list the unreadable states in the reports."""
     curves_path, runs_path = (storage.join_path(output_dir, name) for name in ("curves", "runs"))
-    with (
-        cached(training_log.parse_states(states)) as parsed,
-        cached(training_log.latest_histories(parsed)) as histories,
-    ):
-        unreadable = training_log.unreadable_states(parsed)
-        results = run_together(states.sparkSession, [
+    with cached(training_log.parse_states(states)) as parsed:
+        n_unreadable = publish_rejects(training_log.unreadable_states(parsed), output_dir, "unreadable_states")
+        histories = training_log.latest_histories(parsed)
+        curves, runs = run_together(states.sparkSession, [
             lambda: write_table(training_log.loss_curves(histories, selected_step), curves_path),
             lambda: write_table(training_log.summarise_runs(histories, selected_step), runs_path),
-            lambda: publish_rejects(unreadable, output_dir, "unreadable_states"),
         ])
-    return TrainingCurves(*results)
+    return TrainingCurves(curves, runs, n_unreadable)
 
 
 def load_training_log(states: DataFrame, output_path: str) -> DataFrame:

@@ -55,7 +55,7 @@ def pack_export_files(
 
     blocks, reports, _ = run_together(spark, [
         pack,
-        lambda: publish_reports(spark, output_dir, {"export_audit": audit_exports(files)}),
+        lambda: publish_reports(output_dir, {"export_audit": audit_exports(files)}),
         lambda: publish_rejects(rejected_files(files), output_dir, "rejected_files"),
     ])
     return TrainingBlocks(blocks, reports)

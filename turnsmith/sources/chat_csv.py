@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from turnsmith.sources import storage
+
 # RFC 4180 quoting: a quote is escaped by a second quote, and nothing else is special.
 _DIALECT = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": '"', "lineSep": "\n"}
 
@@ -16,6 +18,7 @@ def write_chat_csv(chats: DataFrame, root: str, records_per_file: int = RECORDS_
     Every column but ``split`` is written. An order within partitions that starts with ``split``
     is kept.
     """
+    storage.require_replaceable(chats.sparkSession, root)
     # On its own a null would be an empty line, which readers skip; an empty text keeps its row.
     rows = chats.fillna("", subset=["full_text"])
     rows.write.partitionBy("split").options(

@@ -74,12 +74,15 @@ def read_log_tree(spark: SparkSession, root: str, piece_bytes: int = PIECE_BYTES
         .withColumn("end", F.when(next_start <= last_byte, next_start).otherwise(F.col("n_bytes")))
     )
     is_long = last_byte >= piece_bytes
-    ranges = pieces.where(~is_long).select("file_path", "start", "end", F.lit(0).alias("first_line"))
+    ranges = pieces.where(~is_long).withColumn("first_line", F.lit(0).cast("long"))
     if not pieces.where(is_long).isEmpty():
         counted = _read_ranges(pieces.where(is_long), root, _LINE_COUNT, _count_line_ends)
         ranges = ranges.unionByName(materialize(_number_lines(counted), "pieces"))
-    files = _read_ranges(ranges, root, _CONTENT, bytes)
-    return files.select("file_path", F.col("first_line").cast("long"), "file_bytes")
+    # Half a dialogue must not pass for a whole one, so a piece that fails only now fails its task.
+    is_lost = is_long & F.col("end").isNotNull() & F.col("file_bytes").isNull()
+    failure = F.raise_error(F.concat(F.lit("Could not read all of "), "file_path"))
+    content = F.when(is_lost, failure).otherwise(F.col("file_bytes")).alias("file_bytes")
+    return _read_ranges(ranges, root, _CONTENT, bytes).select("file_path", "first_line", content)
 
 
 def read_export_folder(spark: SparkSession, root: str) -> DataFrame:
@@ -116,6 +119,7 @@ def _number_lines(counted: DataFrame) -> DataFrame:
     earlier = file.orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
     numbered = counted.select(
         "file_path",
+        "n_bytes",
         "start",
         F.when(F.every(F.col("n_lines").isNotNull()).over(file), F.col("end")).alias("end"),
         F.coalesce(F.sum("n_lines").over(earlier), F.lit(0)).alias("first_line"),

@@ -6,7 +6,8 @@ import logging
 from collections.abc import Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Observation, Row
+from pyspark.sql import functions as F
 
 from turnsmith.session import run_together
 from turnsmith.sources import storage
@@ -21,19 +22,24 @@ _MOST_LOGGED_ROWS = 16
 logger = logging.getLogger(__name__)
 
 
-def publish_reports(spark: SparkSession, folder: str, reports: Mapping[str, DataFrame]) -> Reports:
+def publish_reports(folder: str, reports: Mapping[str, DataFrame]) -> Reports:
     """Compute the reports side by side, write each as ``_reports/<name>.csv`` and log it."""
+    spark = next(iter(reports.values())).sparkSession
     actions = [partial(_publish, folder, name, report) for name, report in reports.items()]
     return dict(zip(reports, run_together(spark, actions)))
 
 
 def publish_rejects(rejects: DataFrame, folder: str, name: str) -> int:
     """Store the inputs that a job had to skip, however many, as the table ``_reports/<name>``."""
-    path = storage.join_path(folder, REPORT_FOLDER, name)
-    rejects.write.parquet(path, mode="overwrite")
-    n_rejects = rejects.sparkSession.read.schema(rejects.schema).parquet(path).count()
-    if n_rejects:
-        logger.warning("%s: %d, listed in %s", name, n_rejects, path)
+    return write_rejects(rejects, storage.join_path(folder, REPORT_FOLDER, name))
+
+
+def write_rejects(rejects: DataFrame, path: str) -> int:
+    """Replace the Parquet table at ``path`` with skipped inputs, warn if there are any, and count them."""
+    written = Observation()
+    rejects.observe(written, F.count("*").alias("n")).write.parquet(path, mode="overwrite")
+    if n_rejects := written.get.get("n", 0):
+        logger.warning("Skipped %d inputs, listed in %s", n_rejects, path)
     return n_rejects
 
 

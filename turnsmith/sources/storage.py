@@ -6,6 +6,8 @@ from urllib.parse import quote
 from pyarrow import fs
 from pyspark.sql import SparkSession
 
+_SPARK_OUTPUT = re.compile(r"\.?(part-|_SUCCESS|_temporary|_reports|spark-staging-)|(split|step)=")
+
 
 def join_path(folder: str, *names: str) -> str:
     """Append names to a path or URI."""
@@ -79,6 +81,15 @@ def require_apart(spark: SparkSession, source: str, output: str) -> None:
         raise ValueError(f"The output {output} and the input {source} must not contain each other")
 
 
+def require_replaceable(spark: SparkSession, output: str) -> None:
+    """Refuse to overwrite a path that holds anything but the output of an earlier Spark job."""
+    filesystem, location = _locate(spark, output)
+    if not filesystem.exists(location) or exists(spark, join_path(output, "_SUCCESS")):
+        return
+    if foreign := [name for name in names_in(spark, output) if not _SPARK_OUTPUT.match(name)]:
+        raise FileExistsError(f"Will not replace {output}: {foreign[0]} is not the output of a job")
+
+
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -44,6 +44,7 @@ def read_table(spark: SparkSession, path: str, schema: str, spread: bool = False
 
 def write_table(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     """Replace the Parquet table at ``path`` with ``rows`` and return a scan of what was written."""
+    storage.require_replaceable(rows.sparkSession, path)
     writer = rows.write.option("partitionOverwriteMode", "static")
     writer.parquet(path, mode="overwrite", partitionBy=partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)

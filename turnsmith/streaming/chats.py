@@ -9,7 +9,7 @@ from turnsmith.operators.assembly import CHAT_KEY, TURNS_TYPE
 from turnsmith.operators.chat_reports import with_estimated_tokens
 from turnsmith.operators.exports import to_training_text
 from turnsmith.plans.curate_chats import CurationSettings
-from turnsmith.session import cached, run_together
+from turnsmith.session import cached
 from turnsmith.sources.upserts import KeyedTable
 from turnsmith.streaming.job import StreamingJob
 
@@ -81,10 +81,8 @@ class ChatFilter(StreamingJob):
         with cached(batch) as scored:
             passing = to_training_text(scoring.filter_quality(scored, self.settings.threshold))
             texts = passing.select("example_id", "split", "text", "composite_score")
-            run_together(self.spark, [
-                lambda: self.append("training_texts", batch_id, texts),
-                lambda: self.append("scores", batch_id, scored.drop("full_text")),
-            ])
+            self.append("training_texts", batch_id, texts)
+            self.append("scores", batch_id, scored.drop("full_text"))
 
     def read(self) -> DataFrame:
         return self.appended("training_texts", _TRAINING_TEXTS)

@@ -1,17 +1,14 @@
 """What all streaming jobs share: a folder, a checkpoint and batches that are safe to repeat."""
 
-import logging
 from abc import ABC, abstractmethod
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from turnsmith.sources import storage
+from turnsmith.sources.reports import write_rejects
 from turnsmith.sources.tables import read_table, small_table
 
-logger = logging.getLogger(__name__)
-
 
 class StreamingJob(ABC):
     """Keeps the tables in ``folder`` current as rows of ``input_schema`` arrive.
@@ -74,10 +71,7 @@ class StreamingJob(ABC):
 
     def report(self, table: str, batch_id: int, rejects: DataFrame) -> None:
         """Append the inputs that a batch had to skip, and warn if there are any."""
-        written = Observation()
-        self.append(table, batch_id, rejects.observe(written, F.count("*").alias("n")))
-        if n_rejects := written.get.get("n"):
-            logger.warning("%s: %d in batch %d, see %s", table, n_rejects, batch_id, self.path(table))
+        write_rejects(rejects, self.path(table, f"batch_id={batch_id}"))
 
     def appended(self, table: str, schema: str) -> DataFrame:
         """All rows of an append-only table."""

@@ -8,7 +8,7 @@ from turnsmith.operators import metrics, training_log
 from turnsmith.operators.answers import ANSWER_KEY, ATTEMPT_ORDER, attach_predictions, score_answers
 from turnsmith.operators.examples import usable_examples
 from turnsmith.operators.ordered import first_rows
-from turnsmith.session import cached, run_together
+from turnsmith.session import cached
 from turnsmith.sources.upserts import KeyedTable
 from turnsmith.streaming.job import StreamingJob
 
@@ -50,10 +50,8 @@ class AnswerEvaluator(StreamingJob):
             .where(F.col("_attempt").isNull() | (attempt > F.col("_attempt")))
         )
         with cached(score_answers(newer)) as scored:
-            run_together(self.spark, [
-                lambda: self.answers.upsert(batch_id, scored),
-                lambda: self.metrics.upsert(batch_id, self._moved_metrics(scored, batch_id)),
-            ])
+            self.answers.upsert(batch_id, scored)
+            self.metrics.upsert(batch_id, self._moved_metrics(scored, batch_id))
 
     def read(self) -> DataFrame:
         return self.metrics.read().drop("rouge_l_sum")
@@ -96,10 +94,8 @@ class CheckpointTracker(StreamingJob):
             stored = self.runs.read(before=batch_id, keys=readable.select("run_id").distinct())
             candidates = stored.unionByName(training_log.summarise_runs(readable, self.selected_step))
             latest = first_rows(candidates, ["run_id"], [F.desc("checkpoint_step")], 1, "_age")
-            run_together(self.spark, [
-                lambda: self.runs.upsert(batch_id, latest),
-                lambda: self.report("unreadable_states", batch_id, training_log.unreadable_states(parsed)),
-            ])
+            self.runs.upsert(batch_id, latest)
+            self.report("unreadable_states", batch_id, training_log.unreadable_states(parsed))
 
     def read(self) -> DataFrame:
         return self.runs.read()
