@@ -56,3 +56,14 @@ def test_exports_become_an_evaluation(spark, work, awkward_dir):
 def test_a_stream_catches_up_and_stops(spark, work):
     run(f"stream {work}/pairs {work}/unique --job dedup --files-per-batch 16")
     assert spark.read.parquet(f"{work}/unique/pairs").count() == 41 * 5
+
+
+def test_packing_only_the_first_records(spark, work, awkward_dir):
+    run(f"pack {work}/curated/exports {work}/short --first 2 1 --vocabulary {awkward_dir}/token_vocab.parquet")
+    blocks = spark.read.parquet(f"{work}/short/blocks").collect()
+    assert {block.split: block.n_chats for block in blocks} == {"train": 2, "val": 1}
+
+
+def test_a_query_by_name(spark, awkward_dir, tmp_path):
+    run(f"query {awkward_dir} {tmp_path} --name split_counts")
+    assert spark.read.parquet(str(tmp_path)).columns == ["split", "n_pairs", "pct"]

@@ -9,11 +9,12 @@ from pyspark.errors import PySparkException, PythonException
 from tests import plain
 from tests.awkward_tables import LOG_FILES, UTTERANCES
 from tests.helpers import assert_same_rows, frame, stored_rows, write_tree
+from turnsmith import storage
 from turnsmith.operators import logs
 from turnsmith.plans.convert_logs import convert_log_files, convert_log_tree
 from turnsmith.plans.merge_logs import merge_log_files, merge_log_tree
 from turnsmith.queries import corpus
-from turnsmith.sources import file_tree, storage
+from turnsmith.sources import file_tree
 from turnsmith.sources.utterances import UNNUMBERED_UTTERANCES, read_utterances
 
 FILES = "file_path string, file_bytes binary"

@@ -5,7 +5,7 @@ from types import SimpleNamespace
 import pytest
 
 from tests.helpers import assert_same_rows, frame
-from turnsmith.sources import scratch, storage
+from turnsmith import scratch, storage
 from turnsmith.sources.upserts import GroupedTable, KeyedTable
 
 SCHEMA = "key string, value int"

@@ -7,15 +7,15 @@ from pyarrow import parquet
 from pyspark.errors import StreamingQueryException
 
 from tests import plain
-from tests.awkward_tables import at
-from tests.helpers import arrow_table, assert_same_rows, sql_rows, stored_rows
+from tests.awkward_tables import LOG_FILES, TRAINER_STATES, at
+from tests.helpers import arrow_table, assert_same_rows, sql_rows, stored_rows, write_tree
 from turnsmith import schemas
 from turnsmith.operators import answers, examples, metrics, training_log
 from turnsmith.queries import sql
 from turnsmith.sources.tables import load_table
 from turnsmith.streaming.chats import ChatAssembler, ChatFilter
-from turnsmith.streaming.corpus import CorpusProfile, LogIngestion
-from turnsmith.streaming.models import AnswerEvaluator, CheckpointTracker
+from turnsmith.streaming.corpus import CorpusProfile, LogIngestion, LogTreeIngestion
+from turnsmith.streaming.models import AnswerEvaluator, CheckpointTracker, RunFolderTracker
 from turnsmith.streaming.pairs import PERIOD_SECONDS, PairBuilder, PairDeduplicator
 
 
@@ -56,6 +56,13 @@ def test_ingestion(replay, data_dir):
     assert_same_rows(job.unreadable_files(), [(path,) for path, content, _ in files if content is None])
 
 
+def test_ingestion_from_a_real_tree(spark, tmp_path):
+    job, logs = LogTreeIngestion(spark, str(tmp_path / "job")), [LOG_FILES[0], LOG_FILES[2]]
+    for delivery in ([logs[0], ("_unfinished", "not yet")], [logs[1]]):
+        stored = job.catch_up(job.watch(write_tree(tmp_path / "new logs é", delivery)))
+    assert_same_rows(stored, plain.utterances(logs))
+
+
 def test_daily_profile(replay, data_dir):
     expected = sql_rows(data_dir, sql.statement("daily_message_counts"))
     assert_same_rows(replay(CorpusProfile, "utterances").read(), expected)
@@ -119,3 +126,12 @@ def test_checkpoint_tracking(spark, replay, data_dir):
     parsed = training_log.parse_states(load_table(spark, data_dir, "trainer_states"))
     assert_same_rows(job.read(), training_log.summarise_runs(training_log.latest_histories(parsed)))
     assert_same_rows(job.unreadable_states(), training_log.unreadable_states(parsed))
+
+
+def test_an_earlier_checkpoint_folder_that_arrives_later_changes_nothing(spark, tmp_path):
+    job = RunFolderTracker(spark, str(tmp_path / "job"))
+    for _, step, text, _ in reversed(TRAINER_STATES[:3]):
+        runs_dir = write_tree(tmp_path / "runs", [(f"team/run 1/checkpoint-{step}/trainer_state.json", text)])
+        runs = job.catch_up(job.watch(runs_dir))
+    assert_same_rows(runs, [("team/run 1", 900, 8, 5, 200, 1.2, 1.4)])
+    assert_same_rows(job.unreadable_states(), [("team/run 1", 1000)])

@@ -5,11 +5,12 @@ import logging
 import pkgutil
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from turnsmith import schemas
+from turnsmith import schemas, storage
 from turnsmith.functions.numbers import DEFAULT_SEED
 from turnsmith.models.byte_pair import byte_pair_tokenizer
 from turnsmith.models.next_word import next_word_models
@@ -33,15 +34,16 @@ from turnsmith.plans import (
 )
 from turnsmith.plans.curate_chats import CurationSettings
 from turnsmith.plans.prepare_pairs import PairSettings
+from turnsmith.queries.catalog import catalog
 from turnsmith.session import build_session
-from turnsmith.sources import storage
 from turnsmith.sources.file_tree import read_export_folder
 from turnsmith.sources.splits import FileLayout
 from turnsmith.sources.tables import read_table, write_table
 from turnsmith.sources.utterances import read_utterances
 from turnsmith.streaming.chats import ChatAssembler, ChatFilter
-from turnsmith.streaming.corpus import CorpusProfile, LogIngestion
-from turnsmith.streaming.models import AnswerEvaluator, CheckpointTracker
+from turnsmith.streaming.corpus import CorpusProfile, LogIngestion, LogTreeIngestion
+from turnsmith.streaming.job import StreamingJob
+from turnsmith.streaming.models import AnswerEvaluator, CheckpointTracker, RunFolderTracker
 from turnsmith.streaming.pairs import PairBuilder, PairDeduplicator
 
 Command = Callable[[SparkSession, Namespace], bool | None]
@@ -103,8 +105,8 @@ def _load(spark: SparkSession, args: Namespace) -> None:
 
 def _pack(spark: SparkSession, args: Namespace) -> None:
     """Tokenize the train and val exports and pack them into training blocks."""
-    tokenizer = _tokenizer(spark, args)
-    training_data.build_training_blocks(spark, args.input, args.output, tokenizer, args.block_tokens)
+    tokenizer, limits = _tokenizer(spark, args), dict(zip(schemas.SPLITS, args.first or ()))
+    training_data.build_training_blocks(spark, args.input, args.output, tokenizer, args.block_tokens, limits)
 
 
 def _tune(spark: SparkSession, args: Namespace) -> None:
@@ -151,27 +153,31 @@ def _probe(spark: SparkSession, args: Namespace) -> None:
     write_table(inference.answer_probes(probes, _models(spark, args), _decoding(args)), args.output)
 
 
-_STREAMS = {
-    "ingest": LogIngestion,
-    "profile": CorpusProfile,
-    "pairs": PairBuilder,
-    "dedup": PairDeduplicator,
-    "assemble": ChatAssembler,
-    "filter": ChatFilter,
-    "evaluate": AnswerEvaluator,
-    "checkpoints": CheckpointTracker,
+_STREAMS: dict[str, Callable[[SparkSession, Namespace], StreamingJob]] = {
+    "ingest": lambda spark, args: (LogIngestion if args.packed else LogTreeIngestion)(spark, args.output),
+    "profile": lambda spark, args: CorpusProfile(spark, args.output),
+    "pairs": lambda spark, args: PairBuilder(spark, args.output, _pair_limits(args)),
+    "dedup": lambda spark, args: PairDeduplicator(spark, args.output),
+    "assemble": lambda spark, args: ChatAssembler(spark, args.output, _chat_rules(args)),
+    "filter": lambda spark, args: ChatFilter(spark, args.output, _chat_rules(args)),
+    "evaluate": lambda spark, args: AnswerEvaluator(spark, args.output, _test_chats(spark, args.chats, args.csv)),
+    "checkpoints": lambda spark, args: (CheckpointTracker if args.packed else RunFolderTracker)(spark, args.output),
 }
 
 
 def _stream(spark: SparkSession, args: Namespace) -> None:
-    """Keep a table current as Parquet files arrive in a folder."""
+    """Keep a table current as files arrive in a folder."""
     if (args.job == "evaluate") != bool(args.chats):
         raise ValueError("--chats goes with --job evaluate, and only with that")
-    static = [_chats(spark, args.chats).where(F.col("split") == schemas.TEST)] if args.chats else []
-    job = _STREAMS[args.job](spark, args.output, *static)
+    job = _STREAMS[args.job](spark, args)
     job.start(job.watch(args.input, args.files_per_batch), args.every).awaitTermination()
 
 
+def _query(spark: SparkSession, args: Namespace) -> None:
+    """Run a ready-made query or report on a data folder and store its result."""
+    write_table(catalog()[args.name](spark, args.input), args.output).show()
+
+
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="turnsmith", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
@@ -205,6 +211,7 @@ def _parser() -> ArgumentParser:
     command(_load, "EXPORTS_DIR TEXTS")
     option = command(_pack, "EXPORTS_DIR OUTPUT_DIR", _tokenizer_options)
     option("--block-tokens", type=int, default=packing.BLOCK_TOKENS, help="tokens per block")
+    option("--first", type=int, nargs=2, metavar="N", help="only so many train and val records")
     option = command(_tune, "BLOCKS OUTPUT_DIR")
     option("--token-ids", type=int, required=True, help="size of the tokenizer's vocabulary")
     option("--pretrained", help="model to start from, such as an earlier run's best")
@@ -218,11 +225,14 @@ def _parser() -> ArgumentParser:
     option = command(_score, "CHATS OUTPUT_DIR", _example_options, _baseline_option)
     option("--answers", required=True, help="table of answers, as generate writes it")
     command(_probe, "QUESTIONS ANSWERS", _model_options)
-    option = command(_stream, "INBOX_DIR OUTPUT_DIR")
+    option = command(_query, "DATA_DIR RESULT")
+    option("--name", choices=catalog(), metavar="NAME", required=True, help="one of %(choices)s")
+    option = command(_stream, "INBOX_DIR OUTPUT_DIR", _pair_limit_options, _chat_rule_options, _csv_option)
     option("--job", choices=_STREAMS, required=True)
     option("--every", help="keep running at this interval, like '1 minute'; else stop when caught up")
     option("--files-per-batch", type=int, help="most files in one batch")
-    option("--chats", help="table of chats that the answers refer to")
+    option("--packed", action="store_true", help="logs or trainer states arrive as Parquet tables")
+    option("--chats", help="the chats that the answers refer to")
     return parser
 
 
@@ -230,10 +240,19 @@ def _seed_option(parser: ArgumentParser) -> None:
     parser.add_argument("--seed", type=int, default=DEFAULT_SEED, help="seed of all random choices")
 
 
-def _pair_options(parser: ArgumentParser) -> None:
-    option = parser.add_argument_group("pairs").add_argument
+def _pair_limit_options(parser: ArgumentParser) -> None:
+    option = parser.add_argument_group("usable pairs").add_argument
     option("--max-gap", type=int, default=PairRules.max_gap_seconds, help="longest reply delay in seconds")
     option("--max-chars", type=int, default=PairRules.max_chars, help="most characters in a pair")
+
+
+def _pair_limits(args: Namespace) -> PairRules:
+    return PairRules(max_gap_seconds=args.max_gap, max_chars=args.max_chars)
+
+
+def _pair_options(parser: ArgumentParser) -> None:
+    _pair_limit_options(parser)
+    option = parser.add_argument_group("splits").add_argument
     option("--speaker-change", action="store_true", help="drop speakers who answer themselves")
     option("--weights", type=float, nargs=3, default=PairSettings.weights, help="of train, val and test")
     option("--whole-dialogues", action="store_true", help="keep each dialogue in one split")
@@ -242,27 +261,34 @@ def _pair_options(parser: ArgumentParser) -> None:
 
 
 def _pair_settings(args: Namespace) -> PairSettings:
-    rules = PairRules(
-        max_gap_seconds=args.max_gap, max_chars=args.max_chars, require_speaker_change=args.speaker_change
-    )
+    rules = replace(_pair_limits(args), require_speaker_change=args.speaker_change)
     layout = FileLayout(args.files, args.compression)
     return PairSettings(rules, tuple(args.weights), args.seed, args.whole_dialogues, layout)
 
 
-def _curation_options(parser: ArgumentParser) -> None:
+def _chat_rule_options(parser: ArgumentParser) -> None:
     option = parser.add_argument_group("chats").add_argument
     option("--order", choices=TURN_ORDERS, default=AssemblyRules.order, help="what orders a chat's turns")
     option("--turn-cap", type=int, default=AssemblyRules.turn_cap, help="last turns to keep; 0 for all")
     option("--system-prompt", default=AssemblyRules.system_prompt, help="body of the system block")
     option("--content-only", action="store_true", help="score whole words in the messages only")
     option("--threshold", type=float, default=scoring.QUALITY_THRESHOLD, help="lowest score that passes")
-    option("--caps", type=int, nargs=3, default=list(SAMPLE_CAPS.values()), help="of train, val and test")
 
 
-def _curation(args: Namespace) -> CurationSettings:
+def _chat_rules(args: Namespace) -> CurationSettings:
     assembly = AssemblyRules(args.order, args.turn_cap or None, system_prompt=args.system_prompt)
     rules = scoring.CONTENT_ONLY if args.content_only else scoring.ScoringRules()
-    return CurationSettings(assembly, rules, args.threshold, dict(zip(schemas.SPLITS, args.caps)), args.seed)
+    return CurationSettings(assembly, rules, args.threshold)
+
+
+def _curation_options(parser: ArgumentParser) -> None:
+    _chat_rule_options(parser)
+    caps = list(SAMPLE_CAPS.values())
+    parser.add_argument("--caps", type=int, nargs=3, default=caps, help="chats to export for train, val and test")
+
+
+def _curation(args: Namespace) -> CurationSettings:
+    return replace(_chat_rules(args), caps=dict(zip(schemas.SPLITS, args.caps)), seed=args.seed)
 
 
 def _tokenizer_options(parser: ArgumentParser) -> None:
@@ -310,14 +336,18 @@ def _example_options(parser: ArgumentParser) -> None:
     parser.add_argument("--first", type=int, metavar="N", help="only the first N usable chats")
 
 
-def _chats(spark: SparkSession, path: str, csv: bool = False) -> DataFrame:
+def _chats(spark: SparkSession, path: str, csv: bool) -> DataFrame:
     if csv:
         return exports.as_chat_examples(read_export_folder(spark, path))
     return read_table(spark, path, schemas.CHAT_EXAMPLES, spread=True)
 
 
+def _test_chats(spark: SparkSession, path: str, csv: bool) -> DataFrame:
+    return _chats(spark, path, csv).where(F.col("split") == schemas.TEST)
+
+
 def _held_out(spark: SparkSession, args: Namespace) -> DataFrame:
-    chats = _chats(spark, args.input, args.csv).where(F.col("split") == schemas.TEST)
+    chats = _test_chats(spark, args.input, args.csv)
     if args.good_references:
         chats = examples.split_last_reply(chats).where(examples.is_good_reference())
     return examples.through_nth_usable(chats, args.first) if args.first else chats

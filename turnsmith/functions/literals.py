@@ -1,11 +1,11 @@
-"""Large constants as single expressions."""
+"""Constant arrays and rows as single expressions."""
 
 import json
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StringType
+from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
 
 def array_literal(values: Iterable, element_type: DataType) -> Column:
@@ -16,3 +16,10 @@ def array_literal(values: Iterable, element_type: DataType) -> Column:
 def string_array(values: Iterable[str]) -> Column:
     """A constant array of strings."""
     return array_literal(values, StringType())
+
+
+def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+    """A few constant rows. Unlike ``createDataFrame``, scanning them starts no Python worker."""
+    row_type = StructType.fromDDL(schema)
+    records = (dict(zip(row_type.names, row)) for row in rows)
+    return spark.range(1, numPartitions=1).select(F.inline(array_literal(records, row_type)))

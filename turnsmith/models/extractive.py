@@ -14,13 +14,13 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from turnsmith import storage
 from turnsmith.functions import chat
 from turnsmith.functions.text import strip, word_count, words
 from turnsmith.operators.joins import join_keys
 from turnsmith.operators.ordered import first_rows
+from turnsmith.scratch import materialize
 from turnsmith.session import run_together
-from turnsmith.sources import storage
-from turnsmith.sources.scratch import materialize
 from turnsmith.sources.tables import read_table, write_table
 
 FALLBACK_REPLY = "What exactly is the problem?"

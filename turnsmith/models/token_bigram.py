@@ -88,19 +88,26 @@ def checkpoint_losses(counts: DataFrame, n_token_ids: int, schedule: Schedule =
     shared_out = (F.sum(is_seen).over(same_token) * F.col("_fallback") - is_seen) * schedule.discount
     chance = F.coalesce(F.try_divide(F.col("n") + shared_out, F.sum("n").over(same_token)), "_fallback")
 
-    def mean_loss(tokens: str) -> Column:
-        return F.try_divide(F.sum(F.col(tokens) * F.col("_surprise")), F.sum(tokens))
-
-    per_step = (
+    surprised = (
         counts.join(F.broadcast(kinds_per_step), "step")
         .withColumn("_fallback", fallback)
         .withColumn("_surprise", -F.log(chance))
-        .groupBy("step")
+    )
+    # The loss on the upcoming tokens is reported at the next save.
+    own = F.col("saved_at") == F.col("step")
+    reported = F.explode(F.array("step", F.col("step") + schedule.save_every)).alias("saved_at")
+
+    def mean_loss(tokens: Column) -> Column:
+        return F.try_divide(F.sum(tokens * F.col("_surprise")), F.sum(tokens))
+
+    return (
+        surprised.select("*", reported)
+        .where(F.col("saved_at") <= schedule.steps)
+        .groupBy("saved_at")
         .agg(
-            F.sum("n").alias("tokens_seen"),
-            mean_loss("upcoming").alias("_next_loss"),
-            mean_loss("held_out").alias("eval_loss"),
+            F.sum(F.when(own, F.col("n"))).alias("tokens_seen"),
+            mean_loss(F.when(~own, F.col("upcoming"))).alias("loss"),
+            mean_loss(F.when(own, F.col("held_out"))).alias("eval_loss"),
         )
+        .withColumnRenamed("saved_at", "step")
     )
-    loss = F.lag("_next_loss").over(Window.orderBy("step"))
-    return per_step.select("step", "tokens_seen", loss.alias("loss"), "eval_loss")

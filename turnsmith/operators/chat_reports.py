@@ -8,14 +8,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from turnsmith.functions.literals import small_table
 from turnsmith.functions.numbers import percent, total, whole_quotient
 from turnsmith.functions.text import estimated_tokens
 from turnsmith.operators.assembly import AssemblyRules, assemble_under_caps
-from turnsmith.operators.distributions import Measure, describe, histogram, histograms
+from turnsmith.operators.distributions import Measure, describe, histogram, histograms, with_share
 from turnsmith.operators.packing import BLOCK_TOKENS
-from turnsmith.operators.pair_reports import share_of_all_splits
 from turnsmith.operators.scoring import QUALITY_THRESHOLD, ScoringRules, passes, score_assembled
-from turnsmith.sources.tables import small_table
 
 
 def with_estimated_tokens(chats: DataFrame) -> DataFrame:
@@ -28,10 +27,8 @@ def quality_retention(scored: DataFrame, threshold: float = QUALITY_THRESHOLD) -
     counts = scored.groupBy("split").agg(
         F.count("*").alias("n_before"), F.count_if(passes(threshold)).alias("n_after")
     )
-    return counts.withColumns({
-        "kept_pct": percent(F.col("n_after"), F.col("n_before")),
-        "share_pct": share_of_all_splits("n_after"),
-    })
+    kept = counts.withColumn("kept_pct", percent(F.col("n_after"), F.col("n_before")))
+    return with_share(kept, "n_after", "share_pct")
 
 
 def threshold_sweep(scored: DataFrame, thresholds: Sequence[int] = range(0, 101, 5)) -> DataFrame:

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from itertools import accumulate
 from operator import and_
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from turnsmith.functions.numbers import percent, total
@@ -16,6 +16,7 @@ from turnsmith.functions.text import is_blank
 from turnsmith.operators import cleaning, pairing
 from turnsmith.operators.cleaning import CleaningRules
 from turnsmith.operators.logs import LOG_FIELDS
+from turnsmith.operators.ordered import head_rows
 from turnsmith.operators.pairing import PairRules
 
 RAW_COLUMNS = ("dialogue_id", *LOG_FIELDS)
@@ -25,10 +26,8 @@ _SKETCH_BITS = 14
 
 def preview(utterances: DataFrame, n: int = 10, chars: int = 80) -> DataFrame:
     """The first ``n`` utterances, numbered in ``pos``, with each value cut to ``chars``."""
-    order = ("dialogue_id", "line_no")
-    first = utterances.orderBy(*order).limit(n)
-    numbered = first.select(F.row_number().over(Window.orderBy(*order)).alias("pos"), "*")
-    return numbered.withColumns({name: F.substring(name, 1, chars) for name in RAW_COLUMNS})
+    first = head_rows(utterances, ["dialogue_id", "line_no"], n)
+    return first.withColumns({name: F.substring(name, 1, chars) for name in RAW_COLUMNS})
 
 
 def kind_counts(kind: Column) -> list[Column]:

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from turnsmith.functions.numbers import whole_quotient
+from turnsmith.functions.numbers import percent, whole_quotient
 
 
 @dataclass(frozen=True)
@@ -84,8 +84,8 @@ def describe(rows: DataFrame, units: Column, by: str, percents: Sequence[int]) -
         "next_value": F.lead(value).over(group.orderBy(value)),
     })
 
-    def quantile(percent: int) -> Column:
-        hundredths = (F.col("n") - 1) * percent
+    def quantile(p: int) -> Column:
+        hundredths = (F.col("n") - 1) * p
         lies_here = hundredths.between((F.col("end") - count) * 100, F.col("end") * 100 - 1)
         past_last_copy = F.greatest(hundredths - (F.col("end") - 1) * 100, F.lit(0))
         rise = F.coalesce(F.col("next_value") - value, F.lit(0))
@@ -96,5 +96,12 @@ def describe(rows: DataFrame, units: Column, by: str, percents: Sequence[int]) -
         F.min(value).alias("least"),
         F.max(value).alias("most"),
         F.sum(value * count).alias("sum"),
-        *[quantile(percent).alias(f"p{percent}") for percent in percents],
+        *[quantile(p).alias(f"p{p}") for p in percents],
     )
+
+
+def with_share(report: DataFrame, count: str, name: str) -> DataFrame:
+    """Add ``count`` as a percentage of its sum, to a report of a few rows such as one per split."""
+    whole = report.agg(F.collect_list(F.struct("*")).alias("_rows"), F.sum(count).alias("_sum"))
+    rows = whole.select("_sum", F.inline("_rows"))
+    return rows.select(*report.columns, percent(F.col(count), F.col("_sum")).alias(name))

@@ -1,10 +1,11 @@
 """Turning held-out chats into evaluation examples: a context and its reference answer."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from turnsmith.functions import chat
 from turnsmith.functions.text import word_count
+from turnsmith.operators.ordered import head_rows
 
 MIN_ANSWER_WORDS = 3
 MIN_GOOD_ANSWER_WORDS = 5
@@ -47,8 +48,5 @@ def first_valid_examples(chats: DataFrame, n: int = 100) -> DataFrame:
 
     ``n_skipped`` counts the unusable chats that were passed on the way.
     """
-    first = usable_examples(chats).orderBy("example_id").limit(n)
     skipped = split_last_reply(through_nth_usable(chats, n)).agg(F.count_if(~is_usable()))
-    return first.withColumns(
-        {"pos": F.row_number().over(Window.orderBy("example_id")), "n_skipped": skipped.scalar()}
-    )
+    return head_rows(usable_examples(chats), ["example_id"], n).withColumn("n_skipped", skipped.scalar())

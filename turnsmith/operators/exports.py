@@ -15,7 +15,7 @@ from turnsmith.operators.joins import join_keys
 from turnsmith.operators.ordered import with_running_totals
 from turnsmith.operators.sampling import per_split
 from turnsmith.schemas import SPLITS, TEST, TRAIN, VAL
-from turnsmith.sources.scratch import materialize
+from turnsmith.scratch import materialize
 
 TEXT_COLUMNS = ("full_text", "text")
 """The names that the text column may have, in order of preference."""

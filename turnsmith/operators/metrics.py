@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from turnsmith.functions.numbers import percent, ratio_or_zero
 from turnsmith.operators.ordered import first_rows, with_running_totals
-from turnsmith.sources.scratch import materialize
+from turnsmith.scratch import materialize
 
 BASELINE_MODEL = "base"
 

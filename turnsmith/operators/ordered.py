@@ -5,6 +5,8 @@ corpus. Here a sample finds the oversized groups and cuts each into ranges of it
 window runs per range. For neighbours, adjacent ranges overlap a little; for running totals, each
 range is told the sum of those before it. The sample only balances the load: every sample gives the
 same, exact result. Without an oversized group the plan is a plain window.
+
+The group and order columns must be strings or whole numbers.
 """
 
 import math
@@ -17,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from turnsmith.functions.literals import array_literal
-from turnsmith.sources.scratch import materialize
+from turnsmith.scratch import materialize
 
 MAX_NARROW_ROWS = 250_000
 """Groups of short rows, such as messages, are cut before they reach this size."""
@@ -33,6 +35,14 @@ _SAMPLES_PER_RANGE = 64
 _RANGE, _SORTED_IN, _COPY = "_range", "_sorted_in", "_copy"
 
 
+def head_rows(rows: DataFrame, order: Sequence[str], n: int) -> DataFrame:
+    """The table's first ``n`` rows, numbered from 1 in ``pos``. No task sends more than ``n``."""
+    first = rows.orderBy(*order).limit(n)
+    in_order = F.sort_array(F.collect_list(F.struct(*order, F.struct("*").alias("row"))))
+    numbered = first.agg(in_order.alias("head")).select(F.posexplode_outer("head.row").alias("index", "row"))
+    return numbered.where(F.col("index").isNotNull()).select((F.col("index") + 1).alias("pos"), "row.*")
+
+
 def first_rows(
     rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], n: int, place: str
 ) -> DataFrame:

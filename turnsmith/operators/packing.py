@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from turnsmith.functions.numbers import whole_quotient
 from turnsmith.operators.ordered import MAX_WIDE_ROWS, with_running_totals
-from turnsmith.sources.scratch import materialize
+from turnsmith.scratch import materialize
 
 BLOCK_TOKENS = 2048
 

@@ -2,13 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from turnsmith.functions.numbers import DEFAULT_SEED, percent
+from turnsmith.functions.numbers import DEFAULT_SEED
 from turnsmith.functions.text import CHARS_PER_TOKEN
 from turnsmith.operators.assembly import AssemblyRules, count_pairs
-from turnsmith.operators.distributions import Measure, describe, histogram
+from turnsmith.operators.distributions import Measure, describe, histogram, with_share
 from turnsmith.operators.pairing import combined_length
 from turnsmith.operators.sampling import number_copies, sample_exact
 from turnsmith.schemas import TRAIN
@@ -16,14 +16,9 @@ from turnsmith.schemas import TRAIN
 SECONDS_PER_MINUTE = 60
 
 
-def share_of_all_splits(count: str) -> Column:
-    """A count as a percentage of its sum over a report that has one row per split."""
-    return percent(F.col(count), F.sum(count).over(Window.partitionBy()))
-
-
 def split_counts(pairs: DataFrame) -> DataFrame:
     """The size and share of each split."""
-    return count_pairs(pairs, ["split"]).withColumn("pct", share_of_all_splits("n_pairs"))
+    return with_share(count_pairs(pairs, ["split"]), "n_pairs", "pct")
 
 
 def token_stats(pairs: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from turnsmith import storage
 from turnsmith.functions.numbers import DEFAULT_SEED
 from turnsmith.operators import chat_reports
 from turnsmith.operators.assembly import CHAT_KEY, AssemblyRules, assemble_chats
@@ -15,7 +16,7 @@ from turnsmith.operators.sampling import SAMPLE_CAPS, sample_exact
 from turnsmith.operators.scoring import QUALITY_THRESHOLD, ScoringRules, filter_quality, score_assembled
 from turnsmith.schemas import TRAIN
 from turnsmith.session import run_together
-from turnsmith.sources import chat_csv, storage
+from turnsmith.sources import chat_csv
 from turnsmith.sources.reports import Reports, publish_reports
 from turnsmith.sources.splits import read_splits
 from turnsmith.sources.tables import read_table, write_table

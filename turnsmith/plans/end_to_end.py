@@ -10,12 +10,11 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from turnsmith import schemas
+from turnsmith import schemas, storage
 from turnsmith.operators.joins import join_keys
 from turnsmith.plans.convert_logs import convert_log_files, convert_log_tree
 from turnsmith.plans.curate_chats import EXPORTS, CurationSettings, curate_chat_exports, read_sample
 from turnsmith.plans.prepare_pairs import PairSettings, prepare_pair_splits
-from turnsmith.sources import storage
 from turnsmith.sources.chat_csv import read_chat_csv
 from turnsmith.sources.splits import read_splits
 from turnsmith.sources.tables import read_table

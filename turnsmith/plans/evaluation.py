@@ -6,15 +6,16 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from turnsmith import storage
+from turnsmith.functions.literals import small_table
 from turnsmith.functions.wordlists import RELEVANCE_KEYWORDS
 from turnsmith.operators import metrics
 from turnsmith.operators.answers import latest_answers, score_answers
 from turnsmith.operators.examples import is_usable, split_last_reply, usable_examples
 from turnsmith.operators.inference import Decoding, ReplyModel, generate_replies
 from turnsmith.session import run_together
-from turnsmith.sources import storage
 from turnsmith.sources.reports import Reports, publish_reports
-from turnsmith.sources.tables import small_table, write_table
+from turnsmith.sources.tables import write_table
 
 _EXAMPLE_COLUMNS = ("example_id", "context", "reference_answer")
 _SUMMARY_METRICS = ("mean_rouge_l", "relevance_pct", "accuracy", "precision", "recall", "f1")

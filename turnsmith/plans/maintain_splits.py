@@ -4,13 +4,13 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from turnsmith import schemas
+from turnsmith import schemas, storage
+from turnsmith.functions.literals import small_table
 from turnsmith.operators.pairing import format_pairs, unknown_pairs, usable_pairs
 from turnsmith.plans.prepare_pairs import PairSettings
 from turnsmith.session import cached
-from turnsmith.sources import splits, storage
+from turnsmith.sources import splits
 from turnsmith.sources.splits import FileLayout
-from turnsmith.sources.tables import small_table
 
 
 def write_and_verify_splits(pairs: DataFrame, root: str, layout: FileLayout = FileLayout()) -> DataFrame:

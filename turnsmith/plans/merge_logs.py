@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from turnsmith import storage
 from turnsmith.operators.joins import join_keys
 from turnsmith.operators.logs import parse_log_files, unreadable_files
 from turnsmith.session import cached, run_together
-from turnsmith.sources import storage
 from turnsmith.sources.file_tree import read_log_tree
 from turnsmith.sources.reports import publish_rejects
 from turnsmith.sources.utterances import merged_utterances

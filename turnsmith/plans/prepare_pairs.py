@@ -6,13 +6,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from turnsmith import schemas
+from turnsmith import schemas, storage
 from turnsmith.functions.numbers import DEFAULT_SEED
 from turnsmith.operators import corpus_reports, pair_reports
 from turnsmith.operators.pairing import PAIR_COLUMNS, PAIR_TEXTS, PairRules, combined_length, format_pairs
 from turnsmith.operators.sampling import SPLIT_WEIGHTS, assign_splits
 from turnsmith.session import cached, run_together
-from turnsmith.sources import splits, storage
+from turnsmith.sources import splits
 from turnsmith.sources.reports import Reports, publish_reports
 from turnsmith.sources.splits import FileLayout
 from turnsmith.sources.utterances import read_utterances

@@ -6,15 +6,17 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from turnsmith import storage
+from turnsmith.functions.literals import small_table
 from turnsmith.models.extractive import ExtractiveModel
 from turnsmith.models.token_bigram import Schedule, checkpoint_counts, checkpoint_losses
 from turnsmith.operators.answers import with_rouge_l
 from turnsmith.operators.examples import usable_examples
 from turnsmith.schemas import TEST, TRAIN, VAL
-from turnsmith.session import cached, run_together
-from turnsmith.sources import storage
+from turnsmith.session import cached
+from turnsmith.sources.file_tree import STATE_FILE
 from turnsmith.sources.reports import Reports, publish_reports
-from turnsmith.sources.tables import small_table, write_table
+from turnsmith.sources.tables import write_table
 
 _HISTORY = "step bigint, tokens_seen bigint, loss double, eval_loss double, is_best boolean"
 
@@ -65,16 +67,14 @@ def fine_tune(
     spark = blocks.sparkSession
     with cached(checkpoint_counts(blocks, schedule, pretrained)) as counts:
         learned = counts.where(F.col("n") > 0).select("step", "token", "next_token", "n")
-        models, losses = run_together(spark, [
-            lambda: write_table(learned, storage.join_path(output_dir, "models"), partition_by="step"),
-            lambda: sorted(checkpoint_losses(counts, n_token_ids, schedule).collect()),
-        ])
+        models = write_table(learned, storage.join_path(output_dir, "models"), partition_by="step")
+        losses = sorted(checkpoint_losses(counts, n_token_ids, schedule).collect())
     validated = [(row.eval_loss, row.step) for row in losses if row.eval_loss is not None]
     _, best_step = min(validated, default=(None, schedule.steps))
     best = models.where(F.col("step") == best_step).drop("step")
     best = write_table(best, storage.join_path(output_dir, "best"))
     for n_saved, row in enumerate(losses, start=1):
-        path = storage.join_path(output_dir, f"checkpoint-{row.step}", "trainer_state.json")
+        path = storage.join_path(output_dir, f"checkpoint-{row.step}", STATE_FILE)
         storage.write_text(spark, path, _trainer_state(losses[:n_saved]))
     history = small_table(spark, [(*row, row.step == best_step) for row in losses], _HISTORY)
     publish_reports(output_dir, {"losses": history})

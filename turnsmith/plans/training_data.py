@@ -1,17 +1,17 @@
 """The data side of training: CSV exports become packed blocks of token ids."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from turnsmith.operators.exports import audit_exports, parse_export_files, rejected_files
+from turnsmith import storage
+from turnsmith.operators.exports import audit_exports, load_subset, parse_export_files, rejected_files
 from turnsmith.operators.inference import Tokenizer, tokenize
 from turnsmith.operators.packing import BLOCK_TOKENS, pack_blocks
 from turnsmith.schemas import TRAIN, VAL
 from turnsmith.session import cached, run_together
-from turnsmith.sources import storage
 from turnsmith.sources.file_tree import read_export_folder
 from turnsmith.sources.reports import Reports, publish_rejects, publish_reports
 from turnsmith.sources.tables import write_table
@@ -31,11 +31,12 @@ def build_training_blocks(
     output_dir: str,
     load_tokenizer: Callable[[], Tokenizer],
     block_tokens: int = BLOCK_TOKENS,
+    limits: Mapping[str, int | None] | None = None,
 ) -> TrainingBlocks:
     """Pack the train and val CSV files below ``exports_dir``; see ``pack_export_files``."""
     storage.require_apart(spark, exports_dir, output_dir)
     with cached(read_export_folder(spark, exports_dir)) as files:
-        return pack_export_files(files, output_dir, load_tokenizer, block_tokens)
+        return pack_export_files(files, output_dir, load_tokenizer, block_tokens, limits)
 
 
 def pack_export_files(
@@ -43,13 +44,18 @@ def pack_export_files(
     output_dir: str,
     load_tokenizer: Callable[[], Tokenizer],
     block_tokens: int = BLOCK_TOKENS,
+    limits: Mapping[str, int | None] | None = None,
 ) -> TrainingBlocks:
-    """Tokenize each split's texts in file order and write ``blocks``, one folder per split."""
+    """Tokenize each split's texts in file order and write ``blocks``, one folder per split.
+
+    ``limits`` restricts a short run to the first records of each split.
+    """
     spark = files.sparkSession
     files = files.where(F.col("split").isin(TRAIN, VAL))
 
     def pack() -> DataFrame:
-        tokenized = tokenize(parse_export_files(files), load_tokenizer, "text")
+        records = load_subset(files, limits) if limits else parse_export_files(files)
+        tokenized = tokenize(records, load_tokenizer, "text")
         blocks = pack_blocks(tokenized, ["file_path", "record_no"], block_tokens)
         return write_table(blocks, storage.join_path(output_dir, "blocks"), partition_by="split")
 

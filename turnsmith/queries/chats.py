@@ -7,8 +7,8 @@ from turnsmith.operators import assembly, chat_reports, pair_reports, pairing, s
 from turnsmith.operators.assembly import CHAT_KEY, AssemblyRules
 from turnsmith.plans import curate_chats
 from turnsmith.schemas import TRAIN
+from turnsmith.scratch import scratch_folder
 from turnsmith.sources import chat_csv
-from turnsmith.sources.scratch import scratch_folder
 from turnsmith.sources.tables import load_table
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from turnsmith.operators import cleaning, corpus_reports, logs
 from turnsmith.plans import convert_logs, end_to_end, merge_logs
-from turnsmith.sources.scratch import scratch_folder
+from turnsmith.scratch import scratch_folder
 from turnsmith.sources.tables import load_table, table_path
 
 

@@ -13,7 +13,7 @@ from turnsmith.operators.answers import ANSWER_KEY
 from turnsmith.operators.inference import SAMPLING_TEMPERATURE, Decoding, ReplyModel, answer_probes
 from turnsmith.plans import evaluation
 from turnsmith.schemas import TEST
-from turnsmith.sources.scratch import scratch_folder
+from turnsmith.scratch import scratch_folder
 from turnsmith.sources.tables import load_table
 
 

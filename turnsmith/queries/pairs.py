@@ -9,7 +9,7 @@ from turnsmith.operators.pairing import PAIR_TEXTS, PairRules
 from turnsmith.operators.sampling import assign_splits
 from turnsmith.plans import maintain_splits, prepare_pairs
 from turnsmith.schemas import TRAIN
-from turnsmith.sources.scratch import scratch_folder
+from turnsmith.scratch import scratch_folder
 from turnsmith.sources.tables import load_table, table_path
 
 _PLACE = ("dialogue_id", "line_no")

@@ -10,7 +10,7 @@ from turnsmith.operators import chat_reports, exports, packing, training_log
 from turnsmith.operators.inference import Tokenizer, tokenize
 from turnsmith.plans import train_models, training_curves, training_data
 from turnsmith.schemas import TEST
-from turnsmith.sources.scratch import scratch_folder
+from turnsmith.scratch import scratch_folder
 from turnsmith.sources.tables import load_table
 
 

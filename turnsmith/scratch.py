@@ -5,7 +5,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from turnsmith.sources import storage
+from turnsmith import storage
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 

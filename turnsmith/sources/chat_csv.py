@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from turnsmith.sources import storage
+from turnsmith import storage
 
 # RFC 4180 quoting: a quote is escaped by a second quote, and nothing else is special.
 _DIALECT = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": '"', "lineSep": "\n"}

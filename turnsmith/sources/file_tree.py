@@ -16,18 +16,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
+from turnsmith import storage
 from turnsmith.functions.numbers import total
 from turnsmith.schemas import SPLITS
-from turnsmith.sources import storage
-from turnsmith.sources.scratch import materialize
+from turnsmith.scratch import materialize
 
 PIECE_BYTES = 8 << 20
+STATE_FILE = "trainer_state.json"
 
 _BYTES_PER_TASK = 128 << 20
 _BYTES_PER_BATCH = 16 << 20
 _COST_OF_OPENING = 64 << 10
 _LINE_END = re.compile(rb"\r?\n|\r(?=[^\n])")
-_STATE_PATH = r"(?:\A|\A(.*)/)checkpoint-(\d{1,18})/trainer_state\.json\z"
+_STATE_PATH = r"\A(?:(.*)/)?checkpoint-(\d{1,18})/" + re.escape(STATE_FILE) + r"\z"
 
 _CONTENT = StructField("file_bytes", BinaryType())
 _LINE_COUNT = StructField("n_lines", LongType())
@@ -101,14 +102,16 @@ def read_export_folder(spark: SparkSession, root: str) -> DataFrame:
 
 
 def read_state_folders(spark: SparkSession, root: str) -> DataFrame:
-    """Each ``<run>/checkpoint-<step>/trainer_state.json`` below ``root``.
-
-    Gives ``run_id``, which is the run's relative folder, ``checkpoint_step`` and ``state_json``.
-    """
+    """Each ``<run>/checkpoint-<step>/trainer_state.json`` below ``root``; see ``as_trainer_states``."""
     listing = list_files(spark, root).where(F.col("file_path").rlike(_STATE_PATH))
-    return read_files(listing, root).select(
+    return as_trainer_states(read_files(listing, root))
+
+
+def as_trainer_states(files: DataFrame) -> DataFrame:
+    """The state files as ``run_id``, which is the run's folder, ``checkpoint_step`` and ``state_json``."""
+    return files.where(F.col("file_path").rlike(_STATE_PATH)).select(
         F.regexp_extract("file_path", _STATE_PATH, 1).alias("run_id"),
-        F.regexp_extract("file_path", _STATE_PATH, 2).cast("long").alias("checkpoint_step"),
+        F.regexp_extract("file_path", _STATE_PATH, 2).try_cast("long").alias("checkpoint_step"),
         F.try_validate_utf8(F.col("file_bytes").cast("string")).alias("state_json"),
     )
 

@@ -5,8 +5,8 @@ from collections.abc import Callable
 from pyarrow import parquet
 from pyspark.sql import DataFrame
 
-from turnsmith.sources import storage
-from turnsmith.sources.scratch import scratch_folder
+from turnsmith import storage
+from turnsmith.scratch import scratch_folder
 
 MAX_BROADCAST_ROWS = 300_000
 

@@ -9,8 +9,8 @@ from functools import partial
 from pyspark.sql import DataFrame, Observation, Row
 from pyspark.sql import functions as F
 
+from turnsmith import storage
 from turnsmith.session import run_together
-from turnsmith.sources import storage
 
 Reports = dict[str, list[Row]]
 

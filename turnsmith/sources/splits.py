@@ -9,11 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from turnsmith import storage
+from turnsmith.functions.literals import small_table
 from turnsmith.functions.numbers import total
 from turnsmith.schemas import PAIRS, SPLITS
 from turnsmith.session import run_together
-from turnsmith.sources import storage
-from turnsmith.sources.tables import small_table
 
 _ANY_DEPTH = {"recursiveFileLookup": True, "pathGlobFilter": "*.parquet"}
 

@@ -1,15 +1,10 @@
 """Parquet tables with declared schemas."""
 
-from collections.abc import Iterable, Sequence
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from turnsmith import schemas
-from turnsmith.functions.literals import array_literal
-from turnsmith.sources import storage
+from turnsmith import schemas, storage
 
 _BYTES_WORTH_A_TASK = 96 << 10
 _BYTES_PER_ROW_GROUP = 128 << 20
@@ -48,10 +43,3 @@ def write_table(rows: DataFrame, path: str, partition_by: str | None = None) ->
     writer = rows.write.option("partitionOverwriteMode", "static")
     writer.parquet(path, mode="overwrite", partitionBy=partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
-
-
-def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
-    """A few constant rows. Unlike ``createDataFrame``, scanning them starts no Python worker."""
-    row_type = StructType.fromDDL(schema)
-    records = (dict(zip(row_type.names, row)) for row in rows)
-    return spark.range(1, numPartitions=1).select(F.inline(array_literal(records, row_type)))

@@ -8,6 +8,7 @@ deleted here; folders older than the last but one snapshot are never read again
 One writer at a time is assumed.
 """
 
+from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -16,17 +17,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from turnsmith import storage
+from turnsmith.functions.literals import small_table
 from turnsmith.operators.joins import join_keys
 from turnsmith.operators.ordered import first_rows
 from turnsmith.session import run_together
-from turnsmith.sources import storage
-from turnsmith.sources.tables import read_table, small_table
+from turnsmith.sources.tables import read_table
 
 _ROWS, _KEYS, _SNAPSHOT = "rows", "keys", "snapshot"
 
 
 @dataclass(frozen=True)
-class _ChangingTable:
+class _ChangingTable(ABC):
     spark: SparkSession
     folder: str
     schema: str
@@ -35,9 +37,9 @@ class _ChangingTable:
     """A Parquet table with the rows before the first change. It is only ever read."""
     changes_per_snapshot: int = 32
 
+    @abstractmethod
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or the rows as they were before a version."""
-        raise NotImplementedError
 
     def next_version(self) -> int:
         """The number that the next change should carry."""

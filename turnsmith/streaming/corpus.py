@@ -10,7 +10,7 @@ from turnsmith.operators.corpus_reports import kind_counts
 from turnsmith.operators.logs import parse_log_files
 from turnsmith.session import run_together
 from turnsmith.sources.upserts import KeyedTable
-from turnsmith.streaming.job import StreamingJob
+from turnsmith.streaming.job import StreamingJob, watch_raw_files
 
 _DAILY_COUNTS = (
     "log_day string, n_rows bigint, n_blank bigint, n_notice bigint, n_filler bigint, n_kept bigint"
@@ -37,6 +37,13 @@ class LogIngestion(StreamingJob):
         return self.appended("unreadable_files", "file_path string")
 
 
+class LogTreeIngestion(LogIngestion):
+    """``LogIngestion`` from a folder tree in which the log files themselves appear."""
+
+    def watch(self, inbox: str, files_per_batch: int | None = None) -> DataFrame:
+        return watch_raw_files(self.spark, inbox, files_per_batch)
+
+
 class CorpusProfile(StreamingJob):
     """Counts each UTC day's messages and those that cleaning removes.
 

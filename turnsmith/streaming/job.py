@@ -3,11 +3,13 @@
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
-from turnsmith.sources import storage
+from turnsmith import storage
+from turnsmith.functions.literals import small_table
 from turnsmith.sources.reports import write_rejects
-from turnsmith.sources.tables import read_table, small_table
+from turnsmith.sources.tables import read_table
 
 
 class StreamingJob(ABC):
@@ -25,12 +27,7 @@ class StreamingJob(ABC):
 
     def watch(self, inbox: str, files_per_batch: int | None = None) -> DataFrame:
         """The stream of Parquet files that appear at any depth of ``inbox``."""
-        reader = self.spark.readStream.schema(self.input_schema).option("recursiveFileLookup", True)
-        # By default Spark ignores files a week older than the newest one it has seen.
-        reader = reader.option("maxFileAge", "36500d")
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        return reader.parquet(inbox)
+        return _file_reader(self.spark, files_per_batch).schema(self.input_schema).parquet(inbox)
 
     def start(self, arriving: DataFrame, every: str | None = None) -> StreamingQuery:
         """Process what has arrived and stop, or go on at an interval such as ``"1 minute"``."""
@@ -78,3 +75,21 @@ class StreamingJob(ABC):
         if not storage.exists(self.spark, self.path(table)):
             return small_table(self.spark, [], schema)
         return read_table(self.spark, self.path(table), schema).drop("batch_id")
+
+
+def watch_raw_files(spark: SparkSession, root: str, files_per_batch: int | None, name: str = "*") -> DataFrame:
+    """The stream of files that appear below ``root``: relative ``file_path`` and ``file_bytes``.
+
+    Names that start with ``_`` or ``.`` are passed over, so write a file under such a name and
+    rename it once it is complete.
+    """
+    reader = _file_reader(spark, files_per_batch).format("binaryFile").option("pathGlobFilter", name)
+    files = reader.schema("path string, modificationTime timestamp, length bigint, content binary").load(root)
+    prefix = storage.join_path(storage.qualified(spark, root), "")
+    return files.select(F.substr("path", F.lit(len(prefix) + 1)), "content").toDF("file_path", "file_bytes")
+
+
+def _file_reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
+    # By default Spark ignores files that are a week older than the newest one it has seen.
+    reader = spark.readStream.options(recursiveFileLookup=True, maxFileAge="36500d")
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader

@@ -9,8 +9,9 @@ from turnsmith.operators.answers import ANSWER_KEY, ATTEMPT_ORDER, attach_predic
 from turnsmith.operators.examples import usable_examples
 from turnsmith.operators.ordered import first_rows
 from turnsmith.session import cached
+from turnsmith.sources.file_tree import STATE_FILE, as_trainer_states
 from turnsmith.sources.upserts import KeyedTable
-from turnsmith.streaming.job import StreamingJob
+from turnsmith.streaming.job import StreamingJob, watch_raw_files
 
 _SCORED_ANSWERS = f"{schemas.MODEL_ANSWERS}, rouge_l double, prediction_label int, reference_label int"
 _MODEL_METRICS = (
@@ -18,10 +19,7 @@ _MODEL_METRICS = (
     "n_scored bigint, mean_rouge_l double, relevance_pct double, accuracy double, "
     "precision double, recall double, f1 double"
 )
-_RUNS = (
-    "run_id bigint, checkpoint_step bigint, n_events bigint, n_evals bigint, "
-    "best_step bigint, best_loss double, selected_loss double"
-)
+_RUN_SUMMARY = "n_events bigint, n_evals bigint, best_step bigint, best_loss double, selected_loss double"
 
 
 class AnswerEvaluator(StreamingJob):
@@ -77,13 +75,14 @@ class CheckpointTracker(StreamingJob):
     """Keeps one summary per training run, from the highest readable checkpoint that has arrived."""
 
     input_schema = schemas.TRAINER_STATES
+    state_key = "run_id bigint, checkpoint_step bigint"
 
     def __init__(
         self, spark: SparkSession, folder: str, selected_step: int = training_log.SELECTED_STEP
     ) -> None:
         super().__init__(spark, folder)
         self.selected_step = selected_step
-        self.runs = KeyedTable(spark, self.path("runs"), _RUNS, ["run_id"])
+        self.runs = KeyedTable(spark, self.path("runs"), f"{self.state_key}, {_RUN_SUMMARY}", ["run_id"])
 
     def transform(self, arriving: DataFrame) -> DataFrame:
         return training_log.parse_states(arriving)
@@ -102,4 +101,13 @@ class CheckpointTracker(StreamingJob):
 
     def unreadable_states(self) -> DataFrame:
         """The run and checkpoint of every state that was ignored."""
-        return self.appended("unreadable_states", "run_id bigint, checkpoint_step bigint")
+        return self.appended("unreadable_states", self.state_key)
+
+
+class RunFolderTracker(CheckpointTracker):
+    """``CheckpointTracker`` on the folders that trainers save into. A run's id is its folder."""
+
+    state_key = "run_id string, checkpoint_step bigint"
+
+    def watch(self, inbox: str, files_per_batch: int | None = None) -> DataFrame:
+        return as_trainer_states(watch_raw_files(self.spark, inbox, files_per_batch, STATE_FILE))
