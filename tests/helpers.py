@@ -3,6 +3,7 @@
 import csv
 import math
 import os
+from collections import Counter
 from collections.abc import Iterable, Sequence
 from contextlib import contextmanager
 from pathlib import Path
@@ -94,6 +95,12 @@ def assert_matches_sql(actual: DataFrame, data_dir: str, sql: str) -> None:
     assert_same_rows(actual, (row.values() for row in expected.to_pylist()))
 
 
+def sample_positions(splits: Iterable[str]) -> list[tuple[str, int]]:
+    """The (split, sample_pos) that a sample with the default caps has, given each candidate's split."""
+    caps = {"train": 30_000, "val": 3_000, "test": 500}
+    return [(split, i + 1) for split, n in Counter(splits).items() for i in range(min(n, caps.get(split, 0)))]
+
+
 def assert_binomial(count: int, n: int, chance: float) -> None:
     assert abs(count - n * chance) <= 5 * math.sqrt(n * chance * (1 - chance)) + 1
 

@@ -12,6 +12,7 @@ from tests.helpers import (
     exported_texts,
     frame,
     rendered,
+    sample_positions,
     stored_rows,
 )
 from turnsmith.operators import assembly, scoring
@@ -77,7 +78,8 @@ def test_own_terms_as_whole_words(spark):
 def test_curate_query(spark, data_dir):
     curated = chats.curate_chat_exports(spark, data_dir)
     assert_matches_sql(curated.drop("sample_pos"), data_dir, sql.statement("passing_chats"))
-    assert curated.where("sample_pos IS NULL AND split != 'holdout'").isEmpty()
+    passing = curated.select("split", "sample_pos").collect()
+    assert_same_rows([row for row in passing if row.sample_pos], sample_positions(row.split for row in passing))
 
 
 def test_whole_dialogue_query(spark, data_dir):
@@ -104,6 +106,20 @@ def test_exports_hold_the_sample_in_order(spark, sample_dir, tmp_path):
     assert {path.stem for path in (output / "_reports").glob("*.csv")} == set(curated.reports)
 
 
+def test_splits_without_line_numbers_can_be_curated(spark, awkward_dir, tmp_path):
+    pairs = load_table(spark, awkward_dir, "pair_splits").where("dialogue_id = 'slow'")
+    write_and_verify_splits(pairs.drop("line_no", "response_ts_epoch"), str(tmp_path / "splits"))
+    curated = curate_chat_exports(spark, str(tmp_path / "splits"), str(tmp_path / "out"), CurationSettings(threshold=0))
+    assert curated.verified
+    assert exported_texts(tmp_path / "out/exports") == {"train": [assembly.assemble_chats(pairs).first().full_text]}
+
+
+def test_other_tables_are_not_taken_for_splits(spark, tmp_path):
+    spark.range(3).write.parquet(str(tmp_path / "splits/train"))
+    with pytest.raises(ValueError, match="lacks the columns"):
+        curate_chat_exports(spark, str(tmp_path / "splits"), str(tmp_path / "out"))
+
+
 def test_csv_query_gives_every_text_back(spark, data_dir):
     expected = [(key, split, text or None) for key, split, text in stored_rows(data_dir, "chat_examples")]
     assert_same_rows(chats.export_chat_csv(spark, data_dir), expected)

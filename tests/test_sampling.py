@@ -7,9 +7,9 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import assert_binomial, assert_same_rows, frame, stored_rows
+from tests.helpers import assert_binomial, assert_same_rows, frame, sample_positions, stored_rows
 from turnsmith.operators import pair_reports
-from turnsmith.operators.sampling import SAMPLE_CAPS, assign_splits, number_copies, sample_exact
+from turnsmith.operators.sampling import assign_splits, number_copies, sample_exact
 from turnsmith.queries import chats, pairs
 from turnsmith.schemas import SPLITS
 
@@ -74,9 +74,11 @@ def test_sample_depends_on_the_seed_alone(ids):
     assert not set(sample_exact(ids, ["id"], caps, seed=1).collect()) & set(first)
 
 
-def test_sample_query_keeps_small_splits_whole(spark, data_dir):
-    expected = [row for row in stored_rows(data_dir, "chat_examples") if row[1] in SAMPLE_CAPS]
-    assert_same_rows(chats.sample_exact(spark, data_dir).select("example_id", "split", "full_text"), expected)
+def test_sample_query_draws_stored_chats_up_to_the_caps(spark, data_dir):
+    stored = stored_rows(data_dir, "chat_examples")
+    drawn = chats.sample_exact(spark, data_dir).collect()
+    assert_same_rows([row[:2] for row in drawn], sample_positions(split for _, split, _ in stored))
+    assert len({(row.example_id, row.split, row.full_text) for row in drawn} & set(stored)) == len(drawn)
 
 
 def test_copies_are_numbered_without_gaps(spark):

@@ -85,6 +85,7 @@ def test_a_late_message_splits_a_pair_across_two_periods(spark, tmp_path):
 
     assert_same_rows(pairs_after((-500, "first"), (100, "last")), [("first", "last", 600)])
     assert_same_rows(pairs_after((0, "-!- only a notice")), [("first", "last", 600)])
+    assert_same_rows(pairs_after((5 * PERIOD_SECONDS, "next day")), [("first", "last", 600)])
     assert_same_rows(pairs_after((-499, "late")), [("first", "late", 1), ("late", "last", 599)])
 
 

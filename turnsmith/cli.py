@@ -38,7 +38,7 @@ from turnsmith.queries.catalog import catalog
 from turnsmith.session import build_session
 from turnsmith.sources.file_tree import read_export_folder
 from turnsmith.sources.splits import FileLayout
-from turnsmith.sources.tables import read_table, write_table
+from turnsmith.sources.tables import read_checked_table, write_table
 from turnsmith.sources.utterances import read_utterances
 from turnsmith.streaming.chats import ChatAssembler, ChatFilter
 from turnsmith.streaming.corpus import CorpusProfile, LogIngestion, LogTreeIngestion
@@ -111,11 +111,11 @@ def _pack(spark: SparkSession, args: Namespace) -> None:
 
 def _tune(spark: SparkSession, args: Namespace) -> None:
     """Fine-tune a token bigram model on training blocks, with validation and checkpoints."""
-    blocks = read_table(spark, args.input, schemas.TRAINING_BLOCKS)
+    blocks = read_checked_table(spark, args.input, schemas.TRAINING_BLOCKS)
     pretrained = None
     if args.pretrained:
         storage.require_apart(spark, args.pretrained, args.output)
-        pretrained = read_table(spark, args.pretrained, MODEL_SCHEMA)
+        pretrained = read_checked_table(spark, args.pretrained, MODEL_SCHEMA)
     schedule = Schedule(args.steps, args.save_every)
     train_models.fine_tune(blocks, args.output, args.token_ids, pretrained, schedule)
 
@@ -143,13 +143,13 @@ def _evaluate(spark: SparkSession, args: Namespace) -> None:
 
 def _score(spark: SparkSession, args: Namespace) -> None:
     """Evaluate stored answers against the test chats."""
-    answers = read_table(spark, args.answers, schemas.MODEL_ANSWERS)
+    answers = read_checked_table(spark, args.answers, schemas.MODEL_ANSWERS)
     evaluation.evaluate_stored_answers(_held_out(spark, args), answers, args.output, baseline=args.baseline)
 
 
 def _probe(spark: SparkSession, args: Namespace) -> None:
     """Ask models a table of questions and store each answer beside the expected one."""
-    probes = read_table(spark, args.input, schemas.PROBE_QUESTIONS)
+    probes = read_checked_table(spark, args.input, schemas.PROBE_QUESTIONS)
     write_table(inference.answer_probes(probes, _models(spark, args), _decoding(args)), args.output)
 
 
@@ -300,7 +300,7 @@ def _tokenizer_options(parser: ArgumentParser) -> None:
 def _tokenizer(spark: SparkSession, args: Namespace) -> Callable[[], Tokenizer]:
     if args.tokenizer:
         return pkgutil.resolve_name(args.tokenizer)
-    return byte_pair_tokenizer(read_table(spark, args.vocabulary, schemas.TOKEN_VOCAB))
+    return byte_pair_tokenizer(read_checked_table(spark, args.vocabulary, schemas.TOKEN_VOCAB))
 
 
 def _model_options(parser: ArgumentParser) -> None:
@@ -315,7 +315,7 @@ def _model_options(parser: ArgumentParser) -> None:
 def _models(spark: SparkSession, args: Namespace) -> Mapping[str, Callable[[], ReplyModel]]:
     if args.models:
         return pkgutil.resolve_name(args.models)
-    return next_word_models(read_table(spark, args.model_table, schemas.REPLY_MODELS))
+    return next_word_models(read_checked_table(spark, args.model_table, schemas.REPLY_MODELS))
 
 
 def _decoding(args: Namespace) -> Decoding:
@@ -339,7 +339,7 @@ def _example_options(parser: ArgumentParser) -> None:
 def _chats(spark: SparkSession, path: str, csv: bool) -> DataFrame:
     if csv:
         return exports.as_chat_examples(read_export_folder(spark, path))
-    return read_table(spark, path, schemas.CHAT_EXAMPLES, spread=True)
+    return read_checked_table(spark, path, schemas.CHAT_EXAMPLES, spread=True)
 
 
 def _test_chats(spark: SparkSession, path: str, csv: bool) -> DataFrame:

@@ -12,7 +12,7 @@ LOG_TIME_PATTERN = r"\A(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d\.\d{3}Z\z"
 def epoch_seconds(text: Column, pattern: str = LOG_TIME_PATTERN) -> Column:
     """Whole seconds since 1970, or null unless ``text`` is a real time in the accepted form.
 
-    A wider ``pattern`` admits other ISO 8601 spellings, such as numeric offsets.
+    A wider ``pattern`` admits other ISO 8601 spellings that name their zone, such as numeric offsets.
     """
     return F.when(text.rlike(pattern), F.unix_seconds(text.try_cast("timestamp")))
 

@@ -49,7 +49,7 @@ def message_kind(rules: CleaningRules = CleaningRules()) -> Column:
     message = F.col("message")
     trimmed = F.trim(message)
     could_be_filler = F.length(trimmed) <= max(map(len, rules.stop_words), default=0)
-    is_stop_word = F.array_contains(string_array(rules.stop_words), F.lower(trimmed))
+    is_stop_word = F.array_contains(string_array(map(str.lower, rules.stop_words)), F.lower(trimmed))
     return (
         F.when(is_blank(message), BLANK)
         .when(message.startswith(rules.notice_prefix), NOTICE)

@@ -1,6 +1,5 @@
 """Stage 3: pair splits become scored chats, of which a sample is exported as CSV."""
 
-import math
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
@@ -18,7 +17,7 @@ from turnsmith.schemas import TRAIN
 from turnsmith.session import run_together
 from turnsmith.sources import chat_csv
 from turnsmith.sources.reports import Reports, publish_reports
-from turnsmith.sources.splits import read_splits
+from turnsmith.sources.splits import read_splits, require_pairs
 from turnsmith.sources.tables import read_table, write_table
 
 CHATS, SAMPLE, EXPORTS = "chats", "sample", "exports"
@@ -55,6 +54,7 @@ def curate_chat_exports(
 ) -> CuratedChats:
     """Curate the Parquet files found at any depth of the split folders in ``splits_dir``."""
     storage.require_apart(spark, splits_dir, output_dir)
+    require_pairs(spark, splits_dir)
     return curate_pairs(read_splits(spark, splits_dir), output_dir, settings)
 
 
@@ -66,29 +66,15 @@ def curate_pairs(
     ``output_dir`` gets all scored ``chats``, the drawn ``sample``, its CSV ``exports`` and reports.
     """
     spark = pairs.sparkSession
-    chats_path, sample_path, exports_dir = (
-        storage.join_path(output_dir, name) for name in (CHATS, SAMPLE, EXPORTS)
-    )
     scored = score_assembled(assemble_chats(pairs, settings.assembly), settings.scoring)
-    scored = write_table(chat_reports.with_estimated_tokens(scored), chats_path)
+    scored = write_table(chat_reports.with_estimated_tokens(scored), storage.join_path(output_dir, CHATS))
     passing = filter_quality(scored, settings.threshold)
-
-    def export() -> Reports:
-        candidates = passing.select(*CHAT_KEY, "line_nos", "full_text")
-        drawn = sample_exact(candidates, ["dialogue_id"], settings.caps, settings.seed)
-        n_tasks = math.ceil((sum(settings.caps.values()) + 1) / chat_csv.RECORDS_PER_FILE)
-        ranged = write_table(drawn, sample_path).repartitionByRange(n_tasks, "split", "sample_pos")
-        in_order = ranged.sortWithinPartitions("split", "sample_pos").select("split", "full_text")
-        chat_csv.write_chat_csv(in_order, exports_dir)
-        return publish_reports(output_dir, {"exports": chat_csv.verify_chat_csv(spark, exports_dir)})
-
-    def describe() -> Reports:
-        return publish_reports(output_dir, _quality_reports(scored, settings.threshold))
-
-    exported, described = run_together(spark, [export, describe])
+    exported, described = run_together(spark, [
+        lambda: _export_sample(passing, output_dir, settings),
+        lambda: publish_reports(output_dir, _quality_reports(scored, settings.threshold)),
+    ])
     reports = exported | described
-    positions = read_sample(spark, output_dir).drop("line_nos")
-    chats = join_keys(passing, positions, CHAT_KEY, "left")
+    chats = join_keys(passing, read_sample(spark, output_dir).drop("line_nos"), CHAT_KEY, "left")
     return CuratedChats(chats, reports, _is_complete(reports, settings.caps))
 
 
@@ -97,6 +83,17 @@ def read_sample(spark: SparkSession, output_dir: str) -> DataFrame:
     return read_table(spark, storage.join_path(output_dir, SAMPLE), SAMPLE_SCHEMA)
 
 
+def _export_sample(passing: DataFrame, output_dir: str, settings: CurationSettings) -> Reports:
+    sample_path, exports_dir = (storage.join_path(output_dir, name) for name in (SAMPLE, EXPORTS))
+    candidates = passing.select(*CHAT_KEY, "line_nos", "full_text")
+    drawn = write_table(sample_exact(candidates, ["dialogue_id"], settings.caps, settings.seed), sample_path)
+    # Part files are numbered by range, so a sample of several files is still in order.
+    n_ranges = sum(settings.caps.values()) // chat_csv.RECORDS_PER_FILE + 1
+    in_order = drawn.repartitionByRange(n_ranges, "split", "sample_pos").sortWithinPartitions("split", "sample_pos")
+    chat_csv.write_chat_csv(in_order.select("split", "full_text"), exports_dir)
+    return publish_reports(output_dir, {"exports": chat_csv.verify_chat_csv(passing.sparkSession, exports_dir)})
+
+
 def _quality_reports(scored: DataFrame, threshold: float) -> dict[str, DataFrame]:
     train = scored.where(F.col("split") == TRAIN)
     passing = filter_quality(scored, threshold)

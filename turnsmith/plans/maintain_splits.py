@@ -42,6 +42,7 @@ def append_new_pairs(
     it a stopped run completed counts as stored, so repeating the run adds exactly the rest.
     """
     spark = utterances.sparkSession
+    splits.require_pairs(spark, splits_dir)
     unknown = unknown_pairs(usable_pairs(utterances, settings.rules), splits.read_splits(spark, splits_dir))
     subfolder = f"added-{uuid.uuid4().hex}"
     with cached(settings.with_split(unknown)) as new:

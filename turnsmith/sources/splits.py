@@ -14,6 +14,7 @@ from turnsmith.functions.literals import small_table
 from turnsmith.functions.numbers import total
 from turnsmith.schemas import PAIRS, SPLITS
 from turnsmith.session import run_together
+from turnsmith.sources.tables import require_columns
 
 _ANY_DEPTH = {"recursiveFileLookup": True, "pathGlobFilter": "*.parquet"}
 
@@ -34,8 +35,8 @@ class FileLayout:
 
 def find_splits(spark: SparkSession, root: str) -> list[str]:
     """The split folders in ``root``: all folders that are not hidden by a leading ``_`` or ``.``."""
-    folders = storage.names_in(spark, root, folders_only=True)
-    return [name for name in folders if not name.startswith(("_", "."))]
+    visible = (name for name in storage.names_in(spark, root) if not name.startswith(("_", ".")))
+    return [name for name in visible if storage.is_folder(spark, storage.join_path(root, name))]
 
 
 def stored_schema(spark: SparkSession, root: str) -> StructType:
@@ -43,6 +44,12 @@ def stored_schema(spark: SparkSession, root: str) -> StructType:
     return spark.read.options(**_ANY_DEPTH, mergeSchema=True).parquet(root).schema
 
 
+def require_pairs(spark: SparkSession, root: str) -> None:
+    """Fail unless ``root`` holds pairs. They may lack ``line_no`` and the time, which only order turns."""
+    found = spark.read.options(**_ANY_DEPTH).parquet(root).columns
+    require_columns(root, found, ["dialogue_id", "context", "response", "time_gap_seconds"])
+
+
 def read_splits(
     spark: SparkSession,
     root: str,

@@ -1,5 +1,6 @@
 """Parquet tables with declared schemas."""
 
+from collections.abc import Sequence
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,6 +38,19 @@ def read_table(spark: SparkSession, path: str, schema: str, spread: bool = False
     return table.repartition(tasks)
 
 
+def read_checked_table(spark: SparkSession, path: str, schema: str, spread: bool = False) -> DataFrame:
+    """``read_table`` for a path that a user typed: a missing column fails, instead of reading as null."""
+    table = read_table(spark, path, schema, spread)
+    require_columns(path, spark.read.parquet(path).columns, table.columns)
+    return table
+
+
+def require_columns(path: str, found: Sequence[str], needed: Sequence[str]) -> None:
+    """Fail if the table at ``path`` lacks any of the ``needed`` columns."""
+    if missing := [name for name in needed if name not in found]:
+        raise ValueError(f"The table {path} lacks the columns {missing}")
+
+
 def write_table(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     """Replace the Parquet table at ``path`` with ``rows`` and return a scan of what was written."""
     storage.require_replaceable(rows.sparkSession, path)

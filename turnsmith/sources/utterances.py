@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from turnsmith import storage
 from turnsmith.schemas import UTTERANCES
-from turnsmith.sources.tables import read_table
+from turnsmith.sources.tables import read_table, require_columns
 from turnsmith.sources.upserts import GroupedTable
 
 # Tables from simpler converters: no line numbers, and the rows of a dialogue stored in order.
@@ -16,6 +17,7 @@ UNNUMBERED_UTTERANCES = (
 
 def merged_utterances(spark: SparkSession, path: str, changes_dir: str) -> GroupedTable:
     """The table at ``path`` with the dialogues that were replaced or added in ``changes_dir``."""
+    require_columns(path, spark.read.parquet(path).columns, StructType.fromDDL(UTTERANCES).names)
     return GroupedTable(spark, changes_dir, f"{UTTERANCES}, origin string", ["dialogue_id"], path)
 
 
@@ -25,13 +27,14 @@ def read_utterances(spark: SparkSession, path: str, changes_dir: str | None = No
     A table of ``UNNUMBERED_UTTERANCES`` is accepted too; a row's place in its Parquet file then
     serves as ``line_no``.
     """
-    stored = set(spark.read.parquet(path).columns)
-    if not (missing := set(StructType.fromDDL(UTTERANCES).names) - stored):
-        if changes_dir:
-            return merged_utterances(spark, path, changes_dir).read().drop("origin")
+    if changes_dir:
+        if not storage.is_folder(spark, changes_dir):
+            raise FileNotFoundError(f"No changes were merged into {changes_dir}")
+        return merged_utterances(spark, path, changes_dir).read().drop("origin")
+    found = spark.read.parquet(path).columns
+    if sorted(found) != sorted(StructType.fromDDL(UNNUMBERED_UTTERANCES).names):
+        require_columns(path, found, StructType.fromDDL(UTTERANCES).names)
         return read_table(spark, path, UTTERANCES)
-    if changes_dir or not stored.issuperset(StructType.fromDDL(UNNUMBERED_UTTERANCES).names):
-        raise ValueError(f"The table {path} lacks the columns {sorted(missing)}")
     return read_table(spark, path, UNNUMBERED_UTTERANCES).select(
         "dialogue_id",
         F.col("_metadata.row_index").alias("line_no"),

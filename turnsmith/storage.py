@@ -31,12 +31,21 @@ def exists(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(location)
 
 
-def names_in(spark: SparkSession, folder: str, folders_only: bool = False) -> list[str]:
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether there is a folder at ``path``."""
+    filesystem, location = _locate(spark, path)
+    return filesystem.exists(location) and filesystem.getFileStatus(location).isDirectory()
+
+
+def names_in(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names directly inside ``folder``; none if it does not exist."""
     filesystem, location = _locate(spark, folder)
-    entries = filesystem.listStatus(location) if filesystem.exists(location) else []
-    wanted = (entry for entry in entries if not folders_only or entry.isDirectory())
-    return sorted(entry.getPath().getName() for entry in wanted)
+    if not filesystem.exists(location):
+        return []
+    # One call fetches all paths; asking the JVM for each would take seconds on a long listing.
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(filesystem.listStatus(location))
+    listing = spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\0")
+    return sorted(path.rpartition("/")[2] for path in listing.split("\0") if path)
 
 
 def size_in_bytes(spark: SparkSession, path: str) -> int:

@@ -1,6 +1,7 @@
 """What all streaming jobs share: a folder, a checkpoint and batches that are safe to repeat."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +10,6 @@ from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from turnsmith import storage
 from turnsmith.functions.literals import small_table
 from turnsmith.sources.reports import write_rejects
-from turnsmith.sources.tables import read_table
 
 
 class StreamingJob(ABC):
@@ -64,17 +64,21 @@ class StreamingJob(ABC):
 
     def append(self, table: str, batch_id: int, rows: DataFrame) -> None:
         """Write a batch's partition of an append-only Parquet table."""
-        rows.write.parquet(self.path(table, f"batch_id={batch_id}"), mode="overwrite")
+        rows.write.parquet(self._partition(table, batch_id), mode="overwrite")
 
     def report(self, table: str, batch_id: int, rejects: DataFrame) -> None:
         """Append the inputs that a batch had to skip, and warn if there are any."""
-        write_rejects(rejects, self.path(table, f"batch_id={batch_id}"))
+        write_rejects(rejects, self._partition(table, batch_id))
 
-    def appended(self, table: str, schema: str) -> DataFrame:
-        """All rows of an append-only table."""
+    def appended(self, table: str, schema: str, batch_ids: Sequence[int] = ()) -> DataFrame:
+        """The rows of an append-only table: all of them, or those of some batches."""
         if not storage.exists(self.spark, self.path(table)):
             return small_table(self.spark, [], schema)
-        return read_table(self.spark, self.path(table), schema).drop("batch_id")
+        folders = [self._partition(table, batch_id) for batch_id in batch_ids] or [self.path(table)]
+        return self.spark.read.schema(schema).parquet(*folders).drop("batch_id")
+
+    def _partition(self, table: str, batch_id: int) -> str:
+        return self.path(table, f"batch_id={batch_id}")
 
 
 def watch_raw_files(spark: SparkSession, root: str, files_per_batch: int | None, name: str = "*") -> DataFrame:

@@ -7,7 +7,7 @@ from pyarrow import compute
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from turnsmith import schemas
+from turnsmith import schemas, storage
 from turnsmith.operators import pairing
 from turnsmith.operators.cleaning import clean_messages, with_epoch
 from turnsmith.operators.joins import join_keys
@@ -47,20 +47,27 @@ class PairBuilder(StreamingJob):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         self.append("messages", batch_id, batch)
-        arrived = self.appended(f"messages/batch_id={batch_id}", _MESSAGES)
+        arrived = self.appended("messages", _MESSAGES, [batch_id])
         with cached(self._by_period(arrived).select(_PERIOD_KEY).distinct()) as reached:
             first, last = reached.agg(F.min("period"), F.max("period")).first()
             if first is None:
                 return
-            earliest = first * self.period_seconds - self.rules.max_gap_seconds
-            in_span = F.col("timestamp_epoch").between(earliest, (last + 1) * self.period_seconds)
-            stored = self._by_period(self.appended("messages", _MESSAGES).where(in_span))
+            stored = self._by_period(self._messages_reaching(first, last, batch_id))
             with cached(join_keys(stored, reached, _PERIOD_KEY, "left_semi")) as needed:
                 self.pairs.replace(batch_id, reached, self._pair_up(needed))
 
     def read(self) -> DataFrame:
         return self.pairs.read().drop("period")
 
+    def _messages_reaching(self, first: int, last: int, batch_id: int) -> DataFrame:
+        """Note the periods that this batch spans, and scan only the batches that overlap them."""
+        storage.write_text(self.spark, self.path("spans", f"{batch_id}_{first}_{last}"), "")
+        spans = (map(int, name.split("_")) for name in storage.names_in(self.spark, self.path("spans")))
+        overlapping = [other for other, start, end in spans if start <= last and first <= end]
+        earliest = first * self.period_seconds - self.rules.max_gap_seconds
+        in_span = F.col("timestamp_epoch").between(earliest, (last + 1) * self.period_seconds)
+        return self.appended("messages", _MESSAGES, overlapping).where(in_span)
+
     def _period(self, epoch: Column) -> Column:
         return F.floor(epoch / self.period_seconds)
 
