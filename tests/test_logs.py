@@ -15,6 +15,7 @@ from turnsmith.plans.convert_logs import convert_log_files, convert_log_tree
 from turnsmith.plans.merge_logs import merge_log_files, merge_log_tree
 from turnsmith.queries import corpus
 from turnsmith.sources import file_tree
+from turnsmith.sources.log_tree import read_log_tree
 from turnsmith.sources.utterances import UNNUMBERED_UTTERANCES, read_utterances
 
 FILES = "file_path string, file_bytes binary"
@@ -82,16 +83,19 @@ def test_long_files_are_read_in_pieces(spark, tmp_path, piece_bytes):
     rng = random.Random(piece_bytes)
     parts = [b"\r", b"\n", b"\r\n", b"\t", b"word", "é\U0001f427".encode(), b"\xff", b"x" * 20]
     log_files = [(f"{n}.tsv", b"".join(rng.choices(parts, k=n))) for n in (0, 1, 30, 90)]
-    files = file_tree.read_log_tree(spark, write_tree(tmp_path, log_files), piece_bytes).cache()
+    files = read_log_tree(spark, write_tree(tmp_path, log_files), piece_bytes).cache()
     assert files.count() > len(log_files)
     assert_same_rows(logs.parse_log_files(files), plain.utterances(log_files))
     assert_same_rows(logs.file_report(files), plain_report(log_files))
 
 
-def test_a_file_that_vanished_after_listing_is_unreadable(spark, tmp_path):
-    listing = frame(spark, [("here", 2), ("gone", 2)], "file_path string, n_bytes bigint")
-    files = file_tree.read_files(listing, write_tree(tmp_path, [("here", b"hi")]))
-    assert_same_rows(files, [("here", b"hi"), ("gone", None)])
+def test_files_that_vanish_after_listing_are_unreadable(spark, tmp_path, monkeypatch):
+    root = write_tree(tmp_path, [("here", "hi"), ("short", "hi"), ("long", "hi\n" * 50)])
+    listing = file_tree.list_files(spark, root)
+    monkeypatch.setattr("turnsmith.sources.log_tree.list_files", lambda *_: listing)
+    for name in ("short", "long"):
+        (tmp_path / name).unlink()
+    assert_same_rows(read_log_tree(spark, root, 10), [("here", 0, b"hi"), ("short", 0, None), ("long", 0, None)])
 
 
 def test_an_empty_tree_gives_an_empty_table(spark, tmp_path):
@@ -120,7 +124,7 @@ def test_a_folder_of_other_files_is_not_replaced(spark, tmp_path):
 
 
 def test_a_long_file_is_never_converted_in_part(spark, tmp_path):
-    files = file_tree.read_log_tree(spark, write_tree(tmp_path, LOG_FILES[:1]), piece_bytes=100)
+    files = read_log_tree(spark, write_tree(tmp_path, LOG_FILES[:1]), piece_bytes=100)
     (tmp_path / LOG_FILES[0][0]).unlink()
     with pytest.raises(PySparkException, match="Could not read all of"):
         files.collect()

@@ -1,5 +1,8 @@
 """From CSV exports to packed blocks. The texts and damaged files here are made up for the tests."""
 
+import csv
+import io
+import random
 from collections import Counter, defaultdict
 from itertools import groupby
 
@@ -17,6 +20,8 @@ from turnsmith.operators import exports, packing
 from turnsmith.operators.inference import tokenize
 from turnsmith.plans import training_data
 from turnsmith.queries import training
+from turnsmith.session import cached
+from turnsmith.sources.export_folder import read_export_folder
 from turnsmith.sources.tables import load_table
 
 
@@ -93,6 +98,23 @@ def test_loading_a_folder_reports_each_rejected_file(spark, tmp_path):
     )
 
 
+@pytest.mark.parametrize("piece_bytes", [1, 2, 13, 400])
+def test_long_exports_are_cut_between_records(spark, tmp_path, piece_bytes):
+    rng, text = random.Random(piece_bytes), io.StringIO()
+    values = ["".join(rng.choices(['"', ",", "\n", "\r\n", "é", "word"], k=rng.randrange(9))) for _ in range(150)]
+    csv.writer(text).writerows([[], ["a\nb", "text"], *enumerate(values), []])
+    files = [*EXPORT_FILES, ("val/many.csv", "val", text.getvalue())]
+    folder = write_tree(tmp_path, [(path, content) for path, _, content in files])
+    with cached(read_export_folder(spark, folder, piece_bytes)) as parts:
+        records = sorted(exports.parse_export_files(parts).collect())
+        rejected = {path.partition("#")[0] for path, *_ in exports.rejected_files(parts).collect()}
+    assert len({record.file_path for record in records if "many" in record.file_path}) > 3
+    assert [(path.partition("#")[0], *rest) for path, _, *rest in records] == [
+        (path, *rest) for path, _, *rest in plain.export_records(files)
+    ]
+    assert rejected == {path for path, _, content in files if plain.csv_texts(content) is None}
+
+
 @pytest.mark.parametrize("schema", ["full_text string, text string", "text string, note string"])
 def test_training_text_prefers_the_full_text(spark, schema):
     assert exports.to_training_text(frame(spark, [("first", "second")], schema)).first().text == "first"

@@ -36,7 +36,7 @@ from turnsmith.plans.curate_chats import CurationSettings
 from turnsmith.plans.prepare_pairs import PairSettings
 from turnsmith.queries.catalog import catalog
 from turnsmith.session import build_session
-from turnsmith.sources.file_tree import read_export_folder
+from turnsmith.sources.export_folder import read_export_folder
 from turnsmith.sources.splits import FileLayout
 from turnsmith.sources.tables import read_checked_table, write_table
 from turnsmith.sources.utterances import read_utterances

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from turnsmith import storage
 from turnsmith.operators.logs import parse_log_files, unreadable_files
 from turnsmith.session import cached, run_together
-from turnsmith.sources.file_tree import read_log_tree
+from turnsmith.sources.log_tree import read_log_tree
 from turnsmith.sources.reports import publish_rejects
 from turnsmith.sources.tables import write_table
 

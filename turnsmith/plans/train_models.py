@@ -14,8 +14,8 @@ from turnsmith.operators.answers import with_rouge_l
 from turnsmith.operators.examples import usable_examples
 from turnsmith.schemas import TEST, TRAIN, VAL
 from turnsmith.session import cached
-from turnsmith.sources.file_tree import STATE_FILE
 from turnsmith.sources.reports import Reports, publish_reports
+from turnsmith.sources.state_folders import STATE_FILE
 from turnsmith.sources.tables import write_table
 
 _HISTORY = "step bigint, tokens_seen bigint, loss double, eval_loss double, is_best boolean"

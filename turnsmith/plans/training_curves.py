@@ -8,8 +8,8 @@ from turnsmith import storage
 from turnsmith.operators import training_log
 from turnsmith.operators.training_log import SELECTED_STEP
 from turnsmith.session import cached, run_together
-from turnsmith.sources.file_tree import read_state_folders
 from turnsmith.sources.reports import publish_rejects
+from turnsmith.sources.state_folders import read_state_folders
 from turnsmith.sources.tables import write_table
 
 

@@ -12,7 +12,7 @@ from turnsmith.operators.inference import Tokenizer, tokenize
 from turnsmith.operators.packing import BLOCK_TOKENS, pack_blocks
 from turnsmith.schemas import TRAIN, VAL
 from turnsmith.session import cached, run_together
-from turnsmith.sources.file_tree import read_export_folder
+from turnsmith.sources.export_folder import read_export_folder
 from turnsmith.sources.reports import Reports, publish_rejects, publish_reports
 from turnsmith.sources.tables import write_table
 

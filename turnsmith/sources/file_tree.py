@@ -1,198 +1,140 @@
-"""Folder trees of raw files as tables: chat logs, CSV exports and trainer states.
+"""Listing and reading folder trees of raw files in parallel.
 
 Spark's own file sources keep the whole listing in one process, skip empty files and names that
 start with ``_`` or ``.``, and cannot say which files they failed to read. A corpus of one file per
 dialogue needs all of that to work, so tasks list and read the files here, through ``pyarrow.fs``.
+
+The unit of work is a *piece*: a row of ``file_path``, ``n_bytes``, ``start`` and ``end``. A null
+``end`` stands for a file that is already known to be unreadable.
 """
 
-import re
 from collections.abc import Callable, Iterator
 from functools import partial, reduce
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import BinaryType, LongType, StructField, StructType
+from pyspark.sql.types import StructType
 
-from turnsmith import storage
 from turnsmith.functions.numbers import total
-from turnsmith.schemas import SPLITS
 from turnsmith.scratch import materialize
+from turnsmith.storage import arrow_location, join_path, qualified
 
 PIECE_BYTES = 8 << 20
-STATE_FILE = "trainer_state.json"
+
+PieceReader = Callable[[pa.NativeFile, int, int], object]
+"""Makes a value of the bytes of an open file from a start to an end."""
 
 _BYTES_PER_TASK = 128 << 20
 _BYTES_PER_BATCH = 16 << 20
 _COST_OF_OPENING = 64 << 10
-_LINE_END = re.compile(rb"\r?\n|\r(?=[^\n])")
-_STATE_PATH = r"\A(?:(.*)/)?checkpoint-(\d{1,18})/" + re.escape(STATE_FILE) + r"\z"
-
-_CONTENT = StructField("file_bytes", BinaryType())
-_LINE_COUNT = StructField("n_lines", LongType())
 
 
 def list_files(spark: SparkSession, root: str) -> DataFrame:
-    """Every file below ``root``: its relative ``file_path`` and ``n_bytes``.
+    """Every file below ``root`` as one piece, with its path relative to ``root``.
 
-    Each level of the tree is listed in parallel. ``n_bytes`` is null for an entry that is no
-    regular file. A folder that cannot be listed is an error, as nobody could tell what was missed.
+    Each level of the tree is listed in parallel. An entry that is no regular file is unreadable.
+    A folder that cannot be listed is an error, as nobody could tell what was missed.
     """
-    list_level = partial(_list_folders, storage.qualified(spark, root))
+    list_level = partial(_list_folders, qualified(spark, root))
     folders = spark.range(1, numPartitions=1).select(F.lit("").alias("file_path"))
     levels, n_folders = [], 1
     while n_folders:
-        tasks = min(n_folders, spark.sparkContext.defaultParallelism)
-        entries = folders.repartition(tasks).mapInArrow(
-            list_level, "file_path string, n_bytes bigint, is_folder boolean"
-        )
-        entries = materialize(entries, "listing")
+        dealt = folders.repartition(min(n_folders, spark.sparkContext.defaultParallelism))
+        listed = dealt.mapInArrow(list_level, "file_path string, n_bytes bigint, is_folder boolean")
+        entries = materialize(listed, "listing")
         levels.append(entries.where(~F.col("is_folder")).drop("is_folder"))
         folders = entries.where("is_folder").select("file_path")
         n_folders = folders.count()
-    return reduce(DataFrame.unionByName, levels)
+    return reduce(DataFrame.unionByName, levels).withColumns({"start": F.lit(0), "end": F.col("n_bytes")})
 
 
-def read_files(listing: DataFrame, root: str) -> DataFrame:
-    """The listed files whole: ``file_path`` and ``file_bytes``, which is null if unreadable."""
-    whole = listing.select("file_path", F.lit(0).alias("start"), F.col("n_bytes").alias("end"))
-    return _read_ranges(whole, root, _CONTENT, bytes).select("file_path", "file_bytes")
+def read_bytes(file: pa.NativeFile, start: int, end: int) -> bytes:
+    """The ``PieceReader`` that gives the bytes themselves."""
+    return file.read_at(end - start, start)
 
 
-def read_log_tree(spark: SparkSession, root: str, piece_bytes: int = PIECE_BYTES) -> DataFrame:
-    """Every file below ``root``, whatever its name: ``file_path``, ``first_line``, ``file_bytes``.
+def read_pieces(pieces: DataFrame, root: str, reader: PieceReader = read_bytes) -> DataFrame:
+    """Add each piece's ``file_bytes``, which is null if its file is unreadable.
 
-    A file longer than ``piece_bytes`` comes as several rows that end at line ends and are read by
-    different tasks; a first pass over such files counts lines to give each row its ``first_line``.
+    Part of a file must never pass for all of it, so failing to read just a part is an error.
     """
-    last_byte = F.greatest(F.col("n_bytes") - 1, F.lit(0))
-    next_start = F.col("start") + piece_bytes
-    pieces = (
-        list_files(spark, root)
-        .withColumn("start", F.explode(F.sequence(F.lit(0), last_byte, F.lit(piece_bytes))))
-        .withColumn("end", F.when(next_start <= last_byte, next_start).otherwise(F.col("n_bytes")))
-    )
-    is_long = last_byte >= piece_bytes
-    ranges = pieces.where(~is_long).withColumn("first_line", F.lit(0).cast("long"))
-    if not pieces.where(is_long).isEmpty():
-        counted = _read_ranges(pieces.where(is_long), root, _LINE_COUNT, _count_line_ends)
-        ranges = ranges.unionByName(materialize(_number_lines(counted), "pieces"))
-    # Half a dialogue must not pass for a whole one, so a piece that fails only now fails its task.
-    is_lost = is_long & F.col("end").isNotNull() & F.col("file_bytes").isNull()
+    is_lost = F.col("file_bytes").isNull() & (F.col("end") - F.col("start") < F.col("n_bytes"))
     failure = F.raise_error(F.concat(F.lit("Could not read all of "), "file_path"))
-    content = F.when(is_lost, failure).otherwise(F.col("file_bytes")).alias("file_bytes")
-    return _read_ranges(ranges, root, _CONTENT, bytes).select("file_path", "first_line", content)
+    files = _apply_reader(pieces, root, reader, "file_bytes binary")
+    return files.withColumn("file_bytes", F.when(is_lost, failure).otherwise(F.col("file_bytes")))
 
 
-def read_export_folder(spark: SparkSession, root: str) -> DataFrame:
-    """The CSV files below ``root``: ``file_path``, ``split`` and ``csv_text``.
+def cut_long_files(
+    listing: DataFrame, root: str, piece_bytes: int, scan: PieceReader, settle: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Replace each file longer than ``piece_bytes`` with pieces that different tasks can read.
 
-    A file's split is its top folder (``train`` or ``split=train``) or, for a file directly in
-    ``root``, the start of its name. Hidden files and unfinished output are left out.
+    What a piece means depends on all that comes before it. So ``scan`` first reduces each to a few
+    numbers, in the array ``found``; from those, ``settle`` makes the file's final pieces.
     """
-    path = F.col("file_path")
-    listing = list_files(spark, root).where(path.endswith(".csv") & ~path.rlike(r"(\A|/)[_.]"))
-    split = F.when(path.contains("/"), F.regexp_extract(path, r"\A(?:split=)?([^/]*)", 1)).otherwise(
-        F.regexp_extract(path, rf"\A({'|'.join(SPLITS)}|[^.]*)", 1)
-    )
-    text = F.make_valid_utf8(F.col("file_bytes").cast("string"))
-    return read_files(listing, root).select(path, split.alias("split"), text.alias("csv_text"))
-
-
-def read_state_folders(spark: SparkSession, root: str) -> DataFrame:
-    """Each ``<run>/checkpoint-<step>/trainer_state.json`` below ``root``; see ``as_trainer_states``."""
-    listing = list_files(spark, root).where(F.col("file_path").rlike(_STATE_PATH))
-    return as_trainer_states(read_files(listing, root))
-
-
-def as_trainer_states(files: DataFrame) -> DataFrame:
-    """The state files as ``run_id``, which is the run's folder, ``checkpoint_step`` and ``state_json``."""
-    return files.where(F.col("file_path").rlike(_STATE_PATH)).select(
-        F.regexp_extract("file_path", _STATE_PATH, 1).alias("run_id"),
-        F.regexp_extract("file_path", _STATE_PATH, 2).try_cast("long").alias("checkpoint_step"),
-        F.try_validate_utf8(F.col("file_bytes").cast("string")).alias("state_json"),
+    is_long = F.coalesce(F.col("n_bytes") > piece_bytes, F.lit(False))
+    if listing.where(is_long).isEmpty():
+        return listing
+    even_pieces = (
+        listing.where(is_long)
+        .withColumn("start", F.explode(F.sequence(F.lit(0), F.col("n_bytes") - 1, F.lit(piece_bytes))))
+        .withColumn("end", F.least(F.col("start") + piece_bytes, "n_bytes"))
     )
+    all_read = F.every(F.col("found").isNotNull()).over(Window.partitionBy("file_path"))
+    scanned = materialize(_apply_reader(even_pieces, root, scan, "found array<bigint>"), "pieces")
+    scanned = scanned.withColumn("end", F.when(all_read, F.col("end")))
+    unreadable = scanned.where(F.col("end").isNull() & (F.col("start") == 0))
+    parts = [listing.where(~is_long), unreadable, settle(scanned.where(F.col("end").isNotNull()))]
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts).drop("found")
 
 
-def _number_lines(counted: DataFrame) -> DataFrame:
-    """Give each piece its first line. A file with an unreadable piece becomes one row without end."""
-    file = Window.partitionBy("file_path")
-    earlier = file.orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
-    numbered = counted.select(
-        "file_path",
-        "n_bytes",
-        "start",
-        F.when(F.every(F.col("n_lines").isNotNull()).over(file), F.col("end")).alias("end"),
-        F.coalesce(F.sum("n_lines").over(earlier), F.lit(0)).alias("first_line"),
-    )
-    continues_file = F.col("end").isNotNull() & (F.col("first_line") > 0)
-    return numbered.where((F.col("start") == 0) | continues_file)
+def sum_before(amount: Column) -> Column:
+    """The sum of ``amount`` over the earlier pieces of the same file."""
+    return F.sum(amount).over(Window.partitionBy("file_path").orderBy("start")) - amount
 
 
-def _read_ranges(
-    ranges: DataFrame, root: str, result: StructField, digest: Callable[[bytes], object]
-) -> DataFrame:
-    """Add the ``digest`` of the lines in each (file_path, start, end); null if unreadable."""
-    spark = ranges.sparkSession
-    uri, arrow_type = storage.qualified(spark, root), to_arrow_type(result.dataType)
-    n_ranges, n_bytes = ranges.agg(F.count("*"), total(F.col("end") - F.col("start"))).first()
-    by_size = (n_bytes + n_ranges * _COST_OF_OPENING) // _BYTES_PER_TASK + 1
-    tasks = max(by_size, min(n_ranges, spark.sparkContext.defaultParallelism))
+def _apply_reader(pieces: DataFrame, root: str, reader: PieceReader, column: str) -> DataFrame:
+    spark, (result,) = pieces.sparkSession, StructType.fromDDL(column)
+    uri, arrow_type = qualified(spark, root), to_arrow_type(result.dataType)
+    n_pieces, n_bytes = pieces.agg(F.count("*"), total(F.col("end") - F.col("start"))).first()
+    by_size = (n_bytes + n_pieces * _COST_OF_OPENING) // _BYTES_PER_TASK + 1
+    tasks = max(by_size, min(n_pieces, spark.sparkContext.defaultParallelism))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        filesystem, base = storage.arrow_location(uri)
+        filesystem, base = arrow_location(uri)
         for batch in batches:
             values, held = [], 0
             for n_read, piece in enumerate(batch.to_pylist(), start=1):
-                path = storage.join_path(base, piece["file_path"])
-                content = _read_lines(filesystem, path, piece["start"], piece["end"])
-                values.append(None if content is None else digest(content))
-                held += len(content or b"")
+                values.append(_try_reading(filesystem, base, piece, reader))
+                held += (piece["end"] or 0) - piece["start"]
                 if held >= _BYTES_PER_BATCH or n_read == len(batch):
                     rows = batch.slice(n_read - len(values), len(values))
                     yield rows.append_column(result.name, pa.array(values, arrow_type))
                     values, held = [], 0
 
-    dealt = ranges.repartition(tasks, "file_path", "start")
-    return dealt.mapInArrow(read, StructType([*ranges.schema, result]))
-
-
-def _list_folders(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    filesystem, base = storage.arrow_location(uri)
-    for batch in batches:
-        for folder in batch["file_path"].to_pylist():
-            entries = filesystem.get_file_info(fs.FileSelector(storage.join_path(base, folder)))
-            paths = [f"{folder}/{entry.base_name}".lstrip("/") for entry in entries]
-            yield pa.record_batch({
-                "file_path": pa.array(paths, pa.string()),
-                "n_bytes": pa.array([entry.size for entry in entries], pa.int64()),
-                "is_folder": pa.array(
-                    [entry.type == fs.FileType.Directory for entry in entries], pa.bool_()
-                ),
-            })
+    return pieces.repartition(tasks, "file_path", "start").mapInArrow(read, StructType([*pieces.schema, result]))
 
 
-def _read_lines(filesystem: fs.FileSystem, path: str, start: int, end: int | None) -> bytes | None:
-    if end is None:
+def _try_reading(filesystem: fs.FileSystem, base: str, piece: dict, reader: PieceReader) -> object:
+    if piece["end"] is None:
         return None
     try:
-        with filesystem.open_input_file(path) as file:
-            first, last = _next_line_start(file, start), _next_line_start(file, end)
-            return file.read_at(last - first, first)
+        with filesystem.open_input_file(join_path(base, piece["file_path"])) as file:
+            return reader(file, piece["start"], piece["end"])
     except OSError:
         return None
 
 
-def _next_line_start(file: pa.NativeFile, position: int, step: int = 1 << 16) -> int:
-    """Move a cut to just after the next line end, never between the two bytes of a CRLF."""
-    while 0 < position < file.size():
-        if line_end := _LINE_END.search(file.read_at(step + 1, position)):
-            return position + line_end.end()
-        position += step
-    return min(position, file.size())
-
-
-def _count_line_ends(content: bytes) -> int:
-    return content.count(b"\n") + content.count(b"\r") - content.count(b"\r\n")
+def _list_folders(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    filesystem, base = arrow_location(uri)
+    for batch in batches:
+        for folder in batch["file_path"].to_pylist():
+            entries = filesystem.get_file_info(fs.FileSelector(join_path(base, folder)))
+            yield pa.record_batch({
+                "file_path": pa.array([f"{folder}/{entry.base_name}".lstrip("/") for entry in entries], pa.string()),
+                "n_bytes": pa.array([entry.size for entry in entries], pa.int64()),
+                "is_folder": pa.array([entry.type == fs.FileType.Directory for entry in entries], pa.bool_()),
+            })

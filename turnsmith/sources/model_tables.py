@@ -5,8 +5,8 @@ from collections.abc import Callable
 from pyarrow import parquet
 from pyspark.sql import DataFrame
 
-from turnsmith import storage
 from turnsmith.scratch import scratch_folder
+from turnsmith.storage import arrow_location, qualified
 
 MAX_BROADCAST_ROWS = 300_000
 
@@ -23,11 +23,11 @@ def share_rows(table: DataFrame, max_broadcast: int = MAX_BROADCAST_ROWS) -> Cal
         shared = spark.sparkContext.broadcast([tuple(row) for row in rows])
         return lambda: shared.value
 
-    uri = storage.qualified(spark, scratch_folder(spark, "parameters"))
+    uri = qualified(spark, scratch_folder(spark, "parameters"))
     table.write.parquet(uri, mode="append")
 
     def load() -> list[tuple]:
-        filesystem, path = storage.arrow_location(uri)
+        filesystem, path = arrow_location(uri)
         return list(zip(*parquet.read_table(path, filesystem=filesystem).to_pydict().values()))
 
     return load

@@ -9,7 +9,7 @@ from turnsmith.operators.answers import ANSWER_KEY, ATTEMPT_ORDER, attach_predic
 from turnsmith.operators.examples import usable_examples
 from turnsmith.operators.ordered import first_rows
 from turnsmith.session import cached
-from turnsmith.sources.file_tree import STATE_FILE, as_trainer_states
+from turnsmith.sources.state_folders import STATE_FILE, as_trainer_states
 from turnsmith.sources.upserts import KeyedTable
 from turnsmith.streaming.job import StreamingJob, watch_raw_files
 
