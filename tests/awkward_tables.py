@@ -27,6 +27,7 @@ def support_log(topic: str, n_lines: int) -> bytes:
     return "".join(lines).encode()
 
 
+# Made-up logs with every line end, bad bytes and odd names. A, B and C are also stored dialogues.
 LOG_FILES = [
     ("a/1.tsv", support_log("the mouse", 12), NOON),
     ("a/_2.tsv", f"{at(0)}\tann\t\ta\tb\r\n\r\n {at(1)}\tbob \r\tann\tbob\thi\n\u3000\nlone".encode(), NOON),
@@ -38,6 +39,7 @@ LOG_FILES = [
     ("zero", b"", NOON),
 ]
 
+# Made-up messages: gaps of 600 and 601 seconds in A, lengths of 7500 and 7501 in D, copies in C.
 UTTERANCES = [
     ("A", 0, at(0), "ann", "", "wifi drops after suspend"),
     ("A", 1, at(0), "", "", "-!- bob has joined"),
@@ -74,6 +76,7 @@ UTTERANCES = [
     ],
 ]
 
+# Made-up pairs around the turn limits, with tags and markers in messages. The test split is empty.
 PAIR_SPLITS = [
     *[("slow", i, "train", f"q{i}", f"a{i}", gap, 100 + i) for i, gap in enumerate([50, 10, 60, 20, 40, 30])],
     *[("long", i, "train", "sudo ls", "that worked " * (i + 1) * 30, 7, 9 - i // 4) for i in range(16)],
@@ -86,6 +89,7 @@ PAIR_SPLITS = [
     ("other", 2, "holdout", "ab", "c", 2, 2),
 ]
 
+# Made-up chats: missing, cut off, without markers, too long, or with a poor last reply.
 CHAT_EXAMPLES = [
     (-5, "test", None),
     (1, "test", rendered("my disk is full", "run df -h, sudo apt-get clean", "ok", " that worked,\u3000thanks a lot ")),
@@ -107,6 +111,7 @@ CHAT_EXAMPLES = [
     (2**62, "holdout", BOS),
 ]
 
+# Made-up exports, some of them deliberately cut off or without a text column.
 EXPORT_FILES = [
     ("train/b.csv", "train", 'full_text\n"a\n\n""b"", \\"\n\n""\nplain text \n"x",surplus\n""""\n"a\r\nb\rc"'),
     ("train/a.csv", "train", 'text,"full_text"\r\nno,"yes\r\nyes"\r\n\r\nmissing\r\n,\r\n'),
@@ -121,6 +126,7 @@ EXPORT_FILES = [
     ("holdout/x.csv", "holdout", "text\nx\n"),
 ]
 
+# Made-up answers: retried, repeated, empty, or to chats that are not evaluated.
 MODEL_ANSWERS = [
     *[(1, 1, "base", "That worked, THANKS", NOON)] * 2,
     (3, 2, "base", "an early attempt with sudo", NOON),
@@ -141,6 +147,7 @@ def _state(*events: object) -> str:
     return json.dumps({"global_step": 1, "log_history": list(events)}, indent=2)
 
 
+# Made-up trainer states with tied losses and odd events. Those of run 4 are deliberately broken.
 TRAINER_STATES = [
     (1, 100, _state({"step": 100, "eval_loss": 0.1}), LATER),
     (1, 900, _state(

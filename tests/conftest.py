@@ -6,12 +6,18 @@ import pytest
 from tests import awkward_tables
 from turnsmith.session import local_session
 
+SETTINGS = {
+    # A failed task gets a second attempt, as it would on a cluster.
+    "spark.master": "local[4,2]",
+    # No result may depend on the time zone, so the tests run far from UTC.
+    "spark.sql.session.timeZone": "Pacific/Auckland",
+    "spark.driver.memory": "4g",
+}
+
 
 @pytest.fixture(scope="session")
 def spark():
-    # No result may depend on the time zone, so the tests run far from UTC.
-    settings = {"spark.sql.session.timeZone": "Pacific/Auckland", "spark.driver.memory": "4g"}
-    session = local_session(4, settings)
+    session = local_session(4, SETTINGS)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

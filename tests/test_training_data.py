@@ -128,7 +128,7 @@ def test_training_text_prefers_the_full_text(spark, schema):
 def test_tokenizer_follows_the_merge_rule(pieces, text):
     vocabulary = list(enumerate(pieces, start=260))
     expected = plain.token_ids(text, {piece.encode(): token_id for token_id, piece in vocabulary})
-    assert BytePairTokenizer(vocabulary)([text]) == [expected]
+    assert BytePairTokenizer(vocabulary)([text])[0].tolist() == expected
 
 
 def test_tokenize_query(spark, data_dir, tokenized_chats):

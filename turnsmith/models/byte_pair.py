@@ -5,10 +5,12 @@ Ids below 256 are single bytes, the next four are the chat markers, and the tabl
 
 import heapq
 import re
+from array import array
 from collections.abc import Callable, Iterable
 from functools import lru_cache
 from itertools import chain
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,14 +30,15 @@ class BytePairTokenizer:
 
     def __init__(self, pieces: Iterable[tuple[int, str]]) -> None:
         self._ids = {piece.encode(): token_id for token_id, piece in sorted(pieces, reverse=True)}
-        self._encode_chunk = lru_cache(_CACHED_CHUNKS)(self._join_bytes)
+        # Words recur, and cached ids are joined fastest as raw bytes.
+        self._packed_ids = lru_cache(_CACHED_CHUNKS)(lambda chunk: array("q", self._join_bytes(chunk)).tobytes())
 
-    def __call__(self, texts: list[str]) -> list[list[int]]:
+    def __call__(self, texts: list[str]) -> list[np.ndarray]:
         return [self._encode(text) for text in texts]
 
-    def _encode(self, text: str) -> list[int]:
+    def _encode(self, text: str) -> np.ndarray:
         chunks = chain.from_iterable(map(_CHUNK.findall, _AT_MARKERS.split(text)))
-        return list(chain.from_iterable(map(self._encode_chunk, chunks)))
+        return np.frombuffer(b"".join(map(self._packed_ids, chunks)), np.int64)
 
     def _join_bytes(self, chunk: str) -> tuple[int, ...]:
         """Keep joining the neighbours whose piece has the smallest id, the leftmost on a tie.

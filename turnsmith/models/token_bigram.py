@@ -83,6 +83,7 @@ def checkpoint_losses(counts: DataFrame, n_token_ids: int, schedule: Schedule =
     """
     is_seen = (F.col("n") > 0).cast("int")
     same_token, same_next = Window.partitionBy("step", "token"), Window.partitionBy("step", "next_token")
+    # One row per checkpoint, and so safe to broadcast.
     kinds_per_step = counts.groupBy("step").agg(F.sum(is_seen).alias("_kinds"))
     fallback = (F.sum(is_seen).over(same_next) + 1) / (F.col("_kinds") + n_token_ids)
     shared_out = (F.sum(is_seen).over(same_token) * F.col("_fallback") - is_seen) * schedule.discount

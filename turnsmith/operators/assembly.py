@@ -40,6 +40,10 @@ class AssemblyRules:
         """One turn beyond ``max_turns`` already shows that a chat is too long."""
         return min(self.turn_cap or self.max_turns + 1, self.max_turns + 1)
 
+    def allows(self, num_turns: Column) -> Column:
+        """Whether a chat of so many turns is kept."""
+        return num_turns.between(self.min_turns, self.max_turns)
+
 
 def last_turns(
     pairs: DataFrame, rules: AssemblyRules = AssemblyRules(), by: Sequence[str] = CHAT_KEY
@@ -74,7 +78,7 @@ def with_chat_text(groups: DataFrame, rules: AssemblyRules = AssemblyRules()) ->
 
 def filter_turn_count(chats: DataFrame, rules: AssemblyRules = AssemblyRules()) -> DataFrame:
     """Drop the chats that are too short to learn from or too long to train on."""
-    return chats.where(F.col("num_turns").between(rules.min_turns, rules.max_turns))
+    return chats.where(rules.allows(F.col("num_turns")))
 
 
 def assemble_chats(

@@ -76,7 +76,7 @@ def gap_histogram(pairs: DataFrame, bins: int = 80) -> DataFrame:
 def dialogue_summary(pairs: DataFrame, rules: AssemblyRules = AssemblyRules()) -> DataFrame:
     """Per split: the chats that assembly gives and their range of turns. No text is read."""
     turns = F.least("n_pairs", F.lit(rules.turns_needed)).cast("int")
-    kept = F.when(turns.between(rules.min_turns, rules.max_turns), turns)
+    kept = F.when(rules.allows(turns), turns)
     return count_pairs(pairs).groupBy("split").agg(
         F.count(kept).alias("n_dialogues"),
         F.count_if(turns < rules.min_turns).alias("n_too_short"),

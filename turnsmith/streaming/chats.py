@@ -55,8 +55,10 @@ class ChatAssembler(StreamingJob):
                     F.sum("n_pairs_seen").alias("n_pairs_seen"),
                 )
             )
-            scored = scoring.score_assembled(assembly.with_chat_text(merged, rules), self.settings.scoring)
-            self.chats.upsert(batch_id, scored)
+            # A dialogue that makes no chat yet needs its row, but no text to score.
+            text = F.when(rules.allows(F.col("num_turns")), F.col("full_text")).otherwise("")
+            chats = assembly.with_chat_text(merged, rules).withColumn("full_text", text)
+            self.chats.upsert(batch_id, scoring.score_assembled(chats, self.settings.scoring))
 
     def read(self) -> DataFrame:
         chats = assembly.filter_turn_count(self.chats.read().drop("turns"), self.settings.assembly)

@@ -1,5 +1,7 @@
 """Streaming jobs that follow training runs and the answers of their models."""
 
+from functools import cached_property
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,6 +10,7 @@ from turnsmith.operators import metrics, training_log
 from turnsmith.operators.answers import ANSWER_KEY, ATTEMPT_ORDER, attach_predictions, score_answers
 from turnsmith.operators.examples import usable_examples
 from turnsmith.operators.ordered import first_rows
+from turnsmith.scratch import materialize
 from turnsmith.session import cached
 from turnsmith.sources.state_folders import STATE_FILE, as_trainer_states
 from turnsmith.sources.upserts import KeyedTable
@@ -33,10 +36,15 @@ class AnswerEvaluator(StreamingJob):
 
     def __init__(self, spark: SparkSession, folder: str, chats: DataFrame) -> None:
         super().__init__(spark, folder)
-        self.examples = usable_examples(chats).select("example_id", "reference_answer")
+        self.chats = chats
         self.answers = KeyedTable(spark, self.path("answers"), _SCORED_ANSWERS, ANSWER_KEY)
         self.metrics = KeyedTable(spark, self.path("metrics"), _MODEL_METRICS, ["model_name"])
 
+    @cached_property
+    def examples(self) -> DataFrame:
+        """The reference answers, cut out of the chats once rather than for every batch."""
+        return materialize(usable_examples(self.chats).select("example_id", "reference_answer"), "examples")
+
     def store(self, batch: DataFrame, batch_id: int) -> None:
         attempt = F.struct(*ATTEMPT_ORDER)
         previous = self.answers.read(before=batch_id, keys=batch.select(*ANSWER_KEY).distinct()).select(
