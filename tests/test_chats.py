@@ -111,7 +111,8 @@ def test_splits_without_line_numbers_can_be_curated(spark, awkward_dir, tmp_path
     write_and_verify_splits(pairs.drop("line_no", "response_ts_epoch"), str(tmp_path / "splits"))
     curated = curate_chat_exports(spark, str(tmp_path / "splits"), str(tmp_path / "out"), CurationSettings(threshold=0))
     assert curated.verified
-    assert exported_texts(tmp_path / "out/exports") == {"train": [assembly.assemble_chats(pairs).first().full_text]}
+    text = assembly.assemble_chats(pairs).first().full_text
+    assert exported_texts(tmp_path / "out/exports") == {"train": [text], "val": [], "test": []}
 
 
 def test_other_tables_are_not_taken_for_splits(spark, tmp_path):

@@ -93,12 +93,12 @@ def test_deduplication_keeps_a_copy_from_the_earliest_batch(replay, tmp_path):
     kept = replay(PairDeduplicator, "pair_splits").read().collect()
     earliest = {}
     for number in range(3):
-        for key, line_no, _, context, response, *times in stored_rows(tmp_path / "inbox", str(number)):
-            batch, copies = earliest.setdefault((context, response), (number, set()))
+        for row in stored_rows(tmp_path / "inbox", str(number)):
+            batch, copies = earliest.setdefault(row[3:5], (number, set()))
             if batch == number:
-                copies.add((key, line_no, context, response, *times))
-    assert_same_rows([row[2:4] for row in kept], earliest)
-    assert all(tuple(row) in earliest[row[2:4]][1] for row in kept)
+                copies.add(row)
+    assert_same_rows([row[3:5] for row in kept], earliest)
+    assert all(tuple(row) in earliest[row[3:5]][1] for row in kept)
 
 
 def test_assembly(replay, data_dir):
@@ -106,6 +106,16 @@ def test_assembly(replay, data_dir):
     assert_same_rows(replay(ChatAssembler, "pair_splits").read(), expected)
 
 
+def test_pairs_take_their_split_from_their_folder(spark, awkward_dir, tmp_path):
+    pairs = load_table(spark, awkward_dir, "pair_splits").where("dialogue_id = 'twice'").drop("split")
+    job, inbox = ChatAssembler(spark, str(tmp_path / "job")), tmp_path / "inbox"
+    pairs.write.parquet(str(inbox / "val/added"))
+    assert_same_rows(job.catch_up(job.watch(str(inbox))).select("split", "dialogue_id"), [("val", "twice")])
+    pairs.write.parquet(str(inbox / "elsewhere"))
+    with pytest.raises(StreamingQueryException, match="has no split"):
+        job.catch_up(job.watch(str(inbox)))
+
+
 def test_filtering(replay, data_dir):
     job = replay(ChatFilter, "chat_examples")
     assert_same_rows(job.read(), sql_rows(data_dir, sql.statement("training_texts")))

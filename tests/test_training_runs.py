@@ -116,6 +116,12 @@ def test_fine_tuning_lowers_the_held_out_loss(spark, sample_dir):
     assert best.eval_loss == min(row.eval_loss for row in history) < history[0].eval_loss / 2
 
 
+def test_checkpoints_of_two_schedules_are_not_mixed(spark, tmp_path):
+    (tmp_path / "checkpoint-1000").mkdir()
+    with pytest.raises(FileExistsError, match="another schedule"):
+        fine_tune(frame(spark, [], schemas.TRAINING_BLOCKS), str(tmp_path), 5, schedule=Schedule(steps=200))
+
+
 def test_saves_must_divide_the_steps():
     with pytest.raises(ValueError):
         Schedule(steps=1000, save_every=300)

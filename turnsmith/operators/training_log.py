@@ -57,8 +57,8 @@ def summarise_runs(histories: DataFrame, selected_step: int = SELECTED_STEP) ->
     return _with_landmarks(histories, selected_step).select(
         "run_id",
         "checkpoint_step",
-        F.size("events").cast("long").alias("n_events"),
-        F.size("_validations").cast("long").alias("n_evals"),
+        F.array_size("events").cast("long").alias("n_events"),
+        F.array_size("_validations").cast("long").alias("n_evals"),
         F.col("_best.step").alias("best_step"),
         F.col("_best.eval_loss").alias("best_loss"),
         F.col("_selected.eval_loss").alias("selected_loss"),

@@ -31,6 +31,7 @@ class Conversion:
 def convert_log_tree(spark: SparkSession, log_dir: str, output_path: str) -> Conversion:
     """Convert every file below ``log_dir``, at any depth and whatever its name."""
     storage.require_apart(spark, log_dir, output_path)
+    # Opening millions of files is the costly part, and the report must list what this read skipped.
     with cached(read_log_tree(spark, log_dir)) as files:
         return convert_log_files(files, output_path)
 

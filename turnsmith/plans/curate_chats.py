@@ -90,7 +90,7 @@ def _export_sample(passing: DataFrame, output_dir: str, settings: CurationSettin
     # Part files are numbered by range, so a sample of several files is still in order.
     n_ranges = sum(settings.caps.values()) // chat_csv.RECORDS_PER_FILE + 1
     in_order = drawn.repartitionByRange(n_ranges, "split", "sample_pos").sortWithinPartitions("split", "sample_pos")
-    chat_csv.write_chat_csv(in_order.select("split", "full_text"), exports_dir)
+    chat_csv.write_chat_csv(in_order.select("split", "full_text"), exports_dir, always=settings.caps)
     return publish_reports(output_dir, {"exports": chat_csv.verify_chat_csv(passing.sparkSession, exports_dir)})
 
 

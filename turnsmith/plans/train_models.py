@@ -65,6 +65,9 @@ def fine_tune(
     the training curve report reads. ``best`` can serve as ``pretrained`` for a later run.
     """
     spark = blocks.sparkSession
+    own = {f"checkpoint-{step}" for step in range(0, schedule.steps + 1, schedule.save_every)}
+    if any(name.startswith("checkpoint-") and name not in own for name in storage.names_in(spark, output_dir)):
+        raise FileExistsError(f"{output_dir} holds checkpoints of another schedule, which would pass for this run's")
     with cached(checkpoint_counts(blocks, schedule, pretrained)) as counts:
         learned = counts.where(F.col("n") > 0).select("step", "token", "next_token", "n")
         models = write_table(learned, storage.join_path(output_dir, "models"), partition_by="step")

@@ -1,5 +1,7 @@
 """CSV exports of chats that any standard reader gets back character for character."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,11 +14,13 @@ RECORDS_PER_FILE = 100_000
 """Multi-line CSV cannot be split between tasks, so exports are kept to files of this many chats."""
 
 
-def write_chat_csv(chats: DataFrame, root: str, records_per_file: int = RECORDS_PER_FILE) -> None:
+def write_chat_csv(
+    chats: DataFrame, root: str, always: Iterable[str] = (), records_per_file: int = RECORDS_PER_FILE
+) -> None:
     """Replace ``root`` with one export per split, in folders like ``split=train``.
 
     Every column but ``split`` is written. An order within partitions that starts with ``split``
-    is kept.
+    is kept. A split without rows gets a bare header if it is listed in ``always``.
     """
     storage.require_replaceable(chats.sparkSession, root)
     # On its own a null would be an empty line, which readers skip; an empty text keeps its row.
@@ -28,6 +32,10 @@ def write_chat_csv(chats: DataFrame, root: str, records_per_file: int = RECORDS_
         maxRecordsPerFile=records_per_file,
         partitionOverwriteMode="static",
     ).csv(root, mode="overwrite")
+    header = ",".join(chats.drop("split").columns) + "\n"
+    for folder in (storage.join_path(root, f"split={split}") for split in always):
+        if not storage.exists(chats.sparkSession, folder):
+            storage.write_text(chats.sparkSession, storage.join_path(folder, "part-00000.csv"), header)
 
 
 def read_chat_csv(spark: SparkSession, root: str, schema: str = "full_text string") -> DataFrame:

@@ -11,7 +11,7 @@ from turnsmith.operators.exports import to_training_text
 from turnsmith.plans.curate_chats import CurationSettings
 from turnsmith.session import cached
 from turnsmith.sources.upserts import KeyedTable
-from turnsmith.streaming.job import StreamingJob
+from turnsmith.streaming.job import PairStreamingJob, StreamingJob
 
 _CHATS = (
     "split string, dialogue_id string, full_text string, num_turns int, "
@@ -25,15 +25,13 @@ _SCORES = (
 )
 
 
-class ChatAssembler(StreamingJob):
+class ChatAssembler(PairStreamingJob):
     """Keeps each dialogue's chat and its score current as its pairs arrive.
 
     A chat's row holds its last turns, which is all that a later pair has to compete with. A batch
     is cut down to its own last turns per dialogue before it meets the stored rows.
     """
 
-    input_schema = schemas.PAIR_SPLITS
-
     def __init__(
         self, spark: SparkSession, folder: str, settings: CurationSettings = CurationSettings()
     ) -> None:
@@ -41,6 +39,10 @@ class ChatAssembler(StreamingJob):
         self.settings = settings
         self.chats = KeyedTable(spark, self.path("chats"), _CHATS, CHAT_KEY)
 
+    def transform(self, arriving: DataFrame) -> DataFrame:
+        missing = F.raise_error("A pair has no split: it needs that column, or a train, val or test folder")
+        return arriving.withColumn("split", F.coalesce("split", missing))
+
     def store(self, batch: DataFrame, batch_id: int) -> None:
         rules = self.settings.assembly
         with cached(assembly.count_pairs(batch).withColumnRenamed("n_pairs", "n_pairs_seen")) as counts:

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from turnsmith import storage
 from turnsmith.functions.literals import small_table
+from turnsmith.schemas import PAIR_SPLITS, SPLITS
 from turnsmith.sources.reports import write_rejects
 
 
@@ -81,6 +82,17 @@ class StreamingJob(ABC):
         return self.path(table, f"batch_id={batch_id}")
 
 
+class PairStreamingJob(StreamingJob):
+    """A job on arriving pairs, which name their split in a column or by the folder they lie in."""
+
+    input_schema = PAIR_SPLITS
+
+    def watch(self, inbox: str, files_per_batch: int | None = None) -> DataFrame:
+        pairs = super().watch(inbox, files_per_batch)
+        folder = F.regexp_extract(pairs.metadataColumn("_metadata").file_path, f".*/({'|'.join(SPLITS)})/", 1)
+        return pairs.withColumn("split", F.coalesce("split", F.nullif(folder, F.lit(""))))
+
+
 def watch_raw_files(spark: SparkSession, root: str, files_per_batch: int | None, name: str = "*") -> DataFrame:
     """The stream of files that appear below ``root``: relative ``file_path`` and ``file_bytes``.
 

@@ -9,7 +9,6 @@ from turnsmith import schemas
 from turnsmith.operators import metrics, training_log
 from turnsmith.operators.answers import ANSWER_KEY, ATTEMPT_ORDER, attach_predictions, score_answers
 from turnsmith.operators.examples import usable_examples
-from turnsmith.operators.ordered import first_rows
 from turnsmith.scratch import materialize
 from turnsmith.session import cached
 from turnsmith.sources.state_folders import STATE_FILE, as_trainer_states
@@ -83,6 +82,7 @@ class CheckpointTracker(StreamingJob):
     """Keeps one summary per training run, from the highest readable checkpoint that has arrived."""
 
     input_schema = schemas.TRAINER_STATES
+    output_mode = "update"
     state_key = "run_id bigint, checkpoint_step bigint"
 
     def __init__(
@@ -93,16 +93,17 @@ class CheckpointTracker(StreamingJob):
         self.runs = KeyedTable(spark, self.path("runs"), f"{self.state_key}, {_RUN_SUMMARY}", ["run_id"])
 
     def transform(self, arriving: DataFrame) -> DataFrame:
-        return training_log.parse_states(arriving)
+        summaries = training_log.summarise_runs(training_log.parse_states(arriving), self.selected_step)
+        # An unreadable state is a group of its own, so that it comes through to be reported.
+        unreadable_step = F.when(F.col("n_events").isNull(), F.col("checkpoint_step")).alias("unreadable_step")
+        highest = F.max(F.struct(*summaries.columns)).alias("highest")
+        return summaries.groupBy("run_id", unreadable_step).agg(highest).select("highest.*")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch) as parsed:
-            readable = parsed.where(F.col("events").isNotNull())
-            stored = self.runs.read(before=batch_id, keys=readable.select("run_id").distinct())
-            candidates = stored.unionByName(training_log.summarise_runs(readable, self.selected_step))
-            latest = first_rows(candidates, ["run_id"], [F.desc("checkpoint_step")], 1, "_age")
-            self.runs.upsert(batch_id, latest)
-            self.report("unreadable_states", batch_id, training_log.unreadable_states(parsed))
+        is_readable = F.col("n_events").isNotNull()
+        with cached(batch) as changed:
+            self.runs.upsert(batch_id, changed.where(is_readable))
+            self.report("unreadable_states", batch_id, changed.where(~is_readable).select("run_id", "checkpoint_step"))
 
     def read(self) -> DataFrame:
         return self.runs.read()

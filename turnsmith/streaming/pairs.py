@@ -15,7 +15,7 @@ from turnsmith.operators.ordered import with_neighbours
 from turnsmith.operators.pairing import PAIR_COLUMNS, PairRules
 from turnsmith.session import cached
 from turnsmith.sources.upserts import GroupedTable
-from turnsmith.streaming.job import StreamingJob
+from turnsmith.streaming.job import PairStreamingJob, StreamingJob
 
 PERIOD_SECONDS = 6 * 3600
 
@@ -94,18 +94,16 @@ class PairBuilder(StreamingJob):
         return usable.select(*PAIR_COLUMNS, "period")
 
 
-class PairDeduplicator(StreamingJob):
+class PairDeduplicator(PairStreamingJob):
     """Appends each distinct (context, response) the first time it arrives.
 
     The state is a SHA-256 digest per distinct pair, kept for good; a large stream needs the RocksDB
     state store, which ``build_session`` selects.
     """
 
-    input_schema = schemas.PAIRS
-
     def transform(self, arriving: DataFrame) -> DataFrame:
         both = F.concat_ws(":", F.octet_length("context").cast("string"), "context", "response")
-        keyed = arriving.select(*PAIR_COLUMNS, F.unhex(F.sha2(both, 256)).alias("digest"))
+        keyed = arriving.withColumn("digest", F.unhex(F.sha2(both, 256)))
         # Streaming deduplication has no partial step, so a stock phrase would flood one task.
         thinned = keyed.mapInArrow(_first_of_each_digest, keyed.schema)
         return thinned.dropDuplicates(["digest"]).drop("digest")
@@ -114,7 +112,7 @@ class PairDeduplicator(StreamingJob):
         self.append("pairs", batch_id, batch)
 
     def read(self) -> DataFrame:
-        return self.appended("pairs", schemas.PAIRS)
+        return self.appended("pairs", schemas.PAIR_SPLITS)
 
 
 def _first_of_each_digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
