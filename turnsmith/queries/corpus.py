@@ -10,18 +10,18 @@ from turnsmith.sources.tables import load_table, table_path
 
 def convert_log_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     """Convert the log files into an utterance table and return it as it was written."""
-    files = load_table(spark, data_dir, "log_files", spread=True)
+    files = _log_files(spark, data_dir)
     return convert_logs.convert_log_files(files, scratch_folder(spark, "utterances")).utterances
 
 
 def ingest_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for every log file: whether it was readable, what it gave and what was damaged."""
-    return logs.file_report(load_table(spark, data_dir, "log_files", spread=True))
+    return logs.file_report(_log_files(spark, data_dir))
 
 
 def merge_new_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The utterances after the log files have replaced or added their dialogues."""
-    files = load_table(spark, data_dir, "log_files")
+    files = _log_files(spark, data_dir)
     stored = table_path(data_dir, "utterances")
     return merge_logs.merge_log_files(files, stored, scratch_folder(spark, "changes"))
 
@@ -85,5 +85,9 @@ def stage_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     return corpus_reports.stage_funnel(totals, corpus_reports.tally_pairs(utterances))
 
 
+def _log_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    return load_table(spark, data_dir, "log_files", spread=True)
+
+
 def _utterances(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_table(spark, data_dir, "utterances")

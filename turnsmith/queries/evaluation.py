@@ -70,7 +70,7 @@ def evaluate_checkpoints(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def evaluate_stored_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Evaluate answers that were produced elsewhere: each model's coverage, overlap and relevance."""
-    chats, stored = _held_out(spark, data_dir), load_table(spark, data_dir, "model_answers")
+    chats, stored = _held_out(spark, data_dir, spread=True), load_table(spark, data_dir, "model_answers")
     return evaluation.evaluate_stored_answers(chats, stored, scratch_folder(spark, "evaluation")).summary
 
 
@@ -144,7 +144,7 @@ def _replies(spark: SparkSession, data_dir: str, decoding: Decoding) -> DataFram
 
 
 def _answered(spark: SparkSession, data_dir: str) -> DataFrame:
-    usable = examples.usable_examples(_held_out(spark, data_dir))
+    usable = examples.usable_examples(_held_out(spark, data_dir, spread=True))
     return answers.attach_predictions(usable, load_table(spark, data_dir, "model_answers"))
 
 
