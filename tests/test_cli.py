@@ -67,3 +67,18 @@ def test_packing_only_the_first_records(spark, work, awkward_dir):
 def test_a_query_by_name(spark, awkward_dir, tmp_path):
     run(f"query {awkward_dir} {tmp_path} --name split_counts")
     assert spark.read.parquet(str(tmp_path)).columns == ["split", "n_pairs", "pct"]
+
+
+def test_loading_exports_and_learning_from_them(spark, work):
+    run(f"load {work}/curated/exports {work}/texts")
+    assert spark.read.parquet(f"{work}/texts").count() == 8 + 4 + 4
+    run(f"learn {work}/curated/exports {work}/learned --csv")
+    assert spark.read.parquet(f"{work}/learned/answers").count() == 4 + 4
+
+
+def test_models_from_the_users_own_module(spark, awkward_dir, tmp_path, monkeypatch):
+    module = "MODELS = {'parrot': lambda: lambda prompts, seeds, decoding: ['hello'] * len(prompts)}"
+    monkeypatch.syspath_prepend(write_tree(tmp_path / "code", [("own_models.py", module)]))
+    run(f"probe {awkward_dir}/probe_questions.parquet {tmp_path}/answers --models own_models:MODELS")
+    answers = spark.read.parquet(f"{tmp_path}/answers").select("model_name", "prediction")
+    assert answers.collect() == [("parrot", "hello")] * 4

@@ -42,8 +42,8 @@ def test_a_restart_redoes_only_what_is_unfinished_or_outdated(spark, tmp_path, m
         curation = CurationSettings(caps={"train": cap})
         return end_to_end.logs_to_chat_exports(spark, log_dir, str(output), curation=curation).collect()
 
-    def stop_halfway(chats, root, write=chat_csv.write_chat_csv):
-        write(chats.limit(2), root)
+    def stop_halfway(chats, root, write=chat_csv.write_chat_csv, **options):
+        write(chats.limit(2), root, **options)
         raise InterruptedError
 
     for name in ("convert_log_tree", "prepare_pair_splits", "curate_chat_exports"):
