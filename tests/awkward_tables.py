@@ -57,6 +57,7 @@ UTTERANCES = [
     ("C", 2, at(6), "\t", "", "\u00a0"),
     ("C", 3, at(4), "unknown", "", None),
     ("C", 4, at(2), "Cy", "", "O\u212a"),
+    ("C", 5, at(7), "Cy", "", "\u0130"),
     ("D", 0, at(0), "dee", "", "\U0001f427" * 7000),
     ("D", 1, at(1), "Dee", "", "x" * 500),
     ("D", 2, at(2), "dee", "", "y" * 7001),

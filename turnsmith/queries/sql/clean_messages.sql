@@ -2,4 +2,4 @@ SELECT *
 FROM utterances
 WHERE trim(message, ' ') <> ''
   AND NOT starts_with(message, '-!-')
-  AND NOT list_contains({{stop_words}}, lower(trim(message, ' ')))
+  AND NOT {{is_stop_word}}
