@@ -2,6 +2,9 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from threading import get_ident
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,26 +12,49 @@ from turnsmith import storage
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_LOCAL_FOLDER_SETTING = "turnsmith.scratch.localFolder"
+
+# For each thread inside a scope, the folders that it has made there.
+_made_in_scope: dict[int, list[str]] = {}
+
 
 def shared_folder(spark: SparkSession) -> str:
-    """The session's checkpoint folder. Only a local session gets a temporary one by default."""
+    """The session's checkpoint folder. Only a local session without one gets a temporary folder."""
     context = spark.sparkContext
-    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
-    if folder:
+    if folder := spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir():
         return folder
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="turnsmith-"))
-    return context.getCheckpointDir()
+    if not (folder := spark.conf.get(_LOCAL_FOLDER_SETTING, None)):
+        folder = storage.join_path(f"file:{tempfile.gettempdir()}", f"turnsmith-{uuid.uuid4().hex}")
+        storage.make_transient_folder(spark, folder)
+        spark.conf.set(_LOCAL_FOLDER_SETTING, folder)
+    return folder
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A new folder inside the shared one, which is removed when the application ends."""
+    """A new folder inside the shared one, which is removed with its ``scratch_scope`` or the application."""
     folder = storage.join_path(shared_folder(spark), f"turnsmith-{label}-{uuid.uuid4().hex}")
     storage.make_transient_folder(spark, folder)
+    _made_in_scope.get(get_ident(), []).append(folder)
     return folder
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch folders that this thread makes inside the block when the block ends."""
+    is_outermost = get_ident() not in _made_in_scope
+    made = _made_in_scope.setdefault(get_ident(), [])
+    n_outer = len(made)
+    try:
+        yield
+    finally:
+        if is_outermost:
+            del _made_in_scope[get_ident()]
+        while len(made) > n_outer:
+            storage.remove(spark, made.pop())
+
+
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute ``rows`` once into a scratch table and return a scan of it.
 

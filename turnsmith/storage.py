@@ -6,6 +6,9 @@ from urllib.parse import quote
 from pyarrow import fs
 from pyspark.sql import SparkSession
 
+UNCOMMITTED = r"(?:^|/)(?:_temporary|\.spark-staging-[^/]*)/|\._COPYING_$"
+"""Found in the path of a file that a job or a copy has not finished writing."""
+
 _SPARK_OUTPUT = re.compile(r"\.?(part-|_SUCCESS|_temporary|_reports|spark-staging-)|(split|step)=")
 
 
@@ -42,10 +45,24 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     filesystem, location = _locate(spark, folder)
     if not filesystem.exists(location):
         return []
-    # One call fetches all paths; asking the JVM for each would take seconds on a long listing.
-    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(filesystem.listStatus(location))
-    listing = spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\0")
-    return sorted(path.rpartition("/")[2] for path in listing.split("\0") if path)
+    return sorted(path.rpartition("/")[2] for path in _paths_of(spark, filesystem.listStatus(location)))
+
+
+def paths_below(spark: SparkSession, folder: str) -> list[str]:
+    """The relative paths of all files and folders at any depth of ``folder``."""
+    root, found = join_path(qualified(spark, folder), ""), []
+    pattern = literal_pattern(root) + "*"
+    while True:
+        filesystem, location = _locate(spark, pattern)
+        if not (level := _paths_of(spark, filesystem.globStatus(location))):
+            return found
+        found += [path.removeprefix(root) for path in level]
+        pattern += "/*"
+
+
+def literal_pattern(path: str) -> str:
+    """A glob pattern that matches just ``path``."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
 def size_in_bytes(spark: SparkSession, path: str) -> int:
@@ -83,6 +100,13 @@ def make_transient_folder(spark: SparkSession, path: str) -> None:
     filesystem.deleteOnExit(location)
 
 
+def remove(spark: SparkSession, path: str) -> None:
+    """Remove a file or folder. Callers pass only what they made themselves in this run."""
+    filesystem, location = _locate(spark, path)
+    filesystem.delete(location, True)
+    filesystem.cancelDeleteOnExit(location)
+
+
 def require_apart(spark: SparkSession, source: str, output: str) -> None:
     """Refuse an output that would overwrite its own input or be read as part of it."""
     first, second = (join_path(qualified(spark, path), "") for path in (source, output))
@@ -99,6 +123,12 @@ def require_replaceable(spark: SparkSession, output: str) -> None:
         raise FileExistsError(f"Will not replace {output}: {foreign[0]} is not the output of a job")
 
 
+def _paths_of(spark: SparkSession, statuses) -> list[str]:
+    # One call fetches all paths; asking the JVM for each would take seconds on a long listing.
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(statuses)
+    return list(filter(None, spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\0").split("\0")))
+
+
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
