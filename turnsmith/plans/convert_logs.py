@@ -1,15 +1,18 @@
 """Stage 1: a tree of raw chat logs becomes one Parquet table of utterances."""
 
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from turnsmith import storage
-from turnsmith.operators.logs import parse_log_files, unreadable_files
-from turnsmith.session import cached, run_together
-from turnsmith.sources.log_tree import read_log_tree
+from turnsmith.operators.logs import file_report, parse_log_files, unreadable_files
+from turnsmith.scratch import materialize, scratch_scope
+from turnsmith.session import run_together
+from turnsmith.sources.file_tree import list_files, look_up_files
+from turnsmith.sources.log_tree import read_listed_logs
 from turnsmith.sources.reports import publish_rejects
 from turnsmith.sources.tables import write_table
 
@@ -28,23 +31,39 @@ class Conversion:
     """Whether the table holds as many rows as were parsed."""
 
 
-def convert_log_tree(spark: SparkSession, log_dir: str, output_path: str) -> Conversion:
-    """Convert every file below ``log_dir``, at any depth and whatever its name."""
+def convert_log_tree(
+    spark: SparkSession, log_dir: str, output_path: str, inventory: DataFrame | None = None
+) -> Conversion:
+    """Convert every file below ``log_dir``, at any depth and whatever its name, in one pass.
+
+    An ``inventory`` of relative paths in the column ``file_path`` takes the place of listing the folders.
+    """
     storage.require_apart(spark, log_dir, output_path)
-    # Opening millions of files is the costly part, and the report must list what this read skipped.
-    with cached(read_log_tree(spark, log_dir)) as files:
-        return convert_log_files(files, output_path)
+    with scratch_scope(spark):
+        listing = list_files(spark, log_dir) if inventory is None else look_up_files(inventory, log_dir)
+
+        def skipped(written: DataFrame) -> DataFrame:
+            """Of the few files that gave no rows, those that do not turn out to be empty."""
+            converted = written.select(F.col("dialogue_id").alias("file_path")).distinct()
+            rowless = materialize(listing.join(converted, "file_path", "left_anti"), "listing")
+            return file_report(read_listed_logs(rowless, log_dir)).where("status != 'empty'").select("file_path")
+
+        return _convert(read_listed_logs(listing, log_dir), output_path, skipped)
 
 
 def convert_log_files(files: DataFrame, output_path: str) -> Conversion:
     """Convert a table of log files. Unreadable ones are skipped and listed in the reports."""
+    return _convert(files, output_path, lambda _: unreadable_files(files))
+
+
+def _convert(files: DataFrame, output_path: str, find_skipped: Callable[[DataFrame], DataFrame]) -> Conversion:
     opens_file = F.col("first_line") == 0 if "first_line" in files.columns else F.lit(True)
     seen, parsed = Observation(), Observation()
-    counted = files.observe(seen, F.count_if(opens_file).alias("n"))
+    counted = files.observe(seen, F.count_if(opens_file).alias("n"), F.bool_or(F.isnull("file_bytes")).alias("skips"))
     written = write_table(parse_log_files(counted).observe(parsed, F.count("*").alias("n")), output_path)
+    skipped = find_skipped(written) if seen.get["skips"] else files.select("file_path").limit(0)
     n_rows, n_unreadable = run_together(
-        files.sparkSession,
-        [written.count, lambda: publish_rejects(unreadable_files(files), output_path, "unreadable_files")],
+        files.sparkSession, [written.count, lambda: publish_rejects(skipped, output_path, "unreadable_files")]
     )
     n_files = seen.get["n"]
     logger.info("Converted %d files (%d unreadable) into %d rows", n_files, n_unreadable, n_rows)

@@ -8,8 +8,10 @@ The unit of work is a *piece*: a row of ``file_path``, ``n_bytes``, ``start`` an
 ``end`` stands for a file that is already known to be unreadable.
 """
 
-from collections.abc import Callable, Iterator
+import os
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial, reduce
+from itertools import islice
 
 import pyarrow as pa
 from pyarrow import fs
@@ -24,12 +26,19 @@ from turnsmith.storage import arrow_location, join_path, qualified
 
 PIECE_BYTES = 8 << 20
 
+PIECES = "file_path string, n_bytes bigint, start bigint, end bigint"
+
 PieceReader = Callable[[pa.NativeFile, int, int], object]
 """Makes a value of the bytes of an open file from a start to an end."""
 
 _BYTES_PER_TASK = 128 << 20
 _BYTES_PER_BATCH = 16 << 20
 _COST_OF_OPENING = 64 << 10
+_ENTRIES_PER_BATCH = 10_000
+_ENTRIES = "file_path string, n_bytes bigint, is_folder boolean"
+
+# Trying again cannot cure these. Any other error fails the task, which Spark then retries.
+_PERMANENT_ERRORS = (FileNotFoundError, PermissionError, IsADirectoryError, NotADirectoryError)
 
 
 def list_files(spark: SparkSession, root: str) -> DataFrame:
@@ -43,12 +52,31 @@ def list_files(spark: SparkSession, root: str) -> DataFrame:
     levels, n_folders = [], 1
     while n_folders:
         dealt = folders.repartition(min(n_folders, spark.sparkContext.defaultParallelism))
-        listed = dealt.mapInArrow(list_level, "file_path string, n_bytes bigint, is_folder boolean")
+        listed = dealt.mapInArrow(list_level, _ENTRIES)
         entries = materialize(listed, "listing")
         levels.append(entries.where(~F.col("is_folder")).drop("is_folder"))
         folders = entries.where("is_folder").select("file_path")
         n_folders = folders.count()
-    return reduce(DataFrame.unionByName, levels).withColumns({"start": F.lit(0), "end": F.col("n_bytes")})
+    return _as_whole_pieces(reduce(DataFrame.unionByName, levels))
+
+
+def look_up_files(paths: DataFrame, root: str) -> DataFrame:
+    """What ``list_files`` gives, for just the relative paths in the column ``file_path``.
+
+    One task has to page through each folder that is listed. An inventory, as object stores publish them,
+    spares that for a huge flat folder. A path without a file is unreadable.
+    """
+    spark = paths.sparkSession
+    uri = qualified(spark, root)
+
+    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        filesystem, base = arrow_location(uri)
+        for names in (batch["file_path"].to_pylist() for batch in batches):
+            yield from _described(zip(names, filesystem.get_file_info([join_path(base, name) for name in names])))
+
+    dealt = paths.select("file_path").dropna().repartition(spark.sparkContext.defaultParallelism, "file_path")
+    entries = materialize(dealt.distinct().mapInArrow(look_up, _ENTRIES), "listing")
+    return _as_whole_pieces(entries.where(~F.col("is_folder")).drop("is_folder"))
 
 
 def read_bytes(file: pa.NativeFile, start: int, end: int) -> bytes:
@@ -96,12 +124,21 @@ def sum_before(amount: Column) -> Column:
     return F.sum(amount).over(Window.partitionBy("file_path").orderBy("start")) - amount
 
 
+def _as_whole_pieces(files: DataFrame) -> DataFrame:
+    return files.withColumns({"start": F.lit(0).cast("long"), "end": F.col("n_bytes")})
+
+
+def _tasks_for(pieces: DataFrame) -> int:
+    cores = pieces.sparkSession.sparkContext.defaultParallelism
+    if pieces.isStreaming:
+        return cores
+    n_pieces, n_bytes = pieces.agg(F.count("*"), total(F.col("end") - F.col("start"))).first()
+    return max((n_bytes + n_pieces * _COST_OF_OPENING) // _BYTES_PER_TASK + 1, min(n_pieces, cores))
+
+
 def _apply_reader(pieces: DataFrame, root: str, reader: PieceReader, column: str) -> DataFrame:
     spark, (result,) = pieces.sparkSession, StructType.fromDDL(column)
     uri, arrow_type = qualified(spark, root), to_arrow_type(result.dataType)
-    n_pieces, n_bytes = pieces.agg(F.count("*"), total(F.col("end") - F.col("start"))).first()
-    by_size = (n_bytes + n_pieces * _COST_OF_OPENING) // _BYTES_PER_TASK + 1
-    tasks = max(by_size, min(n_pieces, spark.sparkContext.defaultParallelism))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         filesystem, base = arrow_location(uri)
@@ -115,7 +152,8 @@ def _apply_reader(pieces: DataFrame, root: str, reader: PieceReader, column: str
                     yield rows.append_column(result.name, pa.array(values, arrow_type))
                     values, held = [], 0
 
-    return pieces.repartition(tasks, "file_path", "start").mapInArrow(read, StructType([*pieces.schema, result]))
+    dealt = pieces.repartition(_tasks_for(pieces), "file_path", "start")
+    return dealt.mapInArrow(read, StructType([*pieces.schema, result]))
 
 
 def _try_reading(filesystem: fs.FileSystem, base: str, piece: dict, reader: PieceReader) -> object:
@@ -124,7 +162,7 @@ def _try_reading(filesystem: fs.FileSystem, base: str, piece: dict, reader: Piec
     try:
         with filesystem.open_input_file(join_path(base, piece["file_path"])) as file:
             return reader(file, piece["start"], piece["end"])
-    except OSError:
+    except _PERMANENT_ERRORS:
         return None
 
 
@@ -132,9 +170,24 @@ def _list_folders(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Re
     filesystem, base = arrow_location(uri)
     for batch in batches:
         for folder in batch["file_path"].to_pylist():
-            entries = filesystem.get_file_info(fs.FileSelector(join_path(base, folder)))
-            yield pa.record_batch({
-                "file_path": pa.array([f"{folder}/{entry.base_name}".lstrip("/") for entry in entries], pa.string()),
-                "n_bytes": pa.array([entry.size for entry in entries], pa.int64()),
-                "is_folder": pa.array([entry.type == fs.FileType.Directory for entry in entries], pa.bool_()),
-            })
+            entries = _entries_of(filesystem, join_path(base, folder))
+            yield from _described((f"{folder}/{entry.base_name}".lstrip("/"), entry) for entry in entries)
+
+
+def _entries_of(filesystem: fs.FileSystem, folder: str) -> Iterator[fs.FileInfo]:
+    """A mounted folder is read entry by entry. For other storage, ``pyarrow`` only offers whole listings."""
+    if not isinstance(filesystem, fs.LocalFileSystem):
+        yield from filesystem.get_file_info(fs.FileSelector(folder))
+        return
+    with os.scandir(folder) as entries:
+        yield from (filesystem.get_file_info(entry.path) for entry in entries)
+
+
+def _described(entries: Iterable[tuple[str, fs.FileInfo]]) -> Iterator[pa.RecordBatch]:
+    remaining = iter(entries)
+    while some := list(islice(remaining, _ENTRIES_PER_BATCH)):
+        yield pa.record_batch({
+            "file_path": pa.array([path for path, _ in some], pa.string()),
+            "n_bytes": pa.array([entry.size for _, entry in some], pa.int64()),
+            "is_folder": pa.array([entry.type == fs.FileType.Directory for _, entry in some], pa.bool_()),
+        })

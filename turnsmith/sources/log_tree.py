@@ -13,11 +13,16 @@ _LOOKAHEAD_BYTES = 64 << 10
 
 
 def read_log_tree(spark: SparkSession, root: str, piece_bytes: int = PIECE_BYTES) -> DataFrame:
-    """Every file below ``root``, whatever its name: ``file_path``, ``first_line``, ``file_bytes``.
+    """Every file below ``root``, whatever its name; see ``read_listed_logs``."""
+    return read_listed_logs(list_files(spark, root), root, piece_bytes)
+
+
+def read_listed_logs(listing: DataFrame, root: str, piece_bytes: int = PIECE_BYTES) -> DataFrame:
+    """The files of a listing of ``root``: ``file_path``, ``first_line`` and ``file_bytes``.
 
     A file longer than ``piece_bytes`` comes as several rows of whole lines.
     """
-    listing = list_files(spark, root).withColumn("first_line", F.lit(0).cast("long"))
+    listing = listing.withColumn("first_line", F.lit(0).cast("long"))
     pieces = cut_long_files(listing, root, piece_bytes, _count_lines, _number_lines)
     return read_pieces(pieces, root, _read_lines).select("file_path", "first_line", "file_bytes")
 
