@@ -105,8 +105,8 @@ def assert_binomial(count: int, n: int, chance: float) -> None:
     assert abs(count - n * chance) <= 5 * math.sqrt(n * chance * (1 - chance)) + 1
 
 
-def physical_plan(rows: DataFrame) -> str:
-    return rows._jdf.queryExecution().executedPlan().toString()
+def physical_plan(rows: DataFrame, mode: str = "simple") -> str:
+    return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), mode)
 
 
 @contextmanager

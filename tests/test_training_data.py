@@ -3,21 +3,23 @@
 import csv
 import io
 import random
+import re
 from collections import Counter, defaultdict
 from itertools import groupby
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tests import plain
 from tests.awkward_tables import EXPORT_FILES
-from tests.helpers import assert_same_rows, frame, stored_rows, write_tree
+from tests.helpers import assert_same_rows, frame, physical_plan, session_settings, stored_rows, write_tree
 from turnsmith import schemas
 from turnsmith.functions.chat import EOT
 from turnsmith.models.byte_pair import BytePairTokenizer, byte_pair_tokenizer
 from turnsmith.operators import exports, packing
-from turnsmith.operators.inference import tokenize
+from turnsmith.operators.inference import tokenize, tokenize_runs
 from turnsmith.plans import training_data
 from turnsmith.queries import training
 from turnsmith.session import cached
@@ -30,6 +32,10 @@ def plain_tokenizer(data_dir):
     return lambda text: None if text is None else plain.token_ids(text, vocabulary)
 
 
+def load_code_points():
+    return lambda texts: [list(map(ord, text)) for text in texts]
+
+
 def plain_blocks(records, tokenizer, size):
     streams = defaultdict(list)
     for index, (_, _, split, text) in enumerate(records):
@@ -85,6 +91,7 @@ def test_a_record_with_a_million_quotes(spark):
 
 def test_loading_a_folder_reports_each_rejected_file(spark, tmp_path):
     files = [*EXPORT_FILES, ("validation.csv", "val", "text\nx"), ("split=test/part-0.csv", "test", "text\ny")]
+    files += [(f"val/{name}", "val", "text\nx") for name in ("_b.csv", "C.CSV", ".d/e.csv")]
     ignored = [("train/_temporary/0/part.csv", "text\nz"), ("train/notes.txt", "text\nz")]
     folder = write_tree(tmp_path / "exports", [(path, text) for path, _, text in files] + ignored)
     texts = training_data.load_export_folder(spark, folder, str(tmp_path / "texts"))
@@ -98,21 +105,33 @@ def test_loading_a_folder_reports_each_rejected_file(spark, tmp_path):
     )
 
 
+def assert_folder_reads_like_a_table(spark, tmp_path, files, piece_bytes):
+    def results(rows, name):
+        packed = training_data.pack_export_files(rows, str(tmp_path / name), load_code_points, block_tokens=50)
+        summaries = exports.summarise_files(rows)
+        subset = exports.load_subset(rows, {"train": 5, "val": 100})
+        return packed.blocks, exports.rejected_files(summaries), exports.audit_exports(summaries), subset
+
+    folder = write_tree(tmp_path / "exports", [(path, content) for path, _, content in files])
+    with cached(read_export_folder(spark, folder, piece_bytes)) as pieces:
+        assert pieces.count() > len(files) + 2
+        assert_same_rows(exports.parse_export_files(pieces), plain.export_records(files))
+        for both in zip(results(pieces, "folder"), results(frame(spark, files, schemas.EXPORT_FILES), "table")):
+            assert_same_rows(*both)
+
+
 @pytest.mark.parametrize("piece_bytes", [1, 2, 13, 400])
 def test_long_exports_are_cut_between_records(spark, tmp_path, piece_bytes):
     rng, text = random.Random(piece_bytes), io.StringIO()
     values = ["".join(rng.choices(['"', ",", "\n", "\r\n", "é", "word"], k=rng.randrange(9))) for _ in range(150)]
     csv.writer(text).writerows([[], ["a\nb", "text"], *enumerate(values), []])
-    files = [*EXPORT_FILES, ("val/many.csv", "val", text.getvalue())]
-    folder = write_tree(tmp_path, [(path, content) for path, _, content in files])
-    with cached(read_export_folder(spark, folder, piece_bytes)) as parts:
-        records = sorted(exports.parse_export_files(parts).collect())
-        rejected = {path.partition("#")[0] for path, *_ in exports.rejected_files(parts).collect()}
-    assert len({record.file_path for record in records if "many" in record.file_path}) > 3
-    assert [(path.partition("#")[0], *rest) for path, _, *rest in records] == [
-        (path, *rest) for path, _, *rest in plain.export_records(files)
-    ]
-    assert rejected == {path for path, _, content in files if plain.csv_texts(content) is None}
+    files = [*EXPORT_FILES, ("val/many.csv", "val", text.getvalue()), ("val/cut.csv", "val", f'{text.getvalue()}1,"x')]
+    assert_folder_reads_like_a_table(spark, tmp_path, files, piece_bytes)
+
+
+def test_a_header_longer_than_several_pieces(spark, tmp_path):
+    content = 'text,"' + "remark\n" * 15_000 + '"\n' + "".join(f"chat {n},{'x' * 900}\n" for n in range(200))
+    assert_folder_reads_like_a_table(spark, tmp_path, [("val/wide.csv", "val", content)], piece_bytes=30_000)
 
 
 @pytest.mark.parametrize("schema", ["full_text string, text string", "text string, note string"])
@@ -176,21 +195,21 @@ def test_blocks_query(spark, data_dir):
     assert_same_rows(training.build_training_blocks(spark, data_dir), expected)
 
 
-def test_blocks_are_the_same_when_a_split_is_cut(spark, sample_dir):
+def test_blocks_are_the_same_when_a_split_is_cut_and_ids_move_once(spark, sample_dir):
     tokenizer = byte_pair_tokenizer(load_table(spark, sample_dir, "token_vocab"))
-    files = load_table(spark, sample_dir, "export_files").where("split != 'test'")
-    tokenized = tokenize(exports.parse_export_files(files), tokenizer, "text")
-    cut = packing.pack_blocks(tokenized, ["file_path", "record_no"], max_rows=40)
+    records = exports.parse_export_files(load_table(spark, sample_dir, "export_files").where("split != 'test'"))
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        tokenized = tokenize_runs(records, tokenizer, "text", F.col("record_no") == 0)
+        cut = packing.pack_blocks(tokenized, ["file_path"], max_rows=16)
+    moved = re.findall(r"Exchange\nInput \[\d+\]: (.*)", physical_plan(cut, "formatted"))
+    assert sum("token_ids" in columns for columns in moved) == 1
     assert_same_rows(cut, training.build_training_blocks(spark, sample_dir))
 
 
 def test_blocks_from_a_folder_with_the_callers_tokenizer(spark, tmp_path):
-    def load_tokenizer():
-        return lambda texts: [list(map(ord, text)) for text in texts]
-
     folder = write_tree(tmp_path / "exports", [(path, text) for path, _, text in EXPORT_FILES])
     for size in (7, 50):
-        built = training_data.build_training_blocks(spark, folder, str(tmp_path / "out"), load_tokenizer, size)
+        built = training_data.build_training_blocks(spark, folder, str(tmp_path / "out"), load_code_points, size)
     expected = plain_blocks(plain.export_records(EXPORT_FILES), lambda text: map(ord, text), 50)
     assert_same_rows(built.blocks, expected)
     audit = [(row.split, row.n_rejected, row.n_null) for row in built.reports["export_audit"]]

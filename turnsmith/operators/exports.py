@@ -3,6 +3,9 @@
 Spark's CSV source takes one header for all files, does not number records and silently accepts a
 file that was cut off inside quotes. Exports of mixed origin need all three, so they are taken apart
 with column expressions.
+
+A long file may come as several rows, each with the header and some whole records. The table then also
+has the ``PIECE_COLUMNS``.
 """
 
 from collections.abc import Mapping
@@ -20,6 +23,11 @@ from turnsmith.scratch import materialize
 TEXT_COLUMNS = ("full_text", "text")
 """The names that the text column may have, in order of preference."""
 
+PIECE_COLUMNS = ("start", "first_record", "n_bytes", "is_cut_off")
+"""A piece's first byte and first record in its file, and that file's size and whether it ends inside quotes."""
+
+PIECE_KEY = ("file_path", "start")
+
 SUBSET_LIMITS = {TRAIN: 10_000, VAL: 2_000, TEST: None}
 
 # Possessive quantifiers keep these linear and free of recursion on texts of any length.
@@ -42,11 +50,11 @@ def parse_export_files(files: DataFrame, *carried: str) -> DataFrame:
     """
     return (
         _inspected(files)
-        .select("*", F.posexplode(_data_records()).alias("record_no", "_record"))
+        .select("*", F.posexplode(_data_records()).alias("_index", "_record"))
         .withColumn("_field", _text_field(F.col("_record")))
         .select(
             "file_path",
-            F.col("record_no").cast("long"),
+            (F.col("first_record") + F.col("_index")).cast("long").alias("record_no"),
             "split",
             _unquote(F.col("_field")).alias("text"),
             *carried,
@@ -54,50 +62,64 @@ def parse_export_files(files: DataFrame, *carried: str) -> DataFrame:
     )
 
 
-def rejected_files(files: DataFrame) -> DataFrame:
-    """The files that give no records, with the ``reason``: unreadable, cut_off or no_text_column."""
-    return _inspected(files).where(F.col("reason").isNotNull()).select("file_path", "split", "reason")
-
-
-def audit_exports(files: DataFrame, sample_chars: int = 80) -> DataFrame:
-    """Per split: files, rejected files, records, null texts, size and the start of the first text."""
-    per_file = (
+def summarise_files(files: DataFrame, sample_chars: int = 80) -> DataFrame:
+    """One short row for each row of ``files``, which ``rejected_files`` and ``audit_exports`` work on."""
+    return (
         _inspected(files)
         .withColumn("_texts", F.transform(F.transform(_data_records(), _text_field), _unquote))
         .withColumn("_present", F.array_compact("_texts"))
+        .select(
+            *PIECE_KEY,
+            "split",
+            "reason",
+            "n_bytes",
+            F.array_size("_texts").alias("n_rows"),
+            (F.array_size("_texts") - F.array_size("_present")).alias("n_null"),
+            F.substring(F.get("_present", 0), 1, sample_chars).alias("sample_text"),
+        )
     )
-    sample = F.substring(F.get("_present", 0), 1, sample_chars)
-    return per_file.groupBy("split").agg(
-        F.count("*").alias("n_files"),
-        F.count("reason").alias("n_rejected"),
-        total(F.array_size("_texts")).alias("n_rows"),
-        total(F.array_size("_texts") - F.array_size("_present")).alias("n_null"),
-        (total(F.octet_length("csv_text")) / 1e6).alias("size_mb"),
-        F.min_by(sample, F.when(sample.isNotNull(), F.col("file_path"))).alias("sample_text"),
+
+
+def rejected_files(summaries: DataFrame) -> DataFrame:
+    """The files that give no records, with the ``reason``: unreadable, cut_off or no_text_column."""
+    return summaries.where("start = 0 AND reason IS NOT NULL").select("file_path", "split", "reason")
+
+
+def audit_exports(summaries: DataFrame) -> DataFrame:
+    """Per split: files, rejected files, records, null texts, size and the start of the first text."""
+    opens_file, reason, sample = F.col("start") == 0, F.col("reason"), F.col("sample_text")
+    return summaries.groupBy("split").agg(
+        F.count_if(opens_file).alias("n_files"),
+        F.count_if(opens_file & reason.isNotNull()).alias("n_rejected"),
+        total("n_rows").alias("n_rows"),
+        total("n_null").alias("n_null"),
+        (total(F.when(opens_file & ~reason.eqNullSafe("unreadable"), F.col("n_bytes"))) / 1e6).alias("size_mb"),
+        F.min_by(sample, F.when(sample.isNotNull(), F.struct(*PIECE_KEY))).alias("sample_text"),
     )
 
 
-def load_subset(files: DataFrame, limits: Mapping[str, int | None] = SUBSET_LIMITS) -> DataFrame:
+def load_subset(files: DataFrame, limits: Mapping[str, int | None] = SUBSET_LIMITS, *carried: str) -> DataFrame:
     """Each listed split's first records in file order, numbered in ``pos``; ``None`` takes all.
 
     Positions come from running totals of records per file, so no text is sorted, and only the files
     within a limit are taken apart.
     """
-    files = files.where(F.col("split").isin(*limits))
+    files = _as_pieces(files).where(F.col("split").isin(*limits))
     limit = per_split(limits)
     n_records = F.coalesce(F.array_size(_data_records()), F.lit(0))
-    sizes = materialize(_inspected(files).select("split", "file_path", n_records.alias("n")), "sizes")
+    sizes = materialize(_inspected(files).select("split", *PIECE_KEY, n_records.alias("n")), "sizes")
     needed = (
-        with_running_totals(sizes, "split", ["file_path"], {"_through": F.col("n")})
+        with_running_totals(sizes, "split", PIECE_KEY, {"_through": F.col("n")})
         .withColumn("_ahead", F.col("_through") - F.col("n"))
         .where((F.col("n") > 0) & (limit.isNull() | (F.col("_ahead") < limit)))
-        .select("file_path", "_ahead")
+        .select(*PIECE_KEY, "_ahead")
     )
+    placed = join_keys(files, needed, PIECE_KEY, "inner").withColumn("_ahead", F.col("_ahead") - F.col("first_record"))
     return (
-        parse_export_files(join_keys(files, needed, ["file_path"], "inner"), "_ahead")
+        parse_export_files(placed, "_ahead", *carried)
         .withColumn("pos", F.col("_ahead") + F.col("record_no") + 1)
         .where(limit.isNull() | (F.col("pos") <= limit))
-        .select("split", "pos", "file_path", "record_no", "text")
+        .select("split", "pos", "file_path", "record_no", "text", *carried)
     )
 
 
@@ -109,6 +131,13 @@ def as_chat_examples(files: DataFrame) -> DataFrame:
     return materialize(chats, "chats")
 
 
+def _as_pieces(files: DataFrame) -> DataFrame:
+    if set(PIECE_COLUMNS) <= set(files.columns):
+        return files
+    first = F.lit(0).cast("long")
+    return files.withColumns(dict(zip(PIECE_COLUMNS, [first, first, F.octet_length("csv_text"), F.lit(False)])))
+
+
 def _inspected(files: DataFrame) -> DataFrame:
     """Add the place of each file's text column, from 1, and any ``reason`` to reject the file."""
     text = F.col("csv_text")
@@ -117,11 +146,12 @@ def _inspected(files: DataFrame) -> DataFrame:
     n_quotes = F.octet_length(text) - F.octet_length(F.replace(text, F.lit('"')))
     reason = (
         F.when(text.isNull(), "unreadable")
-        .when(n_quotes % 2 == 1, "cut_off")
+        .when(F.col("is_cut_off") | (n_quotes % 2 == 1), "cut_off")
         .when(F.col("_place").isNull(), "no_text_column")
     )
     return (
-        files.withColumn("_header", header)
+        _as_pieces(files)
+        .withColumn("_header", header)
         .withColumn("_place", F.coalesce(*places).cast("int"))
         .withColumn("reason", reason)
     )

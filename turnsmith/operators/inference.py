@@ -80,18 +80,41 @@ def tokenize(
 
     @F.arrow_udf("array<bigint>")
     def token_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        tokenizer, ids_type = load_tokenizer(), pa.list_(pa.int64())
-        for batch in batches:
-            parts = []
-            for texts in _slices(batch, _TEXTS_PER_CALL):
-                encoded = zip(texts, tokenizer([text or "" for text in texts]), strict=True)
-                parts.append(pa.array([None if t is None else ids for t, ids in encoded], ids_type))
-            yield pa.chunked_array(parts, ids_type).combine_chunks()
+        tokenizer = load_tokenizer()
+        return (_encode(tokenizer, batch) for batch in batches)
 
     tokenized = rows.withColumn("token_ids", token_ids(text))
     return tokenized.withColumn("n_tokens", F.array_size("token_ids"))
 
 
+def tokenize_runs(rows: DataFrame, load_tokenizer: Callable[[], Tokenizer], text: str, opens_run: Column) -> DataFrame:
+    """Like ``tokenize``, and add ``tokens_before``: the tokens of the earlier rows of the same run.
+
+    A run's rows must follow one another in one task, as those do that were exploded from one row.
+    """
+
+    @F.arrow_udf("struct<token_ids: array<bigint>, tokens_before: bigint>")
+    def placed_ids(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        tokenizer, so_far = load_tokenizer(), 0
+        for texts, openings in batches:
+            ids, before = _encode(tokenizer, texts), []
+            for n_tokens, is_opening in zip(ids.value_lengths().to_pylist(), openings.to_pylist()):
+                before.append(0 if is_opening else so_far)
+                so_far = before[-1] + (n_tokens or 0)
+            yield pa.StructArray.from_arrays([ids, pa.array(before, pa.int64())], ["token_ids", "tokens_before"])
+
+    tokenized = rows.withColumn("_placed", placed_ids.asNondeterministic()(text, opens_run)).select("*", "_placed.*")
+    return tokenized.withColumn("n_tokens", F.array_size("token_ids")).drop("_placed")
+
+
+def _encode(tokenizer: Tokenizer, batch: pa.Array) -> pa.ListArray:
+    parts, ids_type = [], pa.list_(pa.int64())
+    for texts in _slices(batch, _TEXTS_PER_CALL):
+        encoded = zip(texts, tokenizer([text or "" for text in texts]), strict=True)
+        parts.append(pa.array([None if text is None else ids for text, ids in encoded], ids_type))
+    return pa.chunked_array(parts, ids_type).combine_chunks()
+
+
 def _reply(
     load_model: Callable[[], ReplyModel], decoding: Decoding, prompt: Column, seed: Column
 ) -> Column:

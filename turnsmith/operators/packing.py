@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from turnsmith.functions.numbers import whole_quotient
-from turnsmith.operators.ordered import MAX_WIDE_ROWS, with_running_totals
+from turnsmith.operators.joins import join_keys
+from turnsmith.operators.ordered import MAX_NARROW_ROWS, MAX_WIDE_ROWS, with_running_totals
 from turnsmith.scratch import materialize
 
 BLOCK_TOKENS = 2048
@@ -24,34 +25,29 @@ def pack_sequences(
     ``n_tokens`` turns from the chat's length into the piece's. ``chats`` is stored first, so that
     it is tokenized once; select only the columns that are needed.
     """
-    if block_tokens < 1:
-        raise ValueError(f"A block needs at least one token, got {block_tokens}")
-    stored = materialize(chats, "tokenized").where(F.col("n_tokens") > 0)
-    placed = with_running_totals(stored, "split", order, {"_end": F.col("n_tokens")}, max_rows)
-    start, end = F.col("_end") - F.col("n_tokens"), F.col("_end")
-    touched = F.sequence(whole_quotient(start, block_tokens), whole_quotient(end - 1, block_tokens))
-    block_start = F.col("block_no") * block_tokens
-    piece_start = F.greatest(start, block_start)
-    pieces = placed.withColumn("block_no", F.explode(touched)).withColumns({
-        "block_offset": (piece_start - block_start).cast("int"),
-        "chat_offset": (piece_start - start).cast("int"),
-        "n_tokens": (F.least(end, block_start + block_tokens) - piece_start).cast("int"),
-    })
-    return pieces.drop("_end")
+    stored = _stored(chats, block_tokens)
+    return _pieces(with_running_totals(stored, "split", order, {"_end": F.col("n_tokens")}, max_rows), block_tokens)
 
 
 def pack_blocks(
     chats: DataFrame,
-    order: Sequence[str],
+    run: Sequence[str],
     block_tokens: int = BLOCK_TOKENS,
-    max_rows: int = MAX_WIDE_ROWS,
+    max_rows: int = MAX_NARROW_ROWS,
 ) -> DataFrame:
-    """One row per block with its ``token_ids``. Only a split's last block is short; none is padded."""
-    needed = chats.select("split", *order, "token_ids", "n_tokens")
+    """One row per block with its ``token_ids``. Only a split's last block is short; none is padded.
+
+    ``chats`` comes from ``tokenize_runs``, and the columns ``run`` name and order the runs, such as files.
+    A chat's place follows from the token totals of the runs, so the ids move only once, to their block.
+    """
+    stored = _stored(chats.select("split", *run, "tokens_before", "token_ids", "n_tokens"), block_tokens)
+    totals = stored.groupBy("split", *run).agg(F.sum("n_tokens").alias("_in_run"))
+    runs = with_running_totals(totals, "split", run, {"_through_run": F.col("_in_run")}, max_rows)
+    end = F.col("_through_run") - F.col("_in_run") + F.col("tokens_before") + F.col("n_tokens")
     own_ids = F.slice("token_ids", F.col("chat_offset") + 1, F.col("n_tokens"))
     in_order = F.sort_array(F.collect_list(F.struct("block_offset", "token_ids")))
     return (
-        pack_sequences(needed, order, block_tokens, max_rows)
+        _pieces(join_keys(stored, runs, ["split", *run], "inner").withColumn("_end", end), block_tokens)
         .select("split", "block_no", "block_offset", "n_tokens", own_ids.alias("token_ids"))
         .repartition("split", "block_no")
         .groupBy("split", "block_no")
@@ -61,3 +57,23 @@ def pack_blocks(
             F.count("*").cast("int").alias("n_chats"),
         )
     )
+
+
+def _stored(chats: DataFrame, block_tokens: int) -> DataFrame:
+    if block_tokens < 1:
+        raise ValueError(f"A block needs at least one token, got {block_tokens}")
+    return materialize(chats, "tokenized").where(F.col("n_tokens") > 0)
+
+
+def _pieces(placed: DataFrame, block_tokens: int) -> DataFrame:
+    """Cut chats, which end at the token ``_end`` of their split, at the borders of the blocks."""
+    start, end = F.col("_end") - F.col("n_tokens"), F.col("_end")
+    touched = F.sequence(whole_quotient(start, block_tokens), whole_quotient(end - 1, block_tokens))
+    block_start = F.col("block_no") * block_tokens
+    piece_start = F.greatest(start, block_start)
+    pieces = placed.withColumn("block_no", F.explode(touched)).withColumns({
+        "block_offset": (piece_start - block_start).cast("int"),
+        "chat_offset": (piece_start - start).cast("int"),
+        "n_tokens": (F.least(end, block_start + block_tokens) - piece_start).cast("int"),
+    })
+    return pieces.drop("_end")

@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from turnsmith import storage
-from turnsmith.operators.exports import audit_exports, load_subset, parse_export_files, rejected_files
-from turnsmith.operators.inference import Tokenizer, tokenize
+from turnsmith.operators import exports
+from turnsmith.operators.inference import Tokenizer, tokenize_runs
 from turnsmith.operators.packing import BLOCK_TOKENS, pack_blocks
 from turnsmith.schemas import TRAIN, VAL
+from turnsmith.scratch import scratch_scope
 from turnsmith.session import cached, run_together
 from turnsmith.sources.export_folder import read_export_folder
 from turnsmith.sources.reports import Reports, publish_rejects, publish_reports
@@ -54,17 +55,19 @@ def pack_export_files(
     files = files.where(F.col("split").isin(TRAIN, VAL))
 
     def pack() -> DataFrame:
-        records = load_subset(files, limits) if limits else parse_export_files(files)
-        tokenized = tokenize(records, load_tokenizer, "text")
-        blocks = pack_blocks(tokenized, ["file_path", "record_no"], block_tokens)
-        return write_table(blocks, storage.join_path(output_dir, "blocks"), partition_by="split")
+        place = ("start", "first_record")
+        records = exports.load_subset(files, limits, *place) if limits else exports.parse_export_files(files, *place)
+        tokenized = tokenize_runs(records, load_tokenizer, "text", F.col("record_no") == F.col("first_record"))
+        with scratch_scope(spark):
+            blocks = pack_blocks(tokenized, exports.PIECE_KEY, block_tokens)
+            return write_table(blocks, storage.join_path(output_dir, "blocks"), partition_by="split")
 
-    blocks, reports, _ = run_together(spark, [
-        pack,
-        lambda: publish_reports(output_dir, {"export_audit": audit_exports(files)}),
-        lambda: publish_rejects(rejected_files(files), output_dir, "rejected_files"),
-    ])
-    return TrainingBlocks(blocks, reports)
+    def audit() -> Reports:
+        with cached(exports.summarise_files(files)) as summaries:
+            publish_rejects(exports.rejected_files(summaries), output_dir, "rejected_files")
+            return publish_reports(output_dir, {"export_audit": exports.audit_exports(summaries)})
+
+    return TrainingBlocks(*run_together(spark, [pack, audit]))
 
 
 def load_export_folder(spark: SparkSession, exports_dir: str, output_path: str) -> DataFrame:
@@ -76,6 +79,6 @@ def load_export_folder(spark: SparkSession, exports_dir: str, output_path: str)
 
 def load_export_files(files: DataFrame, output_path: str) -> DataFrame:
     """Write the texts of all acceptable exports as one table, and report the rejected files."""
-    texts = write_table(parse_export_files(files), output_path)
-    publish_rejects(rejected_files(files), output_path, "rejected_files")
+    texts = write_table(exports.parse_export_files(files), output_path)
+    publish_rejects(exports.rejected_files(exports.summarise_files(files)), output_path, "rejected_files")
     return texts

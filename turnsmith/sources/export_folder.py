@@ -2,70 +2,84 @@
 
 import re
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from turnsmith.operators.exports import PIECE_COLUMNS
 from turnsmith.schemas import SPLITS
 from turnsmith.sources.file_tree import PIECE_BYTES, cut_long_files, list_files, read_bytes, read_pieces, sum_before
+from turnsmith.storage import UNCOMMITTED
 
-_THROUGH_RECORD_END = re.compile(rb'[^"\n]*(?:"[^"]*"[^"\n]*)*\n')
-_HEADER = re.compile(rb"(?:\r?\n)*" + _THROUGH_RECORD_END.pattern)
-_LONGEST_HEADER = 64 << 10
+_HEADER = re.compile(rb'(?:\r?\n)*+(?:[^"\n]++|"[^"]*+")*+\n')
+_USUAL_HEADER_BYTES = 4 << 10
 
 
 def read_export_folder(spark: SparkSession, root: str, piece_bytes: int = PIECE_BYTES) -> DataFrame:
-    """The CSV files below ``root``: ``file_path``, ``split`` and ``csv_text``.
+    """The CSV files below ``root``: ``file_path``, ``split``, ``csv_text`` and the ``PIECE_COLUMNS``.
 
-    A file's split is its top folder (``train`` or ``split=train``) or, for a file directly in
-    ``root``, the start of its name. Hidden files and unfinished output are left out.
+    Every name that ends in ``.csv``, in either case, counts, except in a job's uncommitted output. A
+    file's split is its top folder (``train`` or ``split=train``) or, for a file directly in ``root``,
+    the start of its name.
 
-    A file longer than ``piece_bytes`` is cut between records into parts that count as files of their
-    own. Each repeats the header, and the later ones are named ``<path>#<offset>``, which keeps the order.
+    A file longer than ``piece_bytes`` comes as several rows, cut between records, that each repeat the
+    header. The export operators give the same results for any ``piece_bytes``.
     """
     path = F.col("file_path")
-    listing = list_files(spark, root).where(path.endswith(".csv") & ~path.rlike(r"(\A|/)[_.]"))
-    pieces = cut_long_files(listing, root, piece_bytes, _scan_quoting, _cut_between_records)
-    name = F.when(F.col("start") == 0, path).otherwise(F.format_string("%s#%015d", path, "start"))
+    listing = list_files(spark, root).where(F.lower(path).endswith(".csv") & ~path.rlike(UNCOMMITTED))
+    whole = listing.withColumns({"first_record": F.lit(0).cast("long"), "is_cut_off": F.lit(False)})
+    pieces = cut_long_files(whole, root, piece_bytes, _scan_quoting, _cut_between_records)
     top_folder = F.regexp_extract(path, r"\A(?:split=)?([^/]*)", 1)
     start_of_name = F.regexp_extract(path, rf"\A({'|'.join(SPLITS)}|[^.]*)", 1)
     return read_pieces(pieces, root, _read_under_header).select(
-        name.alias("file_path"),
+        "file_path",
         F.when(path.contains("/"), top_folder).otherwise(start_of_name).alias("split"),
         F.make_valid_utf8(F.col("file_bytes").cast("string")).alias("csv_text"),
+        *PIECE_COLUMNS,
     )
 
 
 def _scan_quoting(file: pa.NativeFile, start: int, end: int) -> list[int | None]:
-    """A piece's quotes, and where a record ends in it if it starts outside, or inside, quotes."""
-    content, header_end = read_bytes(file, start, end), len(_header(file))
-
-    def record_end(opening: bytes) -> int | None:
-        record = _THROUGH_RECORD_END.match(opening + content)
-        position = record and start + record.end() - len(opening)
-        return position if position and position >= header_end else None
-
-    return [content.count(b'"'), record_end(b""), record_end(b'"')]
+    """A piece's quotes. Then, if it starts outside and if inside quotes: its record ends, and the first."""
+    before = read_bytes(file, max(start - 2, 0), start).rjust(2, b"\n")
+    content = np.frombuffer(before + read_bytes(file, start, end), np.uint8)
+    quotes, line_ends = (np.flatnonzero(content[2:] == ord(character)) for character in '"\n')
+    last, last_but_one = content[line_ends + 1], content[line_ends]
+    is_empty = (last == ord("\n")) | ((last == ord("\r")) & (last_but_one == ord("\n")))
+    n_quotes_before = np.searchsorted(quotes, line_ends)
+    found = [len(quotes)]
+    for parity in (0, 1):
+        record_ends = line_ends[~is_empty & (n_quotes_before % 2 == parity)]
+        found += [len(record_ends), start + int(record_ends[0]) + 1 if len(record_ends) else None]
+    return found
 
 
 def _cut_between_records(scanned: DataFrame) -> DataFrame:
-    n_quotes, end_if_outside, end_if_inside = (F.col("found")[index] for index in range(3))
+    found, opens_file, is_cut_off = F.col("found"), F.col("start") == 0, F.col("is_cut_off")
     file = Window.partitionBy("file_path")
-    starts_inside = sum_before(n_quotes) % 2 == 1
-    start = F.when(F.col("start") == 0, 0).when(starts_inside, end_if_inside).otherwise(end_if_outside)
-    parts = (
-        scanned.withColumns({"start": start, "is_whole": F.sum(n_quotes).over(file) % 2 == 0})
-        .where(F.col("start") < F.col("n_bytes"))
-        .withColumn("end", F.coalesce(F.lead("start").over(file.orderBy("start")), "n_bytes"))
+    own = F.when(sum_before(found[0]) % 2 == 0, F.slice(found, 2, 2)).otherwise(F.slice(found, 4, 2))
+    n_ends, first_end = F.col("_own")[0], F.col("_own")[1]
+    end = F.coalesce(F.lead("start").over(file.orderBy("start")), "n_bytes")
+    # A cut follows the piece's own first record end, which makes up for the header among the earlier ones.
+    # A file that ends inside quotes is rejected whole, so nothing of it needs reading again.
+    return (
+        scanned.withColumns({"_own": own, "is_cut_off": F.sum(found[0]).over(file) % 2 == 1})
+        .withColumns({"first_record": sum_before(n_ends), "start": F.when(opens_file, 0).otherwise(first_end)})
+        .where(opens_file | ((F.col("start") < F.col("n_bytes")) & ~is_cut_off))
+        .withColumn("end", F.when(is_cut_off, 0).otherwise(end))
+        .drop("_own")
     )
-    # A file that ends inside quotes is rejected whole; its last part is kept to be reported.
-    return parts.where(F.col("is_whole") | (F.col("end") == F.col("n_bytes"))).drop("is_whole")
 
 
 def _read_under_header(file: pa.NativeFile, start: int, end: int) -> bytes:
-    return (_header(file) if start else b"") + read_bytes(file, start, end)
+    return (_header(file, start) if start else b"") + read_bytes(file, start, end)
 
 
-def _header(file: pa.NativeFile) -> bytes:
-    header = _HEADER.match(file.read_at(_LONGEST_HEADER, 0))
-    return header[0] if header else b""
+def _header(file: pa.NativeFile, latest_end: int) -> bytes:
+    size = _USUAL_HEADER_BYTES
+    while not (header := _HEADER.match(file.read_at(size, 0))):
+        if size >= latest_end:
+            raise OSError("A CSV file changed while it was being read")
+        size *= 2
+    return header[0]
