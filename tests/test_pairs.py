@@ -147,20 +147,24 @@ def test_writing_splits_replaces_them_and_reports_a_mismatch(spark, sample_dir,
     assert_same_rows(wrong.select("split", "read_rows", "status"), [("val", 3, "MISMATCH"), ("test", 0, "OK")])
 
 
-def test_a_large_split_gets_more_files(spark, awkward_dir, tmp_path):
+@pytest.mark.parametrize(("files", "expected"), [(None, [4, 1, 1]), (1, [1, 1, 1])])
+def test_a_large_split_gets_more_files_unless_their_number_is_given(spark, awkward_dir, tmp_path, files, expected):
     stored = load_table(spark, awkward_dir, "pair_splits")
-    splits.write_splits(stored, str(tmp_path), splits.count_splits(stored), splits.FileLayout(1, max_rows_per_file=10))
-    assert [len(list((tmp_path / split).glob("*.parquet"))) for split in SPLITS] == [4, 1, 1]
+    layout = splits.FileLayout(files, usual_files=1, max_rows_per_file=10)
+    splits.write_splits(stored, str(tmp_path), splits.count_splits(stored), layout)
+    assert [len(list((tmp_path / split).glob("*.parquet"))) for split in SPLITS] == expected
 
 
 def test_compaction_finds_every_file_and_leaves_the_source(spark, awkward_dir, tmp_path):
     table = parquet.read_table(table_path(awkward_dir, "pair_splits"))
-    source, copy = tmp_path / "source", tmp_path / "copy"
+    source, copy = tmp_path / "source [1]", tmp_path / "copy"
+    places = ["", "deeper/", "deeper/t.parquet/", "_", ".", "_old/", ".d/e/", "_run=2/", "_old/_", "_k=v"]
     for index, split in enumerate(table["split"].to_pylist()):
-        folder = source.joinpath(split, *["deeper"] * (index % 3))
-        folder.mkdir(parents=True, exist_ok=True)
-        parquet.write_table(table.slice(index, 1).drop(["split"]), folder / f"{index}.parquet")
-        (folder / "notes.txt").write_text("not Parquet")
+        for place in (places[index % len(places)], "_temporary/0/"):
+            path = source / split / f"{place}{index}.parquet"
+            path.parent.mkdir(parents=True, exist_ok=True)
+            parquet.write_table(table.slice(index, 1).drop(["split"]), path)
+            (path.parent / "notes.txt").write_text("not Parquet")
     before = {path: path.stat().st_mtime_ns for path in source.rglob("*")}
 
     for _ in range(2):

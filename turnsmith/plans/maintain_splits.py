@@ -20,16 +20,17 @@ def write_and_verify_splits(pairs: DataFrame, root: str, layout: FileLayout = Fi
     return splits.verify_splits(pairs.sparkSession, root, counts)
 
 
-def compact_splits(spark: SparkSession, source_dir: str, output_dir: str, files: int = 1) -> DataFrame:
+def compact_splits(spark: SparkSession, source_dir: str, output_dir: str, files: int | None = None) -> DataFrame:
     """Copy each split's scattered Parquet files, with all their columns, into ``files`` files.
 
+    Without a number, a split gets one file, or as many as keep each to ``FileLayout.max_rows_per_file``.
     The source is left untouched. Returns a scan of the copy.
     """
     storage.require_apart(spark, source_dir, output_dir)
     names = splits.find_splits(spark, source_dir)
-    scattered = splits.read_splits(spark, source_dir, splits.stored_schema(spark, source_dir), names)
+    scattered = splits.read_splits(spark, source_dir, schema=None, splits=names)
     counts = splits.count_splits(scattered, names)
-    splits.write_splits(scattered, output_dir, counts, FileLayout(files, "snappy"))
+    splits.write_splits(scattered, output_dir, counts, FileLayout(files, "snappy", usual_files=1))
     return splits.read_splits(spark, output_dir, scattered.drop("split").schema, names)
 
 

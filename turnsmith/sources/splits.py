@@ -1,5 +1,6 @@
 """Pairs stored as one Parquet folder per split."""
 
+import logging
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -14,59 +15,63 @@ from turnsmith.functions.literals import small_table
 from turnsmith.functions.numbers import total
 from turnsmith.schemas import PAIRS, SPLITS
 from turnsmith.session import run_together
+from turnsmith.sources.parquet_tree import parquet_files, read_parquet_tree
+from turnsmith.sources.reports import REPORT_FOLDER
 from turnsmith.sources.tables import require_columns
 
-_ANY_DEPTH = {"recursiveFileLookup": True, "pathGlobFilter": "*.parquet"}
+logger = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class FileLayout:
     """How each split is laid out in Parquet files."""
 
-    files: int = 8
+    files: int | None = None
+    """The files per split. Left open, it is ``usual_files``, or more where ``max_rows_per_file`` needs them."""
     compression: str = "none"
+    usual_files: int = 8
     max_rows_per_file: int = 4_000_000
-    """A larger split gets more files, so that a fixed number never forces it through a few tasks."""
 
     def files_for(self, n_rows: int) -> int:
         """The number of files for a split of this size."""
-        return max(self.files, math.ceil(n_rows / self.max_rows_per_file))
+        return self.files or max(self.usual_files, math.ceil(n_rows / self.max_rows_per_file))
 
 
 def find_splits(spark: SparkSession, root: str) -> list[str]:
-    """The split folders in ``root``: all folders that are not hidden by a leading ``_`` or ``.``."""
-    visible = (name for name in storage.names_in(spark, root) if not name.startswith(("_", ".")))
-    return [name for name in visible if storage.is_folder(spark, storage.join_path(root, name))]
-
-
-def stored_schema(spark: SparkSession, root: str) -> StructType:
-    """All columns that occur in the Parquet files below ``root``."""
-    return spark.read.options(**_ANY_DEPTH, mergeSchema=True).parquet(root).schema
+    """The split folders in ``root``. One whose name starts with ``_`` or ``.`` counts if it holds data."""
+    files = parquet_files(spark, root)
+    if strays := [path for path in files if "/" not in path]:
+        logger.warning("%d Parquet files in %s, such as %s, belong to no split", len(strays), root, strays[0])
+    holding_data = {path.partition("/")[0] for path in files} - {REPORT_FOLDER}
+    names = (name for name in storage.names_in(spark, root) if name in holding_data or name[0] not in "_.")
+    return [name for name in names if storage.is_folder(spark, storage.join_path(root, name))]
 
 
 def require_pairs(spark: SparkSession, root: str) -> None:
     """Fail unless ``root`` holds pairs. They may lack ``line_no`` and the time, which only order turns."""
-    found = spark.read.options(**_ANY_DEPTH).parquet(root).columns
+    found = read_splits(spark, root, schema=None).columns
     require_columns(root, found, ["dialogue_id", "context", "response", "time_gap_seconds"])
 
 
 def read_splits(
     spark: SparkSession,
     root: str,
-    schema: StructType | str = PAIRS,
+    schema: StructType | str | None = PAIRS,
     splits: Sequence[str] | None = None,
     subfolder: str = "",
 ) -> DataFrame:
-    """All ``*.parquet`` files at any depth of each split folder, with the folder as ``split``."""
+    """All ``*.parquet`` files of any name and at any depth of each split folder, with the folder as ``split``.
+
+    Only a job's uncommitted output is left out. Without a ``schema``, all columns of all files are read.
+    """
     splits = splits or find_splits(spark, root)
     if not splits:
         raise FileNotFoundError(f"No split folders in {root}")
-    reader = spark.read.options(**_ANY_DEPTH).schema(schema)
     parts = [
-        reader.parquet(storage.join_path(root, split, subfolder)).withColumn("split", F.lit(split))
+        read_parquet_tree(spark, storage.join_path(root, split, subfolder), schema).withColumn("split", F.lit(split))
         for split in splits
     ]
-    return reduce(DataFrame.unionByName, parts)
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
 
 
 def count_splits(pairs: DataFrame, splits: Sequence[str] = SPLITS) -> dict[str, int]:
@@ -91,6 +96,7 @@ def write_splits(
 
     def write(split: str) -> None:
         n_files = layout.files_for(counts[split])
+        logger.info("Writing the %d rows of %s into %d files", counts[split], split, n_files)
         rows = pairs.where(F.col("split") == split).drop("split")
         rows = rows.coalesce(n_files) if n_files <= even_partitions else rows.repartition(n_files)
         path = storage.join_path(root, split, subfolder)
