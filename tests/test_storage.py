@@ -37,6 +37,31 @@ def test_groups_are_replaced_whole(spark, tmp_path, changes_per_snapshot):
     assert_same_rows(table.read(before=1), [("a", 1), ("c", 0), ("c", 0), ("d", 1), ("d", 2)])
 
 
+def test_a_writer_expires_only_the_versions_that_it_wrote(spark, tmp_path):
+    earlier, later = (KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], changes_per_snapshot=2) for _ in range(2))
+    for version in range(8):
+        (later if version else earlier).upsert(version, frame(spark, [(f"key {version}", version)], SCHEMA))
+    assert later.read().count() == 8
+    assert storage.names_in(spark, f"{tmp_path}/finished/rows") == ["0", "5", "6", "7"]
+    assert storage.names_in(spark, f"{tmp_path}/snapshot") == ["version=5", "version=7"]
+
+
+def test_small_changes_do_not_rewrite_a_large_table(spark, tmp_path):
+    base = str(tmp_path / "base")
+    spark.range(20_000).selectExpr("md5(string(id)) AS key", "int(id) AS value").write.parquet(base)
+    table = KeyedTable(spark, str(tmp_path / "changes"), SCHEMA, ["key"], base, changes_per_snapshot=1)
+    table.upsert(0, frame(spark, [("new", 1)], SCHEMA))
+    assert table.read().count() == 20_001
+    assert not (tmp_path / "changes/snapshot").exists()
+
+
+def test_a_scope_removes_its_own_scratch_folders(spark):
+    outer = scratch.scratch_folder(spark, "outer")
+    with scratch.scratch_scope(spark):
+        inner = scratch.scratch_folder(spark, "inner")
+    assert storage.exists(spark, outer) and not storage.exists(spark, inner)
+
+
 def test_scratch_tables_lie_in_the_shared_folder(spark):
     stored = scratch.materialize(spark.range(3), "numbers")
     shared = storage.arrow_location(storage.qualified(spark, scratch.shared_folder(spark)))[1]

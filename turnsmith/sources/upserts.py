@@ -2,15 +2,18 @@
 
 A change is a numbered folder of new rows. It counts once its marker file exists, so a writer that
 stops halfway leaves the table as it was, and repeating a finished change does nothing. Readers let
-the latest change of each key win. Every so many changes a snapshot folds them together. Nothing is
-deleted here; folders older than the last but one snapshot are never read again and may be expired.
+the latest change of each key win. Once the changes amount to a good part of the table, a snapshot
+folds them in, so rewriting costs no more than a few times what changed.
+
+Versions older than the last but one snapshot are never read again. A writer removes those that it wrote
+itself; what earlier runs left behind is for the storage's retention rules.
 
 One writer at a time is assumed.
 """
 
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +28,7 @@ from turnsmith.session import run_together
 from turnsmith.sources.tables import read_table
 
 _ROWS, _KEYS, _SNAPSHOT = "rows", "keys", "snapshot"
+_CHANGED_SHARE_PER_SNAPSHOT = 0.25
 
 
 @dataclass(frozen=True)
@@ -36,6 +40,8 @@ class _ChangingTable(ABC):
     base: str | None = None
     """A Parquet table with the rows before the first change. It is only ever read."""
     changes_per_snapshot: int = 32
+    """The fewest changes between two snapshots."""
+    _written: list[tuple[int, str]] = field(default_factory=list, init=False, repr=False)
 
     @abstractmethod
     def read(self, before: int | None = None) -> DataFrame:
@@ -50,27 +56,36 @@ class _ChangingTable(ABC):
         return rows.select(*[F.col(field.name).cast(field.dataType) for field in fields])
 
     def _commit(self, version: int, parts: dict[str, DataFrame]) -> None:
-        if version < self.next_version():
+        if storage.exists(self.spark, self._marker(_ROWS, version)):
             return
         self._write(version, parts, marker=_ROWS)
-        if len(self._layers(None)[1]) >= self.changes_per_snapshot:
+        if (version + 1) % self.changes_per_snapshot == 0 and self._needs_snapshot():
+            previous = max(self._finished(_SNAPSHOT), default=-1)
             self._write(version, {_SNAPSHOT: self.read()}, marker=_SNAPSHOT)
+            while self._written[0][0] < previous:
+                storage.remove(self.spark, self._written.pop(0)[1])
 
     def _write(self, version: int, parts: dict[str, DataFrame], marker: str) -> None:
-        writes = [
-            partial(rows.write.parquet, self._path(part, version), mode="overwrite")
-            for part, rows in parts.items()
-        ]
-        run_together(self.spark, writes)
-        storage.write_text(self.spark, storage.join_path(self._markers(marker), str(version)), "")
+        tables = {self._path(part, version): rows for part, rows in parts.items()}
+        run_together(self.spark, [partial(rows.write.parquet, path, "overwrite") for path, rows in tables.items()])
+        storage.write_text(self.spark, self._marker(marker, version), "")
+        self._written.extend((version, path) for path in [self._marker(marker, version), *tables])
 
-    def _layers(self, before: int | None) -> tuple[DataFrame | None, list[int]]:
+    def _needs_snapshot(self) -> bool:
+        bottom, versions = self._layer_paths(None)
+        changed = sum(storage.size_in_bytes(self.spark, self._path(_ROWS, version)) for version in versions)
+        return not bottom or changed >= _CHANGED_SHARE_PER_SNAPSHOT * storage.size_in_bytes(self.spark, bottom)
+
+    def _layer_paths(self, before: int | None) -> tuple[str | None, list[int]]:
         """The latest snapshot or else the base, and the versions to apply on top of it."""
         snapshot = max(self._finished(_SNAPSHOT, before), default=-1)
-        path = self._path(_SNAPSHOT, snapshot) if snapshot >= 0 else self.base
-        bottom = read_table(self.spark, path, self.schema) if path else None
+        bottom = self._path(_SNAPSHOT, snapshot) if snapshot >= 0 else self.base
         return bottom, [version for version in self._finished(_ROWS, before) if version > snapshot]
 
+    def _layers(self, before: int | None) -> tuple[DataFrame | None, list[int]]:
+        bottom, versions = self._layer_paths(before)
+        return read_table(self.spark, bottom, self.schema) if bottom else None, versions
+
     def _changes(self, part: str, versions: Sequence[int]) -> DataFrame:
         schema = f"{self.schema}, version bigint"
         if not versions:
@@ -79,11 +94,11 @@ class _ChangingTable(ABC):
         return reader.parquet(*[self._path(part, version) for version in versions])
 
     def _finished(self, marker: str, before: int | None = None) -> list[int]:
-        versions = map(int, storage.names_in(self.spark, self._markers(marker)))
+        versions = map(int, storage.names_in(self.spark, self._marker(marker)))
         return [version for version in versions if before is None or version < before]
 
-    def _markers(self, marker: str) -> str:
-        return storage.join_path(self.folder, "finished", marker)
+    def _marker(self, kind: str, version: int | str = "") -> str:
+        return storage.join_path(self.folder, "finished", kind, str(version))
 
     def _path(self, part: str, version: int) -> str:
         return storage.join_path(self.folder, part, f"version={version}")
@@ -96,6 +111,10 @@ class KeyedTable(_ChangingTable):
         """Insert ``rows``, each replacing the stored row with its key."""
         self._commit(version, {_ROWS: self._conformed(rows)})
 
+    def upserted(self, version: int) -> DataFrame:
+        """Just the rows of one recent change; none for the version -1, which comes before the first."""
+        return self._changes(_ROWS, [version] if version >= 0 else []).drop("version")
+
     def read(self, before: int | None = None, keys: DataFrame | None = None) -> DataFrame:
         """The rows as of ``before``. Given ``keys``, only theirs, and only those are shuffled."""
         bottom, versions = self._layers(before)
