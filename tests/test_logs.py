@@ -1,9 +1,11 @@
 """Reading, converting and merging raw log files. All logs here are made up for the tests."""
 
 import random
+from functools import partial
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import PySparkException, PythonException
 
 from tests import plain
@@ -16,6 +18,7 @@ from turnsmith.plans.merge_logs import merge_log_files, merge_log_tree
 from turnsmith.queries import corpus
 from turnsmith.sources import file_tree
 from turnsmith.sources.log_tree import read_log_tree
+from turnsmith.sources.upserts import GroupedTable
 from turnsmith.sources.utterances import UNNUMBERED_UTTERANCES, read_utterances
 
 FILES = "file_path string, file_bytes binary"
@@ -98,6 +101,32 @@ def test_files_that_vanish_after_listing_are_unreadable(spark, tmp_path, monkeyp
     assert_same_rows(read_log_tree(spark, root, 10), [("here", 0, b"hi"), ("short", 0, None), ("long", 0, None)])
 
 
+def test_a_timeout_is_retried_and_loses_no_file(spark, tmp_path):
+    def time_out_once(file, start, end):
+        if TaskContext.get().attemptNumber() == 0:
+            raise TimeoutError("a failure made up for the test")
+        return file_tree.read_bytes(file, start, end)
+
+    root = write_tree(tmp_path, LOG_FILES)
+    files = file_tree.read_pieces(file_tree.list_files(spark, root), root, time_out_once)
+    assert_same_rows(files.select("file_path", "file_bytes"), [row[:2] for row in LOG_FILES])
+
+
+def test_a_large_folder_is_listed_in_batches(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(file_tree, "_ENTRIES_PER_BATCH", 4)
+    files = [(f"{n}.tsv", "x" * n) for n in range(10)]
+    listing = file_tree.list_files(spark, write_tree(tmp_path, files))
+    assert_same_rows(listing.select("file_path", "n_bytes"), [(name, len(text)) for name, text in files])
+
+
+def test_an_inventory_replaces_the_listing(spark, tmp_path):
+    log_dir, wanted = write_tree(tmp_path / "logs", LOG_FILES), LOG_FILES[0]
+    inventory = frame(spark, zip([wanted[0], wanted[0], "gone.tsv", None]), "file_path string")
+    conversion = convert_log_tree(spark, log_dir, str(tmp_path / "out"), inventory)
+    assert_same_rows(conversion.utterances, plain.utterances([wanted]))
+    assert (conversion.n_files, conversion.n_unreadable) == (2, 1)
+
+
 def test_an_empty_tree_gives_an_empty_table(spark, tmp_path):
     (tmp_path / "logs/nothing").mkdir(parents=True)
     conversion = convert_log_tree(spark, str(tmp_path / "logs"), str(tmp_path / "out"))
@@ -143,8 +172,11 @@ def test_merging_is_all_or_nothing_and_repeatable(spark, awkward_dir, tmp_path,
     assert_same_rows(read_utterances(spark, stored, changes), UTTERANCES)
 
     expected = plain_merge(UTTERANCES, LOG_FILES)
-    assert_same_rows(merge_log_files(files, stored, changes), expected)
-    merge_log_tree(spark, write_tree(tmp_path / "logs", LOG_FILES), stored, changes)
+    monkeypatch.setattr("turnsmith.sources.utterances.GroupedTable", partial(GroupedTable, changes_per_snapshot=2))
+    for _ in range(2):
+        assert_same_rows(merge_log_files(files, stored, changes), expected)
+    assert (tmp_path / "changes/snapshot").exists()
+    assert_same_rows(merge_log_tree(spark, write_tree(tmp_path / "logs", LOG_FILES), stored, changes), expected)
     assert_same_rows(read_utterances(spark, stored, changes), [row[:-1] for row in expected])
 
 

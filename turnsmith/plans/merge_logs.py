@@ -9,6 +9,7 @@ from turnsmith.operators.logs import parse_log_files, unreadable_files
 from turnsmith.session import cached, run_together
 from turnsmith.sources.log_tree import read_log_tree
 from turnsmith.sources.reports import publish_rejects
+from turnsmith.sources.tables import read_table
 from turnsmith.sources.utterances import merged_utterances
 
 
@@ -26,15 +27,16 @@ def merge_log_files(files: DataFrame, utterances_path: str, changes_dir: str) ->
 
     Only the files' own rows are written, as one all-or-nothing change in ``changes_dir``; of the
     stored table just the ids are read. A file without lines removes its dialogue, and an unreadable
-    one is reported and changes nothing. ``origin`` is ``replaced`` or ``added`` for rows that came
-    from a merge and ``kept`` for the others.
+    one is reported and changes nothing. For rows that came from a merge, ``origin`` is ``replaced``
+    if the table at ``utterances_path`` has their dialogue and else ``added``, so merging the same files
+    again gives the same rows. For the others it is ``kept``.
     """
     spark = files.sparkSession
     storage.require_apart(spark, utterances_path, changes_dir)
     table = merged_utterances(spark, utterances_path, changes_dir)
     readable = files.where(F.col("file_bytes").isNotNull())
     paths = readable.select("file_path").distinct()
-    stored_paths = table.read().select(F.col("dialogue_id").alias("file_path"))
+    stored_paths = read_table(spark, utterances_path, "dialogue_id string").toDF("file_path")
     with cached(join_keys(stored_paths, paths, ["file_path"], "left_semi").distinct()) as known:
         labelled = join_keys(readable, known.withColumn("origin", F.lit("replaced")), ["file_path"], "left")
         rows = parse_log_files(labelled.fillna("added", ["origin"]), "origin")
