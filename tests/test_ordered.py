@@ -70,6 +70,12 @@ def test_a_third_of_all_rows_in_one_group_is_spread_over_tasks(spark, line):
     assert max(Counter(task for task, _ in placed).values()) < 6_000
 
 
+def test_a_large_group_is_cut_however_large_the_rest_of_the_table_is(spark, monkeypatch):
+    monkeypatch.setattr("turnsmith.operators.ordered.MAX_RANGES", 8)
+    rows = spark.range(60_000).selectExpr("if(id % 30 = 0, -1, id div 9) AS group", "id AS line", "'x' AS value")
+    assert "Generate" in physical_plan(with_neighbours(rows, "group", ["line"], OFFSETS, max_rows=1_000))
+
+
 def test_small_groups_need_one_shuffle(spark):
     rows = spark.range(5_000).selectExpr("id div 5 AS group", "id AS line", "'x' AS value")
     plan = physical_plan(with_neighbours(rows, "group", ["line"], OFFSETS, max_rows=1_000))

@@ -28,7 +28,7 @@ MAX_WIDE_ROWS = 16_000
 """The same for rows of kilobytes, such as whole chats."""
 
 MAX_RANGES = 16_384
-"""On a huge table ranges grow rather than outnumber this, which bounds the list of cuts."""
+"""For huge groups ranges grow rather than outnumber this, which bounds the list of cuts."""
 
 _RANGES_PER_LIMIT = 8
 _SAMPLES_PER_RANGE = 64
@@ -138,10 +138,10 @@ class _Ranges:
     def plan(
         cls, rows: DataFrame, group: str, order: Sequence[str], max_rows: int, keep: Column, reach: int
     ) -> "_Ranges":
-        key_type, n_rows = rows.select(group, *order).schema, rows.count()
-        range_rows = math.ceil(max(max_rows / _RANGES_PER_LIMIT, n_rows / MAX_RANGES, reach))
-        too_many = max(max_rows // 2, range_rows)
-        if n_rows <= max_rows or not (oversized := _groups_of_about(rows, group, too_many)):
+        key_type = rows.select(group, *order).schema
+        sizes = _large_groups(rows, group, max(max_rows // 2, 1)) if rows.count() > max_rows else {}
+        range_rows = math.ceil(max(max_rows / _RANGES_PER_LIMIT, sum(sizes.values()) / MAX_RANGES, reach))
+        if not (oversized := [name for name, size in sizes.items() if size >= range_rows]):
             return cls(key_type, [], [])
 
         stride = min(max(_SAMPLES_PER_RANGE, reach), range_rows)
@@ -183,11 +183,12 @@ class _Ranges:
         return F.get(array_literal((cut[field].asDict() for cut in cuts), self.key_type), index)
 
 
-def _groups_of_about(rows: DataFrame, group: str, size: int) -> list:
-    """The groups that, going by a sample of that column alone, have ``size`` rows or more."""
+def _large_groups(rows: DataFrame, group: str, size: int) -> dict[object, float]:
+    """The largest groups of ``size`` rows or more with their sizes, going by a sample of that column alone."""
     enough = min(_SAMPLES_PER_RANGE, size)
     counts = rows.select(group).sample(enough / size, seed=0).groupBy(group).count()
-    return [row[0] for row in counts.where(F.col("count") >= enough).collect()]
+    largest = counts.where(F.col("count") >= enough).orderBy(F.desc("count")).limit(MAX_RANGES)
+    return {name: count * size / enough for name, count in largest.collect()}
 
 
 def _one_if(condition: Column) -> Column:
