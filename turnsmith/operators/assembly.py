@@ -7,13 +7,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from turnsmith.functions.chat import SYSTEM_PROMPT, render_chat, render_turn
+from turnsmith.operators.distributions import weight_of
 from turnsmith.operators.ordered import first_rows
 
 CHAT_KEY = ("split", "dialogue_id")
 
 TURN_ORDERS = {"gap": "time_gap_seconds", "time": "response_ts_epoch"}
 
-TURNS_TYPE = "array<struct<rank:bigint,line_no:bigint,is_echo:boolean,text:string>>"
+TURN_ORDER = ("rank", "line_no", "is_echo")
 
 
 @dataclass(frozen=True)
@@ -52,16 +53,24 @@ def last_turns(
 
     Earlier pairs are set aside before the shuffle, so the size of a dialogue does not matter.
     """
-    context, response = F.col("context"), F.col("response")
-    # A line that was logged twice also answers itself; that pair comes after the line's real one.
-    ranked = pairs.withColumns({"rank": F.col(TURN_ORDERS[rules.order]), "is_echo": context == response})
-    order = ("rank", "line_no", "is_echo")
-    latest = first_rows(ranked, by, [*map(F.desc, order), context, response], rules.turns_needed, "_place")
-    turn = F.struct(*order, render_turn(context, response).alias("text"))
-    rendered = latest.select(*by, turn.alias("_turn"))
+    order = [*map(F.desc, TURN_ORDER), "context", "response"]
+    latest = first_rows(with_turn_order(pairs, rules), by, order, rules.turns_needed, "_place")
+    rendered = latest.select(*by, as_turn().alias("_turn"))
     return rendered.groupBy(*by).agg(F.sort_array(F.collect_list("_turn")).alias("turns"))
 
 
+def with_turn_order(pairs: DataFrame, rules: AssemblyRules = AssemblyRules()) -> DataFrame:
+    """Add the columns of ``TURN_ORDER``."""
+    # A line that was logged twice also answers itself; that pair comes after the line's real one.
+    is_echo = F.col("context") == F.col("response")
+    return pairs.withColumns({"rank": F.col(TURN_ORDERS[rules.order]), "is_echo": is_echo})
+
+
+def as_turn() -> Column:
+    """A pair of ``with_turn_order`` as an element of the array ``turns``."""
+    return F.struct(*TURN_ORDER, render_turn(F.col("context"), F.col("response")).alias("text"))
+
+
 def tail(turns: Column, n: Column | int) -> Column:
     """The last ``n`` elements of an array, or all if it is shorter."""
     return F.reverse(F.slice(F.reverse(turns), 1, n))
@@ -91,7 +100,7 @@ def assemble_chats(
 
 def count_pairs(pairs: DataFrame, by: Sequence[str] = CHAT_KEY) -> DataFrame:
     """``n_pairs`` per group, before any cap."""
-    return pairs.groupBy(*by).agg(F.count("*").alias("n_pairs"))
+    return pairs.groupBy(*by).agg(F.sum(weight_of(pairs)).alias("n_pairs"))
 
 
 def assemble_under_caps(

@@ -12,7 +12,7 @@ from turnsmith.functions.literals import small_table
 from turnsmith.functions.numbers import percent, total, whole_quotient
 from turnsmith.functions.text import estimated_tokens
 from turnsmith.operators.assembly import AssemblyRules, assemble_under_caps
-from turnsmith.operators.distributions import Measure, describe, histogram, histograms, with_share
+from turnsmith.operators.distributions import Measure, describe, histogram, histograms, weight_of, with_share
 from turnsmith.operators.packing import BLOCK_TOKENS
 from turnsmith.operators.scoring import QUALITY_THRESHOLD, ScoringRules, passes, score_assembled
 
@@ -25,7 +25,7 @@ def with_estimated_tokens(chats: DataFrame) -> DataFrame:
 def quality_retention(scored: DataFrame, threshold: float = QUALITY_THRESHOLD) -> DataFrame:
     """Per split: its chats before and after the quality filter, and its share of the survivors."""
     counts = scored.groupBy("split").agg(
-        F.count("*").alias("n_before"), F.count_if(passes(threshold)).alias("n_after")
+        _count(scored).alias("n_before"), _count(scored, passes(threshold)).alias("n_after")
     )
     kept = counts.withColumn("kept_pct", percent(F.col("n_after"), F.col("n_before")))
     return with_share(kept, "n_after", "share_pct")
@@ -86,18 +86,23 @@ def score_histograms(scored: DataFrame) -> DataFrame:
 
 def score_scatter(scored: DataFrame) -> DataFrame:
     """The number of chats ``n`` at each combination of technical hits and composite score."""
-    return scored.groupBy("tech_hits", "composite_score").agg(F.count("*").alias("n"))
+    return scored.groupBy("tech_hits", "composite_score").agg(_count(scored).alias("n"))
 
 
 def score_correlation(scored: DataFrame) -> DataFrame:
     """Per split: Pearson's r of technical hits and composite score; null if either is constant."""
-    hits, score = F.col("tech_hits"), F.col("composite_score")
-    both_vary = (F.min(hits) < F.max(hits)) & (F.min(score) < F.max(score))
-    r = F.try_divide(F.covar_pop(hits, score), F.stddev_pop(hits) * F.stddev_pop(score))
-    clamped = F.greatest(F.least(r, F.lit(1.0)), F.lit(-1.0))
-    return scored.groupBy("split").agg(
-        F.count("*").alias("n_chats"), F.when(both_vary, clamped).alias("pearson_r")
-    )
+    # Scores have two decimals, so all sums are whole numbers and exact.
+    hits, score, weight = F.col("tech_hits"), F.rint(F.col("composite_score") * 100).cast("long"), weight_of(scored)
+
+    def summed(value: Column) -> Column:
+        return F.sum(weight.cast("decimal(14,0)") * value.cast("decimal(9,0)")).cast("decimal(23,0)")
+
+    def spread(first: Column, second: Column) -> Column:
+        return (summed(F.lit(1)) * summed(first * second) - summed(first) * summed(second)).cast("double")
+
+    r = F.try_divide(spread(hits, score), F.sqrt(spread(hits, hits) * spread(score, score)))
+    clamped = F.when(F.abs(r) > 1, F.signum(r)).otherwise(r)
+    return scored.groupBy("split").agg(_count(scored).alias("n_chats"), clamped.alias("pearson_r"))
 
 
 def token_histogram(chats: DataFrame, bins: int = 40) -> DataFrame:
@@ -125,9 +130,9 @@ def context_fit_rate(
     """Per split and sequence length ``max_tokens``: the chats whose estimated tokens fit."""
     fits = F.col("estimated_tokens") <= F.col("max_tokens")
     return (
-        chats.select("split", "estimated_tokens", F.explode(F.lit(list(limits))).alias("max_tokens"))
+        chats.withColumn("max_tokens", F.explode(F.lit(list(limits))))
         .groupBy("split", "max_tokens")
-        .agg(F.count("*").alias("n_chats"), F.count_if(fits).alias("n_fitting"))
+        .agg(_count(chats).alias("n_chats"), _count(chats, fits).alias("n_fitting"))
         .withColumn("fit_pct", percent(F.col("n_fitting"), F.col("n_chats")))
     )
 
@@ -143,3 +148,7 @@ def token_estimate_error(tokenized: DataFrame, max_tokens: int = BLOCK_TOKENS) -
         F.count_if(actual > max_tokens).alias("n_too_long"),
         F.count_if((actual > max_tokens) & (estimate <= max_tokens)).alias("n_misjudged"),
     )
+
+
+def _count(chats: DataFrame, condition: Column | None = None) -> Column:
+    return total(weight_of(chats) if condition is None else F.when(condition, weight_of(chats)))

@@ -3,6 +3,9 @@
 Both first reduce the table to one count per distinct value, with partial aggregation. Everything
 after that works on this frequency table, whose size is set by the range of the measure and not by
 the number of rows. All comparisons are in integers, so no value falls into the wrong bin.
+
+A table with the column ``WEIGHT`` stands for that many copies of each row, so several reports can share
+one pass over the data (``frequencies``).
 """
 
 from collections.abc import Mapping, Sequence
@@ -13,6 +16,8 @@ from pyspark.sql import functions as F
 
 from turnsmith.functions.numbers import percent, whole_quotient
 
+WEIGHT = "_weight"
+
 
 @dataclass(frozen=True)
 class Measure:
@@ -23,6 +28,19 @@ class Measure:
     per_value: int = 1
 
 
+def weight_of(rows: DataFrame) -> Column:
+    """The number of rows that each row stands for."""
+    return F.col(WEIGHT) if WEIGHT in rows.columns else F.lit(1)
+
+
+def frequencies(rows: DataFrame, *columns: str | Column) -> DataFrame:
+    """The distinct combinations of columns that have few values, with their ``WEIGHT``.
+
+    They lie in one partition, so a report on them needs no shuffle.
+    """
+    return rows.groupBy(*columns).agg(F.sum(weight_of(rows)).alias(WEIGHT)).repartition(1)
+
+
 def histograms(rows: DataFrame, measures: Mapping[str, Measure]) -> DataFrame:
     """Equal-width histograms of several measures from one scan: (measure, bin, lo, hi, n).
 
@@ -39,14 +57,14 @@ def histograms(rows: DataFrame, measures: Mapping[str, Measure]) -> DataFrame:
         for name, measure in measures.items()
     ]
     halves, bins, per_value = F.col("halves"), F.col("bins"), F.col("per_value")
-    frequencies = (
-        rows.select(F.inline_outer(F.array(*readings)))
+    counts = (
+        rows.select(weight_of(rows).alias(WEIGHT), F.inline_outer(F.array(*readings)))
         .where(halves.isNotNull())
         .groupBy("measure", "bins", "per_value", "halves")
-        .count()
+        .agg(F.sum(WEIGHT).alias("count"))
     )
     whole = Window.partitionBy("measure")
-    bounded = frequencies.withColumns(
+    bounded = counts.withColumns(
         {"least": F.min(halves).over(whole), "most": F.max(halves).over(whole)}
     )
     margin = F.when(F.col("least") == F.col("most"), per_value).otherwise(0)
@@ -76,9 +94,9 @@ def describe(rows: DataFrame, units: Column, by: str, percents: Sequence[int]) -
     Quantile p lies at position p(n - 1) of the sorted values and is interpolated linearly.
     """
     value, count = F.col("value"), F.col("count")
-    frequencies = rows.groupBy(by, units.cast("long").alias("value")).count()
+    counts = rows.groupBy(by, units.cast("long").alias("value")).agg(F.sum(weight_of(rows)).alias("count"))
     group = Window.partitionBy(by)
-    placed = frequencies.where(value.isNotNull()).withColumns({
+    placed = counts.where(value.isNotNull()).withColumns({
         "n": F.sum(count).over(group),
         "end": F.sum(count).over(group.orderBy(value)),
         "next_value": F.lead(value).over(group.orderBy(value)),

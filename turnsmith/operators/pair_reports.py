@@ -47,9 +47,9 @@ def approx_token_quantiles(
     return rows.select("split", "percentile", "n_pairs", "approx_tokens")
 
 
-def pairs_per_dialogue_stats(pairs: DataFrame) -> DataFrame:
-    """Per split: its dialogues and the mean, median and largest number of pairs in one."""
-    return describe(count_pairs(pairs), F.col("n_pairs"), "split", [50]).select(
+def pairs_per_dialogue_stats(dialogues: DataFrame) -> DataFrame:
+    """Per split, from ``count_pairs``: its dialogues and the mean, median and largest number of pairs in one."""
+    return describe(dialogues, F.col("n_pairs"), "split", [50]).select(
         "split",
         F.col("n").alias("n_dialogues"),
         (F.col("sum") / F.col("n")).alias("mean_pairs"),
@@ -63,9 +63,9 @@ def token_histogram(pairs: DataFrame, bins: int = 80) -> DataFrame:
     return histogram(pairs, Measure(_length(pairs), bins, CHARS_PER_TOKEN))
 
 
-def pairs_per_dialogue_histogram(pairs: DataFrame, bins: int = 60) -> DataFrame:
-    """The distribution of the number of pairs in a dialogue."""
-    return histogram(count_pairs(pairs, ["dialogue_id"]), Measure(F.col("n_pairs"), bins))
+def pairs_per_dialogue_histogram(dialogues: DataFrame, bins: int = 60) -> DataFrame:
+    """The distribution of the number of pairs in a dialogue, from ``count_pairs``."""
+    return histogram(dialogues, Measure(F.col("n_pairs"), bins))
 
 
 def gap_histogram(pairs: DataFrame, bins: int = 80) -> DataFrame:

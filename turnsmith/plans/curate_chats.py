@@ -10,11 +10,12 @@ from turnsmith import storage
 from turnsmith.functions.numbers import DEFAULT_SEED
 from turnsmith.operators import chat_reports
 from turnsmith.operators.assembly import CHAT_KEY, AssemblyRules, assemble_chats
+from turnsmith.operators.distributions import frequencies
 from turnsmith.operators.joins import join_keys
 from turnsmith.operators.sampling import SAMPLE_CAPS, sample_exact
 from turnsmith.operators.scoring import QUALITY_THRESHOLD, ScoringRules, filter_quality, score_assembled
 from turnsmith.schemas import TRAIN
-from turnsmith.session import run_together
+from turnsmith.session import cached, run_together
 from turnsmith.sources import chat_csv
 from turnsmith.sources.reports import Reports, publish_reports
 from turnsmith.sources.splits import read_splits, require_pairs
@@ -71,7 +72,7 @@ def curate_pairs(
     passing = filter_quality(scored, settings.threshold)
     exported, described = run_together(spark, [
         lambda: _export_sample(passing, output_dir, settings),
-        lambda: publish_reports(output_dir, _quality_reports(scored, settings.threshold)),
+        lambda: _publish_quality(scored, output_dir, settings.threshold),
     ])
     reports = exported | described
     chats = join_keys(passing, read_sample(spark, output_dir).drop("line_nos"), CHAT_KEY, "left")
@@ -94,18 +95,22 @@ def _export_sample(passing: DataFrame, output_dir: str, settings: CurationSettin
     return publish_reports(output_dir, {"exports": chat_csv.verify_chat_csv(passing.sparkSession, exports_dir)})
 
 
-def _quality_reports(scored: DataFrame, threshold: float) -> dict[str, DataFrame]:
-    train = scored.where(F.col("split") == TRAIN)
-    passing = filter_quality(scored, threshold)
-    return {
-        "quality_retention": chat_reports.quality_retention(scored, threshold),
-        "score_histograms": chat_reports.score_histograms(train),
-        "score_scatter": chat_reports.score_scatter(train),
-        "score_correlation": chat_reports.score_correlation(scored),
-        "token_histogram": chat_reports.token_histogram(filter_quality(train, threshold)),
-        "token_stats": chat_reports.token_stats(passing),
-        "context_fit_rate": chat_reports.context_fit_rate(passing),
-    }
+def _publish_quality(scored: DataFrame, output_dir: str, threshold: float) -> Reports:
+    """Two small tables of counts feed all reports."""
+    is_train = F.col("split") == TRAIN
+    with (
+        cached(frequencies(scored, "split", "composite_score", "tech_hits", "num_turns")) as scores,
+        cached(frequencies(filter_quality(scored, threshold), "split", "estimated_tokens")) as lengths,
+    ):
+        return publish_reports(output_dir, {
+            "quality_retention": chat_reports.quality_retention(scores, threshold),
+            "score_histograms": chat_reports.score_histograms(scores.where(is_train)),
+            "score_scatter": chat_reports.score_scatter(scores.where(is_train)),
+            "score_correlation": chat_reports.score_correlation(scores),
+            "token_histogram": chat_reports.token_histogram(lengths.where(is_train)),
+            "token_stats": chat_reports.token_stats(lengths),
+            "context_fit_rate": chat_reports.context_fit_rate(lengths),
+        })
 
 
 def _is_complete(reports: Reports, caps: Mapping[str, int]) -> bool:

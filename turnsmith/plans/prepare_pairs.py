@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from turnsmith import schemas, storage
 from turnsmith.functions.numbers import DEFAULT_SEED
 from turnsmith.operators import corpus_reports, pair_reports
+from turnsmith.operators.assembly import count_pairs
+from turnsmith.operators.distributions import frequencies
 from turnsmith.operators.pairing import PAIR_COLUMNS, PAIR_TEXTS, PairRules, combined_length, format_pairs
 from turnsmith.operators.sampling import SPLIT_WEIGHTS, assign_splits
 from turnsmith.session import cached, run_together
@@ -71,7 +73,7 @@ def prepare_pair_splits(
         published = run_together(spark, [
             lambda: _write_and_verify(pairs, output_dir, counts, settings.layout),
             lambda: publish_reports(output_dir, _audit_reports(totals, tallied, settings.rules)),
-            lambda: publish_reports(output_dir, _figure_reports(pairs)),
+            lambda: _publish_figures(pairs, output_dir),
         ])
     written = splits.read_splits(spark, output_dir, schemas.FORMATTED_PAIRS, schemas.SPLITS)
     return PreparedPairs(written, dict(ChainMap(*published)))
@@ -92,13 +94,18 @@ def _audit_reports(totals: DataFrame, tallied: DataFrame, rules: PairRules) -> d
     }
 
 
-def _figure_reports(pairs: DataFrame) -> dict[str, DataFrame]:
-    train = pairs.where(F.col("split") == schemas.TRAIN)
-    return {
-        "split_counts": pair_reports.split_counts(pairs),
-        "token_stats": pair_reports.token_stats(train),
-        "token_histogram": pair_reports.token_histogram(train),
-        "pairs_per_dialogue_stats": pair_reports.pairs_per_dialogue_stats(train),
-        "pairs_per_dialogue_histogram": pair_reports.pairs_per_dialogue_histogram(train),
-        "gap_histogram": pair_reports.gap_histogram(train),
-    }
+def _publish_figures(pairs: DataFrame, output_dir: str) -> Reports:
+    """Count each measure once, and derive both its statistics and its histogram from those counts."""
+    is_train = F.col("split") == schemas.TRAIN
+    with (
+        cached(frequencies(pairs, "split", "combined_length")) as lengths,
+        cached(frequencies(count_pairs(pairs.where(is_train)), "split", "n_pairs")) as dialogues,
+    ):
+        return publish_reports(output_dir, {
+            "split_counts": pair_reports.split_counts(lengths),
+            "token_stats": pair_reports.token_stats(lengths.where(is_train)),
+            "token_histogram": pair_reports.token_histogram(lengths.where(is_train)),
+            "pairs_per_dialogue_stats": pair_reports.pairs_per_dialogue_stats(dialogues),
+            "pairs_per_dialogue_histogram": pair_reports.pairs_per_dialogue_histogram(dialogues),
+            "gap_histogram": pair_reports.gap_histogram(pairs.where(is_train)),
+        })

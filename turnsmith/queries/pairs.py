@@ -91,7 +91,7 @@ def approx_token_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pairs_per_dialogue_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many pairs a dialogue contributes to each split."""
-    return pair_reports.pairs_per_dialogue_stats(_pairs(spark, data_dir))
+    return pair_reports.pairs_per_dialogue_stats(count_pairs(_pairs(spark, data_dir)))
 
 
 def pair_token_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,7 +101,7 @@ def pair_token_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pairs_per_dialogue_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distribution of pairs per training dialogue."""
-    return pair_reports.pairs_per_dialogue_histogram(_training_pairs(spark, data_dir))
+    return pair_reports.pairs_per_dialogue_histogram(count_pairs(_training_pairs(spark, data_dir)))
 
 
 def reply_gap_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
