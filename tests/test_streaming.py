@@ -1,14 +1,16 @@
 """Each streaming job ends with the batch result, despite shuffled arrival and a crash."""
 
 import random
+from contextlib import contextmanager
+from types import SimpleNamespace
 
 import pytest
 from pyarrow import parquet
 from pyspark.errors import StreamingQueryException
 
 from tests import plain
-from tests.awkward_tables import LOG_FILES, TRAINER_STATES, at
-from tests.helpers import arrow_table, assert_same_rows, sql_rows, stored_rows, write_tree
+from tests.awkward_tables import LOG_FILES, NOON, TRAINER_STATES, at
+from tests.helpers import arrow_table, assert_same_rows, frame, rendered, sql_rows, stored_rows, write_tree
 from turnsmith import schemas
 from turnsmith.operators import answers, examples, metrics, training_log
 from turnsmith.queries import sql
@@ -25,6 +27,18 @@ def deliver(inbox, table, rows):
     parquet.write_table(arrow_table(rows, schemas.TABLES[table]), inbox / name)
 
 
+@contextmanager
+def unreadable(files):
+    """Damage Parquet files for the length of the block, so that reading any of them fails."""
+    contents = {path: path.read_bytes() for path in files}
+    assert contents
+    for path in contents:
+        path.write_bytes(b"damage made up for the test")
+    yield
+    for path, content in contents.items():
+        path.write_bytes(content)
+
+
 @pytest.fixture
 def replay(spark, data_dir, tmp_path):
     """Run a job on a table in three shuffled deliveries. It crashes once after storing the second."""
@@ -56,11 +70,38 @@ def test_ingestion(replay, data_dir):
     assert_same_rows(job.unreadable_files(), [(path,) for path, content, _ in files if content is None])
 
 
-def test_ingestion_from_a_real_tree(spark, tmp_path):
-    job, logs = LogTreeIngestion(spark, str(tmp_path / "job")), [LOG_FILES[0], LOG_FILES[2]]
-    for delivery in ([logs[0], ("_unfinished", "not yet")], [logs[1]]):
-        stored = job.catch_up(job.watch(write_tree(tmp_path / "new logs é", delivery)))
-    assert_same_rows(stored, plain.utterances(logs))
+def test_ingestion_from_a_real_tree_takes_every_name_once(spark, data_dir, tmp_path):
+    class Crashing(LogTreeIngestion):
+        def store(self, batch, batch_id):
+            super().store(batch, batch_id)
+            raise InterruptedError("a crash made up for the test")
+
+    files, inbox = stored_rows(data_dir, "log_files") + [(".dot/_b", b"late line")], tmp_path / "new logs é"
+    job, crashing = (kind(spark, str(tmp_path / "job")) for kind in (LogTreeIngestion, Crashing))
+    job.follow(write_tree(inbox, [*files[0::3], ("_temporary/0/unfinished", "not yet")]), files_per_batch=60)
+    with pytest.raises(StreamingQueryException, match="made up"):
+        crashing.follow(write_tree(inbox, files[1::3]))
+    for delivery in (files[2::3], []):
+        job.follow(write_tree(inbox, delivery))
+    assert_same_rows(job.read(), plain.utterances(files))
+    assert_same_rows(job.unreadable_files(), [(path,) for path, content, *_ in files if content is None])
+
+
+def test_a_tree_is_listed_again_after_each_pause(spark, tmp_path, monkeypatch):
+    job, inbox, pauses = LogTreeIngestion(spark, str(tmp_path / "job")), tmp_path / "logs", []
+
+    def pause(seconds):
+        if pauses:
+            raise InterruptedError
+        pauses.append(seconds)
+        write_tree(inbox, LOG_FILES[:1])
+
+    monkeypatch.setattr("turnsmith.streaming.job.time", SimpleNamespace(sleep=pause))
+    inbox.mkdir()
+    with pytest.raises(InterruptedError):
+        job.follow(str(inbox), every="2 minutes")
+    assert pauses == [120]
+    assert_same_rows(job.read(), plain.utterances(LOG_FILES[:1]))
 
 
 def test_daily_profile(replay, data_dir):
@@ -89,6 +130,23 @@ def test_a_late_message_splits_a_pair_across_two_periods(spark, tmp_path):
     assert_same_rows(pairs_after((-499, "late")), [("first", "late", 1), ("late", "last", 599)])
 
 
+def test_a_very_late_message_reads_little_of_a_long_history(spark, tmp_path):
+    job, inbox = PairBuilder(spark, str(tmp_path / "job")), tmp_path / "inbox"
+
+    def message(day, second, text):
+        return (f"day {day}", second, at(86_400 * day + second), "ann", "", text)
+
+    # The messages are made up for the test.
+    deliver(inbox, "utterances", [message(day, 0, "a question") for day in range(900)])
+    job.follow(str(inbox))
+    deliver(inbox, "utterances", [message(day, 9, "an answer") for day in (0, 899)])
+    _, *between, _ = sorted((tmp_path / "job/messages").glob("era=*/*/*.parquet"))
+    assert sum(parquet.read_metadata(path).num_rows for path in between) > 0.9 * 900
+    with unreadable(between):
+        job.follow(str(inbox))
+    assert_same_rows(job.read().select("dialogue_id", "time_gap_seconds"), [("day 0", 9), ("day 899", 9)])
+
+
 def test_deduplication_keeps_a_copy_from_the_earliest_batch(replay, tmp_path):
     kept = replay(PairDeduplicator, "pair_splits").read().collect()
     earliest = {}
@@ -106,6 +164,18 @@ def test_assembly(replay, data_dir):
     assert_same_rows(replay(ChatAssembler, "pair_splits").read(), expected)
 
 
+def test_a_late_pair_reads_no_stored_chat(spark, tmp_path):
+    job, inbox = ChatAssembler(spark, str(tmp_path / "job")), tmp_path / "inbox"
+    # The pairs are made up for the test.
+    *history, late = [(f"d{n % 100}", n, "val", "why?", f"because {n}", 1, n) for n in range(201)]
+    deliver(inbox, "pair_splits", history)
+    job.follow(str(inbox))
+    deliver(inbox, "pair_splits", [late])
+    with unreadable((tmp_path / "job/chats").rglob("*.parquet")):
+        job.follow(str(inbox))
+    assert_same_rows(job.read().groupBy("num_turns").count(), [(2, 99), (3, 1)])
+
+
 def test_pairs_take_their_split_from_their_folder(spark, awkward_dir, tmp_path):
     pairs = load_table(spark, awkward_dir, "pair_splits").where("dialogue_id = 'twice'").drop("split")
     job, inbox = ChatAssembler(spark, str(tmp_path / "job")), tmp_path / "inbox"
@@ -132,6 +202,18 @@ def test_evaluation(spark, replay, data_dir):
     assert_same_rows(job.answers.read(), scored.select(job.answers.read().columns))
 
 
+def test_a_retry_reads_no_stored_answer(spark, tmp_path):
+    # The chats and answers are made up for the test.
+    chats = frame(spark, [(n, "test", rendered("why?", "it is full")) for n in range(100)], schemas.CHAT_EXAMPLES)
+    job, inbox = AnswerEvaluator(spark, str(tmp_path / "job"), chats), tmp_path / "inbox"
+    deliver(inbox, "model_answers", [(n, n, "base", "it is full", NOON) for n in range(100)])
+    job.follow(str(inbox))
+    deliver(inbox, "model_answers", [(100, 5, "base", "no idea", NOON), (-1, 6, "base", "too early", NOON)])
+    with unreadable((tmp_path / "job/answers").rglob("*.parquet")):
+        job.follow(str(inbox))
+    assert_same_rows(job.read().select("n_scored", "mean_rouge_l"), [(100, 0.99)])
+
+
 def test_checkpoint_tracking(spark, replay, data_dir):
     job = replay(CheckpointTracker, "trainer_states")
     parsed = training_log.parse_states(load_table(spark, data_dir, "trainer_states"))

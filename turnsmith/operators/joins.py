@@ -23,3 +23,12 @@ def join_keys(
     """
     few = keys.count() <= max_broadcast
     return rows.join(F.broadcast(keys) if few else keys.hint("rebalance"), list(on), how)
+
+
+def narrow_scan(rows: DataFrame, wanted: DataFrame, column: str, max_values: int = 256) -> DataFrame:
+    """``rows`` with a filter that Parquet can skip by, if ``wanted`` has few values in ``column``.
+
+    This spares reading a table that is sorted by the column. The join that follows gives the same either way.
+    """
+    values = [value for (value,) in wanted.select(column).distinct().take(max_values + 1)]
+    return rows.where(F.col(column).isin(values)) if len(values) <= max_values else rows

@@ -9,19 +9,19 @@ from turnsmith.sources.file_tree import list_files, read_pieces
 
 STATE_FILE = "trainer_state.json"
 
-_STATE_PATH = r"\A(?:(.*)/)?checkpoint-(\d{1,18})/" + re.escape(STATE_FILE) + r"\z"
+STATE_PATH = r"\A(?:(.*)/)?checkpoint-(\d{1,18})/" + re.escape(STATE_FILE) + r"\z"
 
 
 def read_state_folders(spark: SparkSession, root: str) -> DataFrame:
     """Each ``<run>/checkpoint-<step>/trainer_state.json`` below ``root``; see ``as_trainer_states``."""
-    listing = list_files(spark, root).where(F.col("file_path").rlike(_STATE_PATH))
+    listing = list_files(spark, root).where(F.col("file_path").rlike(STATE_PATH))
     return as_trainer_states(read_pieces(listing, root))
 
 
 def as_trainer_states(files: DataFrame) -> DataFrame:
     """The state files as ``run_id``, which is the run's folder, ``checkpoint_step`` and ``state_json``."""
-    return files.where(F.col("file_path").rlike(_STATE_PATH)).select(
-        F.regexp_extract("file_path", _STATE_PATH, 1).alias("run_id"),
-        F.regexp_extract("file_path", _STATE_PATH, 2).try_cast("long").alias("checkpoint_step"),
+    return files.where(F.col("file_path").rlike(STATE_PATH)).select(
+        F.regexp_extract("file_path", STATE_PATH, 1).alias("run_id"),
+        F.regexp_extract("file_path", STATE_PATH, 2).try_cast("long").alias("checkpoint_step"),
         F.try_validate_utf8(F.col("file_bytes").cast("string")).alias("state_json"),
     )

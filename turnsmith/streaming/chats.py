@@ -2,20 +2,22 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from turnsmith import schemas
 from turnsmith.operators import assembly, scoring
-from turnsmith.operators.assembly import CHAT_KEY, TURNS_TYPE
+from turnsmith.operators.assembly import CHAT_KEY, TURN_ORDER
 from turnsmith.operators.chat_reports import with_estimated_tokens
 from turnsmith.operators.exports import to_training_text
 from turnsmith.plans.curate_chats import CurationSettings
 from turnsmith.session import cached
 from turnsmith.sources.upserts import KeyedTable
-from turnsmith.streaming.job import PairStreamingJob, StreamingJob
+from turnsmith.streaming.job import PairStreamingJob, StreamingJob, computed
+from turnsmith.streaming.state import keep_last
 
 _CHATS = (
     "split string, dialogue_id string, full_text string, num_turns int, "
-    f"n_pairs_seen bigint, composite_score double, turns {TURNS_TYPE}"
+    "n_pairs_seen bigint, composite_score double"
 )
 _TRAINING_TEXTS = "example_id bigint, split string, text string, composite_score double"
 _SCORES = (
@@ -28,10 +30,12 @@ _SCORES = (
 class ChatAssembler(PairStreamingJob):
     """Keeps each dialogue's chat and its score current as its pairs arrive.
 
-    A chat's row holds its last turns, which is all that a later pair has to compete with. A batch
-    is cut down to its own last turns per dialogue before it meets the stored rows.
+    A dialogue's state is its last turns, which is all that a later pair has to compete with. A batch
+    writes the chats that it changes and reads none of the stored ones.
     """
 
+    output_mode = "update"
+
     def __init__(
         self, spark: SparkSession, folder: str, settings: CurationSettings = CurationSettings()
     ) -> None:
@@ -41,26 +45,18 @@ class ChatAssembler(PairStreamingJob):
 
     def transform(self, arriving: DataFrame) -> DataFrame:
         missing = F.raise_error("A pair has no split: it needs that column, or a train, val or test folder")
-        return arriving.withColumn("split", F.coalesce("split", missing))
+        rules = self.settings.assembly
+        pairs = assembly.with_turn_order(arriving.withColumn("split", F.coalesce("split", missing)), rules)
+        latest = keep_last(pairs, CHAT_KEY, list(map(F.col, TURN_ORDER)), assembly.as_turn(), rules.turns_needed)
+        groups = latest.select(*CHAT_KEY, F.col("kept").alias("turns"), F.col("n_seen").alias("n_pairs_seen"))
+        # A dialogue that makes no chat has a row, which may replace an earlier chat, but no text to score.
+        text = F.when(rules.allows(F.col("num_turns")), F.col("full_text")).otherwise("")
+        chats = assembly.with_chat_text(groups, rules).withColumn("full_text", text)
+        return scoring.score_assembled(chats, self.settings.scoring).select(StructType.fromDDL(_CHATS).names)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        rules = self.settings.assembly
-        with cached(assembly.count_pairs(batch).withColumnRenamed("n_pairs", "n_pairs_seen")) as counts:
-            stored = self.chats.read(before=batch_id, keys=counts).select(*counts.columns, "turns")
-            all_turns = F.sort_array(F.flatten(F.collect_list("turns")))
-            merged = (
-                stored.unionByName(counts, allowMissingColumns=True)
-                .unionByName(assembly.last_turns(batch, rules), allowMissingColumns=True)
-                .groupBy(*CHAT_KEY)
-                .agg(
-                    assembly.tail(all_turns, rules.turns_needed).alias("turns"),
-                    F.sum("n_pairs_seen").alias("n_pairs_seen"),
-                )
-            )
-            # A dialogue that makes no chat yet needs its row, but no text to score.
-            text = F.when(rules.allows(F.col("num_turns")), F.col("full_text")).otherwise("")
-            chats = assembly.with_chat_text(merged, rules).withColumn("full_text", text)
-            self.chats.upsert(batch_id, scoring.score_assembled(chats, self.settings.scoring))
+        with computed(batch) as changed:
+            self.chats.upsert(batch_id, changed)
 
     def read(self) -> DataFrame:
         chats = assembly.filter_turn_count(self.chats.read().drop("turns"), self.settings.assembly)

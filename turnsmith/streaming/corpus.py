@@ -8,9 +8,11 @@ from turnsmith.functions.timestamps import utc_day
 from turnsmith.operators.cleaning import CleaningRules, message_kind, with_epoch
 from turnsmith.operators.corpus_reports import kind_counts
 from turnsmith.operators.logs import parse_log_files
+from turnsmith.scratch import materialize, scratch_scope
 from turnsmith.session import run_together
+from turnsmith.sources.log_tree import read_listed_logs
 from turnsmith.sources.upserts import KeyedTable
-from turnsmith.streaming.job import StreamingJob, watch_raw_files
+from turnsmith.streaming.job import StreamingJob, TreeStreamingJob, computed
 
 _DAILY_COUNTS = (
     "log_day string, n_rows bigint, n_blank bigint, n_notice bigint, n_filler bigint, n_kept bigint"
@@ -37,11 +39,12 @@ class LogIngestion(StreamingJob):
         return self.appended("unreadable_files", "file_path string")
 
 
-class LogTreeIngestion(LogIngestion):
+class LogTreeIngestion(TreeStreamingJob, LogIngestion):
     """``LogIngestion`` from a folder tree in which the log files themselves appear."""
 
-    def watch(self, inbox: str, files_per_batch: int | None = None) -> DataFrame:
-        return watch_raw_files(self.spark, inbox, files_per_batch)
+    def store(self, batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope(self.spark):
+            super().store(materialize(read_listed_logs(batch, self.inbox), "logs"), batch_id)
 
 
 class CorpusProfile(StreamingJob):
@@ -68,10 +71,8 @@ class CorpusProfile(StreamingJob):
         )
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        # Spark saves a batch's state only if the batch is computed, even when it is a replay.
-        if batch_id < self.days.next_version():
-            batch.write.format("noop").mode("overwrite").save()
-        self.days.upsert(batch_id, batch)
+        with computed(batch) as changed:
+            self.days.upsert(batch_id, changed)
 
     def read(self) -> DataFrame:
         return self.days.read()

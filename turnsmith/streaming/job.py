@@ -1,15 +1,20 @@
 """What all streaming jobs share: a folder, a checkpoint and batches that are safe to repeat."""
 
+import time
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from turnsmith import storage
 from turnsmith.functions.literals import small_table
 from turnsmith.schemas import PAIR_SPLITS, SPLITS
+from turnsmith.scratch import scratch_scope
+from turnsmith.session import cached
+from turnsmith.sources.file_tree import PIECES, list_files
 from turnsmith.sources.reports import write_rejects
 
 
@@ -28,7 +33,11 @@ class StreamingJob(ABC):
 
     def watch(self, inbox: str, files_per_batch: int | None = None) -> DataFrame:
         """The stream of Parquet files that appear at any depth of ``inbox``."""
-        return _file_reader(self.spark, files_per_batch).schema(self.input_schema).parquet(inbox)
+        return _watch_parquet(self.spark, inbox, self.input_schema, files_per_batch)
+
+    def follow(self, inbox: str, files_per_batch: int | None = None, every: str | None = None) -> None:
+        """Process the files in ``inbox`` and return, or go on at an interval such as ``"1 minute"``."""
+        self.start(self.watch(inbox, files_per_batch), every).awaitTermination()
 
     def start(self, arriving: DataFrame, every: str | None = None) -> StreamingQuery:
         """Process what has arrived and stop, or go on at an interval such as ``"1 minute"``."""
@@ -71,12 +80,11 @@ class StreamingJob(ABC):
         """Append the inputs that a batch had to skip, and warn if there are any."""
         write_rejects(rejects, self._partition(table, batch_id))
 
-    def appended(self, table: str, schema: str, batch_ids: Sequence[int] = ()) -> DataFrame:
-        """The rows of an append-only table: all of them, or those of some batches."""
+    def appended(self, table: str, schema: str) -> DataFrame:
+        """The rows of an append-only table."""
         if not storage.exists(self.spark, self.path(table)):
             return small_table(self.spark, [], schema)
-        folders = [self._partition(table, batch_id) for batch_id in batch_ids] or [self.path(table)]
-        return self.spark.read.schema(schema).parquet(*folders).drop("batch_id")
+        return self.spark.read.schema(schema).parquet(self.path(table)).drop("batch_id")
 
     def _partition(self, table: str, batch_id: int) -> str:
         return self.path(table, f"batch_id={batch_id}")
@@ -93,19 +101,45 @@ class PairStreamingJob(StreamingJob):
         return pairs.withColumn("split", F.coalesce("split", F.nullif(folder, F.lit(""))))
 
 
-def watch_raw_files(spark: SparkSession, root: str, files_per_batch: int | None, name: str = "*") -> DataFrame:
-    """The stream of files that appear below ``root``: relative ``file_path`` and ``file_bytes``.
+class TreeStreamingJob(StreamingJob):
+    """A job on raw files of any name that appear in a folder tree. Move each in once it is complete.
 
-    Names that start with ``_`` or ``.`` are passed over, so write a file under such a name and
-    rename it once it is complete.
+    Tasks list the tree, and the paths that the table ``arrivals`` lacks are appended to it. That table is
+    what the job streams, so only executors ever hold a row per raw file.
     """
-    reader = _file_reader(spark, files_per_batch).format("binaryFile").option("pathGlobFilter", name)
-    files = reader.schema("path string, modificationTime timestamp, length bigint, content binary").load(root)
-    prefix = storage.join_path(storage.qualified(spark, root), "")
-    return files.select(F.substr("path", F.lit(len(prefix) + 1)), "content").toDF("file_path", "file_bytes")
 
+    path_pattern = ""
+    """What the path of a file must hold for the job to take it."""
 
-def _file_reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
+    def watch(self, inbox: str, files_per_batch: int | None = None) -> DataFrame:
+        """Note the files that are new in ``inbox``, and return the stream of all noted ones."""
+        self.inbox, path = inbox, F.col("file_path")
+        with scratch_scope(self.spark):
+            listing = list_files(self.spark, inbox)
+            complete = listing.where(path.rlike(self.path_pattern) & ~path.rlike(storage.UNCOMMITTED))
+            new = complete.join(self.appended("arrivals", PIECES), "file_path", "left_anti")
+            if not (storage.exists(self.spark, self.path("arrivals")) and new.isEmpty()):
+                writer = new.hint("rebalance").write.option("maxRecordsPerFile", files_per_batch or 0)
+                writer.parquet(self.path("arrivals"), mode="append")
+        return _watch_parquet(self.spark, self.path("arrivals"), PIECES, files_per_batch and 1)
+
+    def follow(self, inbox: str, files_per_batch: int | None = None, every: str | None = None) -> None:
+        pause = every and self.spark.range(1).select(F.expr(f"INTERVAL {every!r}")).first()[0].total_seconds()
+        super().follow(inbox, files_per_batch)
+        while every:
+            time.sleep(pause)
+            super().follow(inbox, files_per_batch)
+
+
+@contextmanager
+def computed(batch: DataFrame) -> Iterator[DataFrame]:
+    """A batch of a stateful stream, computed once. Spark saves the state only then, even in a replay."""
+    with cached(batch) as rows:
+        rows.count()
+        yield rows
+
+
+def _watch_parquet(spark: SparkSession, folder: str, schema: str, files_per_batch: int | None) -> DataFrame:
     # By default Spark ignores files that are a week older than the newest one it has seen.
-    reader = spark.readStream.options(recursiveFileLookup=True, maxFileAge="36500d")
-    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+    reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, maxFileAge="36500d")
+    return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(folder)

@@ -2,18 +2,21 @@
 
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from turnsmith import schemas
 from turnsmith.operators import metrics, training_log
-from turnsmith.operators.answers import ANSWER_KEY, ATTEMPT_ORDER, attach_predictions, score_answers
+from turnsmith.operators.answers import ANSWER_KEY, score_answers
 from turnsmith.operators.examples import usable_examples
+from turnsmith.operators.joins import narrow_scan
 from turnsmith.scratch import materialize
 from turnsmith.session import cached
-from turnsmith.sources.state_folders import STATE_FILE, as_trainer_states
+from turnsmith.sources.file_tree import read_pieces
+from turnsmith.sources.state_folders import STATE_PATH, as_trainer_states
 from turnsmith.sources.upserts import KeyedTable
-from turnsmith.streaming.job import StreamingJob, watch_raw_files
+from turnsmith.streaming.job import StreamingJob, TreeStreamingJob, computed
+from turnsmith.streaming.state import keep_last
 
 _SCORED_ANSWERS = f"{schemas.MODEL_ANSWERS}, rouge_l double, prediction_label int, reference_label int"
 _MODEL_METRICS = (
@@ -27,11 +30,13 @@ _RUN_SUMMARY = "n_events bigint, n_evals bigint, best_step bigint, best_loss dou
 class AnswerEvaluator(StreamingJob):
     """Keeps each model's metrics on the held-out ``chats`` current as its answers arrive.
 
-    A later attempt replaces an earlier one, whichever arrives first. The metrics move by what the
-    new answers add and the replaced ones took, in exact arithmetic, so nothing is scored twice.
+    The state is each model's latest attempt at each example, whichever arrived first. The metrics move by
+    what the new attempts add and the replaced ones took, in exact arithmetic, so a batch reads none of
+    the stored answers.
     """
 
     input_schema = schemas.MODEL_ANSWERS
+    output_mode = "update"
 
     def __init__(self, spark: SparkSession, folder: str, chats: DataFrame) -> None:
         super().__init__(spark, folder)
@@ -41,37 +46,34 @@ class AnswerEvaluator(StreamingJob):
 
     @cached_property
     def examples(self) -> DataFrame:
-        """The reference answers, cut out of the chats once rather than for every batch."""
-        return materialize(usable_examples(self.chats).select("example_id", "reference_answer"), "examples")
+        """The reference answers, cut out of the chats once and sorted so that a small batch reads few."""
+        examples = usable_examples(self.chats).select("example_id", "reference_answer")
+        return materialize(examples.orderBy("example_id"), "examples")
+
+    def transform(self, arriving: DataFrame) -> DataFrame:
+        order = [F.unix_micros("answered_at"), F.col("answer_id")]
+        attempt = F.struct("answer_id", "answered_at", F.coalesce("prediction", F.lit("")).alias("prediction"))
+        return keep_last(arriving, ANSWER_KEY, order, attempt, 1).where(F.col("kept") != F.col("before"))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        attempt = F.struct(*ATTEMPT_ORDER)
-        previous = self.answers.read(before=batch_id, keys=batch.select(*ANSWER_KEY).distinct()).select(
-            *ANSWER_KEY, attempt.alias("_attempt"), F.struct(*metrics.SCORE_COLUMNS).alias("_scores")
-        )
-        newer = (
-            attach_predictions(self.examples, batch)
-            .join(previous, list(ANSWER_KEY), "left")
-            .where(F.col("_attempt").isNull() | (attempt > F.col("_attempt")))
-        )
-        with cached(score_answers(newer)) as scored:
-            self.answers.upsert(batch_id, scored)
-            self.metrics.upsert(batch_id, self._moved_metrics(scored, batch_id))
+        with computed(batch) as changed:
+            both = changed.select(*ANSWER_KEY, F.posexplode(F.concat("kept", "before")).alias("age", "attempt"))
+            attempts = both.select(*ANSWER_KEY, "attempt.*", (1 - 2 * F.col("age")).alias("sign"))
+            answered = attempts.join(narrow_scan(self.examples, changed, "example_id"), "example_id")
+            with cached(score_answers(answered)) as scored:
+                self.answers.upsert(batch_id, scored.where("sign > 0"))
+                self.metrics.upsert(batch_id, self._moved_metrics(scored, batch_id))
 
     def read(self) -> DataFrame:
         return self.metrics.read().drop("rouge_l_sum")
 
     def _moved_metrics(self, scored: DataFrame, batch_id: int) -> DataFrame:
-        added = metrics.answer_tallies(*map(F.col, metrics.SCORE_COLUMNS))
-        taken = metrics.answer_tallies(*[F.col("_scores")[name] for name in metrics.SCORE_COLUMNS])
-
-        def change(tally: str) -> Column:
-            return (added[tally] - F.coalesce(taken[tally], F.lit(0))).alias(tally)
-
+        tallies = metrics.answer_tallies(*map(F.col, metrics.SCORE_COLUMNS))
+        changes = [F.when(F.col("sign") > 0, tally).otherwise(-tally).alias(name) for name, tally in tallies.items()]
         return (
-            self.metrics.read(before=batch_id)
+            self.metrics.upserted(batch_id - 1)
             .select("model_name", *metrics.TALLIES)
-            .unionByName(scored.select("model_name", *map(change, metrics.TALLIES)))
+            .unionByName(scored.select("model_name", *changes))
             .groupBy("model_name")
             .agg(*[F.sum(tally).alias(tally) for tally in metrics.TALLIES])
             .withColumns(metrics.metrics_of_tallies())
@@ -101,7 +103,7 @@ class CheckpointTracker(StreamingJob):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         is_readable = F.col("n_events").isNotNull()
-        with cached(batch) as changed:
+        with computed(batch) as changed:
             self.runs.upsert(batch_id, changed.where(is_readable))
             self.report("unreadable_states", batch_id, changed.where(~is_readable).select("run_id", "checkpoint_step"))
 
@@ -113,10 +115,11 @@ class CheckpointTracker(StreamingJob):
         return self.appended("unreadable_states", self.state_key)
 
 
-class RunFolderTracker(CheckpointTracker):
+class RunFolderTracker(TreeStreamingJob, CheckpointTracker):
     """``CheckpointTracker`` on the folders that trainers save into. A run's id is its folder."""
 
     state_key = "run_id string, checkpoint_step bigint"
+    path_pattern = STATE_PATH
 
     def watch(self, inbox: str, files_per_batch: int | None = None) -> DataFrame:
-        return as_trainer_states(watch_raw_files(self.spark, inbox, files_per_batch, STATE_FILE))
+        return as_trainer_states(read_pieces(super().watch(inbox, files_per_batch), inbox))

@@ -10,16 +10,20 @@ from pyspark.sql import functions as F
 from turnsmith import schemas, storage
 from turnsmith.operators import pairing
 from turnsmith.operators.cleaning import clean_messages, with_epoch
-from turnsmith.operators.joins import join_keys
+from turnsmith.operators.joins import join_keys, narrow_scan
 from turnsmith.operators.ordered import with_neighbours
 from turnsmith.operators.pairing import PAIR_COLUMNS, PairRules
+from turnsmith.scratch import scratch_scope
 from turnsmith.session import cached
 from turnsmith.sources.upserts import GroupedTable
 from turnsmith.streaming.job import PairStreamingJob, StreamingJob
 
 PERIOD_SECONDS = 6 * 3600
 
-_MESSAGES = "dialogue_id string, line_no bigint, timestamp_epoch bigint, message string"
+PERIODS_PER_FOLDER = 120
+"""Stored messages are partitioned by this many periods, about a month."""
+
+_MESSAGES = "dialogue_id string, line_no bigint, timestamp_epoch bigint, message string, period bigint"
 _PERIOD_KEY = ["dialogue_id", "period"]
 
 
@@ -28,7 +32,8 @@ class PairBuilder(StreamingJob):
 
     A message can only change the pairs whose response comes at most the maximum gap after it. So
     pairs are stored per dialogue and period of time, and a batch rebuilds just the periods it
-    reaches, from the stored messages. A long dialogue is neither held as state nor rebuilt whole.
+    reaches, from the stored messages. Those lie in folders by time and are sorted by period and dialogue,
+    so a very late message costs one more folder. A long dialogue is neither held as state nor rebuilt whole.
     """
 
     input_schema = schemas.UTTERANCES
@@ -43,31 +48,27 @@ class PairBuilder(StreamingJob):
 
     def transform(self, arriving: DataFrame) -> DataFrame:
         timed = with_epoch(clean_messages(arriving, self.rules.cleaning), self.rules.cleaning)
-        return timed.select("dialogue_id", "line_no", "timestamp_epoch", "message")
+        return self._by_period(timed.select("dialogue_id", "line_no", "timestamp_epoch", "message"))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self.append("messages", batch_id, batch)
-        arrived = self.appended("messages", _MESSAGES, [batch_id])
-        with cached(self._by_period(arrived).select(_PERIOD_KEY).distinct()) as reached:
-            first, last = reached.agg(F.min("period"), F.max("period")).first()
-            if first is None:
+        placed = batch.withColumns({"era": F.floor(F.col("period") / PERIODS_PER_FOLDER), "batch_id": F.lit(batch_id)})
+        with cached(placed) as arrived, scratch_scope(self.spark):
+            # The calendar bounds their number: a dozen for each year that the batch has messages of.
+            eras = [era for (era,) in arrived.select("era").distinct().collect()]
+            if not eras:
                 return
-            stored = self._by_period(self._messages_reaching(first, last, batch_id))
-            with cached(join_keys(stored, reached, _PERIOD_KEY, "left_semi")) as needed:
+            in_order = arrived.hint("rebalance", "era").sortWithinPartitions("era", "batch_id", "period", "dialogue_id")
+            writer = in_order.write.option("partitionOverwriteMode", "dynamic")
+            writer.parquet(self.path("messages"), mode="overwrite", partitionBy=["era", "batch_id"])
+            reader = self.spark.read.schema(_MESSAGES).option("recursiveFileLookup", True)
+            stored = reader.parquet(*[self.path("messages", f"era={era}") for era in eras])
+            reached = arrived.select(_PERIOD_KEY).distinct()
+            with cached(join_keys(narrow_scan(stored, arrived, "period"), reached, _PERIOD_KEY, "left_semi")) as needed:
                 self.pairs.replace(batch_id, reached, self._pair_up(needed))
 
     def read(self) -> DataFrame:
         return self.pairs.read().drop("period")
 
-    def _messages_reaching(self, first: int, last: int, batch_id: int) -> DataFrame:
-        """Note the periods that this batch spans, and scan only the batches that overlap them."""
-        storage.write_text(self.spark, self.path("spans", f"{batch_id}_{first}_{last}"), "")
-        spans = (map(int, name.split("_")) for name in storage.names_in(self.spark, self.path("spans")))
-        overlapping = [other for other, start, end in spans if start <= last and first <= end]
-        earliest = first * self.period_seconds - self.rules.max_gap_seconds
-        in_span = F.col("timestamp_epoch").between(earliest, (last + 1) * self.period_seconds)
-        return self.appended("messages", _MESSAGES, overlapping).where(in_span)
-
     def _period(self, epoch: Column) -> Column:
         return F.floor(epoch / self.period_seconds)
 
