@@ -43,5 +43,5 @@ RELEVANCE_KEYWORDS = (
     "open", "package", "panel", "partition", "path", "permission", "ping", "pip", "port",
     "properties", "python", "reboot", "repository", "restart", "right click", "rm", "root",
     "service", "settings", "socket", "ssh", "sudo", "systemctl", "tail", "tar", "terminal",
-    "uninstall", "unity", "update", "usr", "var", "version", "vim", "wget", "wifi",
+    "ubuntu", "uninstall", "unity", "update", "usr", "var", "version", "vim", "wget", "wifi",
 )
