@@ -3,6 +3,11 @@
 The input has one row per saved checkpoint: ``run_id``, ``checkpoint_step`` and ``state_json``.
 """
 
+import math
+import operator
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,24 +16,34 @@ from turnsmith.operators.ordered import first_rows
 
 SELECTED_STEP = 800
 
+MEASURES = ("loss", "eval_loss", "grad_norm")
+
 # Events are read as variants, so one odd value costs its field and not the whole history.
 STATE_SCHEMA = "struct<log_history: array<variant>>"
 
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# A variant cannot hold an event that repeats a key. Read field by field, its last value counts.
+_STATE_BY_FIELD = f"struct<log_history: array<struct<{', '.join(f'{key}: variant' for key in ('step', *MEASURES))}>>>"
 
 
-def parse_states(states: DataFrame) -> DataFrame:
-    """Each state's ``events``, an array of (pos, step, loss, eval_loss).
+def parse_states(states: DataFrame, allow_non_finite: bool = False) -> DataFrame:
+    """Each state's ``events``, an array of pos, step and the ``MEASURES``.
 
-    It is null unless the state is a complete JSON object whose ``log_history`` is an array.
+    It is null unless the state is a complete JSON object whose ``log_history`` is an array. A run that
+    diverges writes bare NaN, Infinity and -Infinity, which are no JSON unless ``allow_non_finite`` is set.
     """
     # Spark ignores text after the first JSON value; inside an array such text is an error.
     enclosed = F.concat(F.lit("["), "state_json", F.lit(",null]"))
-    values = F.from_json(enclosed, f"array<{STATE_SCHEMA}>", _STRICT_JSON)
-    history = F.when(F.array_size("_values") == 2, F.get("_values", 0)["log_history"])
-    parsed = with_columns_once(
-        states.withColumn("_values", values), {"events": F.transform(history, _event)}
-    )
+    dialect = {"allowSingleQuotes": "false", "allowNonNumericNumbers": str(allow_non_finite)}
+
+    def events(schema: str, field: Callable[[Column, str], Column]) -> Column:
+        def of_state(values: Column) -> Column:
+            history = F.when(F.array_size(values) == 2, F.get(values, 0)["log_history"])
+            return F.transform(history, lambda raw, position: _event(position, partial(field, raw)))
+
+        return F.transform(F.array(F.from_json(enclosed, f"array<{schema}>", dialect)), of_state)[0]
+
+    whole = events(STATE_SCHEMA, lambda raw, key: F.variant_get(raw, f"$.{key}", "variant"))
+    parsed = with_columns_once(states, {"events": F.coalesce(whole, events(_STATE_BY_FIELD, operator.getitem))})
     return parsed.select("run_id", "checkpoint_step", "events")
 
 
@@ -83,19 +98,39 @@ def loss_curves(histories: DataFrame, selected_step: int = SELECTED_STEP) -> Dat
     )
 
 
-def _event(raw: Column, position: Column) -> Column:
-    def number(key: str) -> Column:
-        # As JSON text a string keeps its quotes, so only a real number survives the cast.
-        return F.to_json(F.variant_get(raw, f"$.{key}", "variant")).try_cast("double")
+def divergence_report(histories: DataFrame) -> DataFrame:
+    """Per run: the events with a measure that is NaN or infinite, the first of them, and the best finite loss."""
+
+    def is_finite(value: Column) -> Column:
+        return F.abs(value) < math.inf
+
+    def is_bad(event: Column) -> Column:
+        return F.exists(F.array(*[event[name] for name in MEASURES]), lambda value: ~is_finite(value))
 
-    return F.struct(
-        position.alias("pos"),
-        number("step").try_cast("long").alias("step"),
-        number("loss").alias("loss"),
-        number("eval_loss").alias("eval_loss"),
+    described = histories.withColumns({
+        "n_events": F.array_size("events").cast("long"),
+        "_bad": F.filter("events", is_bad),
+        "events": F.filter("events", lambda event: is_finite(event["eval_loss"])),
+    })
+    return _with_landmarks(described, SELECTED_STEP).select(
+        "run_id",
+        "checkpoint_step",
+        "n_events",
+        F.array_size("_bad").cast("long").alias("n_non_finite"),
+        F.get("_bad", 0)["step"].alias("first_bad_step"),
+        F.col("_best.step").alias("best_step"),
+        F.col("_best.eval_loss").alias("best_loss"),
     )
 
 
+def _event(position: Column, field: Callable[[str], Column]) -> Column:
+    def number(key: str, kind: str) -> Column:
+        is_number = F.schema_of_variant(field(key)).rlike("^(BIGINT|DECIMAL|DOUBLE)")
+        return F.when(is_number, F.try_variant_get(field(key), "$", kind)).alias(key)
+
+    return F.struct(position.alias("pos"), number("step", "bigint"), *[number(key, "double") for key in MEASURES])
+
+
 def _with_landmarks(histories: DataFrame, selected_step: int) -> DataFrame:
     def by_loss(event: Column) -> Column:
         return F.struct(*[event[name].alias(name) for name in ("eval_loss", "pos", "step")])

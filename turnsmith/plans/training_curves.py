@@ -1,5 +1,6 @@
 """Loss curves and best checkpoints of any number of training runs."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,18 +24,22 @@ class TrainingCurves:
 
 
 def training_curve_report(
-    spark: SparkSession, runs_dir: str, output_dir: str, selected_step: int = SELECTED_STEP
+    spark: SparkSession,
+    runs_dir: str,
+    output_dir: str,
+    selected_step: int = SELECTED_STEP,
+    allow_non_finite: bool = False,
 ) -> TrainingCurves:
     """Report on each ``<run>/checkpoint-<step>/trainer_state.json`` below ``runs_dir``."""
-    return report_on_states(read_state_folders(spark, runs_dir), output_dir, selected_step)
+    return report_on_states(read_state_folders(spark, runs_dir), output_dir, selected_step, allow_non_finite)
 
 
 def report_on_states(
-    states: DataFrame, output_dir: str, selected_step: int = SELECTED_STEP
+    states: DataFrame, output_dir: str, selected_step: int = SELECTED_STEP, allow_non_finite: bool = False
 ) -> TrainingCurves:
     """Write the tables ``curves`` and ``runs``, and list the unreadable states in the reports."""
     curves_path, runs_path = (storage.join_path(output_dir, name) for name in ("curves", "runs"))
-    with cached(training_log.parse_states(states)) as parsed:
+    with cached(training_log.parse_states(states, allow_non_finite)) as parsed:
         n_unreadable = publish_rejects(training_log.unreadable_states(parsed), output_dir, "unreadable_states")
         histories = training_log.latest_histories(parsed)
         curves, runs = run_together(states.sparkSession, [
@@ -46,8 +51,20 @@ def report_on_states(
 
 def load_training_log(states: DataFrame, output_path: str) -> DataFrame:
     """Write the events of all runs as one table, and list the unreadable states in its reports."""
-    with cached(training_log.parse_states(states)) as parsed:
-        events = training_log.training_events(training_log.latest_histories(parsed))
-        written = write_table(events, output_path)
+    return _write_per_run(training_log.parse_states(states), training_log.training_events, output_path)
+
+
+def training_divergence_report(spark: SparkSession, runs_dir: str, output_path: str) -> DataFrame:
+    """Write where each run below ``runs_dir`` stopped being finite, and its best finite checkpoint.
+
+    States may hold NaN and Infinity. Those that are unreadable all the same are listed in the table's reports.
+    """
+    parsed = training_log.parse_states(read_state_folders(spark, runs_dir), allow_non_finite=True)
+    return _write_per_run(parsed, training_log.divergence_report, output_path)
+
+
+def _write_per_run(parsed: DataFrame, describe: Callable[[DataFrame], DataFrame], output_path: str) -> DataFrame:
+    with cached(parsed):
+        written = write_table(describe(training_log.latest_histories(parsed)), output_path)
         publish_rejects(training_log.unreadable_states(parsed), output_path, "unreadable_states")
     return written
