@@ -184,6 +184,8 @@ REPLY_MODELS = [
 
 TOKEN_VOCAB = list(enumerate(["ab", "aa", " a", "abab", "é", "lo", "llo", "xyz", "\n\n", " w", "aaaa"], start=260))
 
+TOKEN_TRANSITIONS = [(97, 98, 5), (260, 260, 2), (300, 97, 1)]
+
 TABLES = {
     "log_files": LOG_FILES,
     "utterances": UTTERANCES,
@@ -195,6 +197,7 @@ TABLES = {
     "probe_questions": PROBE_QUESTIONS,
     "reply_models": REPLY_MODELS,
     "token_vocab": TOKEN_VOCAB,
+    "token_transitions": TOKEN_TRANSITIONS,
 }
 
 

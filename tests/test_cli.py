@@ -34,12 +34,21 @@ def test_logs_become_exports(spark, work):
     assert spark.read.parquet(*map(str, (work / "compact").iterdir())).count() == 41 * 5
 
 
-def test_exports_become_a_trained_model(spark, work, awkward_dir):
+def test_exports_become_a_learning_curve(spark, work, awkward_dir):
     run(f"pack {work}/curated/exports {work}/packed --vocabulary {awkward_dir}/token_vocab.parquet")
-    run(f"tune {work}/packed/blocks {work}/runs/first --token-ids 300 --steps 20 --save-every 10")
-    run(f"curves {work}/runs {work}/curves --selected-step 10")
-    summary = spark.read.parquet(f"{work}/curves/runs").first()
-    assert summary.run_id == "first" and summary.best_loss < summary.selected_loss
+    run(f"bigram {work}/packed/blocks {work}/bigram --token-ids 300 --portions 2")
+    _, *points = (work / "bigram/_reports/learning_curve.csv").read_text().split()
+    first, middle, last = (float(point.split(",")[-1]) for point in points)
+    assert first > middle > last
+
+
+def test_reports_on_a_run_that_diverged(spark, tmp_path):
+    state = '{"log_history": [{"step": 10, "eval_loss": 2.5}, {"step": 20, "eval_loss": NaN}]}'
+    runs = write_tree(tmp_path / "runs", [("first/checkpoint-20/trainer_state.json", state)])
+    run(f"curves {runs} {tmp_path}/curves --selected-step 10 --non-finite")
+    assert spark.read.parquet(f"{tmp_path}/curves/runs").first() == ("first", 20, 2, 2, 10, 2.5, 2.5)
+    run(f"divergence {runs} {tmp_path}/divergence")
+    assert spark.read.parquet(f"{tmp_path}/divergence").first().first_bad_step == 20
 
 
 def test_exports_become_an_evaluation(spark, work, awkward_dir):
@@ -49,6 +58,8 @@ def test_exports_become_an_evaluation(spark, work, awkward_dir):
     run(f"generate {chats} {work}/answers --csv --temperature 0.1 {models}")
     run(f"score {chats} {work}/scored --csv --answers {work}/answers")
     assert "base,4,0,0,0," in (work / "scored/_reports/summary.csv").read_text()
+    run(f"select {chats} {work}/ranking --csv --answers {work}/answers")
+    assert spark.read.parquet(f"{work}/ranking").where("is_selected").first().n_shared == 4
     run(f"probe {awkward_dir}/probe_questions.parquet {work}/probes {models}")
     assert spark.read.parquet(f"{work}/probes").count() == 2 * 4
 
@@ -69,11 +80,14 @@ def test_a_query_by_name(spark, awkward_dir, tmp_path):
     assert spark.read.parquet(str(tmp_path)).columns == ["split", "n_pairs", "pct"]
 
 
-def test_loading_exports_and_learning_from_them(spark, work):
+def test_loading_exports_and_learning_from_them(spark, work, awkward_dir):
     run(f"load {work}/curated/exports {work}/texts")
     assert spark.read.parquet(f"{work}/texts").count() == 8 + 4 + 4
     run(f"learn {work}/curated/exports {work}/learned --csv")
     assert spark.read.parquet(f"{work}/learned/answers").count() == 4 + 4
+    tables = f"--model-table {awkward_dir}/reply_models.parquet --probes {awkward_dir}/probe_questions.parquet"
+    run(f"assess {work}/curated/exports {work}/assessed --csv --saved {work}/learned/model {tables}")
+    assert spark.read.parquet(f"{work}/assessed/probes").count() == 3 * 4
 
 
 def test_models_from_the_users_own_module(spark, awkward_dir, tmp_path, monkeypatch):

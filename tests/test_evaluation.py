@@ -13,12 +13,14 @@ from turnsmith import schemas
 from turnsmith.functions.chat import EOT
 from turnsmith.functions.wordlists import RELEVANCE_KEYWORDS
 from turnsmith.models.next_word import next_word_models
-from turnsmith.operators import examples
+from turnsmith.operators import examples, metrics
 from turnsmith.operators.inference import Decoding, generate_replies
 from turnsmith.plans import evaluation as jobs
 from turnsmith.queries import evaluation, sql
 from turnsmith.sources.tables import load_table
 
+SCORES = "model_name string, example_id bigint, rouge_l double, prediction_label int, reference_label int"
+
 Score = namedtuple("Score", "rouge_l predicted truth")
 
 
@@ -197,3 +199,37 @@ def test_a_model_must_answer_every_prompt(held_out):
     forgetful = {"m": lambda: lambda prompts, seeds, decoding: prompts[1:]}
     with pytest.raises(PythonException, match="replies to"):
         generate_replies(examples.usable_examples(held_out), forgetful).collect()
+
+
+def test_checkpoints_are_ranked_on_the_examples_that_all_answered(spark):
+    scored = [
+        ("base", 1, 0.9, 1, 1), ("base", 2, 0.9, 1, 0),
+        ("a", 1, 0.2, 0, 1), ("a", 2, 0.4, 0, 0), ("a", 3, 1.0, 1, 1),
+        ("b", 1, 0.3, 1, 1), ("b", 2, 0.3, 0, 0), ("b", 3, 0.0, 0, 1),
+        ("B", 1, 0.1, 0, 1), ("B", 2, 0.5, 0, 0),
+    ]
+    assert_same_rows(metrics.rank_checkpoints(frame(spark, scored, SCORES)), [
+        ("base", 2, 2, 0.9, 100.0, 0.5, 2 / 3, None, False),
+        ("b", 3, 2, 0.3, 50.0, 1.0, 1.0, 1, True),
+        ("B", 2, 2, 0.3, 0.0, 0.5, 0.0, 2, False),
+        ("a", 3, 2, 0.3, 0.0, 0.5, 0.0, 3, False),
+    ])
+
+
+def test_checkpoints_without_a_shared_example_get_no_place(spark):
+    ranked = metrics.rank_checkpoints(frame(spark, [("a", 1, 0.5, 1, 1), ("b", 2, 0.5, 1, 1)], SCORES))
+    assert_same_rows(ranked, [(name, 1, 0, None, None, None, None, None, False) for name in "ab"])
+
+
+def test_the_chats_are_read_once_however_many_models_answer(spark, sample_dir, tmp_path):
+    chats = load_table(spark, sample_dir, "chat_examples")
+    readings = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            readings.add(batch.num_rows)
+            yield batch
+
+    models = dict.fromkeys("abc", lambda: lambda prompts, seeds, decoding: ["reboot"] * len(prompts))
+    jobs.evaluate_checkpoints(chats.mapInArrow(counted, chats.schema), models, str(tmp_path))
+    assert readings.value == chats.count()

@@ -13,10 +13,11 @@ from tests.awkward_tables import TRAINER_STATES
 from tests.helpers import assert_same_rows, frame, rendered, sql_rows, write_tree
 from turnsmith import schemas
 from turnsmith.functions import chat
-from turnsmith.models.token_bigram import MODEL_SCHEMA, Schedule
-from turnsmith.plans.train_models import fine_tune, learn_reply_model
-from turnsmith.plans.training_curves import training_curve_report
-from turnsmith.queries import sql, training
+from turnsmith.models.extractive import ExtractiveModel, ReplyStyle
+from turnsmith.operators.training_log import parse_states
+from turnsmith.plans.train_models import bigram_learning_curve, learn_reply_model
+from turnsmith.plans.training_curves import training_curve_report, training_divergence_report
+from turnsmith.queries import evaluation, sql, training
 from turnsmith.sources.tables import load_table
 
 
@@ -30,6 +31,31 @@ def test_curves_from_checkpoint_folders(spark, awkward_dir, tmp_path):
     assert report.n_unreadable == 6
 
 
+def test_runs_that_diverge(spark, tmp_path):
+    histories = {
+        "a/checkpoint-1": '{"step": 1, "loss": 2.0}',
+        "a/checkpoint-5": '{"step": 1, "eval_loss": 1.5, "loss": "NaN"}, {"step": 2, "grad_norm": Infinity},'
+        '{"step": 3, "eval_loss": -Infinity}, {"step": 4, "eval_loss": 1.5}, {"step": 5, "eval_loss": NaN}',
+        "b/checkpoint-1": '{"step": 1, "loss": 1, "learning_rate": NaN}',
+        "b/checkpoint-2": '{"step": 1, "loss": NaN}, {"step',
+        "c/checkpoint-1": '{"step": 9, "loss": -Infinity, "eval_loss": NaN}',
+    }
+    files = [(f"{folder}/trainer_state.json", f'{{"log_history": [{events}]}}') for folder, events in histories.items()]
+    runs_dir = write_tree(tmp_path / "runs", files)
+    assert_same_rows(
+        training_divergence_report(spark, runs_dir, str(tmp_path / "out")),
+        [("a", 5, 5, 3, 2, 1, 1.5), ("b", 1, 1, 0, None, None, None), ("c", 1, 1, 1, 9, None, None)],
+    )
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/out/_reports/unreadable_states"), [("b", 2)])
+    assert training_curve_report(spark, runs_dir, str(tmp_path / "strict")).n_unreadable == 4
+
+
+def test_a_repeated_key_and_a_huge_step(spark):
+    state = '{"log_history": [{"step": 9007199254740993, "epoch": 1, "epoch": 2, "loss": 0.5}]}'
+    (parsed,) = parse_states(frame(spark, [(1, 1, state, None)], schemas.TRAINER_STATES)).collect()
+    assert [(event.step, event.loss) for event in parsed.events] == [(2**53 + 1, 0.5)]
+
+
 def test_learned_replies_beat_mismatched_ones_on_held_out_chats(spark, data_root):
     answers = sorted(training.learn_reply_model(spark, str(data_root / "sf0.1")).collect())
     matched = [plain.rouge_l(row.reference_answer, row.prediction)[-1] for row in answers]
@@ -52,12 +78,45 @@ def test_nothing_is_learned_from_test_replies(spark, sample_dir, tmp_path):
     other_ending = F.concat(chat.generation_prompt(chat.before_last_reply(text)), F.lit("quite another reply"))
     changed = chats.withColumn("full_text", F.when(F.col("split") == "test", other_ending).otherwise(text))
 
-    def predictions(rows, name):
+    def learn(rows, name):
         learned = learn_reply_model(rows, str(tmp_path / name))
         assert [row.split for row in learned.reports["scores"]] == ["test", "val"]
-        return dict(learned.answers.select("example_id", "prediction").collect())
+        choices = learned.reports["styles"], ExtractiveModel.load(spark, learned.model_dir).style
+        return choices, dict(learned.answers.select("example_id", "prediction").collect())
+
+    first, second = learn(chats, "first"), learn(changed.repartition(3), "second")
+    assert first[0] == second[0]
+    assert first[1].items() <= second[1].items()
+
+
+@pytest.mark.parametrize(("val_reply", "longest"), [("red green blue", 3), ("red or none", 1)])
+def test_val_chats_choose_the_style_and_short_train_replies_count(spark, tmp_path, val_reply, longest):
+    chats = [(n, "train", rendered("red green blue", "red green blue" if n % 4 else "red")) for n in range(40)]
+    chats.append((40, "val", rendered("red green blue", val_reply)))
+    styles = [ReplyStyle(2), ReplyStyle(1), ReplyStyle(3)]
+    learned = learn_reply_model(frame(spark, chats, schemas.CHAT_EXAMPLES), str(tmp_path), styles)
+    model = ExtractiveModel.load(spark, learned.model_dir)
+    assert (model.style.longest_reply, model.reply_words) == (longest, 2.5)
+
 
-    assert predictions(chats, "first").items() <= predictions(changed.repartition(3), "second").items()
+def test_the_reloaded_model_is_evaluated_beside_the_base_model(spark, awkward_dir):
+    rows = evaluation.evaluate_learned_model(spark, awkward_dir).collect()
+
+    def answers(model, kind):
+        return [(row.item_id, row.prediction) for row in rows if row[:2] == (model, kind)]
+
+    def of_base(query, *columns):
+        return query(spark, awkward_dir).where("model_name = 'base'").select(*columns)
+
+    learned = training.learn_reply_model(spark, awkward_dir).collect()
+    assert_same_rows(answers("learned", "test"), [(row.example_id, row.prediction) for row in learned])
+    assert_same_rows(answers("base", "test"), of_base(evaluation.generate_replies, "example_id", "prediction"))
+    assert_same_rows(answers("base", "probe"), of_base(evaluation.probe_report, "probe_id", "prediction"))
+    assert sorted(key for key, reply in answers("learned", "probe") if reply.strip()) == [1, 2, 3, 4]
+    assert all((row.rouge_l is None) == (row.kind == "probe") for row in rows)
+    base, own = sorted({(row.model_name, *row[-6:]) for row in rows})
+    assert_same_rows([base], of_base(evaluation.evaluate_checkpoints, "*").drop("n_scored", "n_skipped"))
+    assert own[1] == pytest.approx(fmean(row.rouge_l for row in learned))
 
 
 def test_the_model_learns_to_name_the_subject(spark, tmp_path):
@@ -69,7 +128,7 @@ def test_the_model_learns_to_name_the_subject(spark, tmp_path):
     assert_same_rows(answers.select("example_id", "prediction"), [(n, f"pkg{n}") for n in range(5)])
 
 
-def test_fine_tuning_matches_training_token_by_token(spark, tmp_path):
+def test_the_learning_curve_matches_counting_token_by_token(spark, tmp_path):
     rng = random.Random(11)
     train, val = ([rng.choice([0, 0, 0, 1, 2, 3]) for _ in range(n)] for n in (203, 40))
     blocks = [
@@ -77,11 +136,10 @@ def test_fine_tuning_matches_training_token_by_token(spark, tmp_path):
         for split, tokens in (("train", train), ("val", val))
         for start in range(0, len(tokens), 16)
     ]
-    pretrained = frame(spark, [(4, 4, 9), (0, 3, 5)], MODEL_SCHEMA)
-    schedule = Schedule(steps=40, save_every=10, discount=0.5)
-    run = fine_tune(frame(spark, blocks, schemas.TRAINING_BLOCKS), str(tmp_path / "run"), 5, pretrained, schedule)
+    prior = frame(spark, [(4, 4, 9), (0, 3, 5)], schemas.TOKEN_TRANSITIONS)
+    curve = bigram_learning_curve(frame(spark, blocks, schemas.TRAINING_BLOCKS), str(tmp_path), 5, prior, 4, 0.5)
 
-    model, models, expected = Counter({(4, 4): 9, (0, 3): 5}), {}, []
+    model, expected = Counter({(4, 4): 9, (0, 3): 5}), []
 
     def transitions(tokens, wanted=lambda i: True):
         return [(tokens[i], tokens[i + 1]) for i in range(len(tokens) - 1) if i % 16 < 15 and wanted(i)]
@@ -92,36 +150,14 @@ def test_fine_tuning_matches_training_token_by_token(spark, tmp_path):
         own = max(model[token, next_token] - 0.5, 0)
         return (own + 0.5 * len(seen) * fallback) / sum(seen) if seen else fallback
 
-    def loss(pairs):
-        return fmean(-math.log(chance(*pair)) for pair in pairs) if pairs else None
-
-    for step in range(0, 41, 10):
-        lesson = transitions(train, lambda i: (i * 4 // len(train) + 1) * 10 == step)
-        before = loss(lesson)
-        model.update(lesson)
-        models[step] = [(*pair, n) for pair, n in model.items()]
-        expected.append((step, model.total(), before, loss(transitions(val))))
-    best = min(expected, key=lambda row: row[3])
-    assert_same_rows(run.history, [(*row, row == best) for row in expected])
-    assert_same_rows(run.best_model, models[best[0]])
-    reported = training_curve_report(spark, str(tmp_path / "run"), str(tmp_path / "curves")).runs
-    assert_same_rows(reported.select("checkpoint_step", "best_step", "best_loss"), [(40, best[0], best[3])])
-
-
-def test_fine_tuning_lowers_the_held_out_loss(spark, sample_dir):
-    history = training.fine_tune_chat_model(spark, sample_dir).collect()
-    (best,) = [row for row in history if row.is_best]
-    assert [row.step for row in history] == list(range(0, 1001, 100))
-    assert history[0].eval_loss == pytest.approx(math.log(2048))
-    assert best.eval_loss == min(row.eval_loss for row in history) < history[0].eval_loss / 2
-
-
-def test_checkpoints_of_two_schedules_are_not_mixed(spark, tmp_path):
-    (tmp_path / "checkpoint-1000").mkdir()
-    with pytest.raises(FileExistsError, match="another schedule"):
-        fine_tune(frame(spark, [], schemas.TRAINING_BLOCKS), str(tmp_path), 5, schedule=Schedule(steps=200))
+    for portion in range(5):
+        model.update(transitions(train, lambda i: i * 4 // len(train) + 1 == portion))
+        expected.append((25.0 * portion, model.total(), fmean(-math.log(chance(*pair)) for pair in transitions(val))))
+    assert_same_rows(curve.losses, expected)
+    assert_same_rows(curve.model, [(*pair, n) for pair, n in model.items()])
 
 
-def test_saves_must_divide_the_steps():
-    with pytest.raises(ValueError):
-        Schedule(steps=1000, save_every=300)
+def test_more_data_lowers_the_held_out_loss_of_the_stored_model(spark, sample_dir):
+    curve = training.bigram_learning_curve(spark, sample_dir).collect()
+    assert [row.train_pct for row in curve] == list(range(0, 101, 10))
+    assert curve[-1].held_out_loss < curve[1].held_out_loss < curve[0].held_out_loss < math.log(2048)

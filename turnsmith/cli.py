@@ -14,7 +14,7 @@ from turnsmith import schemas, storage
 from turnsmith.functions.numbers import DEFAULT_SEED
 from turnsmith.models.byte_pair import byte_pair_tokenizer
 from turnsmith.models.next_word import next_word_models
-from turnsmith.models.token_bigram import MODEL_SCHEMA, Schedule
+from turnsmith.models.token_bigram import PORTIONS
 from turnsmith.operators import examples, exports, inference, metrics, packing, scoring, training_log
 from turnsmith.operators.assembly import TURN_ORDERS, AssemblyRules
 from turnsmith.operators.inference import Decoding, ReplyModel, Tokenizer
@@ -62,7 +62,8 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def _convert(spark: SparkSession, args: Namespace) -> bool:
     """Convert a tree of tab-separated chat logs into a table of utterances."""
-    return convert_logs.convert_log_tree(spark, args.input, args.output).verified
+    inventory = read_checked_table(spark, args.inventory, "file_path string") if args.inventory else None
+    return convert_logs.convert_log_tree(spark, args.input, args.output, inventory).verified
 
 
 def _merge(spark: SparkSession, args: Namespace) -> None:
@@ -109,15 +110,14 @@ def _pack(spark: SparkSession, args: Namespace) -> None:
     training_data.build_training_blocks(spark, args.input, args.output, tokenizer, args.block_tokens, limits)
 
 
-def _tune(spark: SparkSession, args: Namespace) -> None:
-    """Fine-tune a token bigram model on training blocks, with validation and checkpoints."""
+def _bigram(spark: SparkSession, args: Namespace) -> None:
+    """Show how a token bigram model's validation loss falls with the amount of training data."""
     blocks = read_checked_table(spark, args.input, schemas.TRAINING_BLOCKS)
-    pretrained = None
-    if args.pretrained:
-        storage.require_apart(spark, args.pretrained, args.output)
-        pretrained = read_checked_table(spark, args.pretrained, MODEL_SCHEMA)
-    schedule = Schedule(args.steps, args.save_every)
-    train_models.fine_tune(blocks, args.output, args.token_ids, pretrained, schedule)
+    prior = None
+    if args.prior:
+        storage.require_apart(spark, args.prior, args.output)
+        prior = read_checked_table(spark, args.prior, schemas.TOKEN_TRANSITIONS)
+    train_models.bigram_learning_curve(blocks, args.output, args.token_ids, prior, args.portions)
 
 
 def _learn(spark: SparkSession, args: Namespace) -> None:
@@ -125,9 +125,23 @@ def _learn(spark: SparkSession, args: Namespace) -> None:
     train_models.learn_reply_model(_chats(spark, args.input, args.csv), args.output)
 
 
+def _assess(spark: SparkSession, args: Namespace) -> None:
+    """Evaluate a saved reply model beside other models, on the test chats and the probe questions."""
+    storage.require_apart(spark, args.saved, args.output)
+    chats, probes = _held_out(spark, args), read_checked_table(spark, args.probes, schemas.PROBE_QUESTIONS)
+    evaluation.evaluate_saved_model(
+        args.saved, chats, probes, _models(spark, args), args.output, _decoding(args), args.baseline
+    )
+
+
 def _curves(spark: SparkSession, args: Namespace) -> None:
     """Turn the trainer states of training runs into loss curves and best checkpoints."""
-    training_curves.training_curve_report(spark, args.input, args.output, args.selected_step)
+    training_curves.training_curve_report(spark, args.input, args.output, args.selected_step, args.non_finite)
+
+
+def _divergence(spark: SparkSession, args: Namespace) -> None:
+    """Show where each training run stopped being finite, and its best checkpoint with a finite loss."""
+    training_curves.training_divergence_report(spark, args.input, args.output)
 
 
 def _generate(spark: SparkSession, args: Namespace) -> None:
@@ -147,6 +161,13 @@ def _score(spark: SparkSession, args: Namespace) -> None:
     evaluation.evaluate_stored_answers(_held_out(spark, args), answers, args.output, baseline=args.baseline)
 
 
+def _select(spark: SparkSession, args: Namespace) -> None:
+    """Rank checkpoints by their stored answers to the same test chats."""
+    answers = read_checked_table(spark, args.answers, schemas.MODEL_ANSWERS)
+    ranking = evaluation.select_checkpoint(_held_out(spark, args), answers, baseline=args.baseline)
+    write_table(ranking, args.output).orderBy(F.asc_nulls_last("place")).show()
+
+
 def _probe(spark: SparkSession, args: Namespace) -> None:
     """Ask models a table of questions and store each answer beside the expected one."""
     probes = read_checked_table(spark, args.input, schemas.PROBE_QUESTIONS)
@@ -169,8 +190,7 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
     """Keep a table current as files arrive in a folder."""
     if (args.job == "evaluate") != bool(args.chats):
         raise ValueError("--chats goes with --job evaluate, and only with that")
-    job = _STREAMS[args.job](spark, args)
-    job.start(job.watch(args.input, args.files_per_batch), args.every).awaitTermination()
+    _STREAMS[args.job](spark, args).follow(args.input, args.files_per_batch, args.every)
 
 
 def _query(spark: SparkSession, args: Namespace) -> None:
@@ -197,14 +217,15 @@ def _parser() -> ArgumentParser:
         own.set_defaults(run=run)
         return own.add_argument
 
-    command(_convert, "LOG_DIR UTTERANCES")
+    option = command(_convert, "LOG_DIR UTTERANCES")
+    option("--inventory", help="table of the logs' relative paths in file_path, instead of listing them")
     option = command(_merge, "LOG_DIR CHANGES_DIR")
     option("--utterances", required=True, help="the converted table, which is only read")
     option = command(_prepare, "UTTERANCES SPLITS_DIR", _pair_options, _seed_option)
     option("--changes", help="folder of changes that merge recorded")
     command(_append, "UTTERANCES SPLITS_DIR", _pair_options, _seed_option)
     option = command(_compact, "SPLITS_DIR OUTPUT_DIR")
-    option("--files", type=int, default=1, help="files per split")
+    option("--files", type=int, help="files per split; else one for every four million rows")
     command(_curate, "SPLITS_DIR OUTPUT_DIR", _curation_options, _seed_option)
     option = command(_run, "LOG_DIR OUTPUT_DIR", _pair_options, _curation_options, _seed_option)
     option("--packed", action="store_true", help="the logs are a Parquet table of paths and bytes")
@@ -212,18 +233,24 @@ def _parser() -> ArgumentParser:
     option = command(_pack, "EXPORTS_DIR OUTPUT_DIR", _tokenizer_options)
     option("--block-tokens", type=int, default=packing.BLOCK_TOKENS, help="tokens per block")
     option("--first", type=int, nargs=2, metavar="N", help="only so many train and val records")
-    option = command(_tune, "BLOCKS OUTPUT_DIR")
+    option = command(_bigram, "BLOCKS OUTPUT_DIR")
     option("--token-ids", type=int, required=True, help="size of the tokenizer's vocabulary")
-    option("--pretrained", help="model to start from, such as an earlier run's best")
-    option("--steps", type=int, default=Schedule.steps, help="steps in the pass over the blocks")
-    option("--save-every", type=int, default=Schedule.save_every, help="steps between checkpoints")
+    option("--prior", help="transition counts to start from, such as an earlier run's model")
+    option("--portions", type=int, default=PORTIONS, help="equal parts in which the training data is added")
     command(_learn, "CHATS OUTPUT_DIR", _csv_option)
+    option = command(_assess, "CHATS OUTPUT_DIR", _example_options, _model_options, _baseline_option)
+    option("--saved", required=True, help="the folder model that learn wrote")
+    option("--probes", required=True, help="table of questions")
     option = command(_curves, "RUNS_DIR OUTPUT_DIR")
     option("--selected-step", type=int, default=training_log.SELECTED_STEP, help="checkpoint to mark")
+    option("--non-finite", action="store_true", help="accept states that hold NaN or Infinity")
+    command(_divergence, "RUNS_DIR REPORT")
     command(_generate, "CHATS ANSWERS", _example_options, _model_options)
     command(_evaluate, "CHATS OUTPUT_DIR", _example_options, _model_options, _baseline_option)
     option = command(_score, "CHATS OUTPUT_DIR", _example_options, _baseline_option)
     option("--answers", required=True, help="table of answers, as generate writes it")
+    option = command(_select, "CHATS RANKING", _example_options, _baseline_option)
+    option("--answers", required=True, help="table of answers, as generate writes it")
     command(_probe, "QUESTIONS ANSWERS", _model_options)
     option = command(_query, "DATA_DIR RESULT")
     option("--name", choices=catalog(), metavar="NAME", required=True, help="one of %(choices)s")
@@ -256,7 +283,7 @@ def _pair_options(parser: ArgumentParser) -> None:
     option("--speaker-change", action="store_true", help="drop speakers who answer themselves")
     option("--weights", type=float, nargs=3, default=PairSettings.weights, help="of train, val and test")
     option("--whole-dialogues", action="store_true", help="keep each dialogue in one split")
-    option("--files", type=int, default=FileLayout.files, help="files per split")
+    option("--files", type=int, help="files per split; else eight, or one for every four million rows")
     option("--compression", default=FileLayout.compression, help="Parquet codec")
 
 

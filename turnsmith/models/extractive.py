@@ -7,9 +7,11 @@ the floor that a fine-tuned model has to beat.
 """
 
 import json
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import accumulate
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -24,10 +26,6 @@ from turnsmith.session import run_together
 from turnsmith.sources.tables import read_table, write_table
 
 FALLBACK_REPLY = "What exactly is the problem?"
-LONGEST_REPLY = 6
-
-GENERIC_WEIGHT = 0.5
-"""A word's chance of being in any reply counts half, which favours specific replies over bland."""
 
 _TABLES = {
     "lexicon": "term string, rarity int, reply_share double",
@@ -41,15 +39,24 @@ _MOST_MENTIONS = 4
 _SMOOTHING = 20
 
 
+class ReplyStyle(NamedTuple):
+    """What counting cannot learn, and held-out chats have to choose."""
+
+    longest_reply: int = 8
+    generic_weight: float = 1.0
+    """How much a word's chance of being in any reply counts. Less favours specific replies over bland."""
+
+
 @dataclass(frozen=True)
 class ExtractiveModel:
-    """The learned tables, and the mean length of a reply in words."""
+    """The learned tables, the mean length of a reply in words, and the style to reply in."""
 
     lexicon: DataFrame
     """The common terms, with their rarity and the share of replies that hold them."""
     lifts: DataFrame
     """How much likelier than usual a term is in the reply, given how the chat has used it."""
     reply_words: float
+    style: ReplyStyle = ReplyStyle()
 
     @classmethod
     def fit(cls, examples: DataFrame) -> "ExtractiveModel":
@@ -74,7 +81,7 @@ class ExtractiveModel:
         # The last digits of a sum depend on its order, and must not decide between equal replies.
         lift = F.round(surplus / (F.sum("n") + _SMOOTHING), 9)
         lifts = _with_lexicon(uses, lexicon).groupBy(_TRAITS).agg(lift.alias("lift"))
-        return cls(lexicon, lifts, reply_words or float(LONGEST_REPLY))
+        return cls(lexicon, materialize(lifts, "lifts"), reply_words or 0.0)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "ExtractiveModel":
@@ -84,42 +91,49 @@ class ExtractiveModel:
             for name, schema in _TABLES.items()
         }
         settings = json.loads(storage.read_text(spark, storage.join_path(folder, "settings.json")))
-        return cls(**tables, **settings)
+        return cls(**tables, reply_words=settings.pop("reply_words"), style=ReplyStyle(**settings))
 
     def save(self, folder: str) -> None:
         """Write the model into ``folder``, replacing an earlier one."""
         spark = self.lexicon.sparkSession
         paths = {name: storage.join_path(folder, name) for name in _TABLES}
         run_together(spark, [partial(write_table, getattr(self, n), p) for n, p in paths.items()])
-        settings = json.dumps({"reply_words": self.reply_words})
+        settings = json.dumps({"reply_words": self.reply_words, **self.style._asdict()})
         storage.write_text(spark, storage.join_path(folder, "settings.json"), settings)
 
     def answer(self, examples: DataFrame) -> DataFrame:
         """Add a ``prediction`` to each example, from its ``context`` alone."""
+        return self.answer_in_styles(examples, [self.style]).drop("style_no")
+
+    def answer_in_styles(self, examples: DataFrame, styles: Sequence[ReplyStyle]) -> DataFrame:
+        """Each example once per style, with the style's index ``style_no`` and its ``prediction``."""
         prompts = examples.select("example_id", "context", F.array().alias("_said"))
         known = _with_lexicon(_occurrences(prompts), self.lexicon)
-        chance = GENERIC_WEIGHT * F.col("reply_share") + F.coalesce("lift", F.lit(0.0))
         # There is one lift per combination of traits: 48 rows at most.
-        valued = known.join(F.broadcast(self.lifts), _TRAITS, "left").withColumn(
-            "chance", F.when(F.col("term") != "", chance).otherwise(0.0)
-        )
-
-        in_message = Window.partitionBy("example_id", "message_no").orderBy("word_no")
-        ahead = range(LONGEST_REPLY)
-        looking = valued.withColumns({
-            "phrase": F.array(*[F.lead("word", k).over(in_message) for k in ahead]),
-            **{f"chance_{k}": F.lead("chance", k).over(in_message) for k in ahead},
+        valued = known.join(F.broadcast(self.lifts), _TRAITS, "left").withColumns({
+            name: F.when(F.col("term") != "", F.coalesce(name, F.lit(0.0))).otherwise(0.0)
+            for name in ("reply_share", "lift")
         })
-        expected_hits = accumulate(F.col(f"chance_{k}") for k in ahead)
-        best_run = F.greatest(*[
-            F.struct((hits / (n + self.reply_words)).alias("overlap"), F.lit(n).alias("n_words"))
+
+        longest, generic_weight = (F.lit(list(values))[F.col("style_no")] for values in zip(*styles))
+        each_style = F.explode(F.sequence(F.lit(0), F.lit(len(styles) - 1)))
+        reach = max(style.longest_reply for style in styles)
+        onward = Window.partitionBy("example_id", "message_no").orderBy("word_no").rowsBetween(0, reach - 1)
+        looking = valued.withColumn("phrase", F.collect_list(F.struct("word", "reply_share", "lift")).over(onward))
+        ahead = [F.get("phrase", k) for k in range(reach)]
+        expected_hits = accumulate(generic_weight * word["reply_share"] + word["lift"] for word in ahead)
+        best_run = F.array_max(F.array(*[
+            F.struct(F.when(longest >= n, hits / (n + self.reply_words)).alias("overlap"), F.lit(n).alias("n_words"))
             for n, hits in enumerate(expected_hits, start=1)
-        ])
-        runs = looking.select("example_id", "message_no", "word_no", "phrase", best_run.alias("run"))
-        chosen = first_rows(runs, ["example_id"], [F.desc("run"), "message_no", "word_no"], 1, "_rank")
-        reply = F.array_join(F.slice("phrase", 1, F.col("run.n_words")), " ")
-        replies = chosen.select("example_id", reply.alias("prediction"))
-        return examples.join(replies, "example_id", "left").fillna(FALLBACK_REPLY, ["prediction"])
+        ]))
+        runs = looking.withColumn("style_no", each_style).select(
+            "example_id", "style_no", "message_no", "word_no", "phrase.word", best_run.alias("run")
+        )
+        key = ["example_id", "style_no"]
+        chosen = first_rows(runs, key, [F.desc("run"), "message_no", "word_no"], 1, "_rank")
+        replies = chosen.select(*key, F.array_join(F.slice("word", 1, F.col("run.n_words")), " ").alias("prediction"))
+        asked = examples.withColumn("style_no", each_style)
+        return asked.join(replies, key, "left").fillna(FALLBACK_REPLY, ["prediction"])
 
 
 def _term(word: Column) -> Column:
@@ -129,7 +143,9 @@ def _term(word: Column) -> Column:
 
 def _occurrences(examples: DataFrame) -> DataFrame:
     """Each word of each context, with how that chat uses its term and whether it is in ``_said``."""
-    messages = F.array_distinct(F.transform(chat.message_bodies(F.col("context")), strip))
+    context = F.col("context")
+    bodies = F.when(context.rlike(chat.MARKER_PATTERN), chat.message_bodies(context)).otherwise(F.array(context))
+    messages = F.array_distinct(F.transform(bodies, strip))
     same_term = Window.partitionBy("example_id", "term").orderBy("message_no", "word_no")
     all_uses = same_term.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     # Whole chats are shuffled once, before they turn into words; every window below reuses that.

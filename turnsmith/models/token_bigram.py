@@ -1,114 +1,78 @@
-"""A next-token language model that is trained by counting, so Spark can train it on any corpus.
+"""A next-token language model that is fitted by counting, so Spark can fit it to any corpus.
 
-The model is a table of (token, next_token, n). Fine-tuning adds the transitions of new training
-blocks to those of a pretrained table, which is maximum a posteriori adaptation (Bacchiani and
-Roark, 2003). Counts add up, so one pass over the blocks yields every checkpoint of a run.
+The model is a table of (token, next_token, n). Adding the transitions of training blocks to those of
+an earlier table is maximum a posteriori adaptation (Bacchiani and Roark, 2003). Counts add up, so one
+pass over the blocks yields the models of ever larger portions of them.
 """
 
-from dataclasses import dataclass
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from turnsmith.functions.numbers import total, whole_quotient
 from turnsmith.schemas import TRAIN, VAL
 
-MODEL_SCHEMA = "token bigint, next_token bigint, n bigint"
-
-
-@dataclass(frozen=True)
-class Schedule:
-    """One pass over the training blocks, in ``steps`` steps of equally many tokens."""
+PORTIONS = 10
 
-    steps: int = 1000
-    save_every: int = 100
-    discount: float = 0.75
-    """How much of each seen transition's count is set aside for the unseen ones."""
+DISCOUNT = 0.75
+"""How much of each seen transition's count is set aside for the unseen ones."""
 
-    def __post_init__(self) -> None:
-        if min(self.steps, self.save_every) <= 0 or self.steps % self.save_every:
-            raise ValueError(f"The steps must be a whole number of intervals between saves: {self}")
-        if not 0 < self.discount <= 1:
-            raise ValueError(f"The discount must be above 0 and at most 1: {self}")
 
+def cumulative_counts(blocks: DataFrame, portions: int = PORTIONS, prior: DataFrame | None = None) -> DataFrame:
+    """Cut the training tokens into equal portions, and count each transition for every ``n_portions``.
 
-def checkpoint_counts(
-    blocks: DataFrame, schedule: Schedule = Schedule(), pretrained: DataFrame | None = None
-) -> DataFrame:
-    """Per saved ``step`` and transition, how often it occurs in three sets of tokens.
-
-    ``n`` is the model at that step, ``upcoming`` the training tokens up to the next save and
-    ``held_out`` the validation blocks. Step 0 is the pretrained model, or a uniform one.
+    ``n`` is its count in ``prior`` and the first so many portions, ``held_out`` that in the validation blocks.
     """
+    if portions < 1:
+        raise ValueError(f"There must be at least one portion, got {portions}")
     is_training = F.col("split") == TRAIN
     n_tokens, block_tokens = blocks.where(is_training).agg(F.sum("n_tokens"), F.max("n_tokens")).first()
     position = F.col("block_no") * (block_tokens or 0) + F.col("_offset")
-    interval = whole_quotient(position * (schedule.steps // schedule.save_every), n_tokens or 1)
     following = F.slice("token_ids", 2, F.col("n_tokens"))
     transitions = (
         blocks.where(F.col("split").isin(TRAIN, VAL))
         .select("*", F.posexplode(following).alias("_offset", "next_token"))
         .groupBy(
-            F.when(is_training, (interval + 1) * schedule.save_every).alias("learned_at"),
+            F.when(is_training, whole_quotient(position * portions, n_tokens or 1) + 1).alias("portion"),
             F.get("token_ids", F.col("_offset")).alias("token"),
             "next_token",
         )
         .agg(F.count("*").alias("n"))
     )
-    if pretrained is not None:
-        transitions = transitions.unionByName(pretrained.withColumn("learned_at", F.lit(0)))
+    if prior is not None:
+        transitions = transitions.unionByName(prior.withColumn("portion", F.lit(0)))
 
     def occurrences(condition: Column) -> Column:
         return total(F.when(condition, F.col("n")))
 
-    saved_steps = F.sequence(F.lit(0), F.lit(schedule.steps), F.lit(schedule.save_every))
-    learned_at, step = F.col("learned_at"), F.col("step")
     return (
-        transitions.withColumn("step", F.explode(saved_steps.cast("array<bigint>")))
-        .groupBy("step", "token", "next_token")
+        transitions.withColumn("n_portions", F.explode(F.sequence(F.lit(0), F.lit(portions))))
+        .groupBy("n_portions", "token", "next_token")
         .agg(
-            occurrences(learned_at <= step).alias("n"),
-            occurrences(learned_at == step + schedule.save_every).alias("upcoming"),
-            occurrences(learned_at.isNull()).alias("held_out"),
+            occurrences(F.col("portion") <= F.col("n_portions")).alias("n"),
+            occurrences(F.col("portion").isNull()).alias("held_out"),
         )
     )
 
 
-def checkpoint_losses(counts: DataFrame, n_token_ids: int, schedule: Schedule = Schedule()) -> DataFrame:
-    """Per saved step: the mean cross-entropy in nats, from ``checkpoint_counts``.
+def held_out_losses(counts: DataFrame, n_token_ids: int, discount: float = DISCOUNT) -> DataFrame:
+    """For each model of ``cumulative_counts``: its transitions, and its mean validation cross-entropy in nats.
 
-    ``eval_loss`` is on the validation blocks. ``loss`` is on the training tokens since the previous
-    save, as the model saw them before it learned them. Chances are smoothed after Kneser and Ney
-    (1995). No window here holds more rows than there are token ids.
+    Chances are smoothed after Kneser and Ney (1995). No window holds more rows than there are token ids.
     """
+    if not 0 < discount <= 1:
+        raise ValueError(f"The discount must be above 0 and at most 1, got {discount}")
     is_seen = (F.col("n") > 0).cast("int")
-    same_token, same_next = Window.partitionBy("step", "token"), Window.partitionBy("step", "next_token")
-    # One row per checkpoint, and so safe to broadcast.
-    kinds_per_step = counts.groupBy("step").agg(F.sum(is_seen).alias("_kinds"))
+    same_token, same_next = (Window.partitionBy("n_portions", name) for name in ("token", "next_token"))
+    # One row per model, and so safe to broadcast.
+    kinds = counts.groupBy("n_portions").agg(F.sum(is_seen).alias("_kinds"))
     fallback = (F.sum(is_seen).over(same_next) + 1) / (F.col("_kinds") + n_token_ids)
-    shared_out = (F.sum(is_seen).over(same_token) * F.col("_fallback") - is_seen) * schedule.discount
+    shared_out = (F.sum(is_seen).over(same_token) * F.col("_fallback") - is_seen) * discount
     chance = F.coalesce(F.try_divide(F.col("n") + shared_out, F.sum("n").over(same_token)), "_fallback")
-
-    surprised = (
-        counts.join(F.broadcast(kinds_per_step), "step")
+    loss = F.try_divide(F.sum(F.col("held_out") * F.col("_surprise")), F.sum("held_out"))
+    return (
+        counts.join(F.broadcast(kinds), "n_portions")
         .withColumn("_fallback", fallback)
         .withColumn("_surprise", -F.log(chance))
-    )
-    # The loss on the upcoming tokens is reported at the next save.
-    own = F.col("saved_at") == F.col("step")
-    reported = F.explode(F.array("step", F.col("step") + schedule.save_every)).alias("saved_at")
-
-    def mean_loss(tokens: Column) -> Column:
-        return F.try_divide(F.sum(tokens * F.col("_surprise")), F.sum(tokens))
-
-    return (
-        surprised.select("*", reported)
-        .where(F.col("saved_at") <= schedule.steps)
-        .groupBy("saved_at")
-        .agg(
-            F.sum(F.when(own, F.col("n"))).alias("tokens_seen"),
-            mean_loss(F.when(~own, F.col("upcoming"))).alias("loss"),
-            mean_loss(F.when(own, F.col("held_out"))).alias("eval_loss"),
-        )
-        .withColumnRenamed("saved_at", "step")
+        .groupBy("n_portions")
+        .agg(F.sum("n").alias("n_transitions"), loss.alias("held_out_loss"))
     )

@@ -99,6 +99,28 @@ def compare_models(scored: DataFrame, baseline: str = BASELINE_MODEL) -> DataFra
     )
 
 
+def rank_checkpoints(scored: DataFrame, baseline: str = BASELINE_MODEL) -> DataFrame:
+    """Each model's headline metrics on the examples that every model answered, and its ``place`` by them.
+
+    Checkpoints rank by mean overlap, then accuracy, then name, and the first ``is_selected``. The baseline
+    has no place, and nothing has one if the models share no example.
+    """
+    scores = materialize(scored.select("model_name", "example_id", *SCORE_COLUMNS), "scores")
+    n_models = scores.select("model_name").distinct().count()
+    marked = scores.withColumn("_shared", F.count("*").over(Window.partitionBy("example_id")) == n_models)
+    tallies = answer_tallies(*map(F.col, SCORE_COLUMNS))
+    shared = _summed({name: F.when(F.col("_shared"), tally) for name, tally in tallies.items()})
+    totals = marked.groupBy("model_name").agg(
+        F.count("*").alias("n_answered"), F.count_if("_shared").alias("n_shared"), *shared
+    )
+    has_metrics, values = F.col("n_shared") > 0, metrics_of_tallies()
+    measured = totals.withColumns({name: F.when(has_metrics, values[name]) for name in HEADLINE_METRICS})
+    competes = has_metrics & (F.col("model_name") != baseline)
+    ranking = Window.partitionBy(competes).orderBy(F.round("mean_rouge_l", 9).desc(), F.desc("accuracy"), "model_name")
+    placed = measured.drop(*TALLIES).withColumn("place", F.when(competes, F.row_number().over(ranking)))
+    return placed.withColumn("is_selected", F.col("place").eqNullSafe(1))
+
+
 def example_previews(answered: DataFrame, n: int = 3, chars: int = 250) -> DataFrame:
     """Each model's first ``n`` examples, with every text cut to ``chars`` for reading."""
     texts = ("context", "reference_answer", "prediction")

@@ -7,18 +7,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from turnsmith import storage
+from turnsmith.functions.chat import generation_prompt
 from turnsmith.functions.literals import small_table
 from turnsmith.functions.wordlists import RELEVANCE_KEYWORDS
+from turnsmith.models.extractive import ExtractiveModel
 from turnsmith.operators import metrics
-from turnsmith.operators.answers import latest_answers, score_answers
+from turnsmith.operators.answers import attach_predictions, latest_answers, score_answers
 from turnsmith.operators.examples import is_usable, split_last_reply, usable_examples
-from turnsmith.operators.inference import Decoding, ReplyModel, generate_replies
-from turnsmith.session import run_together
+from turnsmith.operators.inference import Decoding, ReplyModel, answer_probes, generate_replies
+from turnsmith.session import cached
 from turnsmith.sources.reports import Reports, publish_reports
 from turnsmith.sources.tables import write_table
 
+LEARNED_MODEL = "learned"
+SUMMARY_METRICS = ("mean_rouge_l", "relevance_pct", "accuracy", "precision", "recall", "f1")
+
 _EXAMPLE_COLUMNS = ("example_id", "context", "reference_answer")
-_SUMMARY_METRICS = ("mean_rouge_l", "relevance_pct", "accuracy", "precision", "recall", "f1")
 
 
 @dataclass(frozen=True)
@@ -60,17 +64,52 @@ def evaluate_checkpoints(
 
     ``n_skipped`` counts the chats without a usable last reply.
     """
-    spark = chats.sparkSession
-    examples = usable_examples(chats).select(*_EXAMPLE_COLUMNS, "prompt")
-    scored = score_answers(generate_replies(examples, models, decoding).drop("prompt"), keywords)
-    answers, (_, n_skipped) = _store_and_count(scored, chats, output_dir)
-    summary = (
-        small_table(spark, zip(models), "model_name string")
-        .join(metrics.summarise(answers), "model_name", "left")
-        .fillna(0, ["n_scored"])
-        .select("model_name", "n_scored", n_skipped.alias("n_skipped"), *_SUMMARY_METRICS)
-    )
-    return _reported(summary, answers, output_dir, baseline)
+
+    def answer(examples: DataFrame) -> DataFrame:
+        return _generated(examples, models, decoding)
+
+    return _evaluate(chats, list(models), answer, output_dir, keywords, baseline)
+
+
+def evaluate_saved_model(
+    model_dir: str,
+    chats: DataFrame,
+    probes: DataFrame,
+    rivals: Mapping[str, Callable[[], ReplyModel]],
+    output_dir: str,
+    decoding: Decoding = Decoding(),
+    baseline: str = metrics.BASELINE_MODEL,
+) -> tuple[Evaluation, DataFrame]:
+    """Load a saved reply model and evaluate it, as ``learned``, like ``evaluate_checkpoints`` beside ``rivals``.
+
+    Also returns the stored table ``probes``: every model's answer to each question, beside the expected one.
+    """
+    if LEARNED_MODEL in rivals:
+        raise ValueError(f"The name {LEARNED_MODEL!r} is taken by the saved model")
+    model = ExtractiveModel.load(chats.sparkSession, model_dir)
+
+    def own_answers(examples: DataFrame) -> DataFrame:
+        return model.answer(examples).withColumn("model_name", F.lit(LEARNED_MODEL))
+
+    def answer(examples: DataFrame) -> DataFrame:
+        return _generated(examples, rivals, decoding).unionByName(own_answers(examples))
+
+    evaluation = _evaluate(chats, [*rivals, LEARNED_MODEL], answer, output_dir, RELEVANCE_KEYWORDS, baseline)
+    probed = answer_probes(probes, rivals, decoding).drop("prompt")
+    asked = probes.withColumns({"example_id": F.col("probe_id"), "context": F.col("question")})
+    probed = probed.unionByName(own_answers(asked).select(probed.columns))
+    return evaluation, write_table(probed, storage.join_path(output_dir, "probes"))
+
+
+def select_checkpoint(
+    chats: DataFrame,
+    answers: DataFrame,
+    keywords: Sequence[str] = RELEVANCE_KEYWORDS,
+    baseline: str = metrics.BASELINE_MODEL,
+) -> DataFrame:
+    """Rank the checkpoints by their latest stored answers to the same held-out chats, whatever their losses."""
+    examples = usable_examples(chats).select("example_id", "reference_answer")
+    return metrics.rank_checkpoints(score_answers(attach_predictions(examples, answers), keywords), baseline)
 
 
 def evaluate_stored_answers(
@@ -85,9 +124,11 @@ def evaluate_stored_answers(
     ``n_missing`` counts the usable chats that a model left out, and ``n_unmatched`` the examples it
     answered that are not among them.
     """
-    examples = usable_examples(chats).select(*_EXAMPLE_COLUMNS)
-    lined_up = latest_answers(answers).join(examples, "example_id", "left")
-    stored, (n_usable, n_skipped) = _store_and_count(score_answers(lined_up, keywords), chats, output_dir)
+
+    def line_up(examples: DataFrame) -> DataFrame:
+        return latest_answers(answers).join(examples, "example_id", "left")
+
+    stored, (n_usable, n_skipped) = _score_and_count(chats, line_up, output_dir, keywords)
     matched = stored.where(F.col("reference_answer").isNotNull())
     summary = (
         stored.groupBy("model_name")
@@ -107,13 +148,37 @@ def evaluate_stored_answers(
     return _reported(summary, matched, output_dir, baseline)
 
 
-def _store_and_count(
-    scored: DataFrame, chats: DataFrame, output_dir: str
+def _generated(examples: DataFrame, models: Mapping[str, Callable[[], ReplyModel]], decoding: Decoding) -> DataFrame:
+    prompts = examples.withColumn("prompt", generation_prompt(F.col("context")))
+    return generate_replies(prompts, models, decoding).drop("prompt")
+
+
+def _evaluate(
+    chats: DataFrame,
+    names: Sequence[str],
+    answer: Callable[[DataFrame], DataFrame],
+    output_dir: str,
+    keywords: Sequence[str],
+    baseline: str,
+) -> Evaluation:
+    answers, (_, n_skipped) = _score_and_count(chats, answer, output_dir, keywords)
+    summary = (
+        small_table(chats.sparkSession, zip(names), "model_name string")
+        .join(metrics.summarise(answers), "model_name", "left")
+        .fillna(0, ["n_scored"])
+        .select("model_name", "n_scored", n_skipped.alias("n_skipped"), *SUMMARY_METRICS)
+    )
+    return _reported(summary, answers, output_dir, baseline)
+
+
+def _score_and_count(
+    chats: DataFrame, answer: Callable[[DataFrame], DataFrame], output_dir: str, keywords: Sequence[str]
 ) -> tuple[DataFrame, list[Column]]:
-    """Write the scored answers, and meanwhile count the usable and the other chats."""
-    coverage = split_last_reply(chats).agg(F.count_if(is_usable()), F.count_if(~is_usable()))
-    path = storage.join_path(output_dir, "answers")
-    stored, counts = run_together(chats.sparkSession, [lambda: write_table(scored, path), coverage.first])
+    """Write the scored answers to the usable chats, and count those and the others. The chats are cut once."""
+    with cached(split_last_reply(chats).select(*_EXAMPLE_COLUMNS, is_usable().alias("_usable"))) as examples:
+        counts = examples.agg(F.count_if("_usable"), F.count_if(~F.col("_usable"))).first()
+        scored = score_answers(answer(examples.where("_usable").drop("_usable")), keywords)
+        stored = write_table(scored, storage.join_path(output_dir, "answers"))
     return stored, [F.lit(count).cast("long") for count in counts]
 
 

@@ -1,94 +1,110 @@
-"""The train-then-evaluate loop, with the two models that Spark itself can fit."""
+"""Two baselines that Spark itself can fit: a reply model, and a language model for learning curves."""
 
-import json
-from dataclasses import dataclass
+import math
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from turnsmith import storage
 from turnsmith.functions.literals import small_table
-from turnsmith.models.extractive import ExtractiveModel
-from turnsmith.models.token_bigram import Schedule, checkpoint_counts, checkpoint_losses
+from turnsmith.models import token_bigram
+from turnsmith.models.extractive import ExtractiveModel, ReplyStyle
 from turnsmith.operators.answers import with_rouge_l
-from turnsmith.operators.examples import usable_examples
+from turnsmith.operators.examples import split_last_reply, usable_examples
 from turnsmith.schemas import TEST, TRAIN, VAL
+from turnsmith.scratch import scratch_scope
 from turnsmith.session import cached
 from turnsmith.sources.reports import Reports, publish_reports
-from turnsmith.sources.state_folders import STATE_FILE
 from turnsmith.sources.tables import write_table
 
-_HISTORY = "step bigint, tokens_seen bigint, loss double, eval_loss double, is_best boolean"
+STYLES = tuple(ReplyStyle(longest, weight / 4) for longest in (2, 4, 8, 12) for weight in range(5))
+
+MIN_SPECIFICITY = 1.5
+"""How many times better a style's replies should match their own chats than other chats."""
+
+_CHATS_PER_SWAP_GROUP = 64
 
 
 @dataclass(frozen=True)
 class LearnedReplies:
-    """The scored answers to the val and test chats, and their mean per split in the reports."""
+    """Where the model is saved, its scored answers to the val and test chats, and the job's reports."""
 
+    model_dir: str
     answers: DataFrame
     reports: Reports
 
 
 @dataclass(frozen=True)
-class FineTuning:
-    """The losses at every checkpoint, and the model of the best one."""
+class LearningCurve:
+    """The validation loss for each amount of training data, and the model of all of it."""
 
-    history: DataFrame
-    best_model: DataFrame
+    losses: DataFrame
+    model: DataFrame
 
 
-def learn_reply_model(chats: DataFrame, output_dir: str) -> LearnedReplies:
-    """Fit an extractive model to the train chats, save it, and let the saved copy answer the rest."""
-    spark = chats.sparkSession
+def learn_reply_model(chats: DataFrame, output_dir: str, styles: Sequence[ReplyStyle] = STYLES) -> LearnedReplies:
+    """Fit an extractive model to all train chats, save it, and let the saved copy answer the rest.
+
+    The val chats choose among ``styles``: the best mean ROUGE-L of those that reach ``MIN_SPECIFICITY``,
+    as a stock phrase overlaps well with any reply. The first wins a tie, and also if there are no val chats.
+    """
+    spark, split = chats.sparkSession, F.col("split")
     model_dir, answers_path = (storage.join_path(output_dir, name) for name in ("model", "answers"))
-    examples = usable_examples(chats).select("example_id", "split", "context", "reference_answer")
-    ExtractiveModel.fit(examples.where(F.col("split") == TRAIN)).save(model_dir)
-    answered = ExtractiveModel.load(spark, model_dir).answer(examples.where(F.col("split").isin(VAL, TEST)))
+    columns = ("example_id", "split", "context", "reference_answer")
+    held_out = usable_examples(chats).select(*columns).where(split.isin(VAL, TEST))
+    with scratch_scope(spark):
+        training = split_last_reply(chats.where((split == TRAIN) & F.col("full_text").isNotNull()))
+        model = ExtractiveModel.fit(training.select(*columns))
+        trials = publish_reports(output_dir, {"styles": _style_scores(model, held_out.where(split == VAL), styles)})
+        best = max(trials["styles"], key=_merit, default=Row(style_no=0))
+        replace(model, style=styles[best.style_no]).save(model_dir)
+    answered = ExtractiveModel.load(spark, model_dir).answer(held_out)
     answers = write_table(with_rouge_l(answered.drop("context")), answers_path)
-    scores = answers.groupBy("split").agg(
-        F.count("*").alias("n_scored"), F.avg("rouge_l").alias("mean_rouge_l")
-    )
-    return LearnedReplies(answers, publish_reports(output_dir, {"scores": scores}))
+    scores = answers.groupBy("split").agg(F.count("*").alias("n_scored"), F.avg("rouge_l").alias("mean_rouge_l"))
+    return LearnedReplies(model_dir, answers, trials | publish_reports(output_dir, {"scores": scores}))
 
 
-def fine_tune(
+def bigram_learning_curve(
     blocks: DataFrame,
     output_dir: str,
     n_token_ids: int,
-    pretrained: DataFrame | None = None,
-    schedule: Schedule = Schedule(),
-) -> FineTuning:
-    """Adapt a token bigram model to packed blocks, validating and saving as the schedule says.
-
-    ``output_dir`` gets the ``models`` by step, the ``best`` of them by validation loss (the last if
-    there is nothing to validate on) and one ``checkpoint-<step>/trainer_state.json`` each, which
-    the training curve report reads. ``best`` can serve as ``pretrained`` for a later run.
+    prior: DataFrame | None = None,
+    portions: int = token_bigram.PORTIONS,
+    discount: float = token_bigram.DISCOUNT,
+) -> LearningCurve:
+    """Show how a token bigram model's validation loss falls as it gets more of the training blocks.
+
+    A curve that has gone flat says that more data of the same kind teaches little. It starts from the
+    counts in ``prior``, or from a uniform model. ``output_dir`` gets the ``model`` of all the blocks.
     """
-    spark = blocks.sparkSession
-    own = {f"checkpoint-{step}" for step in range(0, schedule.steps + 1, schedule.save_every)}
-    if any(name.startswith("checkpoint-") and name not in own for name in storage.names_in(spark, output_dir)):
-        raise FileExistsError(f"{output_dir} holds checkpoints of another schedule, which would pass for this run's")
-    with cached(checkpoint_counts(blocks, schedule, pretrained)) as counts:
-        learned = counts.where(F.col("n") > 0).select("step", "token", "next_token", "n")
-        models = write_table(learned, storage.join_path(output_dir, "models"), partition_by="step")
-        losses = sorted(checkpoint_losses(counts, n_token_ids, schedule).collect())
-    validated = [(row.eval_loss, row.step) for row in losses if row.eval_loss is not None]
-    _, best_step = min(validated, default=(None, schedule.steps))
-    best = models.where(F.col("step") == best_step).drop("step")
-    best = write_table(best, storage.join_path(output_dir, "best"))
-    for n_saved, row in enumerate(losses, start=1):
-        path = storage.join_path(output_dir, f"checkpoint-{row.step}", STATE_FILE)
-        storage.write_text(spark, path, _trainer_state(losses[:n_saved]))
-    history = small_table(spark, [(*row, row.step == best_step) for row in losses], _HISTORY)
-    publish_reports(output_dir, {"losses": history})
-    return FineTuning(history, best)
-
-
-def _trainer_state(losses: list[Row]) -> str:
-    events = [
-        {"step": row.step, name: row[name]}
-        for row in losses
-        for name in ("loss", "eval_loss")
-        if row[name] is not None
-    ]
-    return json.dumps({"global_step": losses[-1].step, "log_history": events}, indent=2)
+    with cached(token_bigram.cumulative_counts(blocks, portions, prior)) as counts:
+        whole = counts.where((F.col("n_portions") == portions) & (F.col("n") > 0))
+        model = write_table(whole.select("token", "next_token", "n"), storage.join_path(output_dir, "model"))
+        losses = token_bigram.held_out_losses(counts, n_token_ids, discount).select(
+            (100 * F.col("n_portions") / portions).alias("train_pct"), "n_transitions", "held_out_loss"
+        )
+        published = publish_reports(output_dir, {"learning_curve": losses})
+    return LearningCurve(small_table(blocks.sparkSession, published["learning_curve"], losses.schema.toDDL()), model)
+
+
+def _style_scores(model: ExtractiveModel, examples: DataFrame, styles: Sequence[ReplyStyle]) -> DataFrame:
+    """Each style's mean overlap with a chat's own reply, and with the reply of a random other chat."""
+    n_groups = max(1, math.ceil(examples.count() / _CHATS_PER_SWAP_GROUP))
+    group = Window.partitionBy(F.pmod(F.xxhash64("example_id"), F.lit(n_groups))).orderBy("example_id")
+    both = F.array("reference_answer", F.lead("reference_answer").over(group))
+    answered = model.answer_in_styles(examples.withColumn("_both", both), styles)
+    compared = answered.select("style_no", "prediction", F.posexplode("_both").alias("_swapped", "reference_answer"))
+    # Decimals add up to the same in any order, so reruns choose alike.
+    overlap = F.col("rouge_l").cast("decimal(18,12)")
+    scores = with_rouge_l(compared.where("reference_answer IS NOT NULL")).groupBy("style_no").agg(*[
+        F.avg(F.when(F.col("_swapped") == swapped, overlap)).cast("double").alias(name)
+        for swapped, name in enumerate(["mean_rouge_l", "mismatched_rouge_l"])
+    ])
+    settings = [F.lit(list(values))[F.col("style_no")] for values in zip(*styles)]
+    return scores.withColumns(dict(zip(ReplyStyle._fields, settings)))
+
+
+def _merit(trial: Row) -> tuple[bool, float]:
+    return trial.mean_rouge_l >= MIN_SPECIFICITY * (trial.mismatched_rouge_l or 0), trial.mean_rouge_l

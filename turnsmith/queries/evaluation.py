@@ -11,7 +11,7 @@ from turnsmith.models.next_word import next_word_models
 from turnsmith.operators import answers, examples, metrics
 from turnsmith.operators.answers import ANSWER_KEY
 from turnsmith.operators.inference import SAMPLING_TEMPERATURE, Decoding, ReplyModel, answer_probes
-from turnsmith.plans import evaluation
+from turnsmith.plans import evaluation, train_models
 from turnsmith.schemas import TEST
 from turnsmith.scratch import scratch_folder
 from turnsmith.sources.tables import load_table
@@ -74,6 +74,29 @@ def evaluate_stored_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.evaluate_stored_answers(chats, stored, scratch_folder(spark, "evaluation")).summary
 
 
+def evaluate_learned_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn a reply model, reload it, and list its and the base model's test and probe answers with metrics."""
+    chats = load_table(spark, data_dir, "chat_examples", spread=True)
+    model_dir = train_models.learn_reply_model(chats, scratch_folder(spark, "replies")).model_dir
+    base = {name: load for name, load in _models(spark, data_dir).items() if name == metrics.BASELINE_MODEL}
+    held_out, probes = chats.where(F.col("split") == TEST), load_table(spark, data_dir, "probe_questions")
+    tested, probed = evaluation.evaluate_saved_model(model_dir, held_out, probes, base, scratch_folder(spark, "tests"))
+    tests = tested.answers.selectExpr(
+        "model_name", "'test' AS kind", "example_id AS item_id", "reference_answer AS expected", "prediction",
+        *metrics.SCORE_COLUMNS,
+    )
+    questions = probed.selectExpr("model_name", "'probe' AS kind", "probe_id AS item_id", "expected", "prediction")
+    # One row for each of at most two models.
+    summary = F.broadcast(tested.summary.select("model_name", *evaluation.SUMMARY_METRICS))
+    return tests.unionByName(questions, allowMissingColumns=True).join(summary, "model_name")
+
+
+def select_checkpoint_by_answers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The checkpoints ranked by their answers to the examples that all models answered."""
+    chats, stored = _held_out(spark, data_dir, spread=True), load_table(spark, data_dir, "model_answers")
+    return evaluation.select_checkpoint(chats, stored)
+
+
 def attach_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each usable reference answer beside each model's latest answer to it."""
     return _answered(spark, data_dir).select(*ANSWER_KEY, "answer_id", "reference_answer", "prediction")

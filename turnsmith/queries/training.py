@@ -21,7 +21,7 @@ def read_export_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def audit_export_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """A check of the exports before training: files, rows, null texts, size and a sample."""
-    return exports.audit_exports(_exports(spark, data_dir))
+    return exports.audit_exports(exports.summarise_files(_exports(spark, data_dir)))
 
 
 def load_training_subset(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,11 +53,13 @@ def build_training_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
     return training_data.pack_export_files(files, scratch_folder(spark, "blocks"), tokenizer).blocks
 
 
-def fine_tune_chat_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train a token bigram model on the packed exports, and return each checkpoint's losses."""
-    n_token_ids = vocabulary_size(load_table(spark, data_dir, "token_vocab"))
+def bigram_learning_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The validation loss of the stored token bigram model after adding each tenth of the train exports."""
+    prior = load_table(spark, data_dir, "token_transitions")
+    (last_id,) = prior.agg(F.max(F.greatest("token", "next_token"))).first()
+    n_token_ids = max(vocabulary_size(load_table(spark, data_dir, "token_vocab")), (last_id or 0) + 1)
     blocks = build_training_blocks(spark, data_dir)
-    return train_models.fine_tune(blocks, scratch_folder(spark, "training"), n_token_ids).history
+    return train_models.bigram_learning_curve(blocks, scratch_folder(spark, "curve"), n_token_ids, prior).losses
 
 
 def learn_reply_model(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -40,6 +40,8 @@ REPLY_MODELS = "model_name string, word string, next_word string, logit double"
 
 TOKEN_VOCAB = "token_id bigint, piece string"
 
+TOKEN_TRANSITIONS = "token bigint, next_token bigint, n bigint"
+
 TABLES = {
     "log_files": LOG_FILES,
     "utterances": UTTERANCES,
@@ -51,4 +53,5 @@ TABLES = {
     "probe_questions": PROBE_QUESTIONS,
     "reply_models": REPLY_MODELS,
     "token_vocab": TOKEN_VOCAB,
+    "token_transitions": TOKEN_TRANSITIONS,
 }
