@@ -27,7 +27,6 @@ MAX_SHARDS = 400_000
 """The pieces of a common length are ranked in shards. This bounds their number, besides one per length."""
 
 _MIN_SHARD_ROWS = 128
-_ENCODED_BYTES = 1 << 16
 _PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 
 
@@ -64,8 +63,7 @@ def cut_into_pieces(
         encode = None
         for batch in slices_by_size(batches, "text"):
             encode = encode or Encoder(definition.value)
-            portions = slices_by_size([batch], "text", _ENCODED_BYTES)
-            documents = [ids + end for portion in portions for ids in encode(utf8_values(portion["text"]))]
+            documents = [encode(text) + end for text in utf8_values(batch["text"])]
             rows, numbers, pieces = zip(*[
                 (row, number, ids[start : start + piece_bytes])
                 for row, ids in enumerate(documents)

@@ -1,8 +1,9 @@
 """Token ids from a file of the ``tokenizers`` library, as little-endian unsigned 32-bit numbers."""
 
 import os
-from collections.abc import Sequence
-from itertools import chain, filterfalse, pairwise
+import re
+import string
+import struct
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -11,11 +12,12 @@ ID_TYPE = np.dtype("<u4")
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 
 MAX_CACHED_WORDS = 700_000
-MAX_CACHED_BYTES = 32 << 20
+MAX_CACHED_WORD_BYTES = 32
 
-_WORDS_PER_CALL = 128
-_SEPARATOR = b"~"
-_SPACING_PROBE = " It's  a\ttest,\n\nof 12 ways\r\nto\x0bspace\x0cwords ́e. ".encode()
+# The Latin and Cyrillic letters that no normalisation turns into more than one letter.
+_LETTER_RUN = re.compile("[A-Za-zÀ-ÖØ-öø-įĴ-ľŁ-ňŊ-žЀ-џ]+")
+_LETTERS = "".join(filter(_LETTER_RUN.fullmatch, map(chr, range(0x460))))
+_PUNCTUATION = string.punctuation.encode()
 
 
 def default_tokenizer_path() -> str:
@@ -26,8 +28,9 @@ def default_tokenizer_path() -> str:
 class Encoder:
     """Encodes UTF-8 texts without adding special tokens.
 
-    If the tokenizer splits at white space and discards it, a text's ids are those of its words. Each distinct
-    word is then encoded once and kept in a bounded cache, which is several times faster.
+    Some tokenizers lower-case, discard white space and split letters from punctuation. A text's ids are then
+    those of its words, and encoding each distinct word once is several times faster. A probe text tells whether
+    that holds; any other tokenizer is given whole texts.
     """
 
     def __init__(self, definition: str) -> None:
@@ -35,35 +38,46 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._by_word = self._encode(_SPACING_PROBE) == b"".join(map(self._encode, _SPACING_PROBE.split()))
-        self._separator = np.frombuffer(self._encode(_SEPARATOR), ID_TYPE)
-        self._cache: dict[bytes, bytes] = {}
-        self._cached_bytes = 0
-
-    def __call__(self, texts: Sequence[bytes]) -> list[bytes]:
-        if not self._by_word:
-            return [self._encode(text) for text in texts]
-        if len(self._cache) > MAX_CACHED_WORDS or self._cached_bytes > MAX_CACHED_BYTES:
-            self._cache, self._cached_bytes = {}, 0
-        split = [text.split() for text in texts]
-        unknown = list(set(filterfalse(self._cache.__contains__, chain.from_iterable(split))))
-        for start in range(0, len(unknown), _WORDS_PER_CALL):
-            self._learn(unknown[start : start + _WORDS_PER_CALL])
-        return [b"".join(map(self._cache.__getitem__, words)) for words in split]
-
-    def _learn(self, words: list[bytes]) -> None:
-        """Encode many words in one call with a separator between them, unless one of them holds it too."""
-        joined = (b" %b " % _SEPARATOR).join(words)
-        ids = self._encode(joined)
-        cuts = np.flatnonzero(np.frombuffer(ids, ID_TYPE) == self._separator) if len(self._separator) == 1 else None
-        if cuts is not None and len(cuts) == len(words) - 1:
-            bounds = [-ID_TYPE.itemsize, *(cuts * ID_TYPE.itemsize).tolist(), len(ids)]
-            encoded = [ids[start + ID_TYPE.itemsize : end] for start, end in pairwise(bounds)]
+        self._words = _WordIds(self._tokenizer)
+        added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        endings = [f"Word{mark} words{mark}{mark}" for mark in string.punctuation]
+        spacing = " It's  a\ttest,\n\nof 12\r\nways\x0bto\x0cspace \N{COMBINING ACUTE ACCENT}e"
+        probe = " ".join([spacing, _LETTERS, *added, *endings]).encode()
+        self._by_word = self._words.of_text(probe) == _encode(self._tokenizer, probe)
+
+    def __call__(self, text: bytes) -> bytes:
+        return self._words.of_text(text) if self._by_word else _encode(self._tokenizer, text)
+
+
+class _WordIds(dict):
+    """A bounded cache of the ids of words. Runs of plain letters go straight to the tokenizer's model."""
+
+    def __init__(self, tokenizer: Tokenizer) -> None:
+        self._tokenizer, self._model = tokenizer, tokenizer.model
+        split = tokenizer.pre_tokenizer.pre_tokenize_str if tokenizer.pre_tokenizer else lambda letter: []
+        self._spelling = {ord(letter): spelled for letter in _LETTERS for spelled, _ in split(letter)}
+
+    def of_text(self, text: bytes) -> bytes:
+        return b"".join(map(self.__getitem__, text.split()))
+
+    def __missing__(self, word: bytes) -> bytes:
+        stem = word.rstrip(_PUNCTUATION)
+        if not _LETTER_RUN.fullmatch(letters := stem.decode(errors="replace")):
+            ids = _encode(self._tokenizer, word)
+        elif len(stem) < len(word):
+            ids = self[stem] + self[word[len(stem) :]]
+        elif (lowered := letters.lower()) != letters:
+            ids = self[lowered.encode()]
         else:
-            encoded = map(self._encode, words)
-        self._cache.update(zip(words, encoded))
-        self._cached_bytes += len(joined) + len(ids)
+            tokens = self._model.tokenize(letters if letters.isascii() else letters.translate(self._spelling))
+            ids = struct.pack(f"<{len(tokens)}I", *[token.id for token in tokens])
+        if len(self) >= MAX_CACHED_WORDS:
+            self.clear()
+        if len(word) <= MAX_CACHED_WORD_BYTES:
+            self[word] = ids
+        return ids
+
 
-    def _encode(self, text: bytes) -> bytes:
-        (encoding,) = self._tokenizer.encode_batch_fast([text.decode(errors="replace")], add_special_tokens=False)
-        return np.array(encoding.ids, ID_TYPE).tobytes()
+def _encode(tokenizer: Tokenizer, text: bytes) -> bytes:
+    (encoding,) = tokenizer.encode_batch_fast([text.decode(errors="replace")], add_special_tokens=False)
+    return np.array(encoding.ids, ID_TYPE).tobytes()
