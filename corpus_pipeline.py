@@ -7,7 +7,8 @@ documents; a document that the mixture draws twice is there twice, and is packed
 from pyspark.sql import DataFrame, SparkSession
 
 from turnsmith.llm import exact_dedup, mixing, quality, queries, simhash
-from turnsmith.scratch import materialize
+from turnsmith.scratch import scratch_folder, scratch_scope
+from turnsmith.sources.tables import write_table
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -48,5 +49,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the documents of a data folder, storing each result as Parquet for the next."""
     docs = queries.load_table(spark, sf_dir)
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+        output = scratch_folder(spark, name)
+        with scratch_scope(spark):
+            docs = write_table(stage(spark, docs, sf_dir), output)
     return docs
