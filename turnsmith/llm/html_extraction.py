@@ -6,8 +6,9 @@ markup itself calls a menu, advert or comment is left out too. Where a host has
 each page's own slots are weighed instead.
 """
 
+import re
 from collections import Counter
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -15,13 +16,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from turnsmith.llm.batches import Batches, slices_by_size
-from turnsmith.llm.html_page import HEADINGS, Block, Element, Page
+from turnsmith.llm.html_page import HEADINGS, PROSE, Block, Element, Page
 from turnsmith.llm.html_templates import TemplateRules, deduce_templates, host_of
 from turnsmith.operators.joins import MAX_BROADCAST_KEYS
 from turnsmith.scratch import materialize
 
+# Headings that open what follows an article.
+AFTERWORD = re.compile(
+    r"(?i)[\W\d]*(?:(?:reader|user)s?'? )?(?:comments|replies|responses|leave a (?:comment|reply)"
+    r"|related (?:articles|posts|stories)|kommentare|commentaires|comentarios)[\W\d]*"
+)
+
 _FURNITURE_DISCOUNT = 0.02
-_DECLARED_BONUS = 100
+_DECLARED_FACTOR = 2
+_OPENING_FACTOR = 3
+_PARAGRAPH_CHARS = 150
+_LABEL_CHARS = 60
 _STOCK_NOVELTY = 0.25
 _MIN_UNLINKED_SHARE = 0.35
 
@@ -31,6 +41,7 @@ class Role(NamedTuple):
 
     class_id: int
     depth: int | None
+    repeats: bool
     slot_chars: float | None
     novelty: float | None
 
@@ -45,7 +56,7 @@ def extract_articles(
 
     ``templates`` may come from an earlier crawl; by default they are deduced from ``pages``. Null or empty markup
     and pages without an article give an empty text. Pages of any length are read whole. Ids and URLs may be
-    null, repeated rows give equal results, and an empty table gives no rows.
+    null, repeated rows give equal results, other columns are ignored, and an empty table gives no rows.
     """
     templates = deduce_templates(pages, rules) if templates is None else templates
     roles = F.collect_list(F.struct("token", *Role._fields)).alias("template")
@@ -59,18 +70,17 @@ def extract_articles(
 
 
 def article_text(page: Page, template: Template) -> str:
-    """The varying text in the page's main slot."""
+    """The varying text in and directly around the page's main slot."""
     blocks = [block for block in page.blocks if not _is_fixed(block, template)]
-    furniture = _furniture(page)
-    if not (main := _main_slot(page, blocks, template, furniture)):
+    headline = _headline(page, blocks)
+    furniture = _furniture(page, headline)
+    if not (main := _main_slot(page, blocks, headline, template, furniture)):
         return ""
-    inside = _article_elements(page, main, furniture)
-    blocks = [block for block in blocks if block.element in inside and not _is_link_list(block)]
-
-    # Adverts and notices take turns from a small stock, so their text is far less novel than the article's.
-    novelty = {block: role.novelty for block in blocks if (role := template.get(block.element.path)) and role.novelty}
-    least = _STOCK_NOVELTY * max(novelty.values(), default=0)
-    return " ".join(b.text for b in blocks if b.element.tag in HEADINGS or novelty.get(b, 1) >= least)
+    inside = _article_elements(page, main, headline, furniture | _records(page, main, template))
+    afterword = _afterword([block for block in page.blocks if block.element in inside])
+    blocks = [b for b in blocks if b.element in inside and b not in afterword and not _is_link_list(b)]
+    stock = _stock_blocks(blocks, main, template)
+    return " ".join(block.text for block in blocks if block not in stock)
 
 
 def _is_fixed(block: Block, template: Template) -> bool:
@@ -86,50 +96,107 @@ def _is_link_list(block: Block) -> bool:
     return not is_prose and block.unlinked_chars < _MIN_UNLINKED_SHARE * len(block.text)
 
 
+def _opens_afterword(block: Block) -> bool:
+    return block.element.tag in HEADINGS and block.element.tag != "h1" and bool(AFTERWORD.fullmatch(block.text))
+
+
+def _afterword(blocks: list[Block]) -> set[Block]:
+    return next((set(blocks[i:]) for i, block in enumerate(blocks) if _opens_afterword(block)), set())
+
+
+def _stock_blocks(blocks: list[Block], main: Element, template: Template) -> set[Block]:
+    """Adverts and notices have markup of their own and take turns from a small stock, so they are seldom novel."""
+    novelty = {block: role.novelty for block in blocks if (role := template.get(block.element.path)) and role.novelty}
+    least = _STOCK_NOVELTY * max(novelty.values(), default=0)
+    stale = (block for block in novelty if novelty[block] < least and block.element.tag not in HEADINGS)
+    return {b for b in stale if b.element.slot.path != main.path or b.element.is_named or b.element.tag == "div"}
+
+
 def _ancestry(element: Element | None) -> Iterator[Element]:
     while element:
         yield element
         element = element.parent
 
 
-def _furniture(page: Page) -> set[Element]:
-    """Elements that are named as furniture. A name is not believed of what holds the page's ``main`` element."""
-    declared = next((element for element in page.elements if element.tag == "main"), None)
-    return {element for element in page.elements if element.is_furniture or element.is_header} - {*_ancestry(declared)}
-
-
-def _main_slot(page: Page, blocks: list[Block], template: Template, furniture: set[Element]) -> Element | None:
-    chars = Counter()
-    for block in blocks:
-        chars[block.element.slot] += block.unlinked_chars
-    trust, declared, weights = {None: 1.0}, {None: False}, {}
+def _subtrees(page: Page, roots: Iterable[Element], left_out: Iterable[Element] = ()) -> set[Element]:
+    roots, left_out, found = set(roots), set(left_out), set()
+    for element in page.elements:
+        if (element in roots or element.parent in found) and element not in left_out:
+            found.add(element)
+    return found
+
+
+def _headline(page: Page, blocks: list[Block]) -> Element | None:
+    """The longest heading that makes up much of the page's title, else the first ``h1`` of an article, or the only."""
+    headings = [block for block in blocks if block.element.tag in HEADINGS]
+    if quoted := [block for block in headings if block.text in page.title and 3 * len(block.text) > len(page.title)]:
+        return max(quoted, key=lambda block: len(block.text)).element
+    highest = [block.element for block in headings if block.element.tag == "h1"]
+    if len(highest) == 1:
+        return highest[0]
+    in_article = _subtrees(page, (element for element in page.elements if element.tag == "article"))
+    return next((element for element in highest if element in in_article), None)
+
+
+def _furniture(page: Page, headline: Element | None) -> set[Element]:
+    """Elements that are named or headed as furniture. That is not believed of what holds the page's core."""
+    filled = (element for element in page.elements if element.slot is element and element.blocks)
+    headed = {slot for slot in filled if _opens_afterword(page.blocks[slot.blocks[0]])}
+    named = {element for element in page.elements if element.is_furniture}
+    headers = {element for element in page.elements if element.is_header}
+    declared = next((element for element in page.elements if element.tag == "main"), page.elements[0])
+    return ((headed | named) - set(_ancestry(headline)) | headers) - set(_ancestry(declared))
+
+
+def _main_slot(
+    page: Page, blocks: list[Block], headline: Element | None, template: Template, furniture: set[Element]
+) -> Element | None:
+    """The slot with the most varying text, favouring one that is declared an article or follows the headline."""
+    trust = {None: 1.0}
     for element in page.elements:
         trust[element] = trust[element.parent] * (_FURNITURE_DISCOUNT if element in furniture else 1)
-        declared[element] = trust[element] == 1 and (declared[element.parent] or element.tag in ("article", "main"))
-        if element.slot is not element or element.is_hidden:
-            continue
-        if role := template.get(element.path):
-            weight = (role.slot_chars or 0) / (1 + (role.depth or 0))
+    declared = _subtrees(page, (e for e in page.elements if e.tag in ("article", "main") and trust[e] == 1), furniture)
+    chars, weights = Counter(), Counter()
+    for block in blocks:
+        chars[block.element.slot] += block.unlinked_chars
+    for slot in (element for element in page.elements if element.slot is element and not element.is_hidden):
+        if role := template.get(slot.path):
+            amount = (role.slot_chars or 0) / (1 + role.repeats * (role.depth or 1))
         else:
-            weight = chars[element] + _DECLARED_BONUS * declared[element]
-        if weight:
-            weights[element] = weight * trust[element] * (1 + declared[element])
-    return max(weights, key=weights.get, default=None)
-
-
-def _article_elements(page: Page, main: Element, furniture: set[Element]) -> set[Element]:
-    """The main slot, its like-named siblings and their headings, or the ``article`` around it, less furniture."""
-    root = next((element for element in _ancestry(main) if element.tag == "article"), main)
-    headline = next((e for e in page.elements if e.tag == "h1" and root in _ancestry(e)), None)
-    if not headline and root.tag != "article" and not furniture.isdisjoint([root]):
-        return set()
-    left_out = furniture - {*_ancestry(main), *_ancestry(headline)}
-    inside = set()
-    for element in page.elements:
-        is_sibling = element.parent is root.parent and (element.path == root.path or element.tag == "h1")
-        if (element.parent in inside or is_sibling) and element not in left_out:
-            inside.add(element)
-    return inside
+            amount = chars[slot] + _PARAGRAPH_CHARS * (slot in declared)
+        weights[slot] = amount * trust[slot] * (_DECLARED_FACTOR if slot in declared else 1)
+    following = (block.element.slot for block in page.blocks[headline.blocks.stop :]) if headline else ()
+    weights[next((slot for slot in following if weights[slot] >= _PARAGRAPH_CHARS), None)] *= _OPENING_FACTOR
+    ((best, weight),) = weights.most_common(1)
+    return best if weight and (best not in furniture or best.path in template) else None
+
+
+def _records(page: Page, main: Element, template: Template) -> set[Element]:
+    """Comments and teasers: slots of a repeating class beside the main one, and labelled boxes after its text."""
+
+    def is_labelled(box: Element) -> bool:
+        first, second = (page.blocks[number] for number in box.blocks[:2])
+        is_label = len(first.text) < _LABEL_CHARS and first.element.tag not in PROSE | {"td"}
+        return is_label and first.element.path != second.element.path
+
+    own = [element for element in page.elements if element.path == main.path]
+    within, slots = _subtrees(page, own), {element.slot for element in page.elements} - {*own, *_ancestry(main)}
+    repeating = {slot for slot in slots - within if slot.path in template and template[slot.path].repeats}
+    end = max((n for n, block in enumerate(page.blocks) if block.element.slot.path == main.path), default=0)
+    boxes = (slot for slot in slots if len(slot.blocks) > 1)
+    return {box for box in boxes if box in repeating or (box.blocks.start > end and is_labelled(box))}
+
+
+def _article_elements(page: Page, main: Element, headline: Element | None, furniture: set[Element]) -> set[Element]:
+    """The box that holds the main slot and the headline, or else the two and the slot's like, less furniture."""
+    boxes = (element for element in _ancestry(main) if element.parent)
+    root = next((box for box in boxes if box.tag == "article" or (headline and box is headline.slot)), main)
+    if root in _ancestry(headline):
+        return _subtrees(page, [root], furniture - {*_ancestry(main), *_ancestry(headline)})
+    roots = [element for element in page.elements if element.parent is root.parent and element.path == root.path]
+    if headline and furniture.isdisjoint(_ancestry(headline)) and headline.blocks.stop <= root.blocks.start:
+        roots.append(headline)
+    return _subtrees(page, roots, furniture - set(_ancestry(main)))
 
 
 def _extract(batches: Batches) -> Batches:

@@ -75,6 +75,8 @@ class Element:
     is_header: bool = False
     children: Counter = field(default_factory=Counter)
     slot: Element | None = None
+    blocks: range = range(0)
+    """The numbers of the blocks inside it."""
 
 
 @dataclass(eq=False)
@@ -88,11 +90,11 @@ class Block:
 
 
 class Page:
-    """The ``tokens``, the ``elements`` and the visible ``blocks`` of a page, each in page order."""
+    """The ``title`` of a page, and its ``tokens``, ``elements`` and visible ``blocks``, each in page order."""
 
     def __init__(self, markup: str, host: str = "") -> None:
         root = Element("body", _hash(host, 0), None)
-        self.elements, self.blocks, self.tokens = [root], [], [root.path]
+        self.title, self.elements, self.blocks, self.tokens = "", [root], [], [root.path]
         self._open: list[tuple[str, Element, bool]] = [("", root, False)]  # tag, its block, whether text is muted
         self._n_open: Counter = Counter()
         self._pending: list[str] = []
@@ -102,6 +104,8 @@ class Page:
         for match in _MARKUP.finditer(markup):
             self._add_text(markup[done : match.start()])
             done = match.end()
+            if match[1] and match[1].lower() == "title" and not self.title:
+                self.title = " ".join(_decoded(match[0].partition(">")[2].rpartition("<")[0]).split())
             if not match[3] or (tag := match[3].lower()) in ("html", "head", "body"):
                 continue
             if match[2]:
@@ -111,14 +115,24 @@ class Page:
         self._add_text(markup[done:])
         while self._open:
             self._pop()
+        self._assign_slots()
+
+    def _assign_slots(self) -> None:
+        """Boxes that serve as paragraphs are prose too: nameless ones, and runs of like ones with a block each."""
+        n_alike, n_blocks = Counter(), Counter()
+        for element in self.elements:
+            n_alike[element.parent, element.path] += len(element.blocks) > 0
+            n_blocks[element.parent, element.path] += len(element.blocks)
         for element in self.elements:
             is_bare_leaf = element.tag in ("div", "td") and not element.is_named and not element.children
-            element.slot = element.parent.slot if element.tag in PROSE or is_bare_leaf else element
+            is_in_run = 1 < n_alike[element.parent, element.path] == n_blocks[element.parent, element.path]
+            is_prose = element.tag in PROSE or is_bare_leaf or (is_in_run and not element.is_furniture)
+            element.slot = element.parent.slot if is_prose else element
 
     def _add_text(self, text: str) -> None:
         _, element, muted = self._open[-1]
         if text and not muted and not element.is_hidden:
-            self._pending.append(html.unescape(_OVERLONG_REFERENCE.sub(r"&#\1", text)) if "&" in text else text)
+            self._pending.append(_decoded(text))
             self._linked_chars += len(self._pending[-1].strip()) if self._n_open["a"] else 0
 
     def _start(self, tag: str, attributes: str) -> None:
@@ -138,11 +152,12 @@ class Page:
             _, parent, muted = self._open[-1]
             parent.children[tag] += 1
             # Boxes without a name can only be told apart by their place.
-            role = parent.children[tag] if tag in ("div", "td") and not name else name
+            role = parent.children[tag] if tag in ("div", "table", "tr", "td") and not name else name
             is_hidden = is_hidden or muted or parent.is_hidden or tag in NEVER_CONTENT
             is_header = tag == "header" or not HEADER_WORDS.isdisjoint(words)
             path = _hash(f"{tag} {role}", parent.path)
             self.elements.append(Element(tag, path, parent, bool(name), is_hidden, is_furniture, is_header))
+            self.elements[-1].blocks = range(len(self.blocks), len(self.blocks))
             self.tokens.append(path)
             self._open.append((tag, self.elements[-1], False))
         self._n_open[tag] += 1
@@ -160,6 +175,7 @@ class Page:
         if tag not in INLINE:
             self._end_block()
             self.tokens.append(~element.path)
+            element.blocks = range(element.blocks.start, len(self.blocks))
         self._open.pop()
         self._n_open[tag] -= 1
         return tag
@@ -184,5 +200,9 @@ def _describe(attributes: str) -> tuple[str, frozenset[str], bool]:
     return _SERIAL_NUMBER.sub("", names[0]) if names else "", words, is_hidden or values.get("aria-hidden") == "true"
 
 
+def _decoded(text: str) -> str:
+    return html.unescape(_OVERLONG_REFERENCE.sub(r"&#\1", text)) if "&" in text else text
+
+
 def _hash(text: str, seed: int) -> int:
     return xxhash.xxh64_intdigest(text.encode(errors="replace"), seed) >> 1

@@ -55,16 +55,16 @@ def host_of(url: Column) -> Column:
 
 
 def deduce_templates(pages: DataFrame, rules: TemplateRules = TemplateRules()) -> DataFrame:
-    """One row per frequent token of each host in a table of (url, html): host, token, class_id and depth.
+    """One row per frequent token of each host in a table of (url, html): host, token, class_id and more.
 
-    ``depth`` counts the classes around a valid class, and is null for an invalid one. The start of an element
-    also has ``slot_chars``, the mean amount of unlinked text that varies in its slot, and ``novelty``, the share
-    of its own text that is left when each distinct block counts once. Pages without a host teach nothing, and
-    pages with equal markup count once.
+    ``depth`` counts the classes around a valid class, and is null for an invalid one; ``repeats`` tells whether
+    any page has the class twice. The start of an element also has ``slot_chars``, the mean amount of unlinked
+    text that varies in its slot, and ``novelty``, the share of its own text that is left when each distinct
+    block counts once. Pages without a host teach nothing, and pages with equal tokens count once.
     """
     hosted = pages.select(host_of(F.col("url")).alias("host"), F.coalesce("html", F.lit("")).alias("html"))
-    hosted = hosted.where("host != ''").withColumn("page", F.xxhash64("host", "html"))
-    tokens = materialize(hosted.mapInArrow(_tokenize, from_arrow_schema(_TOKENS)).distinct(), "tokens")
+    tokenized = hosted.where("host != ''").mapInArrow(_tokenize, from_arrow_schema(_TOKENS))
+    tokens = materialize(tokenized.distinct(), "tokens")
 
     count = F.size("positions")
     vectors = tokens.groupBy("host", "token").agg(
@@ -81,7 +81,9 @@ def deduce_templates(pages: DataFrame, rules: TemplateRules = TemplateRules()) -
     template = (
         frequent.join(_valid_classes(tokens, frequent, rules), "class_id", "left")
         .join(_varying_text(vectors), "token", "left")
-        .select("host", "token", "class_id", "depth", (F.col("slot_chars") / F.col("n")).alias("slot_chars"), "novelty")
+        .selectExpr(
+            "host", "token", "class_id", "depth", "n > n_pages AS repeats", "slot_chars / n AS slot_chars", "novelty"
+        )
     )
     return materialize(template, "templates")
 
@@ -107,10 +109,11 @@ def _varying_text(vectors: DataFrame) -> DataFrame:
 def _tokenize(batches: Batches) -> Batches:
     for batch in slices_by_size(batches, "html"):
         rows = []
-        for host, markup, key in zip(*batch.to_pydict().values()):
+        for host, markup in zip(*batch.to_pydict().values()):
             page, positions = Page(markup, host), defaultdict(list)
             for position, token in enumerate(page.tokens):
                 positions[token].append(position)
+            key = hash(tuple(page.tokens))
             texts = {b.token: (b.element.path, b.element.slot.path, b.unlinked_chars) for b in page.blocks}
             rows += [(host, key, token, at, *texts.get(token, (None, None, None))) for token, at in positions.items()]
         yield _batch(rows, _TOKENS)
