@@ -35,7 +35,7 @@ ALLOW_LIST = (
     r"^sha(?:1|256|384|512)-",
     r"(?i)example|placeholder|redacted|changeme",
     r"(?i)abcdefghij|0123456789|1234567890",
-    r"^(?:(?:[A-Z]?[a-z]{3,}|[A-Z]{3,}(?![a-z]))[0-9]*|[-_/+=](?:[0-9]+|[A-Za-z]{1,2}[0-9]?(?=[-_/]|$))?)++$",
+    r"^[-_/]*+(?:(?:(?:[A-Z][a-z]{2,}+|[a-z]{3,}+)++[0-9]*|[A-Z]+[0-9]?|[a-z]+[0-9]?|[0-9]+)(?:[-_/]++|$))++$",
 )
 
 _SPANS = "array<struct<kind: string, start: bigint, end: bigint>>"
@@ -62,6 +62,7 @@ class CharacterClass:
 
 HEXADECIMAL = CharacterClass("0-9a-fA-F", window=20, min_entropy=3.0)
 BASE32 = CharacterClass("A-Z0-9", window=20, min_entropy=3.5)
+BASE36 = CharacterClass("a-z0-9", window=20, min_entropy=3.6)
 BASE64 = CharacterClass(r"A-Za-z0-9+/_\-", window=20, min_entropy=3.8)
 
 
@@ -69,7 +70,7 @@ BASE64 = CharacterClass(r"A-Za-z0-9+/_\-", window=20, min_entropy=3.8)
 class SecretRules:
     """What the entropy scan looks for. Nothing here changes what the fixed patterns find."""
 
-    classes: tuple[CharacterClass, ...] = (BASE64, BASE32, HEXADECIMAL)
+    classes: tuple[CharacterClass, ...] = (BASE64, BASE36, BASE32, HEXADECIMAL)
     allow_list: tuple[str, ...] = ALLOW_LIST
     """Patterns that clear a run of key characters when they are found in it."""
 
