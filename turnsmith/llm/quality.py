@@ -37,8 +37,8 @@ class QualityRules:
 
     min_words: int = 50
     max_repeat_pct: int = 50
-    support: float = 0.75
-    """The share of a stratum that is trusted to be sound. Lower it, down to a half, for very dirty sources."""
+    support: float = 0.6
+    """The share of a stratum that is trusted to be sound, so even a third of copied junk cannot pass as normal."""
     false_alarm_rate: float = 1e-9
     """The share of normally distributed points that would be rejected."""
     min_stratum: int = 60
