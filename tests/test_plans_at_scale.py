@@ -4,7 +4,9 @@ import re
 
 import pytest
 
-from tests.helpers import physical_plan, session_settings
+from tests.helpers import assert_same_rows, physical_plan, session_settings
+from turnsmith.operators import chat_reports
+from turnsmith.operators.distributions import frequencies
 from turnsmith.operators.joins import join_keys
 from turnsmith.queries import chats, corpus, evaluation, pairs, training
 
@@ -74,6 +76,21 @@ def test_filtering_on_the_score_does_not_compute_it_again(plan_of):
     assert plan_of(chats.context_fit_rate).count("lower(") == 1
 
 
+@pytest.mark.parametrize(
+    "report",
+    ["quality_retention", "score_histograms", "score_scatter", "score_correlation", "token_stats", "context_fit_rate"],
+)
+def test_a_report_on_frequencies_is_the_same_and_adds_no_shuffle(spark, report):
+    scored = spark.range(500).selectExpr(
+        "string(id % 2) AS split", "id % 7 * 10.25d AS composite_score", "id % 7 DIV 2 + id % 3 AS tech_hits",
+        "id % 4 AS num_turns", "id % 3 * 1000 AS estimated_tokens",
+    )
+    counts = frequencies(scored, *scored.columns)
+    from_counts = getattr(chat_reports, report)(counts)
+    assert physical_plan(from_counts).count("Exchange") == physical_plan(counts).count("Exchange")
+    assert_same_rows(from_counts, getattr(chat_reports, report)(scored))
+
+
 def test_many_keys_are_shuffled_and_a_hot_one_is_split(spark):
     rows = spark.range(90_000, numPartitions=8).selectExpr("if(id % 3 = 0, 0, id) AS key", "uuid() AS payload")
     keys = spark.range(2_000).selectExpr("id div 2 + 1 AS key").distinct()

@@ -45,7 +45,7 @@ class _ChangingTable(ABC):
 
     @abstractmethod
     def read(self, before: int | None = None) -> DataFrame:
-        """The current rows, or the rows as they were before a version."""
+        """The current rows, or the rows as they were before a version since the last but one snapshot."""
 
     def next_version(self) -> int:
         """The number that the next change should carry."""
