@@ -20,7 +20,7 @@ from turnsmith.llm.documents import KEY, document_key, whole_text
 MAX_BROADCAST_FEATURES = 250_000
 MAX_BROADCAST_FEATURE_BYTES = 64
 
-_MAX_HELD_BYTES = 24 << 20
+_MAX_HELD_BYTES = 12 << 20
 _LEVELS_PER_DOUBLING = 16
 
 
@@ -107,6 +107,7 @@ def sum_by_document(docs: DataFrame, features: Features, table: DataFrame, value
 
 def _merged(counts: list[pa.Table]) -> pa.Table:
     sums = pa.concat_tables(counts).group_by("feature", use_threads=False).aggregate([("n", "sum"), ("n_all", "sum")])
+    pa.default_memory_pool().release_unused()
     return pa.table({"feature": sums["feature"], "n": sums["n_sum"], "n_all": sums["n_all_sum"]})
 
 
