@@ -78,12 +78,16 @@ def _shell(distance: Column) -> Column:
 
 
 def _starts(points: DataFrame, size: int, min_points: int) -> DataFrame:
-    """Spheres around the medians. Rounding keeps the sketch's small errors out of the result."""
-    medians = F.array(*[F.expr(f"percentile_approx(rint(4 * point[{i}]) / 4, 0.5)") for i in range(size)])
-    identity = F.array(*[F.lit(float(i == j)) for i, j in product(range(size), repeat=2)])
-    strata = points.groupBy("stratum").agg(F.count("*").alias("n"), medians.alias("center"))
-    large = strata.where(F.col("n") >= min_points)
-    return large.select("stratum", "center", identity.alias("precision"), F.lit(math.inf).alias("log_det"))
+    """Spheres around the medians, which are read off a histogram of each coordinate."""
+    values = points.select("stratum", F.posexplode("point").alias("axis", "value"))
+    histograms = values.groupBy("stratum", "axis", (F.rint(4 * F.col("value")) / 4).alias("value")).count()
+    axis = Window.partitionBy("stratum", "axis")
+    n, so_far = F.sum("count").over(axis), F.sum("count").over(axis.orderBy("value"))
+    upper_halves = histograms.withColumn("is_upper", (n >= min_points) & (2 * so_far >= n)).where("is_upper")
+    medians = F.array(*[F.expr(f"min(value) FILTER (WHERE axis = {i})") for i in range(size)])
+    identity = F.lit([float(i == j) for i, j in product(range(size), repeat=2)])
+    centers = upper_halves.groupBy("stratum").agg(medians.alias("center"))
+    return centers.withColumns({"precision": identity, "log_det": F.lit(math.inf)})
 
 
 def _refit(points: DataFrame, estimates: DataFrame, size: int, weight: Column, share: float) -> DataFrame:
