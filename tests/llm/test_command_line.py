@@ -1,7 +1,9 @@
 """The commands, chained as a user would chain them. The texts and the token here are made up for the tests."""
 
+import pytest
+
 from tests.llm.corpora import documents
-from turnsmith.llm.__main__ import main
+from turnsmith.llm.__main__ import OPERATORS, main
 
 
 def test_documents_become_sequences(spark, tmp_path):
@@ -10,3 +12,13 @@ def test_documents_become_sequences(spark, tmp_path):
     for step, operator in enumerate(["redact", "exact-dedup", "pack"]):
         main([operator, f"{tmp_path}/{step}", f"{tmp_path}/{step + 1}"])
     assert [row.doc_ids for row in spark.read.parquet(f"{tmp_path}/3").collect()] == [[1, 3]]
+
+
+@pytest.mark.parametrize("operator", OPERATORS)
+def test_bytes_that_are_no_utf8_fail_no_operator(spark, operator):
+    # The damage is made up for the test.
+    text = "concat(array_join(sequence(1, 60), ' '), string(unhex('FF20C3')), ' end', id)"
+    names = [f"id AS {name}" for name in ("doc_id", "page_id", "conv_id", "turn")]
+    labels = [f"'user' AS {name}" for name in ("lang", "source", "role", "url")]
+    rows = spark.range(2).selectExpr(*names, *labels, f"{text} AS text", f"{text} AS html")
+    assert OPERATORS[operator](rows).selectExpr("hash(*)").collect()

@@ -17,6 +17,7 @@ from turnsmith.llm.html_page import Page
 from turnsmith.llm.html_templates import deduce_templates
 
 PAGES = queries.TABLES["pages"]
+FRAGMENTS = '< > </ <p> </p> <li> <td> <tr> <b> </b> <div> </div> <div <h1> <main> <title> <!-- &# 9 =" x'.split()
 
 # No tag or name in these layouts tells what its element is for, so only a template can.
 LAYOUTS = {
@@ -89,7 +90,8 @@ def test_classes_nest_and_those_that_cross_are_invalid(spark):
 
     pages = frame(spark, [(n, f"http://h.example.com/{n}", markup(n)) for n in range(10)], PAGES)
     roles = {row.token: row for row in deduce_templates(pages).collect()}
-    role = {element.tag + element.parent.tag: roles[element.path] for element in Page(markup(1), "h.example.com").elements[1:]}
+    _, *elements = Page(markup(1), "h.example.com").elements
+    role = {element.tag + element.parent.tag: roles[element.path] for element in elements}
     assert role["sectionbody"].class_id == role["ulsection"].class_id != role["liul"].class_id == role["h6li"].class_id
     assert (role["sectionbody"].depth, role["liul"].depth) == (0, 1)
     assert role["h5section"].class_id == role["h5center"].class_id and role["h5center"].depth is None
@@ -121,7 +123,7 @@ def test_single_pages(markup, text):
 
 
 @settings(max_examples=500, deadline=None, database=None)
-@given(st.lists(st.sampled_from("< > </ <p> </p> <li> <td> <tr> <b> </b> </div> <div <h1> <main> <!-- &# 9 =\" x".split())))
+@given(st.lists(st.sampled_from(FRAGMENTS)))
 def test_no_markup_is_too_broken(fragments):
     text = article_text(Page("".join(fragments)), {})
     assert text == " ".join(text.split())
@@ -136,7 +138,7 @@ def test_odd_rows(spark):
         (4, "http://a.example.com/", f"{'<div class=d>' * 5000}<p>{long}{'<a ' * 50_000}", long),
         (5, "http://a.example.com/5", f"<p>&#{'9' * 5000};", "\ufffd"),
         *[(6, "http://copies.example.com/", "<article><p>the same page</article>", "the same page")] * 5,
-        *[(n, "http://ONE.example.com/", f"<!-- {n} --><article><p>one story</article>", "one story") for n in range(9)],
+        *[(n, "http://ONE.example.com/", f"<!-- {n} --><article><p>a story</article>", "a story") for n in range(9)],
     ]
     pages = frame(spark, [case[:3] for case in cases], PAGES)
     clashing = dict.fromkeys(["host", "template", "text", "page"], F.lit("other"))

@@ -55,9 +55,8 @@ def both_encoders(request):
     return tokenizer, Encoder(tokenizer.to_str())
 
 
-FRAGMENTS = [
-    *" \t\n\x0b\x1f\x85\xa0\N{COMBINING ACUTE ACCENT}~'sEÉßЖΣİ1.,\U0001f427", "<|endoftext|>", "<|ENDOFTEXT|>", "word"
-]
+FRAGMENTS = [*" \t\n\x0b\x1f\x85\xa0\N{COMBINING ACUTE ACCENT}~'sEÉßЖΣİ1.,\U0001f427", "word"]
+FRAGMENTS += ["<|endoftext|>", "<|ENDOFTEXT|>"]
 
 
 @settings(max_examples=400, deadline=None, database=None)
@@ -95,7 +94,7 @@ def test_query(spark, sample_dir):
 def test_sequences_of_odd_rows_hold_every_piece(spark):
     packed = pack_documents(corpora.with_clashing_columns(documents(spark, ODD_DOCUMENTS)), capacity=500)
     sequences = {row.sequence_id: row for row in assemble_sequences(packed).collect()}
-    cut_out = [(*row[:4], sequences[row.sequence_id].ids[4 * row.offset :][: 4 * row.length]) for row in packed.collect()]
+    cut_out = [(*p[:4], sequences[p.sequence_id].ids[4 * p.offset :][: 4 * p.length]) for p in packed.collect()]
     assert_same_rows(cut_out, plain_pieces(ODD_DOCUMENTS, 500))
     assert sum(len(row.ids) for row in sequences.values()) == 4 * sum(row[3] for row in cut_out)
 

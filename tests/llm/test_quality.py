@@ -44,8 +44,8 @@ def test_verdicts_agree_with_labels_that_the_rules_never_see(verdicts, sample_di
 
 
 def test_counts_of_odd_texts(spark):
-    texts = ["a a a a", "a b c a b c d", "x\n \nx\n \nx\r\n", "a b c A b c", "ab c d a bc d", "#* $%&|<>", "y " * 90_000]
-    rows = ODD_DOCUMENTS + list(enumerate(texts, start=100))
+    texts = ["a a a a", "a b c a b c d", "x\n \nx\n \nx\r\n", "a b c A b c", "ab c d a bc d", "#* $%&|<>"]
+    rows = ODD_DOCUMENTS + list(enumerate([*texts, "y " * 90_000], start=100))
     counted = text_statistics(documents(spark, rows))
     assert not re.search("Python|Arrow", physical_plan(counted))
     assert_same_rows(counted.select("doc_id", *COUNTS), [(row[0], *plain_counts(row[1])) for row in rows])

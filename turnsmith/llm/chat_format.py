@@ -17,7 +17,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from turnsmith.llm.batches import SLICE_BYTES, Batches, slices_by_size
 from turnsmith.llm.chat_grammar import ChatTemplate, Turn
-from turnsmith.llm.documents import whole_text
+from turnsmith.llm.documents import decodable
 from turnsmith.operators.joins import join_keys
 from turnsmith.scratch import materialize
 
@@ -51,9 +51,7 @@ def format_conversations(
     ties are ordered by role and text. Repeated rows are repeated turns. Other columns are ignored, and an empty
     table gives no rows.
     """
-    rows = turns.select(
-        F.col("conv_id").cast("long"), "turn", F.coalesce("role", F.lit("")).alias("role"), whole_text().alias("text")
-    )
+    rows = turns.select(F.col("conv_id").cast("long"), "turn", *[decodable(c).alias(c) for c in ("role", "text")])
     return (
         _with_sections(rows, max_turns)
         .repartition("conv_id", "section")

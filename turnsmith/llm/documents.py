@@ -21,6 +21,11 @@ def whole_text() -> Column:
     return F.coalesce("text", F.lit(""))
 
 
+def decodable(column: str = "text") -> Column:
+    """A column for Python to read as text: null is empty, and bytes that are no UTF-8 become U+FFFD."""
+    return F.make_valid_utf8(F.coalesce(column, F.lit("")))
+
+
 def document_key(*also: str) -> Column:
     """Identifies a row even where ids are null or repeated. Keys sort by id, null ids last.
 

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from turnsmith.llm.batches import Batches, slices_by_size
+from turnsmith.llm.documents import decodable
 from turnsmith.llm.html_page import HEADINGS, PROSE, Block, Element, Page
 from turnsmith.llm.html_templates import TemplateRules, deduce_templates, host_of
 from turnsmith.operators.joins import MAX_BROADCAST_KEYS
@@ -63,8 +64,7 @@ def extract_articles(
     by_host = materialize(templates.groupBy("host").agg(roles), "hosts")
     # A hot host is split by adaptive execution when the templates are too many to broadcast.
     by_host = F.broadcast(by_host) if templates.count() <= MAX_BROADCAST_KEYS else by_host
-    markup = F.coalesce("html", F.lit("")).alias("html")
-    hosted = pages.select("page_id", "url", markup, host_of(F.col("url")).alias("host"))
+    hosted = pages.select("page_id", "url", decodable("html").alias("html"), host_of(F.col("url")).alias("host"))
     schema = hosted.select("page_id", "url").schema.add("text", "string")
     return hosted.join(by_host, "host", "left").mapInArrow(_extract, schema)
 

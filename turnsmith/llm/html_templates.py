@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from turnsmith.llm.batches import Batches, slices_by_size
+from turnsmith.llm.documents import decodable
 from turnsmith.llm.html_page import Page
 from turnsmith.operators.joins import join_keys
 from turnsmith.scratch import materialize
@@ -62,7 +63,7 @@ def deduce_templates(pages: DataFrame, rules: TemplateRules = TemplateRules()) -
     text that varies in its slot, and ``novelty``, the share of its own text that is left when each distinct
     block counts once. Pages without a host teach nothing, and pages with equal tokens count once.
     """
-    hosted = pages.select(host_of(F.col("url")).alias("host"), F.coalesce("html", F.lit("")).alias("html"))
+    hosted = pages.select(host_of(F.col("url")).alias("host"), decodable("html").alias("html"))
     tokenized = hosted.where("host != ''").mapInArrow(_tokenize, from_arrow_schema(_TOKENS))
     tokens = materialize(tokenized.distinct(), "tokens")
 

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from turnsmith.llm.batches import Batches, slices_by_size
-from turnsmith.llm.documents import KEY, WORD, document_key, only_documents, unused_name
+from turnsmith.llm.documents import KEY, WORD, decodable, document_key, only_documents, unused_name
 from turnsmith.operators.joins import join_keys
 from turnsmith.scratch import materialize
 
@@ -144,7 +144,8 @@ def _lines_sharing_a_part(docs: DataFrame, distinct: DataFrame) -> DataFrame:
     parts = distinct.select("place", F.explode(F.array_distinct("parts")).alias("key"))
     places = materialize(_with_shared_key(parts).select("place").distinct(), "places")
     lines = _lines(only_documents(docs, places.select(f"place.{KEY}")))
-    return materialize(join_keys(lines, places, ["place"], "left_semi").distinct(), "suspects")
+    suspects = join_keys(lines, places, ["place"], "left_semi").distinct()
+    return materialize(suspects.withColumn("line", decodable("line")), "suspects")
 
 
 def _with_shared_key(rows: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from turnsmith.llm.documents import whole_text
+from turnsmith.llm.documents import decodable
 
 # The fixed kinds in the order in which ties are listed: the pattern, whose last group is the secret, and the
 # fewest characters that the secret has.
@@ -86,7 +86,7 @@ def scan_secrets(docs: DataFrame, rules: SecretRules = SecretRules()) -> DataFra
     def scan(texts: pa.Array) -> pa.Array:
         return pa.array([find_secrets(text.as_py(), rules) for text in texts], pa.list_(_SPAN_TYPE))
 
-    return docs.withColumn("secrets", scan(whole_text()))
+    return docs.withColumn("secrets", scan(decodable()))
 
 
 def redact_secrets(docs: DataFrame, mask: str = "[SECRET]", rules: SecretRules = SecretRules()) -> DataFrame:
@@ -104,7 +104,7 @@ def redact_secrets(docs: DataFrame, mask: str = "[SECRET]", rules: SecretRules =
     def redact(texts: pa.Array) -> pa.Array:
         return pa.array([redacted(text.as_py()) if text.is_valid else None for text in texts], pa.string())
 
-    return docs.withColumn("text", redact("text"))
+    return docs.withColumn("text", redact(F.make_valid_utf8("text")))
 
 
 def find_secrets(text: str, rules: SecretRules = SecretRules()) -> list[Span]:
