@@ -5,8 +5,8 @@ with the Krichevsky-Trofimov estimate of the bits that training saw there. A nod
 mean of its own estimate and the product of its children's. Counts do not depend on order, so the tree follows
 from the counts of byte n-grams, and it predicts with the posterior mixture of all depths.
 
-The tree is weighted from the leaves up in tiers of two depths. The subtrees of a tier are independent, and none
-has over 65,536 n-grams, whatever the corpus.
+The tree is weighted from the leaves up in tiers of one or two depths. The subtrees of a tier are independent, and
+none has over 65,536 n-grams, whatever the corpus.
 
 An n-gram is a number: the predicted byte is its lowest, and older bytes are higher.
 """
@@ -31,7 +31,6 @@ BOUNDARY = b"\xff"
 """Ends each text and is the context of its start. UTF-8 never uses this byte."""
 
 _BITS = 8
-_TIER_DEPTHS = 2
 _MAX_BROADCAST_GRAMS = 100_000
 _TIER = "feature bigint, n bigint, n_all bigint, evidence array<double>, mass array<double>, rest array<double>"
 
@@ -62,12 +61,11 @@ def weigh_contexts(counts: DataFrame, depth: int) -> DataFrame:
     """
     tiers = []
     grams = counts.withColumn("evidence", F.lit(None).cast("array<double>"))
-    for deepest in range(depth, -1, -_TIER_DEPTHS):
-        depths = range(deepest, max(deepest - _TIER_DEPTHS, -1), -1)
+    for depths in _tiers(depth):
         subtrees = grams.withColumn("subtree", F.shiftright(_shortened(depths[-1]), _BITS))
         dealt = subtrees.repartition("subtree").sortWithinPartitions("subtree")
         tier = materialize(dealt.mapInArrow(partial(_weigh, depths, depth), _TIER), "contexts")
-        tiers.append((deepest, tier))
+        tiers.append((depths[0], tier))
         grams = tier.groupBy(_shortened(depths[-1] - 1).alias("feature")).agg(
             F.sum("n").alias("n"), F.sum("n_all").alias("n_all"), _per_bit("sum(evidence[{}])").alias("evidence")
         )
@@ -85,6 +83,14 @@ def weigh_contexts(counts: DataFrame, depth: int) -> DataFrame:
     return materialize(mixed.select("feature", "n", "n_all", log_prob.alias("log_prob")), "grams")
 
 
+def _tiers(depth: int) -> Iterator[range]:
+    """Two depths at a time, but one near the root, where subtrees of two would be too few to fill the tasks."""
+    while depth >= 0:
+        above = depth - (2 if depth > 3 else 1)
+        yield range(depth, above, -1)
+        depth = above
+
+
 def _mask(depth: int) -> int:
     return (1 << _BITS * (depth + 1)) - 1
 
