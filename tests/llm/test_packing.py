@@ -8,9 +8,10 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tests.helpers import assert_same_rows, frame, stored_rows
+from tests.helpers import assert_same_rows, frame, session_settings, stored_rows
 from tests.llm import corpora
 from tests.llm.corpora import ODD_DOCUMENTS, documents
 from turnsmith.llm import queries
@@ -109,6 +110,15 @@ def test_a_common_length_is_ranked_in_shards(spark):
     assert_same_rows(pack_pieces(pieces.repartition(5), 30), packed)
 
 
+def test_a_third_of_all_pieces_being_one_row_floods_no_task(spark):
+    pieces = spark.range(30_000).selectExpr("if(id % 3 = 0, 0, id) AS doc_id", "doc_id % 9 + 1 AS length")
+    fixed = {"spark.sql.shuffle.partitions": "16", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with session_settings(spark, fixed):
+        placed = pack_pieces(pieces, 9).select("sequence_id", "offset", "length", F.spark_partition_id()).collect()
+    assert len(placed) == 30_000 and min(free_spaces([row[:3] for row in placed], 9)) == 0
+    assert max(Counter(row[3] for row in placed).values()) < 5_000
+
+
 def test_a_piece_that_cannot_fit_is_an_error(spark):
     with pytest.raises(ValueError, match="2 pieces"):
         pack_pieces(frame(spark, [(31,), (None,), (30,)], "length bigint"), 30)

@@ -15,7 +15,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
+from turnsmith.functions.literals import array_literal
 from turnsmith.llm.batches import Batches, slices_by_size, utf8_values
 from turnsmith.llm.documents import unused_name, whole_text
 from turnsmith.llm.tokens import ID_TYPE, Encoder, default_tokenizer_path
@@ -84,10 +86,10 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_LENGTH) -> DataFrame
     """Add ``sequence_id`` and ``offset`` to rows that have a ``length`` of 1 to ``capacity``.
 
     Sequences are numbered from 0 and filled from offset 0 without gaps. There are exactly as many as best-fit
-    decreasing needs when it places one piece at a time. Pieces of equal length are ranked by a hash of the row,
-    so the result does not depend on row order. Columns that already have the two names are replaced.
+    decreasing needs when it places one piece at a time. Columns that already have the two names are replaced.
     """
-    pieces = materialize(pieces, "pieces")
+    serial = unused_name(pieces, "serial")
+    pieces = materialize(pieces.withColumn(serial, F.monotonically_increasing_id()), "pieces")
     fitting = F.when(F.col("length").between(1, capacity), F.col("length"))
     histogram = dict(pieces.groupBy(fitting).count().collect())
     if None in histogram:
@@ -100,9 +102,8 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_LENGTH) -> DataFrame
     place = F.col(rank_name) - slots["first_rank"]
     within = place % slots["per_sequence"]
     is_planned = (F.col("length") == slots["length"]) & place.between(0, slots["n_pieces"] - 1)
-    placed = _with_rank(pieces, histogram, rank_name).join(
-        F.broadcast(pieces.sparkSession.createDataFrame(plan)), is_planned
-    )
+    ranked = _with_rank(pieces, histogram, serial, rank_name)
+    placed = ranked.join(F.broadcast(pieces.sparkSession.createDataFrame(plan)), is_planned)
     return placed.withColumns({
         "sequence_id": slots["first_sequence"] + ((place - within) / slots["per_sequence"]).cast("long"),
         "offset": slots["offset"] + within * slots["length"],
@@ -142,16 +143,25 @@ def plan_slots(histogram: Mapping[int, int], capacity: int) -> list[Slots]:
     return plan
 
 
-def _with_rank(pieces: DataFrame, histogram: Mapping[int, int], name: str) -> DataFrame:
-    """Number the pieces of each length from 0: within their shard, plus the size of the shards before it."""
+def _with_rank(pieces: DataFrame, histogram: Mapping[int, int], serial: str, rank: str) -> DataFrame:
+    """Number the pieces of each length from 0: within their shard, plus the size of the shards before it.
+
+    A hash of the row picks its shard and place, so row order does not matter. Only a row with more copies than
+    fit a shard is salted, with its stored ``serial`` number. ``MAX_SHARDS`` bounds both broadcasts.
+    """
     shard_rows = max(_MIN_SHARD_ROWS, math.ceil(sum(histogram.values()) / MAX_SHARDS))
     n_shards = [math.ceil(histogram.get(length, 1) / shard_rows) for length in range(max(histogram, default=0) + 1)]
-    shard, lot = unused_name(pieces, "shard"), unused_name(pieces, "lot")
-    sharded = pieces.withColumn(lot, F.xxhash64(F.struct("*"))).withColumn(
-        shard, F.pmod(lot, F.expr(f"array({', '.join(map(str, n_shards))})[CAST(length AS int)]"))
+    shard, lot, salted = (unused_name(pieces, name) for name in ("shard", "lot", "salted"))
+    own = [f"`{column}`" for column in pieces.drop(serial).columns]
+    hashed = pieces.withColumn(lot, F.xxhash64(*own))
+    copied = hashed.groupBy(lot).count().where(F.col("count") > shard_rows).select(lot, F.lit(True).alias(salted))
+    sharded = (
+        hashed.join(F.broadcast(materialize(copied, "copied")), lot, "left")
+        .withColumn(lot, F.when(F.col(salted), F.xxhash64(lot, serial)).otherwise(F.col(lot)))
+        .withColumn(shard, F.pmod(lot, array_literal(n_shards, LongType())[F.col("length").cast("int")]))
     )
     before = F.sum("count").over(Window.partitionBy("length").orderBy(shard)) - F.col("count")
-    starts = sharded.groupBy("length", shard).count().select("length", shard, before.alias(name))
+    starts = sharded.groupBy("length", shard).count().select("length", shard, before.alias(rank))
     within = F.row_number().over(Window.partitionBy("length", shard).orderBy(lot)) - 1
     ranked = sharded.withColumn(lot, within).join(F.broadcast(starts), ["length", shard])
-    return ranked.select(*[f"`{column}`" for column in pieces.columns], (F.col(name) + F.col(lot)).alias(name))
+    return ranked.select(*own, (F.col(rank) + F.col(lot)).alias(rank))
