@@ -73,6 +73,7 @@ def site(layout, n_pages=24):
 def test_templates_find_articles_that_the_markup_does_not_name(spark):
     rows = [row for layout in LAYOUTS for row in site(layout)]
     assert not any(article_text(Page(markup), {}) == text for *_, markup, text in rows)
+    rows.append((99, "https://named.example.com/cut-off", '<div class="q2"><div class="q3"><h1>Ne', "Ne"))
     pages = frame(spark, [row[:3] for row in rows], PAGES).repartition(3)
     assert_same_rows(extract_articles(pages), [(page_id, url, text) for page_id, url, _, text in rows])
 
@@ -139,6 +140,7 @@ def test_odd_rows(spark):
         (5, "http://a.example.com/5", f"<p>&#{'9' * 5000};", "\ufffd"),
         *[(6, "http://copies.example.com/", "<article><p>the same page</article>", "the same page")] * 5,
         *[(n, "http://ONE.example.com/", f"<!-- {n} --><article><p>a story</article>", "a story") for n in range(9)],
+        *[(n, "//two.example.com", f"<div>advert {n}</div><article><p>a story</article>", "a story") for n in range(9)],
     ]
     pages = frame(spark, [case[:3] for case in cases], PAGES)
     clashing = dict.fromkeys(["host", "template", "text", "page"], F.lit("other"))

@@ -28,6 +28,7 @@ AFTERWORD = re.compile(
     r"|related (?:articles|posts|stories)|kommentare|commentaires|comentarios)[\W\d]*"
 )
 
+_NEARLY_ALL = 0.9
 _FURNITURE_DISCOUNT = 0.02
 _DECLARED_FACTOR = 2
 _OPENING_FACTOR = 3
@@ -41,6 +42,7 @@ class Role(NamedTuple):
     """What a template knows of a token."""
 
     class_id: int
+    n_pages: int
     depth: int | None
     repeats: bool
     slot_chars: float | None
@@ -71,7 +73,10 @@ def extract_articles(
 
 def article_text(page: Page, template: Template) -> str:
     """The varying text in and directly around the page's main slot."""
-    blocks = [block for block in page.blocks if not _is_fixed(block, template)]
+    fixed = _fixed_blocks(page, template)
+    if _is_always_the_same_article(page, fixed):
+        return article_text(page, {})
+    blocks = [block for block in page.blocks if block not in fixed]
     headline = _headline(page, blocks)
     furniture = _furniture(page, headline)
     if not (main := _main_slot(page, blocks, headline, template, furniture)):
@@ -83,12 +88,28 @@ def article_text(page: Page, template: Template) -> str:
     return " ".join(block.text for block in blocks if block not in stock)
 
 
-def _is_fixed(block: Block, template: Template) -> bool:
-    """Whether the text comes with its markup: with its element always, with its slot if their class is valid."""
-    if not (role := template.get(block.token)):
-        return False
-    owners = [block.element] if role.depth is None else [block.element, block.element.slot]
-    return any(owner.path in template and template[owner.path].class_id == role.class_id for owner in owners)
+def _fixed_blocks(page: Page, template: Template) -> set[Block]:
+    """The template's own text: that of valid classes, unless they are mostly text, as a copied article is.
+
+    Any other class falls apart into its tokens. A text then counts if it shares the vector of its own element, or
+    comes with its slot nearly always.
+    """
+    known = {block: role for block in page.blocks if (role := template.get(block.token))}
+    n_texts = Counter(role.class_id for role in known.values())
+    n_tokens = Counter(role.class_id for role in map(template.get, page.tokens) if role) if known else {}
+    return {
+        block
+        for block, role in known.items()
+        if (role.depth is not None and 2 * n_texts[role.class_id] <= n_tokens[role.class_id])
+        or role.class_id == template[block.element.path].class_id
+        or role.n_pages >= _NEARLY_ALL * template[block.element.slot.path].n_pages
+    }
+
+
+def _is_always_the_same_article(page: Page, fixed: set[Block]) -> bool:
+    """Whether the host's pages differ only around their ``article``, which then passes for template."""
+    articles = [element for element in page.elements if element.tag == "article" and element.blocks]
+    return len(articles) == 1 and all(page.blocks[number] in fixed for number in articles[0].blocks)
 
 
 def _is_link_list(block: Block) -> bool:
@@ -108,7 +129,7 @@ def _stock_blocks(blocks: list[Block], main: Element, template: Template) -> set
     """Adverts and notices have markup of their own and take turns from a small stock, so they are seldom novel."""
     novelty = {block: role.novelty for block in blocks if (role := template.get(block.element.path)) and role.novelty}
     least = _STOCK_NOVELTY * max(novelty.values(), default=0)
-    stale = (block for block in novelty if novelty[block] < least and block.element.tag not in HEADINGS)
+    stale = (block for block in novelty if novelty[block] < least and block.element.tag not in {*HEADINGS, "td"})
     return {b for b in stale if b.element.slot.path != main.path or b.element.is_named or b.element.tag == "div"}
 
 

@@ -26,7 +26,7 @@ from turnsmith.llm.html_page import Page
 from turnsmith.operators.joins import join_keys
 from turnsmith.scratch import materialize
 
-_HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*://|//)?(?:[^/?#@]*@)?([^/?#:\s]*)"
+_HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*://|//)?(?:[^/?#@]*@)?([^/?#:\s]{0,253})"
 _TOKENS = pa.schema({
     "host": pa.string(),
     "page": pa.int64(),
@@ -82,9 +82,8 @@ def deduce_templates(pages: DataFrame, rules: TemplateRules = TemplateRules()) -
     template = (
         frequent.join(_valid_classes(tokens, frequent, rules), "class_id", "left")
         .join(_varying_text(vectors), "token", "left")
-        .selectExpr(
-            "host", "token", "class_id", "depth", "n > n_pages AS repeats", "slot_chars / n AS slot_chars", "novelty"
-        )
+        .withColumns({"repeats": F.col("n") > F.col("n_pages"), "slot_chars": F.col("slot_chars") / F.col("n")})
+        .select("host", "token", "class_id", "n_pages", "depth", "repeats", "slot_chars", "novelty")
     )
     return materialize(template, "templates")
 
