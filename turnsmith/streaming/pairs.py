@@ -57,7 +57,8 @@ class PairBuilder(StreamingJob):
             eras = [era for (era,) in arrived.select("era").distinct().collect()]
             if not eras:
                 return
-            in_order = arrived.hint("rebalance", "era").sortWithinPartitions("era", "batch_id", "period", "dialogue_id")
+            order = ["period", "dialogue_id", "line_no"]
+            in_order = arrived.repartitionByRange(*order).sortWithinPartitions("era", "batch_id", *order)
             writer = in_order.write.option("partitionOverwriteMode", "dynamic")
             writer.parquet(self.path("messages"), mode="overwrite", partitionBy=["era", "batch_id"])
             reader = self.spark.read.schema(_MESSAGES).option("recursiveFileLookup", True)
