@@ -5,13 +5,14 @@ Two lines are within the edit bound just if they share a variant (Bocek, Hunt an
 Search in Large Dictionaries", 2007). As a variant tells where its gaps are, all its lines are near one
 another, so each needs comparing only with the earliest, and no pairs are listed.
 
-Variants outnumber characters, so two steps that lose nothing come first. Equal lines are merged by a 128-bit
-hash. And edits leave at least one of ``max_edits`` + 1 parts of a line untouched, so a line that shares no
-part with another has no neighbour and emits no variants.
+Variants outnumber characters, so three steps that lose nothing come first. Equal lines are merged by a 128-bit
+hash. Edits leave at least one of ``max_edits`` + 1 parts of a line untouched, so a line that shares no part
+with another has no neighbour. Nor has one that shares no variant when the order of characters is ignored,
+and such variants are few.
 """
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
@@ -81,8 +82,7 @@ def variant_keys(line: str, max_edits: int) -> Iterator[np.ndarray]:
     A hash is the sum of a random number for every (symbol, position), so that of a stretch of the line is a
     difference of running sums. A gap that deletes nothing shifts all later positions by one.
     """
-    codes = np.frombuffer(line.encode("utf-32-le"), "<u4").astype(np.uint64)
-    size = len(codes)
+    codes, size = _code_points(line), len(line)
     positions = np.arange(size + max_edits + 1, dtype=np.uint64)
     gaps = _scrambled(np.uint64(_GAP), positions)
     sums = np.zeros((max_edits + 1, size + 1), np.uint64)
@@ -102,6 +102,15 @@ def variant_keys(line: str, max_edits: int) -> Iterator[np.ndarray]:
         yield from complete(np.zeros(1, np.uint64), 0, 0, max_edits)
 
 
+def unordered_variant_keys(line: str, max_edits: int) -> Iterator[np.ndarray]:
+    """The hashes of the line's multiset of characters with up to ``max_edits`` of them taken out."""
+    values = _scrambled(_code_points(line), np.zeros(1, np.uint64))
+    removable, keys = np.append(np.unique(values), np.uint64(0)), values.sum(keepdims=True)
+    for _ in range(max_edits):
+        keys = np.unique(keys[:, np.newaxis] - removable)
+    yield keys.view(np.int64)
+
+
 def within_edits(first: str, second: str, max_edits: int) -> bool:
     """Whether the Levenshtein distance is at most ``max_edits``, in time linear in the length."""
     if first == second or not max_edits:
@@ -111,6 +120,10 @@ def within_edits(first: str, second: str, max_edits: int) -> bool:
     return any(within_edits(first[same + i :], second[same + j :], max_edits - 1) for i, j in skips)
 
 
+def _code_points(line: str) -> np.ndarray:
+    return np.frombuffer(line.encode("utf-32-le"), "<u4").astype(np.uint64)
+
+
 def _scrambled(symbols: np.ndarray, positions: np.ndarray) -> np.ndarray:
     mixed = (positions + 1) << 21 | symbols
     mixed = (mixed ^ mixed >> 30) * _MIXERS[0]
@@ -156,8 +169,14 @@ def _with_shared_key(rows: DataFrame) -> DataFrame:
 def _near_an_earlier_line(lines: DataFrame, max_edits: int) -> DataFrame:
     """The places of those distinct lines that are within the bound of an earlier one."""
     place_only = lines.select("place").schema
-    variants = lines.mapInArrow(partial(_emit_variants, max_edits), f"{place_only.toDDL()}, key bigint")
-    variants = materialize(_with_shared_key(variants), "variants")
+
+    def shared(rows: DataFrame, keys_of: Callable[[str, int], Iterator[np.ndarray]]) -> DataFrame:
+        keys = rows.mapInArrow(partial(_emit_variants, keys_of, max_edits), f"{place_only.toDDL()}, key bigint")
+        return materialize(_with_shared_key(keys), "variants")
+
+    places = shared(lines, unordered_variant_keys).select("place")
+    lines = materialize(join_keys(lines, places, ["place"], "left_semi"), "suspects")
+    variants = shared(lines, variant_keys)
     earliest = materialize(variants.groupBy("key").agg(F.min("place").alias("earlier")), "earliest")
     candidates = join_keys(variants, earliest, ["key"], "inner").where("earlier < place").drop("key").distinct()
     earlier_lines = lines.select(F.col("place").alias("earlier"), F.col("line").alias("earlier_line"))
@@ -165,11 +184,11 @@ def _near_an_earlier_line(lines: DataFrame, max_edits: int) -> DataFrame:
     return materialize(pairs.mapInArrow(partial(_verify, max_edits), place_only).distinct(), "near")
 
 
-def _emit_variants(max_edits: int, batches: Batches) -> Batches:
+def _emit_variants(keys_of: Callable[[str, int], Iterator[np.ndarray]], max_edits: int, batches: Batches) -> Batches:
     for batch in slices_by_size(batches, "line"):
         rows, held, n_held = [], [], 0
         for row, line in enumerate(batch["line"].to_pylist()):
-            for keys in variant_keys(line, max_edits):
+            for keys in keys_of(line, max_edits):
                 rows.append(row)
                 held.append(keys)
                 if (n_held := n_held + len(keys)) > _MAX_HELD_VARIANTS:
