@@ -18,7 +18,6 @@ from turnsmith.llm.secret_scan import redact_secrets
 from turnsmith.llm.simhash import drop_near_duplicates
 from turnsmith.scratch import scratch_scope
 from turnsmith.session import build_session
-from turnsmith.sources.tables import write_table
 
 OPERATORS: dict[str, Callable[[DataFrame], DataFrame]] = {
     "extract": extract_articles,
@@ -35,16 +34,16 @@ OPERATORS: dict[str, Callable[[DataFrame], DataFrame]] = {
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """Run one operator and store its result, replacing the output of an earlier run."""
+    """Run one operator and store its result as a new table."""
     parser = argparse.ArgumentParser(prog="turnsmith.llm", description=__doc__)
     parser.add_argument("operator", choices=OPERATORS)
     parser.add_argument("input", help="table of pages, documents or conversations")
-    parser.add_argument("output")
+    parser.add_argument("output", help="a path that does not exist yet")
     args = parser.parse_args(argv)
     spark = SparkSession.getActiveSession() or build_session(f"turnsmith {args.operator}")
     storage.require_apart(spark, args.input, args.output)
     with scratch_scope(spark):
-        write_table(OPERATORS[args.operator](spark.read.parquet(args.input)), args.output)
+        OPERATORS[args.operator](spark.read.parquet(args.input)).write.parquet(args.output)
 
 
 if __name__ == "__main__":
