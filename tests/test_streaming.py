@@ -2,6 +2,7 @@
 
 import random
 from contextlib import contextmanager
+from functools import partial
 from types import SimpleNamespace
 
 import pytest
@@ -15,6 +16,7 @@ from turnsmith import schemas
 from turnsmith.operators import answers, examples, metrics, training_log
 from turnsmith.queries import sql
 from turnsmith.sources.tables import load_table
+from turnsmith.sources.upserts import KeyedTable
 from turnsmith.streaming.chats import ChatAssembler, ChatFilter
 from turnsmith.streaming.corpus import CorpusProfile, LogIngestion, LogTreeIngestion
 from turnsmith.streaming.models import AnswerEvaluator, CheckpointTracker, RunFolderTracker
@@ -214,6 +216,19 @@ def test_a_retry_reads_no_stored_answer(spark, tmp_path):
     assert_same_rows(job.read().select("n_scored", "mean_rouge_l"), [(100, 0.99)])
 
 
+def test_a_long_run_expires_old_versions_and_stays_right(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("turnsmith.streaming.models.KeyedTable", partial(KeyedTable, changes_per_snapshot=2))
+    # The chats and answers are made up for the test.
+    chats = frame(spark, [(n, "test", rendered("why?", "it is full")) for n in range(4)], schemas.CHAT_EXAMPLES)
+    job, inbox = AnswerEvaluator(spark, str(tmp_path / "job"), chats), tmp_path / "inbox"
+    for n in range(7):
+        deliver(inbox, "model_answers", [(n, n % 4, "base", "it is full" if n > 3 else "no idea", NOON)])
+    job.follow(str(inbox), files_per_batch=1)
+    assert_same_rows(job.read().select("n_scored", "mean_rouge_l"), [(4, 0.75)])
+    assert_same_rows(job.answers.read().select("answer_id"), zip(range(3, 7)))
+    assert not (tmp_path / "job/answers/rows/version=0").exists()
+
+
 def test_checkpoint_tracking(spark, replay, data_dir):
     job = replay(CheckpointTracker, "trainer_states")
     parsed = training_log.parse_states(load_table(spark, data_dir, "trainer_states"))
