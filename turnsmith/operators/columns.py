@@ -1,4 +1,4 @@
-"""Control over how often a costly column is computed."""
+"""Working columns: naming them, and controlling how often a costly one is computed."""
 
 from collections.abc import Mapping
 
@@ -16,3 +16,11 @@ def with_columns_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFra
     generated = rows.withColumn("_computed", F.explode_outer(F.array(computed)))
     unpacked = generated.withColumns({name: F.col("_computed")[name] for name in columns})
     return unpacked.drop("_computed")
+
+
+def unused_name(rows: DataFrame, name: str) -> str:
+    """A name like ``name`` for a working column, which none of the caller's columns has."""
+    taken = {column.lower() for column in rows.columns}
+    while name in taken:
+        name = f"_{name}"
+    return name

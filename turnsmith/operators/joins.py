@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from turnsmith.operators.key_filter import screen_by_keys
+
 MAX_BROADCAST_KEYS = 500_000
 
 
@@ -25,6 +27,25 @@ def join_keys(
     return rows.join(F.broadcast(keys) if few else keys.hint("rebalance"), list(on), how)
 
 
+def join_sparse_keys(
+    rows: DataFrame,
+    keys: DataFrame,
+    on: Sequence[str],
+    how: str,
+    max_broadcast: int = MAX_BROADCAST_KEYS,
+) -> DataFrame:
+    """``join_keys`` for ``rows`` of which most match no key; those stay in place even if the keys are many.
+
+    ``how`` is inner, left, left_semi or left_anti. The two that keep unmatched rows may scan ``rows`` twice.
+    """
+    keeps_unmatched = {"inner": False, "left_semi": False, "left": True, "left_anti": True}[how]
+    if keys.count() <= max_broadcast:
+        return rows.join(F.broadcast(keys), list(on), how)
+    candidates, ruled_out = screen_by_keys(rows, keys, on)
+    joined = candidates.join(keys.hint("rebalance"), list(on), how)
+    return joined.unionByName(ruled_out, allowMissingColumns=True) if keeps_unmatched else joined
+
+
 def narrow_scan(rows: DataFrame, wanted: DataFrame, column: str, max_values: int = 256) -> DataFrame:
     """``rows`` with a filter that Parquet can skip by, if ``wanted`` has few values in ``column``.
 

@@ -22,7 +22,7 @@ from pyspark.sql.types import StructType
 
 from turnsmith import storage
 from turnsmith.functions.literals import small_table
-from turnsmith.operators.joins import join_keys
+from turnsmith.operators.joins import join_keys, join_sparse_keys
 from turnsmith.operators.ordered import first_rows
 from turnsmith.session import run_together
 from turnsmith.sources.tables import read_table
@@ -124,7 +124,7 @@ class KeyedTable(_ChangingTable):
         if bottom is not None:
             rows = rows.unionByName(bottom.withColumn("version", F.lit(-1)))
         if keys is not None:
-            rows = join_keys(rows, keys.select(*self.key), self.key, "left_semi")
+            rows = join_sparse_keys(rows, keys.select(*self.key), self.key, "left_semi")
         return first_rows(rows, self.key, [F.desc("version")], 1, "_age").drop("version", "_age")
 
 
@@ -148,5 +148,5 @@ class GroupedTable(_ChangingTable):
             changes = join_keys(changes, latest, [*self.key, "version"], "left_semi")
         if bottom is None:
             return changes.select(columns)
-        untouched = join_keys(bottom, latest.drop("version"), self.key, "left_anti")
+        untouched = join_sparse_keys(bottom, latest.drop("version"), self.key, "left_anti")
         return changes.select(columns).unionByName(untouched)
