@@ -21,8 +21,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from turnsmith.llm.batches import Batches, slices_by_size
-from turnsmith.llm.documents import KEY, WORD, decodable, document_key, only_documents, unused_name
-from turnsmith.operators.joins import join_keys
+from turnsmith.llm.documents import KEY, WORD, decodable, document_key, only_documents
+from turnsmith.operators.columns import unused_name
+from turnsmith.operators.joins import join_keys, join_sparse_keys
 from turnsmith.scratch import materialize
 
 _MAX_HELD_VARIANTS = 1 << 18
@@ -40,13 +41,13 @@ def remove_repeated_lines(docs: DataFrame, max_edits: int = 1) -> DataFrame:
     """
     key, numbers = unused_name(docs, KEY), unused_name(docs, "numbers")
     removals = find_repeated_lines(docs, max_edits).groupBy(F.col(KEY).alias(key))
-    removals = removals.agg(F.sort_array(F.collect_set("line_no")).alias(numbers))
+    removals = materialize(removals.agg(F.sort_array(F.collect_set("line_no")).alias(numbers)), "removals")
     lines = unused_name(docs, "lines")
     staying = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), numbers)
     shortened = F.array_join(F.transform(staying, lambda line_no: F.col(lines)[line_no]), "\n")
+    # A list of removals has no bound on its length, so none is broadcast.
     return (
-        docs.withColumn(key, document_key())
-        .join(materialize(removals, "removals"), key, "left")
+        join_sparse_keys(docs.withColumn(key, document_key()), removals, [key], "left", max_broadcast=0)
         .withColumn(lines, F.when(F.col(numbers).isNotNull(), F.split("text", "\n")))
         .withColumn("text", F.when(F.col(lines).isNotNull(), shortened).otherwise(F.col("text")))
         .withColumn("removed_lines", F.coalesce(numbers, F.array().cast("array<int>")))
@@ -70,9 +71,10 @@ def find_repeated_lines(docs: DataFrame, max_edits: int = 1) -> DataFrame:
     distinct = materialize(distinct, "distinct")
 
     near = _near_an_earlier_line(_lines_sharing_a_part(docs, distinct), max_edits).withColumn("is_near", F.lit(True))
-    judged = join_keys(distinct, near, ["place"], "left").where("n > 1 OR is_near")
+    judged = join_sparse_keys(distinct, near, ["place"], "left").where("n > 1 OR is_near")
     survivor = F.when(F.col("is_near").isNull(), F.col("place")).alias("survivor")
-    repeated = join_keys(occurrences, materialize(judged.select("hash", survivor), "repeated"), ["hash"], "inner")
+    survivors = materialize(judged.select("hash", survivor), "repeated")
+    repeated = join_sparse_keys(occurrences, survivors, ["hash"], "inner")
     return repeated.where(~F.col("place").eqNullSafe(F.col("survivor"))).select("place.*")
 
 
@@ -157,13 +159,13 @@ def _lines_sharing_a_part(docs: DataFrame, distinct: DataFrame) -> DataFrame:
     parts = distinct.select("place", F.explode(F.array_distinct("parts")).alias("key"))
     places = materialize(_with_shared_key(parts).select("place").distinct(), "places")
     lines = _lines(only_documents(docs, places.select(f"place.{KEY}")))
-    suspects = join_keys(lines, places, ["place"], "left_semi").distinct()
+    suspects = join_sparse_keys(lines, places, ["place"], "left_semi").distinct()
     return materialize(suspects.withColumn("line", decodable("line")), "suspects")
 
 
 def _with_shared_key(rows: DataFrame) -> DataFrame:
     shared = materialize(rows.groupBy("key").count().where("count > 1").select("key"), "shared")
-    return join_keys(rows, shared, ["key"], "left_semi")
+    return join_sparse_keys(rows, shared, ["key"], "left_semi")
 
 
 def _near_an_earlier_line(lines: DataFrame, max_edits: int) -> DataFrame:
@@ -175,7 +177,7 @@ def _near_an_earlier_line(lines: DataFrame, max_edits: int) -> DataFrame:
         return materialize(_with_shared_key(keys), "variants")
 
     places = shared(lines, unordered_variant_keys).select("place")
-    lines = materialize(join_keys(lines, places, ["place"], "left_semi"), "suspects")
+    lines = materialize(join_sparse_keys(lines, places, ["place"], "left_semi"), "suspects")
     variants = shared(lines, variant_keys)
     earliest = materialize(variants.groupBy("key").agg(F.min("place").alias("earlier")), "earliest")
     candidates = join_keys(variants, earliest, ["key"], "inner").where("earlier < place").drop("key").distinct()
