@@ -129,6 +129,25 @@ def test_long_exports_are_cut_between_records(spark, tmp_path, piece_bytes):
     assert_folder_reads_like_a_table(spark, tmp_path, files, piece_bytes)
 
 
+@pytest.mark.parametrize("piece_bytes", [1, 7, 1 << 20])
+def test_a_quote_inside_an_unquoted_field_is_plain_text(spark, tmp_path, piece_bytes):
+    rng = random.Random(piece_bytes)
+    fields = ['5" disk', 'a""', 'b"""c"', '"""x"",""\n"""', '"y,"', '"\n\n"', '""""', '""', "z"]
+    files = {
+        f"train/{n}.csv": 'size",text\n' + "".join(",".join(rng.choices(fields, k=2)) + "\n" for _ in range(8))
+        for n in range(12)
+    }
+    expected = [
+        (path, record_no, "train", record["text"] or None)
+        for path, text in files.items()
+        for record_no, record in enumerate(csv.DictReader(io.StringIO(text), strict=True))
+    ]
+    files["train/cut.csv"] = 'text\n5" disk\n"never ""closed""'
+    pieces = read_export_folder(spark, write_tree(tmp_path, files.items()), piece_bytes)
+    assert_same_rows(exports.parse_export_files(pieces), expected)
+    assert_same_rows(exports.rejected_files(exports.summarise_files(pieces)), [("train/cut.csv", "train", "cut_off")])
+
+
 def test_a_header_longer_than_several_pieces(spark, tmp_path):
     content = 'text,"' + "remark\n" * 15_000 + '"\n' + "".join(f"chat {n},{'x' * 900}\n" for n in range(200))
     assert_folder_reads_like_a_table(spark, tmp_path, [("val/wide.csv", "val", content)], piece_bytes=30_000)

@@ -30,9 +30,13 @@ PIECE_KEY = ("file_path", "start")
 
 SUBSET_LIMITS = {TRAIN: 10_000, VAL: 2_000, TEST: None}
 
+QUOTING = r'(?<![^,\n])(?:"[^"]*+")++(?!")|(?<=[^,\n])"'
+"""The quoted start of a field, or a quote further on in a field, as in ``5" disk``, which is just a character."""
+
 # Possessive quantifiers keep these linear and free of recursion on texts of any length.
-_RECORD = r'(?:"[^"]*+"|[^"\r\n]++|\r(?!\n))++'
-_FIELD = r'((?:"[^"]*+"|[^",]++)*+),'
+_RECORD = rf'(?:{QUOTING}|[^"\r\n]++|\r(?!\n))++'
+_FIELD = rf'((?:{QUOTING}|[^",]++)*+),'
+_ALL_QUOTES_CLOSED = rf'\A(?:{QUOTING}|[^"]++)*+\z'
 
 
 def to_training_text(chats: DataFrame) -> DataFrame:
@@ -143,10 +147,9 @@ def _inspected(files: DataFrame) -> DataFrame:
     text = F.col("csv_text")
     header = F.transform(_fields(F.regexp_extract(text, _RECORD, 0)), _unquote)
     places = [F.nullifzero(F.array_position("_header", name)) for name in TEXT_COLUMNS]
-    n_quotes = F.octet_length(text) - F.octet_length(F.replace(text, F.lit('"')))
     reason = (
         F.when(text.isNull(), "unreadable")
-        .when(F.col("is_cut_off") | (n_quotes % 2 == 1), "cut_off")
+        .when(F.col("is_cut_off") | ~text.rlike(_ALL_QUOTES_CLOSED), "cut_off")
         .when(F.col("_place").isNull(), "no_text_column")
     )
     return (

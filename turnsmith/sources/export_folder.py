@@ -7,13 +7,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from turnsmith.operators.exports import PIECE_COLUMNS
+from turnsmith.operators.exports import PIECE_COLUMNS, QUOTING
 from turnsmith.schemas import SPLITS
 from turnsmith.sources.file_tree import PIECE_BYTES, cut_long_files, list_files, read_bytes, read_pieces, sum_before
 from turnsmith.storage import UNCOMMITTED
 
-_HEADER = re.compile(rb'(?:\r?\n)*+(?:[^"\n]++|"[^"]*+")*+\n')
-_USUAL_HEADER_BYTES = 4 << 10
+_HEADER = re.compile(rf'(?:\r?\n)*+(?>{QUOTING}|[^"\n]++)*+\n'.encode())
+_READ_AHEAD_BYTES = 4 << 10
 
 
 def read_export_folder(spark: SparkSession, root: str, piece_bytes: int = PIECE_BYTES) -> DataFrame:
@@ -41,34 +41,63 @@ def read_export_folder(spark: SparkSession, root: str, piece_bytes: int = PIECE_
 
 
 def _scan_quoting(file: pa.NativeFile, start: int, end: int) -> list[int | None]:
-    """A piece's quotes. Then, if it starts outside and if inside quotes: its record ends, and the first."""
+    """If a piece starts outside quotes, and then if inside: whether it ends inside, its record ends, and the first."""
     before = read_bytes(file, max(start - 2, 0), start).rjust(2, b"\n")
-    content = np.frombuffer(before + read_bytes(file, start, end), np.uint8)
-    quotes, line_ends = (np.flatnonzero(content[2:] == ord(character)) for character in '"\n')
+    own = read_bytes(file, start, end)
+    # A run of quotes belongs to the piece in which it begins.
+    begins_last_run = own.endswith(b'"') and (before[1:] + own).rstrip(b'"')
+    content = np.frombuffer(before + own + (_quotes_from(file, end) if begins_last_run else b""), np.uint8)
+    line_ends = np.flatnonzero(content[2:] == ord("\n"))
     last, last_but_one = content[line_ends + 1], content[line_ends]
-    is_empty = (last == ord("\n")) | ((last == ord("\r")) & (last_but_one == ord("\n")))
-    n_quotes_before = np.searchsorted(quotes, line_ends)
-    found = [len(quotes)]
-    for parity in (0, 1):
-        record_ends = line_ends[~is_empty & (n_quotes_before % 2 == parity)]
-        found += [len(record_ends), start + int(record_ends[0]) + 1 if len(record_ends) else None]
+    line_ends = line_ends[(last != ord("\n")) & ((last != ord("\r")) | (last_but_one != ord("\n")))]
+    found = []
+    for starts_inside in (0, 1):
+        runs, is_inside = _quote_states(content, starts_inside)
+        record_ends = line_ends[is_inside[np.searchsorted(runs, line_ends + 2)] == 0]
+        found += [int(is_inside[-1]), len(record_ends), start + int(record_ends[0]) + 1 if len(record_ends) else None]
     return found
 
 
+def _quotes_from(file: pa.NativeFile, start: int) -> bytes:
+    size = _READ_AHEAD_BYTES
+    while len(run := re.match(b'"*', file.read_at(size, start))[0]) == size:
+        size *= 2
+    return run
+
+
+def _quote_states(content: np.ndarray, starts_inside: int) -> tuple[np.ndarray, np.ndarray]:
+    """Where odd runs of quotes begin after two bytes of context, and 1 for each stretch around them that is quoted.
+
+    An even run changes nothing. An odd one after a separator opens or closes a field. Any other closes a field
+    or is plain text, and so always leaves the reader outside.
+    """
+    runs, ends = np.flatnonzero(np.diff(content == ord('"'), prepend=False, append=False)).reshape(-1, 2).T
+    runs = runs[(runs >= 2) & ((ends - runs) % 2 == 1)]
+    toggles = np.append(starts_inside, np.isin(content[runs - 1], list(b",\n")))
+    n_toggles = np.cumsum(toggles)
+    return runs, (n_toggles - np.maximum.accumulate(np.where(toggles, 0, n_toggles))) % 2
+
+
 def _cut_between_records(scanned: DataFrame) -> DataFrame:
     found, opens_file, is_cut_off = F.col("found"), F.col("start") == 0, F.col("is_cut_off")
     file = Window.partitionBy("file_path")
-    own = F.when(sum_before(found[0]) % 2 == 0, F.slice(found, 2, 2)).otherwise(F.slice(found, 4, 2))
+    # A piece either settles the state whatever came before it, or keeps or toggles it.
+    forgotten = F.max(F.when(found[0] == found[3], F.col("_toggles")).otherwise(0)).over(file.orderBy("start"))
+    ends_inside = (F.col("_toggles") + found[0] - forgotten) % 2 == 1
+    starts_inside = F.lag("_ends_inside", default=False).over(file.orderBy("start"))
+    own = F.when(starts_inside, F.slice(found, 5, 2)).otherwise(F.slice(found, 2, 2))
     n_ends, first_end = F.col("_own")[0], F.col("_own")[1]
     end = F.coalesce(F.lead("start").over(file.orderBy("start")), "n_bytes")
     # A cut follows the piece's own first record end, which makes up for the header among the earlier ones.
     # A file that ends inside quotes is rejected whole, so nothing of it needs reading again.
     return (
-        scanned.withColumns({"_own": own, "is_cut_off": F.sum(found[0]).over(file) % 2 == 1})
+        scanned.withColumn("_toggles", sum_before(found[0]))
+        .withColumn("_ends_inside", ends_inside)
+        .withColumns({"_own": own, "is_cut_off": F.max_by("_ends_inside", "start").over(file)})
         .withColumns({"first_record": sum_before(n_ends), "start": F.when(opens_file, 0).otherwise(first_end)})
         .where(opens_file | ((F.col("start") < F.col("n_bytes")) & ~is_cut_off))
         .withColumn("end", F.when(is_cut_off, 0).otherwise(end))
-        .drop("_own")
+        .drop("_toggles", "_ends_inside", "_own")
     )
 
 
@@ -77,7 +106,7 @@ def _read_under_header(file: pa.NativeFile, start: int, end: int) -> bytes:
 
 
 def _header(file: pa.NativeFile, latest_end: int) -> bytes:
-    size = _USUAL_HEADER_BYTES
+    size = _READ_AHEAD_BYTES
     while not (header := _HEADER.match(file.read_at(size, 0))):
         if size >= latest_end:
             raise OSError("A CSV file changed while it was being read")
