@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from turnsmith.operators.joins import join_keys
+from turnsmith.operators.columns import unused_name
+from turnsmith.operators.joins import join_sparse_keys
 from turnsmith.operators.ordered import first_rows
 from turnsmith.scratch import materialize
 
@@ -36,14 +37,6 @@ def document_key(*also: str) -> Column:
     return F.struct(doc_id.alias("id"), F.xxhash64(whole_text(), *context).alias("content"))
 
 
-def unused_name(rows: DataFrame, name: str) -> str:
-    """A name like ``name`` for a working column, which none of the caller's columns has."""
-    taken = {column.lower() for column in rows.columns}
-    while name in taken:
-        name = f"_{name}"
-    return name
-
-
 def only_documents(docs: DataFrame, keys: DataFrame, *also: str) -> DataFrame:
     """The rows whose ``document_key`` is in the column ``doc_key`` of ``keys``."""
     return _filter_by_key(docs, keys, also, "left_semi")
@@ -72,4 +65,4 @@ def keep_representatives(docs: DataFrame, groups: DataFrame) -> DataFrame:
 def _filter_by_key(docs: DataFrame, keys: DataFrame, also: tuple[str, ...], how: str) -> DataFrame:
     key = unused_name(docs, KEY)
     keyed = docs.withColumn(key, document_key(*also))
-    return join_keys(keyed, keys.select(F.col(KEY).alias(key)), [key], how).drop(key)
+    return join_sparse_keys(keyed, keys.select(F.col(KEY).alias(key)), [key], how).drop(key)

@@ -14,7 +14,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from turnsmith.llm.documents import WORD, document_key, unused_name, whole_text
+from turnsmith.llm.documents import WORD, document_key, whole_text
+from turnsmith.operators.columns import unused_name
 from turnsmith.operators.joins import join_keys
 from turnsmith.scratch import materialize
 
