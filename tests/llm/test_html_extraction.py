@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.helpers import assert_same_rows, frame, stored_rows
 from tests.llm.corpora import prose
-from turnsmith.llm import queries
+from turnsmith.llm import html_extraction, queries
 from turnsmith.llm.html_extraction import article_text, extract_articles
 from turnsmith.llm.html_page import Page
 from turnsmith.llm.html_templates import deduce_templates
@@ -78,6 +78,16 @@ def test_templates_find_articles_that_the_markup_does_not_name(spark):
     assert_same_rows(extract_articles(pages), [(page_id, url, text) for page_id, url, _, text in rows])
 
 
+@pytest.mark.parametrize("n_broadcast", [0, 1])
+def test_hosts_beyond_the_broadcast_get_their_templates_too(spark, monkeypatch, n_broadcast):
+    rows = [*site("named", 40), *site("table"), (1, "https://lone.example.com/", "<p>a</p>", "a"), (2, None, "b", "b")]
+    pages = frame(spark, [row[:3] for row in rows], PAGES)
+    templates = deduce_templates(pages)
+    largest = templates.where("host = 'named.example.com'").count()
+    monkeypatch.setattr(html_extraction, "MAX_BROADCAST_TOKENS", n_broadcast * largest)
+    assert_same_rows(extract_articles(pages, templates), [(page_id, url, text) for page_id, url, _, text in rows])
+
+
 def test_a_template_serves_pages_that_it_was_not_learned_from(spark):
     *known, (page_id, url, markup, text) = site("named")
     templates = deduce_templates(frame(spark, [row[:3] for row in known], PAGES))

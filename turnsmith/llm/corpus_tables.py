@@ -105,6 +105,18 @@ def sum_by_document(docs: DataFrame, features: Features, table: DataFrame, value
     return answered.groupBy(KEY).agg(F.max("own.n_features").alias("n_features"), *totals)
 
 
+def among_most_used(table: DataFrame, uses: Column, size: Column, room: int) -> Column:
+    """A condition for the rows with the most ``uses`` whose ``size`` adds up to at most ``room``.
+
+    It is read off a histogram of the logarithm of ``uses``, which has about a thousand levels at most.
+    """
+    level = F.floor(_LEVELS_PER_DOUBLING * F.log2(uses))
+    for lowest, needed in sorted(table.groupBy(level).agg(F.sum(size)).collect(), reverse=True):
+        if (room := room - needed) < 0:
+            return level > lowest
+    return F.lit(True)
+
+
 def _merged(counts: list[pa.Table]) -> pa.Table:
     sums = pa.concat_tables(counts).group_by("feature", use_threads=False).aggregate([("n", "sum"), ("n_all", "sum")])
     pa.default_memory_pool().release_unused()
@@ -120,11 +132,6 @@ def _rows_of(distinct: pa.Array, known: pa.ChunkedArray) -> np.ndarray:
 
 
 def _most_frequent(table: DataFrame) -> DataFrame:
-    """At most ``MAX_BROADCAST_FEATURES`` short rows, chosen from a histogram of their log frequencies."""
+    """At most ``MAX_BROADCAST_FEATURES`` short rows."""
     short = table.where(F.octet_length(F.col("feature").cast("string")) <= MAX_BROADCAST_FEATURE_BYTES)
-    level = F.floor(_LEVELS_PER_DOUBLING * F.log2("n_all"))
-    room = MAX_BROADCAST_FEATURES
-    for lowest, size in sorted(short.groupBy(level).count().collect(), reverse=True):
-        if (room := room - size) < 0:
-            return short.where(level > lowest).drop("n_all")
-    return short.drop("n_all")
+    return short.where(among_most_used(short, F.col("n_all"), F.lit(1), MAX_BROADCAST_FEATURES)).drop("n_all")

@@ -16,10 +16,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from turnsmith.llm.batches import Batches, slices_by_size
+from turnsmith.llm.corpus_tables import among_most_used
 from turnsmith.llm.documents import decodable
 from turnsmith.llm.html_page import HEADINGS, PROSE, Block, Element, Page
 from turnsmith.llm.html_templates import TemplateRules, deduce_templates, host_of
-from turnsmith.operators.joins import MAX_BROADCAST_KEYS
+from turnsmith.operators.joins import join_sparse_keys
 from turnsmith.scratch import materialize
 
 # Headings that open what follows an article.
@@ -28,6 +29,9 @@ AFTERWORD = re.compile(
     r"|related (?:articles|posts|stories)|kommentare|commentaires|comentarios)[\W\d]*"
 )
 
+MAX_BROADCAST_TOKENS = 500_000
+"""Of all broadcast templates together."""
+
 _NEARLY_ALL = 0.9
 _FURNITURE_DISCOUNT = 0.02
 _DECLARED_FACTOR = 2
@@ -62,13 +66,9 @@ def extract_articles(
     null, repeated rows give equal results, other columns are ignored, and an empty table gives no rows.
     """
     templates = deduce_templates(pages, rules) if templates is None else templates
-    roles = F.collect_list(F.struct("token", *Role._fields)).alias("template")
-    by_host = materialize(templates.groupBy("host").agg(roles), "hosts")
-    # A hot host is split by adaptive execution when the templates are too many to broadcast.
-    by_host = F.broadcast(by_host) if templates.count() <= MAX_BROADCAST_KEYS else by_host
     hosted = pages.select("page_id", "url", decodable("html").alias("html"), host_of(F.col("url")).alias("host"))
     schema = hosted.select("page_id", "url").schema.add("text", "string")
-    return hosted.join(by_host, "host", "left").mapInArrow(_extract, schema)
+    return _with_templates(hosted, templates).mapInArrow(_extract, schema)
 
 
 def article_text(page: Page, template: Template) -> str:
@@ -220,6 +220,23 @@ def _article_elements(page: Page, main: Element, headline: Element | None, furni
     return _subtrees(page, roots, furniture - set(_ancestry(main)))
 
 
+def _with_templates(pages: DataFrame, templates: DataFrame) -> DataFrame:
+    """Add the ``template`` of each page's host, or null.
+
+    The templates of the largest hosts are broadcast, so their pages stay in place, as do those without a
+    template. Only the pages of the hosts in between are shuffled.
+    """
+    roles = F.collect_list(F.struct("token", *Role._fields)).alias("template")
+    hosts = materialize(templates.groupBy("host").agg(roles, F.max("n_pages").alias("n_pages")), "hosts")
+    is_large = among_most_used(hosts, F.col("n_pages"), F.size("template"), MAX_BROADCAST_TOKENS)
+    smaller = hosts.where(~is_large).select("host", F.col("template").alias("joined"))
+    return (
+        join_sparse_keys(pages, smaller, ["host"], "left", max_broadcast=0)
+        .join(F.broadcast(hosts.where(is_large).select("host", "template")), "host", "left")
+        .select(*pages.columns, F.coalesce("template", "joined").alias("template"))
+    )
+
+
 def _extract(batches: Batches) -> Batches:
     for batch in slices_by_size(batches, "html"):
         templates, texts = {}, []
