@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tests.helpers import assert_same_rows, frame, physical_plan, stored_rows
 from tests.llm import corpora
 from tests.llm.corpora import ODD_DOCUMENTS, documents, prose
-from turnsmith.llm import queries, robust, sql
+from turnsmith.llm import quality, queries, robust, sql
 from turnsmith.llm.quality import assess_quality, drop_low_quality, text_statistics
 
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
@@ -43,6 +43,13 @@ def test_verdicts_agree_with_labels_that_the_rules_never_see(verdicts, sample_di
     assert agreement[False, False] > 10 * agreement[False, True]
 
 
+def test_windows_whose_hashes_collide_are_no_repeats(spark, monkeypatch):
+    monkeypatch.setattr(quality, "_START_BITS", 62)
+    rows = [(n, f"{prose(n)} {prose(n, 3 * n)}") for n in range(1, 9)]
+    counted = text_statistics(documents(spark, rows)).select("doc_id", *COUNTS)
+    assert_same_rows(counted, [(doc_id, *plain_counts(text)) for doc_id, text in rows])
+
+
 def test_counts_of_odd_texts(spark):
     texts = ["a a a a", "a b c a b c d", "x\n \nx\n \nx\r\n", "a b c A b c", "ab c d a bc d", "#* $%&|<>"]
     rows = ODD_DOCUMENTS + list(enumerate([*texts, "y " * 90_000], start=100))

@@ -4,6 +4,7 @@ Two fixed rules remove what is too short or mostly repetition. The other documen
 from the robust estimate of their stratum (``robust``) are rejected. Everything runs as Spark SQL.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -29,6 +30,7 @@ FEATURES = {
 }
 
 _STRATA = ("lang", "source")
+_START_BITS = 31
 
 
 @dataclass(frozen=True)
@@ -105,24 +107,50 @@ def text_statistics(docs: DataFrame) -> DataFrame:
         *identity,
         KEY,
         *[count.cast("long").alias(name) for name, count in counts.items()],
-        _sorted_windows(words).alias("windows"),
+        "words",
+        _sorted_hashes(words).alias("hashes"),
+    )
+    return (
+        counted.withColumn("windows", _suspect_windows(words, F.col("hashes")))
+        .withColumn("n_repeat_words", _repeated_words(F.col("windows")).cast("long"))
+        .drop("words", "hashes", "windows")
     )
-    return counted.withColumn("n_repeat_words", _repeated_words(F.col("windows")).cast("long")).drop("windows")
 
 
-def _sorted_windows(words: Column) -> Column:
-    """Each window's words and start, sorted so that equal windows are neighbours."""
-    n_windows = F.size(words) - (REPEAT_WINDOW - 1)
-    windows = F.arrays_zip(*[F.slice(words, i + 1, n_windows) for i in range(REPEAT_WINDOW)])
-    placed = F.arrays_zip(windows.alias("words"), F.sequence(F.lit(1), n_windows).alias("start"))
-    return F.when(n_windows > 1, F.sort_array(placed))
+def _window(words: Column, start: Column) -> Column:
+    return F.concat_ws(" ", *[words[start + i] for i in range(REPEAT_WINDOW)])
 
 
-def _repeated_words(windows: Column) -> Column:
-    def is_repeated(window: Column, i: Column) -> Column:
-        return (window["words"] == F.get(windows, i - 1)["words"]) | (window["words"] == F.get(windows, i + 1)["words"])
+def _sorted_hashes(words: Column) -> Column:
+    """One number per window, with its hash above its start. Numbers sort many times faster than words."""
+
+    def hashed(start: Column) -> Column:
+        return F.shiftleft(F.xxhash64(_window(words, start)), _START_BITS).bitwiseOR(start)
+
+    last_start = F.size(words) - REPEAT_WINDOW
+    return F.when(last_start > 0, F.sort_array(F.transform(F.sequence(F.lit(0), last_start), hashed)))
+
+
+def _suspect_windows(words: Column, hashes: Column) -> Column:
+    """The words and start of each window that shares its hash, sorted so that equal windows are neighbours."""
 
-    starts = F.filter(windows, is_repeated)["start"]
+    def spelled_out(number: Column) -> Column:
+        start = number.bitwiseAND((1 << _START_BITS) - 1).cast("int")
+        return F.struct(_window(words, start).alias("words"), start.alias("start"))
+
+    suspects = _like_a_neighbour(hashes, lambda number: F.shiftright(number, _START_BITS))
+    return F.sort_array(F.transform(suspects, spelled_out))
+
+
+def _like_a_neighbour(items: Column, key: Callable[[Column], Column]) -> Column:
+    def is_alike(item: Column, i: Column) -> Column:
+        return (key(item) == key(F.get(items, i - 1))) | (key(item) == key(F.get(items, i + 1)))
+
+    return F.filter(items, is_alike)
+
+
+def _repeated_words(windows: Column) -> Column:
+    starts = _like_a_neighbour(windows, lambda window: window["words"])["start"]
     covered = F.flatten(F.transform(starts, lambda start: F.sequence(start, start + (REPEAT_WINDOW - 1))))
     return F.coalesce(F.array_size(F.array_distinct(covered)), F.lit(0))
 
