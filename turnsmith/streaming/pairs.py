@@ -1,7 +1,6 @@
 """Streaming jobs that build and deduplicate pairs."""
 
-from collections.abc import Iterator
-
+import numpy as np
 import pyarrow as pa
 from pyarrow import compute
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -106,9 +105,10 @@ class PairDeduplicator(PairStreamingJob):
     def transform(self, arriving: DataFrame) -> DataFrame:
         both = F.concat_ws(":", F.octet_length("context").cast("string"), "context", "response")
         keyed = arriving.withColumn("digest", F.unhex(F.sha2(both, 256)))
-        # Streaming deduplication has no partial step, so a stock phrase would flood one task.
-        thinned = keyed.mapInArrow(_first_of_each_digest, keyed.schema)
-        return thinned.dropDuplicates(["digest"]).drop("digest")
+        # Streaming deduplication has no partial step, so a stock phrase would flood one task. An aggregate has
+        # one, but would keep all texts as state. Only the digests pass through Python.
+        is_first = F.arrow_udf(_is_first_occurrence, "boolean").asNondeterministic()
+        return keyed.where(is_first("digest")).dropDuplicates(["digest"]).drop("digest")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         self.append("pairs", batch_id, batch)
@@ -117,7 +117,5 @@ class PairDeduplicator(PairStreamingJob):
         return self.appended("pairs", schemas.PAIR_SPLITS)
 
 
-def _first_of_each_digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        digests = batch["digest"]
-        yield batch.take(compute.index_in(compute.unique(digests), value_set=digests))
+def _is_first_occurrence(values: pa.Array) -> pa.Array:
+    return compute.equal(compute.index_in(values, value_set=values), np.arange(len(values)))
