@@ -14,7 +14,7 @@ from tests.llm.corpora import prose
 from turnsmith.llm import html_extraction, queries
 from turnsmith.llm.html_extraction import article_text, extract_articles
 from turnsmith.llm.html_page import Page
-from turnsmith.llm.html_templates import deduce_templates
+from turnsmith.llm.html_templates import deduce_templates, host_of
 
 PAGES = queries.TABLES["pages"]
 FRAGMENTS = '< > </ <p> </p> <li> <td> <tr> <b> </b> <div> </div> <div <h1> <main> <title> <!-- &# 9 =" x'.split()
@@ -88,6 +88,33 @@ def test_hosts_beyond_the_broadcast_get_their_templates_too(spark, monkeypatch,
     assert_same_rows(extract_articles(pages, templates), [(page_id, url, text) for page_id, url, _, text in rows])
 
 
+def test_small_sections_of_a_large_host_get_their_templates(spark):
+    sections = [*site("named", 3000), *site("table"), *site("split"), *site("nested"), *site("bare")]
+    rows = [(n, f"https://large.example.com/{n}", markup, text) for n, (*_, markup, text) in enumerate(sections)]
+    pages = frame(spark, [row[:3] for row in rows], PAGES).repartition(4)
+    assert_same_rows(extract_articles(pages), [(page_id, url, text) for page_id, url, _, text in rows])
+
+
+def test_roles_that_go_by_token_reach_only_their_pages_and_give_the_same_articles(spark, monkeypatch):
+    rows = [*site("named"), *((n + 24, "//named.example.com", *rest) for n, _, *rest in site("table"))] * 2
+    pages = frame(spark, [row[:3] for row in rows], PAGES)
+    templates = deduce_templates(pages.where("page_id > 0"))
+    monkeypatch.setattr(html_extraction, "COMMON_SHARE", 2)
+    assert_same_rows(extract_articles(pages, templates), [(page_id, url, text) for page_id, url, _, text in rows])
+    for row in html_extraction._with_templates(pages.withColumn("host", host_of(F.col("url"))), templates).collect():
+        assert row.template is None and {role.token for role in row.rare} <= set(Page(row.html, row.host).tokens)
+
+
+def test_rare_classes_do_not_unsettle_the_layout_that_they_enclose(spark):
+    def markup(n):
+        paragraphs = "".join(f"<p>story {n} part {part}</p>" for part in range(1 + n % 3))
+        return f"<main>series {n // 4}{paragraphs}end {n // 4}</main>" if n < 200 else f"<main>{paragraphs}</main>"
+
+    pages = frame(spark, [(n, "//h.example.com", markup(n)) for n in range(400)], PAGES)
+    depths = {row.token: row.depth for row in deduce_templates(pages).collect()}
+    assert depths[Page(markup(0), "h.example.com").elements[-1].path] == 1
+
+
 def test_a_template_serves_pages_that_it_was_not_learned_from(spark):
     *known, (page_id, url, markup, text) = site("named")
     templates = deduce_templates(frame(spark, [row[:3] for row in known], PAGES))

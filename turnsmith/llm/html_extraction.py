@@ -19,8 +19,8 @@ from turnsmith.llm.batches import Batches, slices_by_size
 from turnsmith.llm.corpus_tables import among_most_used
 from turnsmith.llm.documents import decodable
 from turnsmith.llm.html_page import HEADINGS, PROSE, Block, Element, Page
-from turnsmith.llm.html_templates import TemplateRules, deduce_templates, host_of
-from turnsmith.operators.joins import join_sparse_keys
+from turnsmith.llm.html_templates import NEARLY_ALL, TemplateRules, deduce_templates, host_of
+from turnsmith.operators.joins import join_keys, join_sparse_keys
 from turnsmith.scratch import materialize
 
 # Headings that open what follows an article.
@@ -32,7 +32,9 @@ AFTERWORD = re.compile(
 MAX_BROADCAST_TOKENS = 500_000
 """Of all broadcast templates together."""
 
-_NEARLY_ALL = 0.9
+COMMON_SHARE = 0.02
+"""Roles on this share of a host's pages go to all of them, and rarer ones by token. No result depends on it."""
+
 _FURNITURE_DISCOUNT = 0.02
 _DECLARED_FACTOR = 2
 _OPENING_FACTOR = 3
@@ -102,7 +104,7 @@ def _fixed_blocks(page: Page, template: Template) -> set[Block]:
         for block, role in known.items()
         if (role.depth is not None and 2 * n_texts[role.class_id] <= n_tokens[role.class_id])
         or role.class_id == template[block.element.path].class_id
-        or role.n_pages >= _NEARLY_ALL * template[block.element.slot.path].n_pages
+        or role.n_pages >= NEARLY_ALL * template[block.element.slot.path].n_pages
     }
 
 
@@ -221,6 +223,36 @@ def _article_elements(page: Page, main: Element, headline: Element | None, furni
 
 
 def _with_templates(pages: DataFrame, templates: DataFrame) -> DataFrame:
+    """Add the roles of all of each page's tokens, in the lists ``template`` and ``rare``, which may be null.
+
+    A host's whole template grows with its pages, so no row holds it. The common part has at most
+    1 / ``COMMON_SHARE`` times the tokens of an average page, and of the rest a page gets only its own.
+    """
+    sizes = materialize(templates.groupBy("host").agg(F.max("n_pages").alias("host_pages")), "hosts")
+    roles = join_keys(templates, sizes, ["host"], "inner")
+    is_common = F.col("n_pages") >= COMMON_SHARE * F.col("host_pages")
+    return _with_common_roles(_with_rare_roles(pages, roles.where(~is_common)), roles.where(is_common))
+
+
+def _with_rare_roles(pages: DataFrame, roles: DataFrame) -> DataFrame:
+    """Add ``rare``, those of ``roles`` whose tokens the page has, or null. Pages with none mostly stay in place.
+
+    Pages whose hashes collide only get some roles that they never look up.
+    """
+    roles = materialize(roles, "roles")
+    role = F.struct("token", *Role._fields)
+    if roles.isEmpty():
+        return pages.withColumn("rare", F.lit(None).cast(roles.select(F.array(role)).schema[0].dataType))
+    keyed = pages.withColumn("page", F.xxhash64("host", "html"))
+    concerned = join_keys(keyed, roles.select("host").distinct(), ["host"], "left_semi")
+    listed = concerned.select("page", "host", "html").mapInArrow(_list_tokens, "page bigint, tokens array<bigint>")
+    tokens = listed.select("page", F.explode("tokens").alias("token"))
+    matched = join_sparse_keys(tokens, roles.select("token", *Role._fields), ["token"], "inner")
+    own = materialize(matched.groupBy("page").agg(F.collect_set(role).alias("rare")), "own")
+    return join_sparse_keys(keyed, own, ["page"], "left", max_broadcast=0).drop("page")
+
+
+def _with_common_roles(pages: DataFrame, templates: DataFrame) -> DataFrame:
     """Add the ``template`` of each page's host, or null.
 
     The templates of the largest hosts are broadcast, so their pages stay in place, as do those without a
@@ -237,11 +269,22 @@ def _with_templates(pages: DataFrame, templates: DataFrame) -> DataFrame:
     )
 
 
+def _list_tokens(batches: Batches) -> Batches:
+    for batch in slices_by_size(batches, "html"):
+        pages = map(Page, batch["html"].to_pylist(), batch["host"].to_pylist())
+        tokens = pa.array([list(set(page.tokens)) for page in pages], pa.list_(pa.int64()))
+        yield batch.select(["page"]).append_column("tokens", tokens)
+
+
+def _roles(listed: pa.ListScalar) -> dict[int, Role]:
+    return {role.pop("token"): Role(**role) for role in listed.as_py() or []}
+
+
 def _extract(batches: Batches) -> Batches:
     for batch in slices_by_size(batches, "html"):
         templates, texts = {}, []
         for row, (host, markup) in enumerate(zip(batch["host"].to_pylist(), batch["html"].to_pylist())):
             if host not in templates:
-                templates[host] = {role.pop("token"): Role(**role) for role in batch["template"][row].as_py() or []}
-            texts.append(article_text(Page(markup, host), templates[host]))
+                templates[host] = _roles(batch["template"][row])
+            texts.append(article_text(Page(markup, host), templates[host] | _roles(batch["rare"][row])))
         yield batch.select(["page_id", "url"]).append_column("text", pa.array(texts, pa.string()))

@@ -26,6 +26,9 @@ from turnsmith.llm.html_page import Page
 from turnsmith.operators.joins import join_keys
 from turnsmith.scratch import materialize
 
+NEARLY_ALL = 0.9
+"""A text on this share of the pages that have its slot belongs to the template."""
+
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*://|//)?(?:[^/?#@]*@)?([^/?#:\s]{0,253})"
 _TOKENS = pa.schema({
     "host": pa.string(),
@@ -44,8 +47,7 @@ class TemplateRules:
     """How much evidence makes a token part of a template."""
 
     min_pages: int = 4
-    min_share: float = 0.02
-    """Of the host's pages. A template thus has at most 1 / ``min_share`` times the tokens of an average page."""
+    """However large the host is, so a small section with a layout of its own is learned too."""
     min_agreement: float = 0.9
     """The share of its pages on which a valid class has the same order and nesting, which allows for damage."""
 
@@ -56,7 +58,7 @@ def host_of(url: Column) -> Column:
 
 
 def deduce_templates(pages: DataFrame, rules: TemplateRules = TemplateRules()) -> DataFrame:
-    """One row per frequent token of each host in a table of (url, html): host, token, class_id and more.
+    """One row per template token of each host in a table of (url, html): host, token, class_id and more.
 
     ``depth`` counts the classes around a valid class, and is null for an invalid one; ``repeats`` tells whether
     any page has the class twice. The start of an element also has ``slot_chars``, the mean amount of unlinked
@@ -75,12 +77,11 @@ def deduce_templates(pages: DataFrame, rules: TemplateRules = TemplateRules()) -
         *[F.max(name).alias(name) for name in ("element", "slot", "chars")],
     )
     vectors = materialize(vectors, "vectors")
-    host_sizes = materialize(vectors.groupBy("host").agg(F.max("n_pages").alias("host_pages")), "hosts")
-    common = join_keys(vectors.where(F.col("n_pages") >= rules.min_pages), host_sizes, ["host"], "inner")
-    frequent = materialize(common.where(F.col("n_pages") >= rules.min_share * F.col("host_pages")), "frequent")
+    frequent = materialize(vectors.where(F.col("n_pages") >= rules.min_pages), "frequent")
 
     template = (
-        frequent.join(_valid_classes(tokens, frequent, rules), "class_id", "left")
+        _without_repeated_content(frequent)
+        .join(_valid_classes(tokens, frequent, rules), "class_id", "left")
         .join(_varying_text(vectors), "token", "left")
         .withColumns({"repeats": F.col("n") > F.col("n_pages"), "slot_chars": F.col("slot_chars") / F.col("n")})
         .select("host", "token", "class_id", "n_pages", "depth", "repeats", "slot_chars", "novelty")
@@ -88,6 +89,15 @@ def deduce_templates(pages: DataFrame, rules: TemplateRules = TemplateRules()) -
     return materialize(template, "templates")
 
 
+def _without_repeated_content(frequent: DataFrame) -> DataFrame:
+    """A text that shares its class with no tag, and is often missing from its slot, is content and needs no role."""
+    tags = frequent.where("slot IS NULL")
+    classes = tags.select("class_id", F.lit(True).alias("has_tags")).distinct()
+    slots = tags.select(F.col("token").alias("slot"), F.col("n_pages").alias("slot_pages"))
+    placed = join_keys(join_keys(frequent, classes, ["class_id"], "left"), slots, ["slot"], "left")
+    return placed.where(F.col("has_tags") | (F.col("n_pages") >= NEARLY_ALL * F.col("slot_pages")))
+
+
 def _valid_classes(tokens: DataFrame, frequent: DataFrame, rules: TemplateRules) -> DataFrame:
     members = join_keys(tokens, frequent.select("token", "class_id", "n_pages"), ["token"], "inner")
     by_page = members.select("page", "token", "positions", "class_id", "n_pages").repartition("page")
@@ -134,7 +144,8 @@ def _lay_out(batches: Batches) -> Batches:
 def _nest(placed: list[tuple[int, int, int, int]]) -> Iterator[tuple[int, int, int | None]]:
     """Each class of one page with a hash of its order and its depth, which is None if it is out of order.
 
-    Of two classes that cross, the one with less support is out of order.
+    Of two classes that cross, the one with less support is out of order. A class adds nothing to the depth of one
+    with more support, or texts that a few pages share would unsettle the layout between them.
     """
     sequences, support = defaultdict(list), {}
     for _, token, class_id, n_pages in placed:
@@ -149,7 +160,7 @@ def _nest(placed: list[tuple[int, int, int, int]]) -> Iterator[tuple[int, int, i
         if class_id in broken:
             continue
         if seen[class_id] % len(orders[class_id]) == 0:
-            depths.setdefault(class_id, len(stack))
+            depths.setdefault(class_id, sum(support[outer] >= support[class_id] for outer in stack))
             stack.append(class_id)
         while class_id not in broken and stack[-1] != class_id:
             weaker = min(class_id, stack[-1], key=strength.get)
