@@ -1,6 +1,7 @@
 """Line deduplication against comparing every line with every earlier one."""
 
 import random
+import re
 
 import pytest
 from hypothesis import given, settings
@@ -23,6 +24,17 @@ def levenshtein(first, second):
     return above[-1]
 
 
+def words_of(line):
+    return tuple(re.findall("[^ \t-\r]+", line))
+
+
+def with_a_word_blanked(line):
+    """Two long lines share one of these just if they are within a word of each other."""
+    words = words_of(line)
+    places = range(len(words) + 1) if len(words) >= 10 else ()
+    return {hash((words[:i], words[i + skip :])) for i in places for skip in (0, 1)}
+
+
 def plain_removal(rows, max_edits):
     seen, result = set(), []
     for doc_id, text in sorted(rows):
@@ -56,6 +68,22 @@ def test_removal_matches_brute_force(spark, max_edits):
     assert_same_rows(shortened.select("doc_id", "text", "removed_lines"), plain_removal(rows, max_edits))
 
 
+@pytest.mark.parametrize("max_word_edits", [1, 2])
+def test_removal_by_words_matches_brute_force(spark, max_word_edits):
+    rng = random.Random(max_word_edits)
+    words = ["one", "thé\u00a0x"]
+    lines = [rng.choice([" ", " \t"]).join(rng.choices(words, k=rng.randint(8, 14))) for _ in range(150)]
+
+    def is_near(line, earlier):
+        left, right = words_of(line), words_of(earlier)
+        by_words = min(len(left), len(right)) >= 10 and levenshtein(left, right) <= max_word_edits
+        return by_words or within_edits(line, earlier, 1)
+
+    expected = [(n, [0] * any(is_near(line, earlier) for earlier in lines[:n])) for n, line in enumerate(lines)]
+    shortened = remove_repeated_lines(documents(spark, enumerate(lines)), max_word_edits=max_word_edits)
+    assert_same_rows(shortened.select("doc_id", "removed_lines"), expected)
+
+
 def test_odd_rows(spark):
     long = prose(1, 40_000).replace("\n", " ")
     cases = [
@@ -74,16 +102,19 @@ def test_odd_rows(spark):
 
 def test_query_keeps_the_first_of_each_line_or_has_a_reason(spark, sample_dir):
     removed = {row.doc_id: row.removed_lines for row in queries.deduplicated_lines(spark, sample_dir).collect()}
-    seen, n_near = set(), 0
+    seen, blanked, n_near, n_reworded = set(), set(), 0, 0
     for doc_id, text, *_ in sorted(stored_rows(sample_dir, "documents")):
         for line_no, line in enumerate(text.split("\n")):
             if line in seen:
                 assert line_no in removed[doc_id] or not line.strip()
-            elif line_no in removed[doc_id]:
-                n_near += 1
-                assert any(within_edits(line, earlier, 1) for earlier in seen if abs(len(earlier) - len(line)) < 2)
+            elif (is_reworded := not blanked.isdisjoint(with_a_word_blanked(line))) or line_no in removed[doc_id]:
+                is_near = any(within_edits(line, earlier, 1) for earlier in seen if abs(len(earlier) - len(line)) < 2)
+                assert line_no in removed[doc_id] and (is_near or is_reworded)
+                n_near += is_near
+                n_reworded += not is_near
             seen.add(line)
-    assert n_near
+            blanked |= with_a_word_blanked(line)
+    assert n_near and n_reworded
 
 
 def test_an_empty_table(spark):

@@ -1,4 +1,4 @@
-"""Removing lines that repeat an earlier line of the corpus, exactly or within a few character edits.
+"""Removing lines that repeat an earlier line of the corpus, exactly or within a few edits of characters or words.
 
 A variant of a line has ``max_edits`` gaps, each in place of a deleted character or between two characters.
 Two lines are within the edit bound just if they share a variant (Bocek, Hunt and Stiller, "Fast Similarity
@@ -9,23 +9,33 @@ Variants outnumber characters, so three steps that lose nothing come first. Equa
 hash. Edits leave at least one of ``max_edits`` + 1 parts of a line untouched, so a line that shares no part
 with another has no neighbour. Nor has one that shares no variant when the order of characters is ignored,
 and such variants are few.
+
+Edits of whole words are found in the same way, with a line's words in place of its characters.
 """
 
 import os
+import re
 from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from turnsmith.llm.batches import Batches, slices_by_size
-from turnsmith.llm.documents import KEY, WORD, decodable, document_key, only_documents
+from turnsmith.llm.documents import KEY, WHITE_SPACE, WORD, decodable, document_key, only_documents
 from turnsmith.operators.columns import unused_name
 from turnsmith.operators.joins import join_keys, join_sparse_keys
 from turnsmith.scratch import materialize
 
+MIN_WORDS = 10
+"""Word edits link only lines of this many words. In a shorter line another word makes another statement."""
+
+Symbols = str | list[str]
+"""A line as its characters or as its words."""
+
 _MAX_HELD_VARIANTS = 1 << 18
 _GAP = 0x110000
 
@@ -33,14 +43,14 @@ _GAP = 0x110000
 _MIXERS = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
 
 
-def remove_repeated_lines(docs: DataFrame, max_edits: int = 1) -> DataFrame:
+def remove_repeated_lines(docs: DataFrame, max_edits: int = 1, max_word_edits: int = 0) -> DataFrame:
     """Every row with all its columns, without its repeated lines, whose numbers are in ``removed_lines``.
 
     A null text stays null, and a text that loses all its lines becomes empty. A column that is already called
     ``removed_lines`` is replaced.
     """
     key, numbers = unused_name(docs, KEY), unused_name(docs, "numbers")
-    removals = find_repeated_lines(docs, max_edits).groupBy(F.col(KEY).alias(key))
+    removals = find_repeated_lines(docs, max_edits, max_word_edits).groupBy(F.col(KEY).alias(key))
     removals = materialize(removals.agg(F.sort_array(F.collect_set("line_no")).alias(numbers)), "removals")
     lines = unused_name(docs, "lines")
     staying = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), numbers)
@@ -55,22 +65,35 @@ def remove_repeated_lines(docs: DataFrame, max_edits: int = 1) -> DataFrame:
     )
 
 
-def find_repeated_lines(docs: DataFrame, max_edits: int = 1) -> DataFrame:
+def find_repeated_lines(docs: DataFrame, max_edits: int = 1, max_word_edits: int = 0) -> DataFrame:
     """The doc_key and line_no of each line within ``max_edits`` Levenshtein edits of any earlier line.
 
     Lines end at line feeds and are ordered by id, null ids last, and then by number from 0. Lines without a
     word are layout and always stay, and a null text has no lines. Repeated rows are one document and lose the
     same lines. Lines of any length count whole; one of n characters has about (2n) ** max_edits variants, so
     bounds above 1 suit only short lines. An empty table gives no rows.
+
+    With ``max_word_edits`` above 0, a line also repeats an earlier one if both have at least ``MIN_WORDS`` words
+    and at most so many words are replaced, added or left out, whatever the white space between them.
     """
-    if max_edits < 0:
+    if min(max_edits, max_word_edits) < 0:
         raise ValueError("The edit bound cannot be negative")
-    hashed = _lines(docs).select("place", F.unhex(F.md5("line")).alias("hash"), _parts(max_edits).alias("parts"))
+    parts = _parts("line", F.length, F.substring, max_edits)
+    if max_word_edits:
+        word_parts = _parts("words", F.size, F.slice, max_word_edits)
+        parts = F.concat(parts, F.when(F.size("words") >= MIN_WORDS, word_parts).otherwise(F.array()))
+    lines = _lines(docs).withColumn("words", F.array_remove(F.split("line", f"{WHITE_SPACE}+"), ""))
+    hashed = lines.select("place", F.unhex(F.md5("line")).alias("hash"), parts.alias("parts"))
     occurrences = materialize(hashed, "lines")
     distinct = occurrences.groupBy("hash", "parts").agg(F.min("place").alias("place"), F.count("*").alias("n"))
     distinct = materialize(distinct, "distinct")
 
-    near = _near_an_earlier_line(_lines_sharing_a_part(docs, distinct), max_edits).withColumn("is_near", F.lit(True))
+    suspects = _lines_sharing_a_part(docs, distinct)
+    near = _near_an_earlier_line(suspects, str, max_edits)
+    if max_word_edits:
+        long_enough = suspects.where(F.regexp_count("line", F.lit(WORD)) >= MIN_WORDS)
+        near = near.union(_near_an_earlier_line(long_enough, re.compile(WORD).findall, max_word_edits)).distinct()
+    near = near.withColumn("is_near", F.lit(True))
     judged = join_sparse_keys(distinct, near, ["place"], "left").where("n > 1 OR is_near")
     survivor = F.when(F.col("is_near").isNull(), F.col("place")).alias("survivor")
     survivors = materialize(judged.select("hash", survivor), "repeated")
@@ -78,13 +101,13 @@ def find_repeated_lines(docs: DataFrame, max_edits: int = 1) -> DataFrame:
     return repeated.where(~F.col("place").eqNullSafe(F.col("survivor"))).select("place.*")
 
 
-def variant_keys(line: str, max_edits: int) -> Iterator[np.ndarray]:
+def variant_keys(line: Symbols, max_edits: int) -> Iterator[np.ndarray]:
     """The hashes of all variants of ``line``, in portions, at a constant cost each.
 
     A hash is the sum of a random number for every (symbol, position), so that of a stretch of the line is a
     difference of running sums. A gap that deletes nothing shifts all later positions by one.
     """
-    codes, size = _code_points(line), len(line)
+    codes, size = _codes(line), len(line)
     positions = np.arange(size + max_edits + 1, dtype=np.uint64)
     gaps = _scrambled(np.uint64(_GAP), positions)
     sums = np.zeros((max_edits + 1, size + 1), np.uint64)
@@ -104,16 +127,16 @@ def variant_keys(line: str, max_edits: int) -> Iterator[np.ndarray]:
         yield from complete(np.zeros(1, np.uint64), 0, 0, max_edits)
 
 
-def unordered_variant_keys(line: str, max_edits: int) -> Iterator[np.ndarray]:
-    """The hashes of the line's multiset of characters with up to ``max_edits`` of them taken out."""
-    values = _scrambled(_code_points(line), np.zeros(1, np.uint64))
+def unordered_variant_keys(line: Symbols, max_edits: int) -> Iterator[np.ndarray]:
+    """The hashes of the line's multiset of symbols with up to ``max_edits`` of them taken out."""
+    values = _scrambled(_codes(line), np.zeros(1, np.uint64))
     removable, keys = np.append(np.unique(values), np.uint64(0)), values.sum(keepdims=True)
     for _ in range(max_edits):
         keys = np.unique(keys[:, np.newaxis] - removable)
     yield keys.view(np.int64)
 
 
-def within_edits(first: str, second: str, max_edits: int) -> bool:
+def within_edits(first: Symbols, second: Symbols, max_edits: int) -> bool:
     """Whether the Levenshtein distance is at most ``max_edits``, in time linear in the length."""
     if first == second or not max_edits:
         return first == second
@@ -122,12 +145,14 @@ def within_edits(first: str, second: str, max_edits: int) -> bool:
     return any(within_edits(first[same + i :], second[same + j :], max_edits - 1) for i, j in skips)
 
 
-def _code_points(line: str) -> np.ndarray:
-    return np.frombuffer(line.encode("utf-32-le"), "<u4").astype(np.uint64)
+def _codes(line: Symbols) -> np.ndarray:
+    if isinstance(line, str):
+        return np.frombuffer(line.encode("utf-32-le"), "<u4").astype(np.uint64)
+    return np.array([xxhash.xxh64_intdigest(word.encode()) for word in line], np.uint64)
 
 
 def _scrambled(symbols: np.ndarray, positions: np.ndarray) -> np.ndarray:
-    mixed = (positions + 1) << 21 | symbols
+    mixed = (positions + 1) << 21 ^ symbols
     mixed = (mixed ^ mixed >> 30) * _MIXERS[0]
     mixed = (mixed ^ mixed >> 27) * _MIXERS[1]
     return mixed ^ mixed >> 31
@@ -139,19 +164,20 @@ def _lines(docs: DataFrame) -> DataFrame:
     return lines.where(F.col("line").rlike(WORD)).select(F.struct(KEY, "line_no").alias("place"), "line")
 
 
-def _parts(max_edits: int) -> Column:
+def _parts(column: str, length: Callable[..., Column], cut: Callable[..., Column], max_edits: int) -> Column:
     """Hashes of the line's own parts, and of where it would hold those of a slightly shorter neighbour.
 
     The places are those of Li et al., "Pass-Join: A Partition-based Method for Similarity Joins", 2011.
     """
     n_parts, hashes = max_edits + 1, []
     for shorter_by in range(n_parts):
-        size = F.length("line") - shorter_by
+        size = length(column) - shorter_by
         for part in range(n_parts):
             start, end = (F.floor(size * i / n_parts).cast("int") for i in (part, part + 1))
             edits_after = max_edits - part
             for shift in range(max(-part, shorter_by - edits_after), min(part, shorter_by + edits_after) + 1):
-                hashes.append(F.xxhash64(size, F.lit(part), F.substring("line", start + shift + 1, end - start)))
+                stretch = cut(column, F.greatest(start + shift + 1, F.lit(1)), F.greatest(end - start, F.lit(0)))
+                hashes.append(F.xxhash64(size, F.lit(part), stretch))
     return F.array(*hashes)
 
 
@@ -168,12 +194,13 @@ def _with_shared_key(rows: DataFrame) -> DataFrame:
     return join_sparse_keys(rows, shared, ["key"], "left_semi")
 
 
-def _near_an_earlier_line(lines: DataFrame, max_edits: int) -> DataFrame:
+def _near_an_earlier_line(lines: DataFrame, split: Callable[[str], Symbols], max_edits: int) -> DataFrame:
     """The places of those distinct lines that are within the bound of an earlier one."""
     place_only = lines.select("place").schema
 
-    def shared(rows: DataFrame, keys_of: Callable[[str, int], Iterator[np.ndarray]]) -> DataFrame:
-        keys = rows.mapInArrow(partial(_emit_variants, keys_of, max_edits), f"{place_only.toDDL()}, key bigint")
+    def shared(rows: DataFrame, keys_of: Callable[[Symbols, int], Iterator[np.ndarray]]) -> DataFrame:
+        emit = partial(_emit_variants, lambda line: keys_of(split(line), max_edits))
+        keys = rows.mapInArrow(emit, f"{place_only.toDDL()}, key bigint")
         return materialize(_with_shared_key(keys), "variants")
 
     places = shared(lines, unordered_variant_keys).select("place")
@@ -183,14 +210,14 @@ def _near_an_earlier_line(lines: DataFrame, max_edits: int) -> DataFrame:
     candidates = join_keys(variants, earliest, ["key"], "inner").where("earlier < place").drop("key").distinct()
     earlier_lines = lines.select(F.col("place").alias("earlier"), F.col("line").alias("earlier_line"))
     pairs = candidates.join(lines, "place").join(earlier_lines, "earlier")
-    return materialize(pairs.mapInArrow(partial(_verify, max_edits), place_only).distinct(), "near")
+    return materialize(pairs.mapInArrow(partial(_verify, split, max_edits), place_only).distinct(), "near")
 
 
-def _emit_variants(keys_of: Callable[[str, int], Iterator[np.ndarray]], max_edits: int, batches: Batches) -> Batches:
+def _emit_variants(keys_of: Callable[[str], Iterator[np.ndarray]], batches: Batches) -> Batches:
     for batch in slices_by_size(batches, "line"):
         rows, held, n_held = [], [], 0
         for row, line in enumerate(batch["line"].to_pylist()):
-            for keys in keys_of(line, max_edits):
+            for keys in keys_of(line):
                 rows.append(row)
                 held.append(keys)
                 if (n_held := n_held + len(keys)) > _MAX_HELD_VARIANTS:
@@ -205,7 +232,7 @@ def _variant_rows(places: pa.Array, rows: list[int], keys: list[np.ndarray]) ->
     return pa.record_batch({"place": places.take(owners), "key": np.concatenate(keys)})
 
 
-def _verify(max_edits: int, batches: Batches) -> Batches:
+def _verify(split: Callable[[str], Symbols], max_edits: int, batches: Batches) -> Batches:
     for batch in slices_by_size(batches, "line"):
-        pairs = zip(batch["line"].to_pylist(), batch["earlier_line"].to_pylist())
+        pairs = zip(map(split, batch["line"].to_pylist()), map(split, batch["earlier_line"].to_pylist()))
         yield batch.select(["place"]).filter([within_edits(line, earlier, max_edits) for line, earlier in pairs])

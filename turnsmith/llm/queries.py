@@ -63,8 +63,8 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document without the lines that repeat an earlier one to within a character."""
-    shortened = line_dedup.remove_repeated_lines(load_table(spark, data_dir).select("doc_id", "text"))
+    """Each document without the lines that repeat an earlier one to within a character or, if long, a word."""
+    shortened = line_dedup.remove_repeated_lines(load_table(spark, data_dir).select("doc_id", "text"), max_word_edits=1)
     return shortened.withColumn("n_removed", F.size("removed_lines").cast("long"))
 
 
