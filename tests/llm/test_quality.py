@@ -75,6 +75,23 @@ def test_each_source_is_judged_by_its_own_habits(spark):
     assert_same_rows(rejected.select("doc_id", "base_failed"), [(row[0], False) for row in strays])
 
 
+def test_extreme_repetition_alone_rejects_a_document(spark):
+    def repeating(n_lines, n_copies, n_echoed):
+        words = prose(7, 1200).split()
+        words[len(words) - n_echoed :] = words[:n_echoed]
+        lines = [" ".join(line) for line in np.array_split(words, n_lines)]
+        short_lines = np.random.default_rng(1).choice(prose(8, 8).split(), 8 + n_copies)
+        return "\n".join([*lines, *short_lines])
+
+    rows = [(n, prose(n)) for n in range(200)]
+    rows += [(-1, repeating(2, 90, 290)), (-2, repeating(2, 90, 0)), (-3, repeating(52, 30, 204))]
+    verdicts = {row.doc_id: row for row in assess_quality(documents(spark, rows)).collect()}
+    both, lines_only, moderate = (verdicts[doc_id] for doc_id in (-1, -2, -3))
+    assert [row.n_dup_lines / row.n_lines for row in (both, lines_only, moderate)] == pytest.approx([0.9, 0.9, 1 / 3])
+    assert [row.n_repeat_words / row.n_words for row in (both, moderate)] == pytest.approx([0.48, 0.34], abs=0.02)
+    assert {doc_id: row.base_failed for doc_id, row in verdicts.items() if not row.kept} == {-1: False, -2: False}
+
+
 def test_estimates_ignore_a_tight_cluster_of_outliers(spark):
     rng = np.random.default_rng(5)
     center, covariance = np.array([5.0, -20, 0]), np.array([[100.0, 80, 0], [80, 100, -10], [0, -10, 25]])

@@ -20,12 +20,14 @@ REPEAT_WINDOW = 3
 
 # The coordinates of a document, each with the difference in it that ordinary prose shows without being worse.
 # The square root makes a share's chance variation the same whether it is small or large.
+# A share adds at most 1 / tolerance to the distance. No fixed rule limits duplicate lines, so their tolerance has to
+# be small enough for them to reject a document alone.
 FEATURES = {
     "ln(word_chars / n_words)": 0.05,
     "sqrt(n_symbols / word_chars)": 0.03,
     "sqrt(n_capitals / word_chars)": 0.04,
     "sqrt(n_non_letters / word_chars)": 0.06,
-    "sqrt(n_dup_lines / n_lines)": 0.2,
+    "sqrt(n_dup_lines / n_lines)": 0.125,
     "sqrt(n_repeat_words / n_words)": 0.15,
 }
 
