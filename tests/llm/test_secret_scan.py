@@ -86,6 +86,24 @@ def test_recall_on_random_keys(alphabet):
     assert sum(found(f"use {key} today") == [("entropy", key)] for key in keys) >= 490
 
 
+@pytest.mark.parametrize("length", [16, 20, 24])
+@pytest.mark.parametrize(
+    ("letters", "digits"),
+    [
+        ("ABCDEF", string.digits),
+        (string.ascii_uppercase, "234567"),
+        (string.ascii_lowercase, string.digits),
+        (string.ascii_letters, string.digits),
+    ],
+)
+def test_recall_on_short_keys(letters, digits, length):
+    # The keys are made up for the test. One that is all letters of one case passes for a word.
+    rng = random.Random(1)
+    drawn = ("".join(rng.choices(letters + digits, k=length)) for _ in range(1000))
+    keys = [key for key in drawn if not re.fullmatch("[A-Z]+|[a-z]+", key)]
+    assert sum(found(f"use {key} today") == [("entropy", key)] for key in keys) >= 0.98 * len(keys)
+
+
 def test_odd_rows_are_scanned_and_redacted_whole(spark):
     rows = [(doc_id, text and f"{text} token={HEX_KEY} end", *rest) for doc_id, text, *rest in ODD_DOCUMENTS]
     docs = corpora.with_clashing_columns(documents(spark, rows))

@@ -9,7 +9,7 @@ import math
 import re
 from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -65,12 +65,20 @@ BASE32 = CharacterClass("A-Z0-9", window=20, min_entropy=3.5)
 BASE36 = CharacterClass("a-z0-9", window=20, min_entropy=3.6)
 BASE64 = CharacterClass(r"A-Za-z0-9+/_\-", window=20, min_entropy=3.8)
 
+# For short keys, which have no window of 20 characters or too few to reach its entropy reliably.
+SHORT_WINDOWS = (
+    replace(BASE64, window=16, min_entropy=3.3),
+    replace(BASE36, window=16, min_entropy=3.1),
+    replace(BASE32, window=16, min_entropy=3.0),
+    replace(HEXADECIMAL, window=16, min_entropy=2.5),
+)
+
 
 @dataclass(frozen=True)
 class SecretRules:
     """What the entropy scan looks for. Nothing here changes what the fixed patterns find."""
 
-    classes: tuple[CharacterClass, ...] = (BASE64, BASE36, BASE32, HEXADECIMAL)
+    classes: tuple[CharacterClass, ...] = (BASE64, BASE36, BASE32, HEXADECIMAL, *SHORT_WINDOWS)
     allow_list: tuple[str, ...] = ALLOW_LIST
     """Patterns that clear a run of key characters when they are found in it."""
 
