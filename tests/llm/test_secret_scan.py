@@ -118,12 +118,26 @@ def test_query(spark, sample_dir):
     kinds = [("assign", assignment, 8), ("access", "(AKIA[A-Z0-9]+)", 16), ("hex", "([0-9a-f]+)", 32)]
     expected = []
     for doc_id, text, *_ in stored_rows(sample_dir, "documents"):
-        spans = [[(*m.span(1), kind) for m in re.finditer(p, text) if len(m[1]) >= n] for kind, p, n in kinds]
+        spans = [[(*m.span(), kind) for m in re.finditer(p, text) if len(m[1]) >= n] for kind, p, n in kinds]
         listed = ",".join(f"{kind}:{start}:{end}" for start, end, kind in sorted(sum(spans, []), key=lambda s: s[0]))
         expected.append((doc_id, *map(len, spans), hashlib.sha256(listed.encode()).hexdigest(), listed))
     assert any(row[-1] for row in expected)
     assert_same_rows(queries.secret_findings(spark, sample_dir), expected)
 
 
+def test_a_reported_assignment_starts_at_its_name(spark, tmp_path):
+    # The credentials are made up for the test.
+    text = f'\U0001f427 Token = "{HEX_KEY}" password=short12 AKIAMADEUP000000'
+    documents(spark, [(1, text), (2, None)]).write.parquet(str(tmp_path / "documents.parquet"))
+    listed = "assign:2:43,hex:11:43,access:62:78"
+    assert_same_rows(
+        queries.secret_findings(spark, str(tmp_path)),
+        [
+            (1, 1, 1, 1, hashlib.sha256(listed.encode()).hexdigest(), listed),
+            (2, 0, 0, 0, hashlib.sha256().hexdigest(), ""),
+        ],
+    )
+
+
 def test_an_empty_table(spark):
     assert scan_secrets(documents(spark, [])).collect() == []

@@ -76,11 +76,13 @@ SHORT_WINDOWS = (
 
 @dataclass(frozen=True)
 class SecretRules:
-    """What the entropy scan looks for. Nothing here changes what the fixed patterns find."""
+    """What the entropy scan looks for, and what a span covers. Nothing here changes what the fixed patterns match."""
 
     classes: tuple[CharacterClass, ...] = (BASE64, BASE36, BASE32, HEXADECIMAL, *SHORT_WINDOWS)
     allow_list: tuple[str, ...] = ALLOW_LIST
     """Patterns that clear a run of key characters when they are found in it."""
+    whole_matches: bool = False
+    """Whether the span of an assignment starts at its name, as a report wants, or is just the value to mask."""
 
 
 def scan_secrets(docs: DataFrame, rules: SecretRules = SecretRules()) -> DataFrame:
@@ -118,7 +120,7 @@ def redact_secrets(docs: DataFrame, mask: str = "[SECRET]", rules: SecretRules =
 def find_secrets(text: str, rules: SecretRules = SecretRules()) -> list[Span]:
     """The secrets of a text by start, then by kind. Entropy adds no span that lies wholly inside others."""
     spans = [
-        Span(kind, *match.span(match.lastindex))
+        Span(kind, *match.span(0 if rules.whole_matches else match.lastindex))
         for kind, (pattern, min_chars) in PATTERNS.items()
         for match in re.finditer(pattern, text)
         if len(match[match.lastindex]) >= min_chars
