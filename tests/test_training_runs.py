@@ -2,6 +2,7 @@
 
 import math
 import random
+import re
 from collections import Counter
 from statistics import fmean
 
@@ -10,12 +11,12 @@ from pyspark.sql import functions as F
 
 from tests import plain
 from tests.awkward_tables import TRAINER_STATES
-from tests.helpers import assert_same_rows, frame, rendered, sql_rows, write_tree
+from tests.helpers import assert_same_rows, frame, physical_plan, rendered, sql_rows, write_tree
 from turnsmith import schemas
 from turnsmith.functions import chat
-from turnsmith.models.extractive import ExtractiveModel, ReplyStyle
+from turnsmith.models.extractive import FALLBACK_REPLY, ExtractiveModel, ReplyStyle
 from turnsmith.operators.training_log import parse_states
-from turnsmith.plans.train_models import bigram_learning_curve, learn_reply_model
+from turnsmith.plans.train_models import STYLES, bigram_learning_curve, learn_reply_model
 from turnsmith.plans.training_curves import training_curve_report, training_divergence_report
 from turnsmith.queries import evaluation, sql, training
 from turnsmith.sources.tables import load_table
@@ -99,6 +100,36 @@ def test_val_chats_choose_the_style_and_short_train_replies_count(spark, tmp_pat
     assert (model.style.longest_reply, model.reply_words) == (longest, 2.5)
 
 
+def test_styles_pick_the_best_run_without_ranking_a_row_per_word(spark):
+    rng, shares, lifts = random.Random(5), {"a": 0.5, "b": 0.125, "c": 0.0, "d": 0.25}, [-0.25, 0.125, 0.0, 0.5]
+    lexicon = [(term, 0, share) for term, share in shares.items()]
+    model = ExtractiveModel(
+        frame(spark, lexicon, "term string, rarity int, reply_share double"),
+        spark.createDataFrame(
+            [(0, n + 1, opening, lift) for n, lift in enumerate(lifts) for opening in (False, True)],
+            "rarity int, mentions int, in_opening boolean, lift double",
+        ),
+        reply_words=3.0,
+    )
+
+    def best_reply(messages, style):
+        uses = Counter(word for message in messages for word in message)
+        value = {word: style.generic_weight * shares[word] + lifts[min(n, 4) - 1] for word, n in uses.items()}
+        lengths = range(1, style.longest_reply + 1)
+        runs = [message[at : at + n] for message in messages for at in range(len(message)) for n in lengths]
+        best = max(runs, key=lambda run: (sum(map(value.get, run)) / (len(run) + 3), len(run)), default=())
+        return " ".join(best) or FALLBACK_REPLY
+
+    chats = [[rng.choices("abcd", k=size) for size in rng.sample(range(1, 15), n % 4)] for n in range(60)]
+    contexts = [(n, rendered(*map(" ".join, messages))) for n, messages in enumerate(chats)]
+    answered = model.answer_in_styles(frame(spark, contexts, "example_id bigint, context string"), STYLES)
+    assert_same_rows(
+        answered.select("example_id", "style_no", "prediction"),
+        [(n, no, best_reply(messages, style)) for n, messages in enumerate(chats) for no, style in enumerate(STYLES)],
+    )
+    assert not re.search("(Sort|Window|Exchange).*style_no", physical_plan(answered))
+
+
 def test_the_reloaded_model_is_evaluated_beside_the_base_model(spark, awkward_dir):
     rows = evaluation.evaluate_learned_model(spark, awkward_dir).collect()
 

@@ -10,9 +10,10 @@ import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import accumulate
 from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -20,7 +21,6 @@ from turnsmith import storage
 from turnsmith.functions import chat
 from turnsmith.functions.text import strip, word_count, words
 from turnsmith.operators.joins import join_keys
-from turnsmith.operators.ordered import first_rows
 from turnsmith.scratch import materialize
 from turnsmith.session import run_together
 from turnsmith.sources.tables import read_table, write_table
@@ -115,25 +115,53 @@ class ExtractiveModel:
             for name in ("reply_share", "lift")
         })
 
-        longest, generic_weight = (F.lit(list(values))[F.col("style_no")] for values in zip(*styles))
-        each_style = F.explode(F.sequence(F.lit(0), F.lit(len(styles) - 1)))
-        reach = max(style.longest_reply for style in styles)
-        onward = Window.partitionBy("example_id", "message_no").orderBy("word_no").rowsBetween(0, reach - 1)
-        looking = valued.withColumn("phrase", F.collect_list(F.struct("word", "reply_share", "lift")).over(onward))
-        ahead = [F.get("phrase", k) for k in range(reach)]
-        expected_hits = accumulate(generic_weight * word["reply_share"] + word["lift"] for word in ahead)
-        best_run = F.array_max(F.array(*[
-            F.struct(F.when(longest >= n, hits / (n + self.reply_words)).alias("overlap"), F.lit(n).alias("n_words"))
-            for n, hits in enumerate(expected_hits, start=1)
-        ]))
-        runs = looking.withColumn("style_no", each_style).select(
-            "example_id", "style_no", "message_no", "word_no", "phrase.word", best_run.alias("run")
+        reply_words = self.reply_words
+
+        @F.arrow_udf("struct<starts: array<int>, lengths: array<int>>")
+        def best_runs(message_nos: pa.Array, shares: pa.Array, lifts: pa.Array) -> pa.Array:
+            return _best_runs(message_nos, shares, lifts, styles, reply_words)
+
+        # A chat is one row again before the styles are tried, so they multiply its replies but not its words.
+        in_order = F.sort_array(F.collect_list(F.struct("message_no", "word_no", "word", "reply_share", "lift")))
+        chats = valued.groupBy("example_id").agg(in_order.alias("chat"))
+        runs = chats.select(
+            "example_id", "chat.word", best_runs("chat.message_no", "chat.reply_share", "chat.lift").alias("runs")
         )
-        key = ["example_id", "style_no"]
-        chosen = first_rows(runs, key, [F.desc("run"), "message_no", "word_no"], 1, "_rank")
-        replies = chosen.select(*key, F.array_join(F.slice("word", 1, F.col("run.n_words")), " ").alias("prediction"))
-        asked = examples.withColumn("style_no", each_style)
-        return asked.join(replies, key, "left").fillna(FALLBACK_REPLY, ["prediction"])
+        phrases = F.zip_with("runs.starts", "runs.lengths", lambda at, n: F.array_join(F.slice("word", at, n), " "))
+        replied = examples.join(runs.select("example_id", phrases.alias("_replies")), "example_id", "left")
+        replies = F.coalesce("_replies", F.array_repeat(F.lit(FALLBACK_REPLY), len(styles)))
+        return replied.select("*", F.posexplode(replies).alias("style_no", "prediction")).drop("_replies")
+
+
+def _best_runs(
+    message_nos: pa.Array, shares: pa.Array, lifts: pa.Array, styles: Sequence[ReplyStyle], reply_words: float
+) -> pa.Array:
+    """For each chat and style, where the run with the best expected overlap starts, from 1, and its length.
+
+    The arrays have a list per chat with a value for each of its words, at least one. A run stays within its
+    message. Of equally good runs the longest wins, and then the earliest.
+    """
+    sizes = message_nos.value_lengths().to_numpy()
+    message_no, share, lift = (lists.flatten().to_numpy() for lists in (message_nos, shares, lifts))
+    firsts = np.cumsum(sizes) - sizes
+    place = np.arange(1, len(share) + 1) - firsts.repeat(sizes)
+    opens_message = (place == 1) | (message_no != np.roll(message_no, 1))
+    reach, best = max(style.longest_reply for style in styles), {}
+    for weight in {style.generic_weight for style in styles}:
+        hits = weight * share + lift
+        onward = np.append(np.where(opens_message, -np.inf, hits), np.full(reach, -np.inf))
+        top, start, length = -np.inf, 1, 1
+        for n in range(1, reach + 1):
+            overlap = hits / (n + reply_words)
+            highest = np.maximum.reduceat(overlap, firsts)
+            earliest = np.minimum.reduceat(np.where(overlap == highest.repeat(sizes), place, len(place)), firsts)
+            start, length = np.where(highest >= top, earliest, start), np.where(highest >= top, n, length)
+            best[ReplyStyle(n, weight)] = start, length
+            top, hits = np.maximum(top, highest), hits + onward[n : n + len(hits)]
+    offsets = pa.array(np.arange(len(sizes) + 1) * len(styles), pa.int32())
+    by_chat = (np.column_stack(field).ravel().astype(np.int32) for field in zip(*[best[style] for style in styles]))
+    lists = [pa.ListArray.from_arrays(offsets, values) for values in by_chat]
+    return pa.StructArray.from_arrays(lists, ["starts", "lengths"])
 
 
 def _term(word: Column) -> Column:
