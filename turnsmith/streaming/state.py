@@ -1,6 +1,11 @@
-"""Keeping the last few items of each key in Spark's state store."""
+"""Keeping the last few items of each key in Spark's state store.
+
+Handing a group's state to Python takes milliseconds, however little it holds. So keys are dealt into buckets by
+their hash, and a bucket's keys share one compressed state.
+"""
 
 import json
+import zlib
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from functools import partial
@@ -11,47 +16,67 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from turnsmith.operators.columns import with_columns_once
+
+STATE_BUCKETS = 4096
+"""Fewer make a large batch cheaper, and more a small one. A checkpoint needs the number that it began with."""
+
 _SMALLEST = -(2**63)
+_HEX_DIGITS = 16
 _JSON_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 
-# An entry is one line of JSON with a row's order and item.
-_STATE = "n_seen bigint, entries string"
+# An entry is one line: a row's order in digits that sort as text, then its item as JSON.
+_THINNED = "bucket bigint, key_json string, n_seen bigint, entries string"
+_UPDATED = "key_json string, n_seen bigint, kept string, before string"
 
 
-def keep_last(rows: DataFrame, key: Sequence[str], order: Sequence[Column], item: Column, n: int) -> DataFrame:
+def keep_last(
+    rows: DataFrame, key: Sequence[str], order: Sequence[Column], item: Column, n: int, buckets: int = STATE_BUCKETS
+) -> DataFrame:
     """A stream, for the output mode ``update``, with one row for each key that a batch has rows of.
 
     ``kept`` is the struct ``item`` of the key's last ``n`` rows so far, by the whole numbers ``order``.
     ``before`` is what was kept until this batch, and ``n_seen`` counts all rows. A batch touches the
-    state of its own keys only, and is cut down before the shuffle, so no key floods a task.
+    buckets of its own keys only, and is cut down before the shuffle, so no key floods a task.
     """
-    ranks = F.array(*[F.coalesce(column.cast("long"), F.lit(_SMALLEST)) for column in order])
-    entry = F.to_json(F.struct(ranks.alias("order"), F.to_json(item, _JSON_OPTIONS).alias("item")))
-    key_schema, item_type = rows.select(*key).schema.toDDL(), rows.select(item).schema[0].dataType
-    thinned = rows.select(*key, entry.alias("entry")).mapInArrow(partial(_thin_out, n), f"{key_schema}, {_STATE}")
-
-    def update(own_key: tuple, arrived: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        n_seen, before = state.getOption or (0, "")
-        kept = before
+    key_type, item_type = rows.select(*key).schema, rows.select(item).schema[0].dataType
+    entries = rows.select(
+        F.pmod(F.xxhash64(*key), F.lit(buckets)).alias("bucket"),
+        F.to_json(F.struct(*key), _JSON_OPTIONS).alias("key_json"),
+        F.concat(*map(_sortable, order), F.to_json(item, _JSON_OPTIONS)).alias("entry"),
+    )
+    groups = entries.mapInArrow(partial(_thin_out, n), _THINNED).groupBy("bucket")
+
+    def update(_: tuple, arrived: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        known, before = json.loads(zlib.decompress(*state.get)) if state.exists else {}, {}
         for part in arrived:
-            n_seen += int(part["n_seen"].to_numpy().sum())
-            kept = _last([kept, *part["entries"].to_numpy()], n)
-        state.update((n_seen, kept))
-        yield pd.DataFrame([(*own_key, n_seen, kept, before)], columns=[*key, "n_seen", "kept", "before"])
+            for _, own_key, n_new, new in part.to_numpy().tolist():
+                n_seen, kept = known.get(own_key, (0, ""))
+                before.setdefault(own_key, kept)
+                known[own_key] = n_seen + n_new, _last([kept, new], n)
+        state.update((zlib.compress(json.dumps(known).encode(), zlib.Z_BEST_SPEED),))
+        changed = [(own_key, *known[own_key], kept) for own_key, kept in before.items()]
+        yield pd.DataFrame(changed, columns=["key_json", "n_seen", "kept", "before"])
+
+    def items(column: str) -> Column:
+        lines, start = F.array_remove(F.split(column, "\n"), ""), F.lit(_HEX_DIGITS * len(order) + 1)
+        return F.transform(lines, lambda line: F.from_json(F.substr(line, start), item_type, _JSON_OPTIONS))
+
+    updated = groups.applyInPandasWithState(update, _UPDATED, "keys binary", "update", GroupStateTimeout.NoTimeout)
+    parsed = with_columns_once(
+        updated, {"key": F.from_json("key_json", key_type, _JSON_OPTIONS), "kept": items("kept")}
+    )
+    return parsed.select("key.*", "n_seen", "kept", items("before").alias("before"))
 
-    def items(entries: str) -> Column:
-        lines = F.array_remove(F.split(entries, "\n"), "")
-        return F.transform(lines, lambda line: F.from_json(F.get_json_object(line, "$.item"), item_type, _JSON_OPTIONS))
 
-    output = f"{key_schema}, n_seen bigint, kept string, before string"
-    groups = thinned.groupBy(*key)
-    updated = groups.applyInPandasWithState(update, output, _STATE, "update", GroupStateTimeout.NoTimeout)
-    return updated.withColumns({"kept": items("kept"), "before": items("before")})
+def _sortable(number: Column) -> Column:
+    """Digits of a fixed width that sort as the whole numbers do, nulls first."""
+    unsigned = F.coalesce(number.cast("long"), F.lit(_SMALLEST)).bitwiseXOR(F.lit(_SMALLEST))
+    return F.lpad(F.hex(unsigned), _HEX_DIGITS, "0")
 
 
 def _last(texts: list[str], n: int) -> str:
-    entries = [entry for text in texts if text for entry in text.split("\n")]
-    return "\n".join(sorted(entries, key=lambda entry: [*json.loads(entry).values()])[-n:])
+    return "\n".join(sorted([entry for text in texts if text for entry in text.split("\n")])[-n:])
 
 
 def _thin_out(n: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
