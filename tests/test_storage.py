@@ -4,8 +4,9 @@ from types import SimpleNamespace
 
 import pytest
 
-from tests.helpers import assert_same_rows, frame
+from tests.helpers import assert_same_rows, frame, session_settings
 from turnsmith import scratch, storage
+from turnsmith.operators import joins
 from turnsmith.sources.upserts import GroupedTable, KeyedTable
 
 SCHEMA = "key string, value int"
@@ -37,6 +38,24 @@ def test_groups_are_replaced_whole(spark, tmp_path, changes_per_snapshot):
     assert_same_rows(table.read(before=1), [("a", 1), ("c", 0), ("c", 0), ("d", 1), ("d", 2)])
 
 
+def test_only_replaced_groups_are_joined_when_keys_are_many(spark, tmp_path, monkeypatch):
+    table, screen_by_keys, joined = GroupedTable(spark, str(tmp_path), SCHEMA, ["key"]), joins.screen_by_keys, []
+    for version, numbers in enumerate([range(500), range(497, 1000), range(499, 501)]):
+        rows = frame(spark, [(str(n), version) for n in numbers], SCHEMA)
+        table.replace(version, rows, rows)
+
+    def screen_and_count(*arguments):
+        screened = screen_by_keys(*arguments)
+        joined.append(screened.candidates.count())
+        return screened
+
+    monkeypatch.setattr(joins, "screen_by_keys", screen_and_count)
+    monkeypatch.setattr(joins.join_sparse_keys, "__defaults__", (0,))
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert_same_rows(table.read(), [(str(n), 2 if n in (499, 500) else int(n >= 497)) for n in range(1000)])
+    assert joined == [5]
+
+
 def test_a_writer_expires_only_the_versions_that_it_wrote(spark, tmp_path):
     earlier, later = (KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], changes_per_snapshot=2) for _ in range(2))
     for version in range(8):

@@ -22,7 +22,7 @@ from pyspark.sql.types import StructType
 
 from turnsmith import storage
 from turnsmith.functions.literals import small_table
-from turnsmith.operators.joins import join_keys, join_sparse_keys
+from turnsmith.operators.joins import join_sparse_keys
 from turnsmith.operators.ordered import first_rows
 from turnsmith.session import run_together
 from turnsmith.sources.tables import read_table
@@ -142,11 +142,14 @@ class GroupedTable(_ChangingTable):
         columns = changes.drop("version").columns
         if not versions:
             return changes.select(columns) if bottom is None else bottom
-        changed = self._changes(_KEYS, versions).groupBy(*self.key)
-        latest = changed.agg(F.max("version").alias("version"))
+        newest_first = F.sort_array(F.collect_set("version"), asc=False).alias("_versions")
+        changed = self._changes(_KEYS, versions).groupBy(*self.key).agg(newest_first)
         if len(versions) > 1:
-            changes = join_keys(changes, latest, [*self.key, "version"], "left_semi")
+            # Looking for the replaced rows, instead of the current ones, keeps the latter out of any shuffle.
+            replaced = changed.select(*self.key, F.explode(F.slice("_versions", 2, len(versions))).alias("version"))
+            keyed = changes.dropna(subset=list(self.key))
+            changes = join_sparse_keys(keyed, replaced, [*self.key, "version"], "left_anti")
         if bottom is None:
             return changes.select(columns)
-        untouched = join_sparse_keys(bottom, latest.drop("version"), self.key, "left_anti")
+        untouched = join_sparse_keys(bottom, changed.drop("_versions"), self.key, "left_anti")
         return changes.select(columns).unionByName(untouched)

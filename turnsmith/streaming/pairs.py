@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from turnsmith import schemas
 from turnsmith.operators import pairing
 from turnsmith.operators.cleaning import clean_messages, with_epoch
-from turnsmith.operators.joins import join_keys, narrow_scan
+from turnsmith.operators.joins import join_sparse_keys, narrow_scan
 from turnsmith.operators.ordered import with_neighbours
 from turnsmith.operators.pairing import PAIR_COLUMNS, PairRules
 from turnsmith.scratch import scratch_scope
@@ -60,10 +60,15 @@ class PairBuilder(StreamingJob):
             in_order = arrived.repartitionByRange(*order).sortWithinPartitions("era", "batch_id", *order)
             writer = in_order.write.option("partitionOverwriteMode", "dynamic")
             writer.parquet(self.path("messages"), mode="overwrite", partitionBy=["era", "batch_id"])
-            reader = self.spark.read.schema(_MESSAGES).option("recursiveFileLookup", True)
+            reader = self.spark.read.schema(_MESSAGES).option("basePath", self.path("messages"))
             stored = reader.parquet(*[self.path("messages", f"era={era}") for era in eras])
-            reached = arrived.select(_PERIOD_KEY).distinct()
-            with cached(join_keys(narrow_scan(stored, arrived, "period"), reached, _PERIOD_KEY, "left_semi")) as needed:
+            # The batch's own messages are all needed, so only those of other batches are looked up.
+            others = narrow_scan(stored.where(F.col("batch_id") != batch_id).select(batch.columns), arrived, "period")
+            with (
+                cached(arrived.select(_PERIOD_KEY).distinct()) as reached,
+                cached(join_sparse_keys(others, reached, _PERIOD_KEY, "left_semi")) as earlier,
+            ):
+                needed = arrived.select(batch.columns).dropna(subset=_PERIOD_KEY).unionByName(earlier)
                 self.pairs.replace(batch_id, reached, self._pair_up(needed))
 
     def read(self) -> DataFrame:
