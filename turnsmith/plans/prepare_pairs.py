@@ -13,6 +13,7 @@ from turnsmith.operators.assembly import count_pairs
 from turnsmith.operators.distributions import frequencies
 from turnsmith.operators.pairing import PAIR_COLUMNS, PAIR_TEXTS, PairRules, combined_length, format_pairs
 from turnsmith.operators.sampling import SPLIT_WEIGHTS, assign_splits
+from turnsmith.scratch import scratch_scope
 from turnsmith.session import cached, run_together
 from turnsmith.sources import splits
 from turnsmith.sources.reports import Reports, publish_reports
@@ -64,10 +65,8 @@ def prepare_pair_splits(
     storage.require_apart(spark, input_path, output_dir)
     utterances = read_utterances(spark, input_path, changes_dir)
     tallied = corpus_reports.tally_pairs(utterances, settings.rules, audit_speakers=True)
-    with (
-        cached(corpus_reports.corpus_totals(utterances, settings.rules.cleaning)) as totals,
-        cached(settings.with_split(tallied).withColumn("combined_length", combined_length())) as tallied,
-    ):
+    with cached(corpus_reports.corpus_totals(utterances, settings.rules.cleaning)) as totals, scratch_scope(spark):
+        tallied = splits.stage_splits(settings.with_split(tallied).withColumn("combined_length", combined_length()))
         pairs = tallied.where(F.col("combined_length").isNotNull())
         counts, _ = run_together(spark, [lambda: splits.count_splits(pairs), totals.count])
         published = run_together(spark, [
@@ -81,7 +80,7 @@ def prepare_pair_splits(
 
 def _write_and_verify(pairs: DataFrame, root: str, counts: dict[str, int], layout: FileLayout) -> Reports:
     formatted = format_pairs(pairs.select(*PAIR_COLUMNS, "split"))
-    splits.write_splits(formatted, root, counts, layout, even_partitions=pairs.rdd.getNumPartitions())
+    splits.write_splits(formatted, root, counts, layout, staged=True)
     return publish_reports(root, {"verification": splits.verify_splits(pairs.sparkSession, root, counts)})
 
 

@@ -14,6 +14,7 @@ from turnsmith import storage
 from turnsmith.functions.literals import small_table
 from turnsmith.functions.numbers import total
 from turnsmith.schemas import PAIRS, SPLITS
+from turnsmith.scratch import scratch_folder
 from turnsmith.session import run_together
 from turnsmith.sources.parquet_tree import parquet_files, read_parquet_tree
 from turnsmith.sources.reports import REPORT_FOLDER
@@ -21,6 +22,9 @@ from turnsmith.sources.tables import require_columns
 
 logger = logging.getLogger(__name__)
 
+# A scan can be cut only between row groups, so small ones give its tasks even shares.
+_STAGED_ROW_GROUP_BYTES = 4 << 20
+
 
 @dataclass(frozen=True)
 class FileLayout:
@@ -80,25 +84,36 @@ def count_splits(pairs: DataFrame, splits: Sequence[str] = SPLITS) -> dict[str,
     return {split: counts.get(split, 0) for split in splits}
 
 
+def stage_splits(pairs: DataFrame) -> DataFrame:
+    """Compute ``pairs`` once into a compressed scratch table with a folder per split, and return a scan of it.
+
+    Unlike with a cache, a later pass reads only the splits and columns that it needs.
+    """
+    path = scratch_folder(pairs.sparkSession, "splits")
+    writer = pairs.write.option("parquet.block.size", _STAGED_ROW_GROUP_BYTES)
+    writer.parquet(path, mode="append", partitionBy="split", compression="zstd")
+    return pairs.sparkSession.read.schema(pairs.schema).parquet(path)
+
+
 def write_splits(
     pairs: DataFrame,
     root: str,
     counts: Mapping[str, int],
     layout: FileLayout = FileLayout(),
     subfolder: str = "",
-    even_partitions: int = 0,
+    staged: bool = False,
 ) -> None:
     """Overwrite ``root/<split>/<subfolder>`` for each split in ``counts``.
 
-    If ``pairs`` is cached in a number of ``even_partitions``, a split of at most that many files is
-    written without another shuffle.
+    If ``pairs`` is ``staged`` by ``stage_splits``, a task reads just the rows of its own file, and a split
+    that is scanned in enough parts is written without another shuffle.
     """
 
     def write(split: str) -> None:
         n_files = layout.files_for(counts[split])
         logger.info("Writing the %d rows of %s into %d files", counts[split], split, n_files)
         rows = pairs.where(F.col("split") == split).drop("split")
-        rows = rows.coalesce(n_files) if n_files <= even_partitions else rows.repartition(n_files)
+        rows = rows.coalesce(n_files) if staged and _fills_partitions(rows, n_files) else rows.repartition(n_files)
         path = storage.join_path(root, split, subfolder)
         rows.write.parquet(path, mode="overwrite", compression=layout.compression)
 
@@ -116,3 +131,9 @@ def verify_splits(spark: SparkSession, root: str, expected: Mapping[str, int]) -
     status = F.when(F.col("expected_rows") == F.col("read_rows"), "OK").otherwise("MISMATCH")
     both = wanted.unionByName(found, allowMissingColumns=True)
     return both.groupBy("split").agg(*sums).withColumn("status", status)
+
+
+def _fills_partitions(scan: DataFrame, n: int) -> bool:
+    """Whether a scan has ``n`` or more partitions, none of them empty."""
+    n_partitions = scan.rdd.getNumPartitions()
+    return n_partitions >= n and scan.select(F.spark_partition_id()).distinct().count() == n_partitions
