@@ -4,10 +4,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import physical_plan, session_settings
+from turnsmith.plans.maintain_splits import append_new_pairs, write_and_verify_splits
 from turnsmith.plans.prepare_pairs import prepare_pair_splits
 from turnsmith.schemas import SPLITS
 from turnsmith.sources import splits
-from turnsmith.sources.tables import table_path
+from turnsmith.sources.tables import load_table, table_path
 
 
 @pytest.fixture
@@ -35,6 +36,12 @@ def test_preparing_reads_one_split_at_a_time(spark, awkward_dir, tmp_path, writt
     assert_each_reads_its_own_folder(written_plans)
 
 
+def test_appending_reads_one_split_at_a_time(spark, awkward_dir, sample_dir, tmp_path, written_plans):
+    write_and_verify_splits(load_table(spark, awkward_dir, "pair_splits"), str(tmp_path))
+    assert not append_new_pairs(load_table(spark, sample_dir, "utterances"), str(tmp_path)).isEmpty()
+    assert_each_reads_its_own_folder(written_plans)
+
+
 @pytest.mark.parametrize(("parts", "scan_bytes"), [(12, "1m"), (2, "1m"), (2, "1k")])
 def test_a_staged_split_gets_all_its_files_however_it_is_scanned(spark, tmp_path, parts, scan_bytes):
     rows = spark.range(2_000, numPartitions=parts).selectExpr("md5(string(id)) AS context", "'val' AS split")

@@ -8,7 +8,7 @@ from turnsmith import schemas, storage
 from turnsmith.functions.literals import small_table
 from turnsmith.operators.pairing import format_pairs, unknown_pairs, usable_pairs
 from turnsmith.plans.prepare_pairs import PairSettings
-from turnsmith.session import cached
+from turnsmith.scratch import scratch_scope
 from turnsmith.sources import splits
 from turnsmith.sources.splits import FileLayout
 
@@ -46,10 +46,10 @@ def append_new_pairs(
     splits.require_pairs(spark, splits_dir)
     unknown = unknown_pairs(usable_pairs(utterances, settings.rules), splits.read_splits(spark, splits_dir))
     subfolder = f"added-{uuid.uuid4().hex}"
-    with cached(settings.with_split(unknown)) as new:
+    with scratch_scope(spark):
+        new = splits.stage_splits(settings.with_split(unknown))
         counts = {split: n for split, n in splits.count_splits(new).items() if n}
-        n_cached = new.rdd.getNumPartitions()
-        splits.write_splits(format_pairs(new), splits_dir, counts, settings.layout, subfolder, n_cached)
+        splits.write_splits(format_pairs(new), splits_dir, counts, settings.layout, subfolder, True)
     if not counts:
         return small_table(spark, [], schemas.PAIR_SPLITS)
     return splits.read_splits(spark, splits_dir, splits=list(counts), subfolder=subfolder)
