@@ -130,6 +130,18 @@ def test_styles_pick_the_best_run_without_ranking_a_row_per_word(spark):
     assert not re.search("(Sort|Window|Exchange).*style_no", physical_plan(answered))
 
 
+def test_a_reloaded_model_answers_bare_questions_without_a_phrase_per_word(spark, tmp_path):
+    lexicon = frame(spark, [("disk", 0, 0.5), ("full", 0, 0.25)], "term string, rarity int, reply_share double")
+    lifts = spark.createDataFrame([(0, 1, True, 0.125)], "rarity int, mentions int, in_opening boolean, lift double")
+    ExtractiveModel(lexicon, lifts, reply_words=3.0).save(str(tmp_path))
+    questions = enumerate(["why is my Disk full? " + "tell me " * 2_000, "hello", " ", None])
+    asked = frame(spark, questions, "example_id bigint, context string")
+    answered = ExtractiveModel.load(spark, str(tmp_path)).answer(asked)
+    expected = enumerate(["Disk full?", "hello", FALLBACK_REPLY, FALLBACK_REPLY])
+    assert_same_rows(answered.select("example_id", "prediction"), expected)
+    assert not re.search("Window.*collect_list", physical_plan(answered))
+
+
 def test_the_reloaded_model_is_evaluated_beside_the_base_model(spark, awkward_dir):
     rows = evaluation.evaluate_learned_model(spark, awkward_dir).collect()
 
