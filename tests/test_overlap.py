@@ -53,3 +53,14 @@ def test_overlap_of_long_repetitive_answers(spark):
     answers = [[" ".join(rng.choices(words, k=rng.randrange(150))) for _ in "ab"] for _ in range(60)]
     expected = [(*pair, *plain.rouge_l(*pair)) for pair in answers]
     assert_same_rows(with_rouge_l(frame(spark, answers, ANSWERS)), expected)
+
+
+def test_overlap_of_missing_and_damaged_answers(spark):
+    # The bytes that are no UTF-8 are made up for the test.
+    answers = [(None, b"disk"), (b"", None), (b"full\xffdisk", b"Disks \xfe"), (b"a a b", b"b b a")]
+    stored = spark.createDataFrame(answers, "reference_answer binary, prediction binary")
+    scored = with_rouge_l(stored.withColumns({name: stored[name].cast("string") for name in stored.columns}))
+    assert_same_rows(
+        scored.select("reference_tokens", "prediction_tokens", "lcs_length"),
+        [(None, 1, 0), (0, None, 0), (2, 1, 1), (3, 3, 1)],
+    )

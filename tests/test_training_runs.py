@@ -3,7 +3,7 @@
 import math
 import random
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from statistics import fmean
 
 import pytest
@@ -142,6 +142,55 @@ def test_a_reloaded_model_answers_bare_questions_without_a_phrase_per_word(spark
     assert not re.search("Window.*collect_list", physical_plan(answered))
 
 
+@pytest.fixture
+def disk_model(spark):
+    lexicon = frame(spark, [("disk", 0, 0.5), ("full", 0, 0.25)], "term string, rarity int, reply_share double")
+    lifts = spark.createDataFrame([(0, 1, True, 0.125)], "rarity int, mentions int, in_opening boolean, lift double")
+    return ExtractiveModel(lexicon, lifts, reply_words=3.0)
+
+
+def test_each_chat_is_answered_where_it_lies(spark, disk_model):
+    cases = [
+        (1, "so " * 400_000 + "«DISK»\u2003full… again", "«DISK» full…"),
+        (2, "disk\u0301 or _disk or (disk)", "(disk)"),
+        (2, "it is full", "full"),
+        (None, "which disk", "disk"),
+        (3, "\u00a0", FALLBACK_REPLY),
+    ]
+    asked = frame(spark, cases, "example_id bigint, context string, wanted string").coalesce(1)
+    answered = disk_model.answer(asked)
+    assert_same_rows(answered.select("example_id", "wanted", "prediction"), [(n, to, to) for n, _, to in cases])
+    assert not re.search("Exchange|Sort|Window|Join", physical_plan(answered))
+
+
+def test_styles_that_agree_share_one_answer(spark, disk_model):
+    asked = frame(spark, [(1, "my disk full again"), (2, None)], "example_id bigint, context string")
+    answered = disk_model.distinct_answers(asked, [ReplyStyle(2), ReplyStyle(1), ReplyStyle(8)])
+    assert_same_rows(
+        answered.select("example_id", "prediction", "style_nos"),
+        [(1, "disk full", [0, 2]), (1, "disk", [1]), (2, FALLBACK_REPLY, [0, 1, 2])],
+    )
+
+
+def test_counts_from_several_tasks_match_counting_chat_by_chat(spark):
+    rng, terms = random.Random(7), {"Disk,": "disk", "disk": "disk", "(É-1)": "é-1", "--": "", "ok": "ok", "no": "no"}
+    chats = [[rng.choices(list(terms), k=size) for size in rng.sample(range(9), 1 + n % 4)] for n in range(90)]
+    rows = [(n, rendered(*map(" ".join, rest)), " ".join(reply)) for n, (reply, *rest) in enumerate(chats)]
+    examples = frame(spark, rows, "example_id bigint, context string, reference_answer string")
+    model = ExtractiveModel.fit(examples.repartition(3))
+
+    said, uses, surpluses = Counter(), [], defaultdict(list)
+    for reply, *messages in ([[terms[word] for word in text if terms[word]] for text in texts] for texts in chats):
+        said.update(set(reply))
+        mentions = Counter(term for message in messages for term in message)
+        uses += [(term, min(n, 4), term in messages[0], term in reply) for term, n in mentions.items()]
+    rarity = {term: int(math.log(len(chats) / n, 3)) for term, n in Counter(use[0] for use in uses).items()}
+    for term, n, in_opening, recurs in uses:
+        surpluses[rarity[term], n, in_opening].append(recurs - said[term] / len(chats))
+    assert_same_rows(model.lexicon, [(term, rarity[term], said[term] / len(chats)) for term in rarity])
+    assert_same_rows(model.lifts, [(*traits, round(sum(of) / (len(of) + 20), 9)) for traits, of in surpluses.items()])
+
+
 def test_the_reloaded_model_is_evaluated_beside_the_base_model(spark, awkward_dir):
     rows = evaluation.evaluate_learned_model(spark, awkward_dir).collect()
 

@@ -1,39 +1,36 @@
 """ROUGE-L (Lin, 2004): the overlap of two texts by their longest common token subsequence."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Hashable, Iterator, Sequence
 from functools import lru_cache
 
+import numpy as np
 import pyarrow as pa
+from pyarrow import compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from turnsmith.functions.numbers import ratio_or_zero
 from turnsmith.functions.stemming import porter_stem
+from turnsmith.functions.word_batches import small_slices, split_words
 
 LONGEST_UNSTEMMED = 3
 _CACHED_STEMS = 1 << 17
 
 
-def overlap_tokens(text: Column) -> Column:
-    """The runs of a-z and 0-9 in the lower-cased text."""
-    return F.regexp_extract_all(F.lower(text), F.lit("[a-z0-9]+"), 0)
+def overlap_counts(left: Column, right: Column, stem: bool = True) -> Column:
+    """A struct of two texts' numbers of tokens, null for null, and the length of their longest ``common`` subsequence.
 
+    Tokens are the runs of a-z and 0-9 in the lower-cased text, and are compared by stem.
+    """
 
-def common_subsequence_length(left: Column, right: Column, stem: bool = True) -> Column:
-    """The length of the longest common subsequence of two token arrays, compared by stem."""
-
-    @F.arrow_udf("int")
+    @F.arrow_udf("struct<left_size: int, right_size: int, common: int>")
     def lcs_length(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         normal_form = lru_cache(_CACHED_STEMS)(_stem_long_token) if stem else str
+        for batch in batches:
+            yield pa.concat_arrays([_count_overlaps(*sides, normal_form) for sides in small_slices(*batch)])
 
-        def normalised(texts: pa.Array) -> Iterator[list[str]]:
-            return (list(map(normal_form, (text or "").split())) for text in texts.to_pylist())
-
-        for lefts, rights in batches:
-            yield pa.array(map(_lcs_length, normalised(lefts), normalised(rights)), pa.int32())
-
-    # One string per row crosses into Python much faster than an array of strings.
-    return lcs_length(F.array_join(left, " "), F.array_join(right, " "))
+    # Tokens are ASCII, so they can be found in the bytes, also where those are no valid UTF-8.
+    return lcs_length(F.lower(left).cast("binary"), F.lower(right).cast("binary"))
 
 
 def f_measure(common: Column, left_size: Column, right_size: Column) -> Column:
@@ -45,9 +42,28 @@ def _stem_long_token(token: str) -> str:
     return porter_stem(token) if len(token) > LONGEST_UNSTEMMED else token
 
 
-def _lcs_length(left: Sequence[str], right: Sequence[str]) -> int:
+def _count_overlaps(lefts: pa.Array, rights: pa.Array, normal_form: Callable[[str], str]) -> pa.Array:
+    """Tokens that the other side lacks are in no common subsequence. Without them most pairs need no search."""
+    n_pairs, texts = len(lefts), pa.concat_arrays([lefts, rights])
+    tokens, text_no = split_words(pc.replace_substring_regex(texts, "[^a-z0-9 ]+", " ").cast(pa.string()))
+    sizes = pc.if_else(texts.is_valid(), np.bincount(text_no, minlength=len(texts)).astype(np.int32), None)
+    forms = pa.array(map(normal_form, tokens.dictionary.to_pylist()), pa.string()).dictionary_encode().indices
+    keys = pa.array(forms.take(tokens.indices).to_numpy().astype(np.int64) * n_pairs + text_no % n_pairs)
+    n_left = np.searchsorted(text_no, n_pairs)
+    right = keys[n_left:].filter(pc.is_in(keys[n_left:], keys[:n_left]))
+    left = keys[:n_left].filter(pc.is_in(keys[:n_left], right))
+    sides = left.to_numpy(), right.to_numpy()
+    bounds = [np.searchsorted(side % n_pairs, np.arange(n_pairs + 1)) for side in sides]
+    lengths = np.minimum(*map(np.diff, bounds))
+    for pair in np.flatnonzero(lengths > 1).tolist():
+        lengths[pair] = _lcs_length(*[side[at[pair] : at[pair + 1]].tolist() for side, at in zip(sides, bounds)])
+    counts = [sizes[:n_pairs], sizes[n_pairs:], pa.array(lengths, pa.int32())]
+    return pa.StructArray.from_arrays(counts, ["left_size", "right_size", "common"])
+
+
+def _lcs_length(left: Sequence[Hashable], right: Sequence[Hashable]) -> int:
     """Bit-parallel (Crochemore et al., 2001): one integer holds a whole row of the usual table."""
-    places: dict[str, int] = {}
+    places: dict[Hashable, int] = {}
     for place, token in enumerate(left):
         places[token] = places.get(token, 0) | 1 << place
     all_places = unmatched = (1 << len(left)) - 1

@@ -7,22 +7,26 @@ the floor that a fine-tuned model has to beat.
 """
 
 import json
-from collections.abc import Sequence
+import unicodedata
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyarrow import compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from turnsmith import storage
 from turnsmith.functions import chat
-from turnsmith.functions.text import strip, word_count, words
+from turnsmith.functions.text import strip, word_count
+from turnsmith.functions.word_batches import places_in_groups, small_slices, split_words
 from turnsmith.operators.joins import join_keys
 from turnsmith.scratch import materialize
 from turnsmith.session import run_together
+from turnsmith.sources.model_tables import share_rows
 from turnsmith.sources.tables import read_table, write_table
 
 FALLBACK_REPLY = "What exactly is the problem?"
@@ -31,12 +35,14 @@ _TABLES = {
     "lexicon": "term string, rarity int, reply_share double",
     "lifts": "rarity int, mentions int, in_opening boolean, lift double",
 }
+_USES = "term string, mentions int, in_opening boolean, n bigint, n_recurring bigint"
 _TRAITS = ["rarity", "mentions", "in_opening"]
 # Rarity r means about one chat in 3 ** r. All rarer words share the last class and are not stored,
 # so the lexicon does not grow with the corpus.
 _RAREST = 5
 _MOST_MENTIONS = 4
 _SMOOTHING = 20
+_JOINERS = "\u200c\u200d"
 
 
 class ReplyStyle(NamedTuple):
@@ -64,19 +70,19 @@ class ExtractiveModel:
         answer = F.col("reference_answer")
         n_examples, reply_words = examples.agg(F.count("*"), F.avg(word_count(answer))).first()
         n_examples = max(n_examples, 1)
-        answered = examples.withColumn("_said", F.array_distinct(F.transform(words(answer), _term)))
-        uses = materialize(
-            _occurrences(answered)
-            .where(F.col("is_first_use") & (F.col("term") != ""))
+        # A task counts the words of its own chats, so only counts per term are shuffled.
+        chats = examples.select(F.concat(F.array(F.make_valid_utf8(answer)), _messages(F.col("context"))).alias("chat"))
+        counts = materialize(
+            chats.mapInArrow(_count_uses, _USES)
             .groupBy("term", "mentions", "in_opening")
-            .agg(F.count("*").alias("n"), F.count_if("recurs").alias("n_recurring")),
+            .agg(F.sum("n").alias("n"), F.sum("n_recurring").alias("n_recurring")),
             "term-uses",
         )
-        rarity = F.floor(F.log(3.0, n_examples / F.sum("n"))).cast("int")
-        common = uses.groupBy("term").agg(rarity.alias("rarity")).where(F.col("rarity") < _RAREST)
-        said = answered.select(F.explode_outer("_said").alias("term")).groupBy("term")
-        shares = said.agg((F.count("*") / n_examples).alias("reply_share"))
-        lexicon = materialize(common.join(shares, "term", "left"), "lexicon")
+        is_used = F.col("mentions") > 0
+        rarity = F.floor(F.log(3.0, n_examples / F.sum(F.when(is_used, F.col("n"))))).cast("int")
+        share = F.nullifzero(F.sum("n_recurring")) / n_examples
+        terms = counts.groupBy("term").agg(rarity.alias("rarity"), share.alias("reply_share"))
+        uses, lexicon = counts.where(is_used), materialize(terms.where(F.col("rarity") < _RAREST), "lexicon")
         surplus = F.sum(F.col("n_recurring") - F.col("n") * F.col("reply_share"))
         # The last digits of a sum depend on its order, and must not decide between equal replies.
         lift = F.round(surplus / (F.sum("n") + _SMOOTHING), 9)
@@ -107,50 +113,122 @@ class ExtractiveModel:
 
     def answer_in_styles(self, examples: DataFrame, styles: Sequence[ReplyStyle]) -> DataFrame:
         """Each example once per style, with the style's index ``style_no`` and its ``prediction``."""
-        prompts = examples.select("example_id", "context", F.array().alias("_said"))
-        known = _with_lexicon(_occurrences(prompts), self.lexicon)
+        answered = self.distinct_answers(examples, styles)
+        return answered.select(examples["*"], F.explode_outer("style_nos").alias("style_no"), "prediction")
+
+    def distinct_answers(self, examples: DataFrame, styles: Sequence[ReplyStyle]) -> DataFrame:
+        """Each example once per different ``prediction``, with the indices ``style_nos`` of the styles that give it.
+
+        The model goes to the chats, so these are neither shuffled nor turned into a row per word.
+        """
+        load_lexicon, reply_words = share_rows(self.lexicon.select("term", "rarity", "reply_share")), self.reply_words
         # There is one lift per combination of traits: 48 rows at most.
-        valued = known.join(F.broadcast(self.lifts), _TRAITS, "left").withColumns({
-            name: F.when(F.col("term") != "", F.coalesce(name, F.lit(0.0))).otherwise(0.0)
-            for name in ("reply_share", "lift")
-        })
-
-        reply_words = self.reply_words
-
-        @F.arrow_udf("struct<starts: array<int>, lengths: array<int>>")
-        def best_runs(message_nos: pa.Array, shares: pa.Array, lifts: pa.Array) -> pa.Array:
-            return _best_runs(message_nos, shares, lifts, styles, reply_words)
-
-        # A chat is one row again before the styles are tried, so they multiply its replies but not its words.
-        in_order = F.sort_array(F.collect_list(F.struct("message_no", "word_no", "word", "reply_share", "lift")))
-        chats = valued.groupBy("example_id").agg(in_order.alias("chat"))
-        runs = chats.select(
-            "example_id", "chat.word", best_runs("chat.message_no", "chat.reply_share", "chat.lift").alias("runs")
+        lifts = np.zeros((_RAREST + 1, _MOST_MENTIONS + 1, 2))
+        for row in self.lifts.collect():
+            lifts[row.rarity, row.mentions, int(row.in_opening)] = row.lift or 0.0
+
+        @F.arrow_udf("array<string>")
+        def replies(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            lexicon = {term: (rarity, share or 0.0) for term, rarity, share in load_lexicon()}
+            reply = partial(_replies, lexicon=lexicon, lifts=lifts, styles=styles, reply_words=reply_words)
+            return (pa.concat_arrays([reply(chats) for (chats,) in small_slices(batch)]) for batch in batches)
+
+        by_style, numbers = F.col("_replies"), F.sequence(F.lit(0), F.lit(len(styles) - 1))
+        return (
+            examples.withColumn("_replies", replies(_messages(F.col("context"))))
+            .withColumn("prediction", F.explode_outer(F.array_distinct(by_style)))
+            .withColumn("style_nos", F.filter(numbers, lambda no: by_style[no] == F.col("prediction")))
+            .drop("_replies")
         )
-        phrases = F.zip_with("runs.starts", "runs.lengths", lambda at, n: F.array_join(F.slice("word", at, n), " "))
-        replied = examples.join(runs.select("example_id", phrases.alias("_replies")), "example_id", "left")
-        replies = F.coalesce("_replies", F.array_repeat(F.lit(FALLBACK_REPLY), len(styles)))
-        return replied.select("*", F.posexplode(replies).alias("style_no", "prediction")).drop("_replies")
 
 
-def _best_runs(
-    message_nos: pa.Array, shares: pa.Array, lifts: pa.Array, styles: Sequence[ReplyStyle], reply_words: float
+class _Words:
+    """All words of some chats in order, each with its chat, its message there and its use: the chat and term."""
+
+    def __init__(self, chats: pa.Array) -> None:
+        n_messages = chats.value_lengths().to_numpy()
+        self.text, message = split_words(chats.flatten())
+        self.chat_no = np.arange(len(chats)).repeat(n_messages)[message]
+        self.message_no = places_in_groups(n_messages)[message]
+        # Term 0 is the empty one, of words that are all punctuation.
+        terms = pa.array(["", *_terms(self.text.dictionary.to_pylist())]).dictionary_encode()
+        self.terms, self.term_no = terms.dictionary, terms.indices[1:].take(self.text.indices).to_numpy()
+        uses = pa.array(self.chat_no * len(self.terms) + self.term_no).dictionary_encode()
+        self.use_no, self.term_of_use = uses.indices.to_numpy(), uses.dictionary.to_numpy() % len(self.terms)
+
+    def count(self, chosen: np.ndarray, most: int = 1) -> np.ndarray:
+        """For each use, how many of its words are ``chosen``, up to ``most``."""
+        return np.minimum(np.bincount(self.use_no[chosen], minlength=len(self.term_of_use)), most)
+
+
+def _count_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Partial counts of ``_USES``, for chats given as their reply followed by their messages.
+
+    A term that only the reply holds has no mentions.
+    """
+    for batch in batches:
+        for (chats,) in small_slices(batch["chat"]):
+            words = _Words(chats)
+            traits = words.count(words.message_no > 0, _MOST_MENTIONS), words.count(words.message_no == 1)
+            shape = len(words.terms), _MOST_MENTIONS + 1, 2, 2
+            cells = np.ravel_multi_index((words.term_of_use, *traits, words.count(words.message_no == 0)), shape)
+            tally = np.bincount(cells[words.term_of_use > 0], minlength=np.prod(shape)).reshape(shape)
+            n, n_recurring = tally[..., 0] + tally[..., 1], tally[..., 1]
+            term_no, mentions, in_opening = seen = n.nonzero()
+            yield pa.record_batch({
+                "term": words.terms.take(term_no),
+                "mentions": mentions.astype(np.int32),
+                "in_opening": in_opening > 0,
+                "n": n[seen],
+                "n_recurring": n_recurring[seen],
+            })
+
+
+def _replies(
+    chats: pa.Array,
+    lexicon: Mapping[str, tuple[int, float]],
+    lifts: np.ndarray,
+    styles: Sequence[ReplyStyle],
+    reply_words: float,
 ) -> pa.Array:
-    """For each chat and style, where the run with the best expected overlap starts, from 1, and its length.
+    """For each chat, given as a list of messages, a list of its reply in each style."""
+    words = _Words(chats)
+    known = [lexicon.get(term, (_RAREST, 0.0)) for term in words.terms.to_pylist()]
+    rarity, share = (np.array(values)[words.term_no] for values in zip(*known))
+    has_term = words.term_no > 0
+    mentions, in_opening = words.count(has_term, _MOST_MENTIONS), words.count(words.message_no == 0)
+    lift = lifts[rarity, mentions[words.use_no], in_opening[words.use_no]]
+    sizes = np.bincount(words.chat_no, minlength=len(chats))
+    runs = _best_runs(sizes[sizes > 0], words.message_no, share * has_term, lift * has_term, styles, reply_words)
+    starts, lengths = np.zeros((2, len(chats), len(styles)), np.int64)
+    starts[sizes > 0], lengths[sizes > 0] = runs
+    starts, lengths = starts.ravel(), lengths.ravel()
+    chosen = words.text.take(starts.repeat(lengths) + places_in_groups(lengths)).cast(pa.string())
+    phrases = pc.binary_join(pa.ListArray.from_arrays(np.append(0, np.cumsum(lengths)), chosen), " ")
+    offsets = np.arange(len(chats) + 1) * len(styles)
+    return pa.ListArray.from_arrays(offsets, pc.if_else(lengths > 0, phrases, FALLBACK_REPLY))
+
 
-    The arrays have a list per chat with a value for each of its words, at least one. A run stays within its
-    message. Of equally good runs the longest wins, and then the earliest.
+def _best_runs(
+    sizes: np.ndarray,
+    message_no: np.ndarray,
+    share: np.ndarray,
+    lift: np.ndarray,
+    styles: Sequence[ReplyStyle],
+    reply_words: float,
+) -> tuple[np.ndarray, np.ndarray]:
+    """For each chat and style, the index at which the run with the best expected overlap starts, and its length.
+
+    ``sizes`` has each chat's number of words, at least one, and the other arrays a value for each word. A run stays
+    within its message. Of equally good runs the longest wins, and then the earliest.
     """
-    sizes = message_nos.value_lengths().to_numpy()
-    message_no, share, lift = (lists.flatten().to_numpy() for lists in (message_nos, shares, lifts))
-    firsts = np.cumsum(sizes) - sizes
-    place = np.arange(1, len(share) + 1) - firsts.repeat(sizes)
-    opens_message = (place == 1) | (message_no != np.roll(message_no, 1))
+    firsts, place = np.cumsum(sizes) - sizes, np.arange(len(share))
+    opens_message = (places_in_groups(sizes) == 0) | (message_no != np.roll(message_no, 1))
     reach, best = max(style.longest_reply for style in styles), {}
     for weight in {style.generic_weight for style in styles}:
         hits = weight * share + lift
         onward = np.append(np.where(opens_message, -np.inf, hits), np.full(reach, -np.inf))
-        top, start, length = -np.inf, 1, 1
+        top, start, length = -np.inf, firsts, 1
         for n in range(1, reach + 1):
             overlap = hits / (n + reply_words)
             highest = np.maximum.reduceat(overlap, firsts)
@@ -158,38 +236,28 @@ def _best_runs(
             start, length = np.where(highest >= top, earliest, start), np.where(highest >= top, n, length)
             best[ReplyStyle(n, weight)] = start, length
             top, hits = np.maximum(top, highest), hits + onward[n : n + len(hits)]
-    offsets = pa.array(np.arange(len(sizes) + 1) * len(styles), pa.int32())
-    by_chat = (np.column_stack(field).ravel().astype(np.int32) for field in zip(*[best[style] for style in styles]))
-    lists = [pa.ListArray.from_arrays(offsets, values) for values in by_chat]
-    return pa.StructArray.from_arrays(lists, ["starts", "lengths"])
-
-
-def _term(word: Column) -> Column:
-    """A word in lower case without the punctuation around it."""
-    return F.regexp_extract(F.lower(word), r"(?U)\w(?:.*\w)?", 0)
-
-
-def _occurrences(examples: DataFrame) -> DataFrame:
-    """Each word of each context, with how that chat uses its term and whether it is in ``_said``."""
-    context = F.col("context")
-    bodies = F.when(context.rlike(chat.MARKER_PATTERN), chat.message_bodies(context)).otherwise(F.array(context))
-    messages = F.array_distinct(F.transform(bodies, strip))
-    same_term = Window.partitionBy("example_id", "term").orderBy("message_no", "word_no")
-    all_uses = same_term.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    # Whole chats are shuffled once, before they turn into words; every window below reuses that.
-    return (
-        examples.repartition("example_id")
-        .select("example_id", "_said", F.posexplode(messages).alias("message_no", "message"))
-        .select("*", F.posexplode(words(F.col("message"))).alias("word_no", "word"))
-        .withColumn("term", _term(F.col("word")))
-        .withColumn("recurs", F.array_contains(F.col("_said").cast("array<string>"), F.col("term")))
-        .withColumns({
-            "is_first_use": F.row_number().over(same_term) == 1,
-            "mentions": F.least(F.count("*").over(all_uses), F.lit(_MOST_MENTIONS)).cast("int"),
-            "in_opening": F.min("message_no").over(all_uses) == 0,
-        })
-        .drop("_said", "message")
-    )
+    starts, lengths = zip(*[best[style] for style in styles])
+    return np.column_stack(starts), np.column_stack(lengths)
+
+
+def _terms(words: Sequence[str]) -> list[str]:
+    """Each word in lower case without the punctuation around it."""
+    lowered = [word.lower() for word in words]
+    punctuation = "".join(char for char in set("".join(lowered)) if not _is_word_character(char))
+    return [word.strip(punctuation) for word in lowered]
+
+
+def _is_word_character(char: str) -> bool:
+    """By Unicode's rule (UTS 18), which unlike Python's includes accents and circled letters."""
+    is_listed = unicodedata.category(char).startswith(("L", "M", "Nd", "Nl", "Pc"))
+    return is_listed or char.islower() or char.isupper() or char in _JOINERS
+
+
+def _messages(context: Column) -> Column:
+    """The different messages of a context, in order. A text without markers is one message."""
+    bare = F.array(F.make_valid_utf8(context))
+    bodies = F.when(context.rlike(chat.MARKER_PATTERN), chat.message_bodies(context)).otherwise(bare)
+    return F.array_distinct(F.transform(bodies, strip))
 
 
 def _with_lexicon(terms: DataFrame, lexicon: DataFrame) -> DataFrame:

@@ -53,11 +53,12 @@ def learn_reply_model(chats: DataFrame, output_dir: str, styles: Sequence[ReplyS
     spark, split = chats.sparkSession, F.col("split")
     model_dir, answers_path = (storage.join_path(output_dir, name) for name in ("model", "answers"))
     columns = ("example_id", "split", "context", "reference_answer")
-    held_out = usable_examples(chats).select(*columns).where(split.isin(VAL, TEST))
+    held_out = usable_examples(chats.where(split.isin(VAL, TEST))).select(*columns)
+    val = usable_examples(chats.where(split == VAL)).select(*columns)
     with scratch_scope(spark):
         training = split_last_reply(chats.where((split == TRAIN) & F.col("full_text").isNotNull()))
         model = ExtractiveModel.fit(training.select(*columns))
-        trials = publish_reports(output_dir, {"styles": _style_scores(model, held_out.where(split == VAL), styles)})
+        trials = publish_reports(output_dir, {"styles": _style_scores(model, val, styles)})
         best = max(trials["styles"], key=_merit, default=Row(style_no=0))
         replace(model, style=styles[best.style_no]).save(model_dir)
     answered = ExtractiveModel.load(spark, model_dir).answer(held_out)
@@ -94,12 +95,14 @@ def _style_scores(model: ExtractiveModel, examples: DataFrame, styles: Sequence[
     n_groups = max(1, math.ceil(examples.count() / _CHATS_PER_SWAP_GROUP))
     group = Window.partitionBy(F.pmod(F.xxhash64("example_id"), F.lit(n_groups))).orderBy("example_id")
     both = F.array("reference_answer", F.lead("reference_answer").over(group))
-    answered = model.answer_in_styles(examples.withColumn("_both", both), styles)
-    compared = answered.select("style_no", "prediction", F.posexplode("_both").alias("_swapped", "reference_answer"))
+    # Many styles agree on a chat's reply, which is scored once and then counted for each of them.
+    answered = model.distinct_answers(examples.withColumn("_both", both), styles)
+    compared = answered.select("style_nos", "prediction", F.posexplode("_both").alias("_swapped", "reference_answer"))
     # Decimals add up to the same in any order, so reruns choose alike.
     overlap = F.col("rouge_l").cast("decimal(18,12)")
-    scores = with_rouge_l(compared.where("reference_answer IS NOT NULL")).groupBy("style_no").agg(*[
-        F.avg(F.when(F.col("_swapped") == swapped, overlap)).cast("double").alias(name)
+    scored = with_rouge_l(compared.where("reference_answer IS NOT NULL")).withColumn("_overlap", overlap)
+    scores = scored.withColumn("style_no", F.explode_outer("style_nos")).groupBy("style_no").agg(*[
+        F.avg(F.when(F.col("_swapped") == swapped, F.col("_overlap"))).cast("double").alias(name)
         for swapped, name in enumerate(["mean_rouge_l", "mismatched_rouge_l"])
     ])
     settings = [F.lit(list(values))[F.col("style_no")] for values in zip(*styles)]
